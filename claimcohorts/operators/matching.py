@@ -1,0 +1,41 @@
+"""Pairing two sets of records one to one inside blocks, without listing all possible pairs."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+SHARDS_PER_BLOCK = 256
+
+
+def number_within_blocks(rows: DataFrame, block: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Add ``position``, from 1 in a fixed but arbitrary order, and ``block_size``. Blocks must not be null.
+
+    A block is cut into shards by a hash of each row's unique ``identity``. Rows are numbered inside
+    their shard and shifted by the sizes of the shards before it, so no task sorts a whole block.
+    """
+    sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(*identity), F.lit(SHARDS_PER_BLOCK)))
+    shard = [*block, "_shard"]
+    in_block = Window.partitionBy(*block)
+    sizes = sharded.groupBy(*shard).agg(F.count("*").alias("_n"))
+    offsets = sizes.select(
+        *shard,
+        (F.sum("_n").over(in_block.orderBy("_shard")) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(in_block).alias("block_size"),
+    )
+    numbered = sharded.withColumn("position", F.row_number().over(Window.partitionBy(*shard).orderBy(*identity)))
+    return numbered.join(offsets, shard).withColumn("position", F.expr("_before + position")).drop("_shard", "_before")
+
+
+def pair_within_blocks(
+    left: DataFrame, right: DataFrame, block: Sequence[str], left_identity: Sequence[str], right_identity: Sequence[str]
+) -> DataFrame:
+    """A full outer join in which each row has at most one partner, from its own block.
+
+    Each block gives as many pairs as its smaller side has rows. ``n_candidates`` is the size of the
+    larger side, so a pair is certain only where it is 1.
+    """
+    numbered_left = number_within_blocks(left, block, left_identity).withColumnRenamed("block_size", "_n_left")
+    numbered_right = number_within_blocks(right, block, right_identity).withColumnRenamed("block_size", "_n_right")
+    paired = numbered_left.join(numbered_right, [*block, "position"], "full")
+    return paired.withColumn("n_candidates", F.greatest("_n_left", "_n_right")).drop("position", "_n_left", "_n_right")

@@ -1,0 +1,6 @@
+SELECT tab, baby_count, count(*) AS n,
+       CAST(sum(count(*)) OVER list AS BIGINT) AS n_in_list,
+       CAST(sum(count(baby_count)) OVER list AS BIGINT) AS n_with_baby_count
+FROM codelists
+GROUP BY tab, baby_count
+WINDOW list AS (PARTITION BY tab)
