@@ -22,19 +22,24 @@ def is_real_yrmon(yrmon: str) -> Column:
     return F.expr(f"`{yrmon}` BETWEEN 100001 AND 999912 AND `{yrmon}` % 100 BETWEEN 1 AND 12")
 
 
-def yrmon_start(yrmon: str) -> Column:
-    """The first day of a real YYYYMM month."""
-    return F.expr(f"make_date(int(`{yrmon}` div 100), int(`{yrmon}` % 100), 1)")
-
-
 def to_yrmon(day: str) -> Column:
     """A date's month as the number YYYYMM."""
     return F.expr(f"year(`{day}`) * 100L + month(`{day}`)")
 
 
 def month_index(day: str) -> Column:
-    """A number that rises by one with each calendar month, also from December to January."""
-    return F.expr(f"year(`{day}`) * 12 + month(`{day}`)")
+    """A date's month as a number that rises by one each month, also from December to January."""
+    return F.expr(f"year(`{day}`) * 12 + month(`{day}`) - 1")
+
+
+def yrmon_index(yrmon: str) -> Column:
+    """The `month_index` of a real YYYYMM."""
+    return F.expr(f"int(`{yrmon}` div 100 * 12 + `{yrmon}` % 100 - 1)")
+
+
+def month_start(index: str) -> Column:
+    """The first day of the month with this `month_index`."""
+    return F.expr(f"make_date(int(`{index}` div 12), `{index}` % 12 + 1, 1)")
 
 
 def days_outside(day: str, start: str, end: str) -> Column:

@@ -47,8 +47,3 @@ def format_count(count: str) -> Column:
 def format_percent(part: str, whole: str) -> Column:
     """A ratio of counts as ``12.3%``, with halves rounded to even."""
     return F.concat(F.bround(exact_percent(part, whole), 1).cast("string"), F.lit("%"))
-
-
-def format_ratio(ratio: str) -> Column:
-    """A ratio with two decimals, whatever the locale."""
-    return F.format_number(ratio, 2)

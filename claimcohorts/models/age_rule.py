@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcohorts.operators.joins import lookup_join
+from claimcohorts.operators.joins import lookup_join, selective_join
 from claimcohorts.operators.summaries import running_total
 from claimcohorts.plans.deliveries import IN_RANGE, UNKNOWN
 from claimcohorts.sources.scratch import materialize
@@ -29,16 +29,24 @@ def label_persons(service_days: DataFrame) -> DataFrame:
     return service_days.groupBy("pers_id").agg(F.expr(f"max({label}) AS label"))
 
 
+def billed_codes(diagnoses: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every code billed for a person as a fixed-size ``token``. Diagnoses and procedures stay apart."""
+
+    def tokens(rows: DataFrame, code: str) -> DataFrame:
+        return rows.where(f"trim({code}) != ''").selectExpr("pers_id", f"xxhash64('{code}', trim({code})) AS token")
+
+    return tokens(diagnoses, "dx").union(tokens(lines, "proc_cd"))
+
+
 def score_persons(labels: DataFrame, codes: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Add ``score``, the estimated chance of label 1, from each person's distinct billed codes.
+    """Add ``score``, the estimated chance of label 1, from each person's distinct `billed_codes`.
 
     Persons are dealt into folds, and each is scored from the labels of the other folds alone. Codes
     come in bundles rather than independently, so their summed evidence is damped by the square root
     of their number.
     """
     persons = materialize(labels.withColumn("fold", F.pmod(F.xxhash64("pers_id"), F.lit(folds)).cast("int")), "labels")
-    billed = codes.where("trim(code) != ''").select("pers_id", F.expr("xxhash64(is_diagnosis, trim(code)) AS token"))
-    tokens = materialize(lookup_join(billed, persons, ["pers_id"]).distinct(), "tokens")
+    tokens = materialize(selective_join(codes, persons, ["pers_id"]).distinct(), "tokens")
 
     base_rate = F.lit(_base_rates(persons, folds))[F.col("fold")]
     rate = (F.col("n_positive") + PRIOR_PERSONS * base_rate) / (F.col("n_labelled") + PRIOR_PERSONS)
@@ -75,9 +83,9 @@ def evaluate(scored: DataFrame) -> DataFrame:
     )
 
 
-def score_and_report(labels: DataFrame, codes: DataFrame) -> DataFrame:
-    """`score_persons`, after logging how well the scores rank persons that their model has not seen."""
-    scored = materialize(score_persons(labels, codes), "scores")
+def with_quality_logged(scored: DataFrame) -> DataFrame:
+    """The same scores, after logging how well they rank persons that their model has not seen."""
+    scored = materialize(scored, "scores")
     log.info("age rule model on unseen persons: %s", evaluate(scored).first().asDict())
     return scored
 

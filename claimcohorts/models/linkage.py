@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.functions.payers import NOT_ENROLLED
-from claimcohorts.operators.joins import lookup_join
+from claimcohorts.operators.joins import lookup_join, selective_join
 from claimcohorts.operators.matching import pair_within_blocks
 from claimcohorts.operators.summaries import share_of_group
 from claimcohorts.operators.timelines import days_since_previous
@@ -84,7 +84,7 @@ def link_by_claim_number(
         .selectExpr("clm_id", "low.pers_id AS mother_id", "low.episode_id")
     )
     carried = claims.selectExpr("pers_id AS infant_id", "clm_id").dropna()
-    sharers = lookup_join(carried, materialize(claim_owners, "claims"), ["clm_id"]).where("infant_id != mother_id")
+    sharers = selective_join(carried, materialize(claim_owners, "claims"), ["clm_id"]).where("infant_id != mother_id")
     candidates = lookup_join(sharers.drop("clm_id").distinct(), infants, ["infant_id"], costly=True)
     dated = lookup_join(candidates, deliveries, DELIVERY, costly=True)
     distance = F.expr("abs(datediff(dob, delivery_dt))")

@@ -1,11 +1,16 @@
-"""Matching the codes on claims against code lists."""
+"""Matching the codes on claims against code lists.
+
+A match is one row per billed code and list entry that agree, with the claim's header, ``dos`` and
+``dos_thru``, the code as ``billed``, and the entry's columns. With ``trim``, outer spaces are first
+stripped from both codes; case and other white space always count.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcohorts.operators.joins import broadcast_if_small
+from claimcohorts.operators.sizes import broadcast_if_small
 
 # The kinds of code in the lists: one for diagnoses, two for procedures.
 ICD_10_CM = "ICD-10-CM"
@@ -22,33 +27,30 @@ STILLBIRTH_LIST = "stillbirth_excl"
 _CLAIM_HEADER = ("pers_id", "clm_id", "yr", "payor_code")
 
 
-def diagnosis_codes(diagnoses: DataFrame) -> DataFrame:
-    """Diagnosis rows in the shape that `match_codes` takes."""
-    return diagnoses.selectExpr(*_CLAIM_HEADER, "true AS is_diagnosis", "dx AS code", "dos", "date(NULL) AS dos_thru")
-
+def select_entries(codelists: DataFrame, tab: str, code_types: Sequence[str] = CODE_TYPES) -> DataFrame:
+    """One list's entries of the given kinds. Names are compared exactly and repeated entries stay."""
+    return codelists.where((F.col("tab") == tab) & F.col("code_type").isin(*code_types))
 
-def procedure_codes(lines: DataFrame) -> DataFrame:
-    """Claim lines in the shape that `match_codes` takes."""
-    return lines.selectExpr(*_CLAIM_HEADER, "false AS is_diagnosis", "proc_cd AS code", "dos_from AS dos", "dos_thru")
 
+def match_diagnoses(diagnoses: DataFrame, entries: DataFrame, trim: bool) -> DataFrame:
+    """Diagnosis rows against the diagnosis entries."""
+    billed = diagnoses.selectExpr(*_CLAIM_HEADER, "dos", "date(NULL) AS dos_thru", "dx AS billed")
+    return _match(billed, entries.where(f"code_type = '{ICD_10_CM}'"), trim)
 
-def claim_codes(diagnoses: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every code billed, of either kind."""
-    return diagnosis_codes(diagnoses).union(procedure_codes(lines))
 
+def match_procedures(lines: DataFrame, entries: DataFrame, trim: bool) -> DataFrame:
+    """Claim lines against all other entries."""
+    billed = lines.selectExpr(*_CLAIM_HEADER, "dos_from AS dos", "dos_thru", "proc_cd AS billed")
+    return _match(billed, entries.where(f"code_type != '{ICD_10_CM}'"), trim)
 
-def select_entries(codelists: DataFrame, tab: str, code_types: Sequence[str] = CODE_TYPES) -> DataFrame:
-    """One list's entries of the given kinds. Names are compared exactly and repeated entries stay."""
-    return codelists.where((F.col("tab") == tab) & F.col("code_type").isin(*code_types))
 
+def match_claims(diagnoses: DataFrame, lines: DataFrame, entries: DataFrame, trim: bool) -> DataFrame:
+    """The matches of both kinds. A filter on ``is_diagnosis`` spares the scan of the other table."""
+    of_diagnoses = match_diagnoses(diagnoses, entries, trim).selectExpr("*", "true AS is_diagnosis")
+    return of_diagnoses.union(match_procedures(lines, entries, trim).selectExpr("*", "false"))
 
-def match_codes(codes: DataFrame, entries: DataFrame, trim: bool) -> DataFrame:
-    """One row per billed code and list entry that agree, with the entry's other columns.
 
-    Diagnoses meet only diagnosis entries, and procedures the rest. With ``trim``, outer spaces are
-    first stripped from both codes; case and other white space always count.
-    """
+def _match(billed: DataFrame, entries: DataFrame, trim: bool) -> DataFrame:
     if trim:
-        codes, entries = (side.withColumn("code", F.trim("code")) for side in (codes, entries))
-    entries = entries.withColumn("is_diagnosis", F.col("code_type") == ICD_10_CM)
-    return codes.join(broadcast_if_small(entries), ["is_diagnosis", "code"])
+        entries = entries.withColumn("code", F.trim("code"))
+    return billed.join(broadcast_if_small(entries), F.expr("trim(billed) = code" if trim else "billed = code"))

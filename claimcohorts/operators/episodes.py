@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimcohorts.operators.joins import lookup_join
+
 _CALENDAR_COLUMNS = ("_latest_end", "_n_opened", "_last_episode")
 
 
@@ -64,15 +66,18 @@ class SpanMerge:
         A caller may pass the `calendar` after adding columns to it, which the rows then gain, or
         after removing whole keys from it, whose rows then go.
         """
-        placed = self._join_days(spans, self.calendar(spans) if calendar is None else calendar)
-        # Only faulty spans that each open an episode have to be ordered within their day.
+        calendar = self.calendar(spans) if calendar is None else calendar
+        opens_several, is_faulty = F.expr("_n_opened > 1"), ~self._reached_by(self.end)
         follows_proper_span = F.isnull(self.end) & self._reached_by("_latest_end")
-        stands_alone = F.expr("_n_opened > 1") & ~self._reached_by(self.end) & ~follows_proper_span
-        within_day = Window.partitionBy(*self.keys, self.start).orderBy(*map(F.asc_nulls_last, [self.end, *self.ties]))
+        stands_alone = opens_several & is_faulty & ~follows_proper_span
+        together = self._join_days(spans, calendar).where(~stands_alone).withColumn("episode_id", F.expr("_last_episode"))
 
-        together = placed.where(~stands_alone).withColumn("episode_id", F.col("_last_episode"))
-        alone = placed.where(stands_alone).withColumn(
-            "episode_id", F.expr("_last_episode - _n_opened") + F.row_number().over(within_day)
+        # Only the few faulty spans that each open an episode have to be ordered within their day.
+        within_day = Window.partitionBy(*self.keys, self.start).orderBy(*map(F.asc_nulls_last, [self.end, *self.ties]))
+        alone = (
+            self._join_days(spans.where(is_faulty), calendar.where(opens_several))
+            .where(stands_alone)
+            .withColumn("episode_id", F.expr("_last_episode - _n_opened") + F.row_number().over(within_day))
         )
         return together.union(alone).drop(*_CALENDAR_COLUMNS)
 
@@ -82,7 +87,7 @@ class SpanMerge:
         return F.expr(f"`{end}` IS NOT NULL AND (`{self.start}` IS NULL OR datediff(`{self.start}`, `{end}`) <= {gap})")
 
     def _join_days(self, spans: DataFrame, calendar: DataFrame) -> DataFrame:
-        names = {column: f"_day_{column}" for column in (*self.keys, self.start)}
-        same_key = [F.expr(f"`{key}` = `{names[key]}`") for key in self.keys]
-        same_day = F.expr(f"`{self.start}` <=> `{names[self.start]}`")
-        return spans.join(calendar.withColumnsRenamed(names), [*same_key, same_day]).drop(*names.values())
+        # Wrapped in a struct, a missing day is a value that equals itself.
+        day = F.struct(self.start)
+        days = calendar.withColumn("_day", day).drop(self.start)
+        return lookup_join(spans.withColumn("_day", day), days, [*self.keys, "_day"]).drop("_day")

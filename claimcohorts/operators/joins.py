@@ -5,30 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimcohorts.operators.sizes import estimated_bytes, fits_broadcast
 from claimcohorts.sources.scratch import materialize
 
-MAX_LIST_BYTES = 8 * 1024**2
 MAX_HOT_KEYS = 100
 SALTS_PER_PARTITION = 4
 PROBE_BYTES = 1024**2
 MIN_PROBE_FRACTION = 0.001
-COPIES_PER_CHUNK = 10_000
-MIN_BYTES_PER_CORE = 64 * 1024**2
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It starts from file sizes and takes no credit for filters."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
+# A sieve has at most this many 64-bit words (32 MiB with their numbers), whatever the data.
+MAX_SIEVE_WORDS = 2**21
+MIN_SIEVE_WORDS = 2**10
+STORED_BYTES_PER_WORD = 16
+# Keys beyond this size would set nearly every bit, so no sieve is built for them.
+MAX_SIEVED_BYTES = 512 * 1024**2
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a code list or similar table for broadcast after checking its size; a large one is shuffled."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= MAX_LIST_BYTES else rows
+COPIES_PER_CHUNK = 10_000
 
 
 def lookup_join(
@@ -36,22 +28,57 @@ def lookup_join(
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)`` for skewed facts and a lookup with few rows per key.
 
-    If either side is small enough to broadcast, this is the plain join. Otherwise the heavy keys of
-    ``facts`` are found first; their rows are dealt out over many salts, and only their lookup rows
-    are copied to every salt. That reads ``facts`` twice, so pass ``costly`` to have them stored first.
+    A lookup that passes the size check is broadcast. Otherwise the heavy keys of ``facts`` are found
+    first; their rows are dealt out over many salts, and only their lookup rows are copied to every
+    salt. That reads ``facts`` twice, so pass ``costly`` to have them stored first.
     """
     keys = list(keys)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    if [facts.schema[key].dataType for key in keys] != [lookup.schema[key].dataType for key in keys]:
-        raise TypeError(f"{keys} must have the same types on both sides")
-    if fits_broadcast(lookup) or fits_broadcast(facts):
-        return facts.join(lookup, keys, how)
-
+    _require_same_types(facts, lookup, keys)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
     if costly:
         facts = materialize(facts, "facts")
+    return _salted_join(facts, lookup, keys, how, probed=facts)
+
+
+def selective_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`lookup_join` for a source table of which most rows have no partner; see `narrow_to_keys`."""
+    keys = list(keys)
+    if how not in ("inner", "left_semi"):
+        raise ValueError(f"a {how} join has to keep the rows without a partner")
+    if fits_broadcast(lookup):
+        return lookup_join(facts, lookup, keys, how)
+    return _salted_join(_sieve(facts, lookup.select(*keys)), lookup, keys, how, probed=facts)
+
+
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop, while scanning and without a shuffle, most ``rows`` whose keys are not among ``wanted``.
+
+    No wanted row is lost, but others may slip through, so an exact join has to follow. Few keys are
+    broadcast as they are, and more as a bit sieve of bounded size. With very many, nothing is dropped.
+    """
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return _sieve(rows, wanted)
+
+
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Turn a count of at least 1 back into that many rows, sharing large counts among tasks."""
+    starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_CHUNK))
+    chunks = rows.withColumn("_start", F.explode(starts))
+    size = F.least(F.col(copies) - F.col("_start"), F.lit(COPIES_PER_CHUNK))
+    repeated = chunks.repartition(*chunks.columns).withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
+    return repeated.drop(copies, "_start", "_copy")
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, probed: DataFrame) -> DataFrame:
     n_salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(facts, keys, min_share=1 / n_salts))
+    hot_keys = _hot_key_hashes(probed, keys, min_share=1 / n_salts)
+    if not hot_keys:
+        return facts.join(lookup, keys, how)
+    is_hot = F.xxhash64(*keys).isin(hot_keys)
     # The partition number separates exact copies of a row, and is the same when a task is retried.
     dealt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.lit(n_salts))
     salted = facts.withColumn("_salt", F.when(is_hot, dealt).otherwise(0).cast("int"))
@@ -62,22 +89,28 @@ def lookup_join(
 def _hot_key_hashes(facts: DataFrame, keys: Sequence[str], min_share: float) -> list[int]:
     """Hashes of the heaviest keys, judged from a probe. A missed key costs time, never rows."""
     fraction = min(max(PROBE_BYTES / max(estimated_bytes(facts), 1), MIN_PROBE_FRACTION), 1.0)
-    probe = facts.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    probe = facts.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     heaviest = probe.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
     n_probed = max((n for _, n in heaviest), default=0)
     return [key for key, n in heaviest if key is not None and n >= min_share * n_probed]
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Turn a count of at least 1 back into that many rows, sharing large counts among tasks."""
-    starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_CHUNK))
-    chunks = rows.withColumn("_start", F.explode(starts))
-    size = F.least(F.col(copies) - F.col("_start"), F.lit(COPIES_PER_CHUNK))
-    repeated = chunks.repartition(*chunks.columns).withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
-    return repeated.drop(copies, "_start", "_copy")
-
-
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Share out a table that is too small for its file splits to occupy every core, before costly work on each row."""
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores) if estimated_bytes(rows) < n_cores * MIN_BYTES_PER_CORE else rows
+def _sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each wanted key sets two bits of one word, and a row passes if both of its own bits are set."""
+    _require_same_types(rows, wanted, wanted.columns)
+    n_bytes = estimated_bytes(wanted)
+    if n_bytes > MAX_SIEVED_BYTES:
+        return rows
+    n_words = min(max(n_bytes // STORED_BYTES_PER_WORD, MIN_SIEVE_WORDS), MAX_SIEVE_WORDS)
+    hashed = f"xxhash64({', '.join(f'`{key}`' for key in wanted.columns)})"
+    word = f"pmod(shiftright({hashed}, 12), {n_words}) AS _word"
+    bits = f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63))"
+    sieve = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _set"))
+    tested = rows.selectExpr("*", word).join(F.broadcast(sieve), "_word")
+    return tested.where(f"(({bits}) & ~_set) = 0").select(*rows.columns)
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Keys are hashed on both sides, and equal values of different types hash differently."""
+    if [left.schema[key].dataType for key in keys] != [right.schema[key].dataType for key in keys]:
+        raise TypeError(f"{list(keys)} must have the same types on both sides")

@@ -70,11 +70,6 @@ def sum_where(value: str, condition: Column) -> Column:
     return F.sum(F.when(condition, F.col(value)).otherwise(0))
 
 
-def count_of_counts(counts: DataFrame, count: Column, name: str) -> DataFrame:
-    """How many rows, ``n``, have each value of a count, and their share ``pct``."""
-    return counts.groupBy(count.alias(name)).agg(F.count("*").alias("n")).withColumn("pct", share_of_group("n"))
-
-
 def frequencies(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows per ``value`` of each column, named in ``profile``, from a single pass. Null is a value."""
     as_text = rows.select(*(F.col(column).cast("string") for column in columns))

@@ -9,19 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimcohorts.functions.dates import month_index
 
+def mark_month_runs(rows: DataFrame, keys: Sequence[str], month: str, *measures: Column) -> DataFrame:
+    """One row per key and month with its ``measures``. ``month`` is a number that rises by 1 each month.
 
-def number_month_runs(rows: DataFrame, keys: Sequence[str], month: str, *measures: Column) -> DataFrame:
-    """One row per key and month with its ``measures``, and ``run_no`` for unbroken runs of months.
-
-    The result stays partitioned by the first key, so further work on that key needs no shuffle.
+    Months of one unbroken run share a ``run``, and a key's later runs have larger ones. The result is
+    partitioned by the first key, so further work on that key needs no shuffle.
     """
     months = rows.groupBy(*keys, month).agg(*measures).repartition(keys[0])
-    in_order = Window.partitionBy(*keys).orderBy(month)
-    step = month_index(month) - F.lag(month_index(month)).over(in_order)
-    opened = months.withColumn("_opens_run", ~step.eqNullSafe(1))
-    return opened.withColumn("run_no", F.count_if("_opens_run").over(in_order)).drop("_opens_run")
+    return months.withColumn("run", F.col(month) - F.row_number().over(Window.partitionBy(*keys).orderBy(month)))
 
 
 def pick_nearest(candidates: DataFrame, key: str, distance: str, ties: Sequence[Column | str]) -> DataFrame:

@@ -5,9 +5,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcohorts.operators.joins import estimated_bytes
+from claimcohorts.operators.sizes import estimated_bytes
 from claimcohorts.plans.job import Job, table
-from claimcohorts.session import run_concurrently
 from claimcohorts.sources.buckets import Buckets
 
 
@@ -44,12 +43,8 @@ class ClaimStoreJob(Job):
         return self.sources["med_dx"]
 
     def run(self) -> Self:
-        self.sources.require(*self.reads)
-        checks = [lambda: self._check("medical_adj", self.lines), lambda: self._check("med_dx", self.diagnoses)]
-        run_concurrently(self.sources.spark, checks)
+        for name, stored in super().run().tables().items():
+            n_source, n_stored = self.sources[name].count(), stored.count()
+            if n_stored != n_source:
+                raise RuntimeError(f"stored {n_stored} rows of {name} instead of {n_source}")
         return self
-
-    def _check(self, source: str, stored: DataFrame) -> None:
-        n_source, n_stored = self.sources[source].count(), stored.count()
-        if n_stored != n_source:
-            raise RuntimeError(f"stored {n_stored} rows of {source} instead of {n_source}")

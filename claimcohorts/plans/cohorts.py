@@ -5,55 +5,53 @@ Rows carry their ``cohort``, so a report on both cohorts reads the claim tables
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcohorts.operators.codes import (
-    CPT,
-    DELIVERY_LIST,
-    ICD_10_CM,
-    ICD_10_PCS,
-    NEWBORN_LIST,
-    claim_codes,
-    match_codes,
-    select_entries,
-)
+from claimcohorts.operators.codes import CPT, DELIVERY_LIST, ICD_10_CM, ICD_10_PCS, NEWBORN_LIST, match_claims
 from claimcohorts.sources.tables import Sources
 
 
 @dataclass(frozen=True)
 class Cohort:
+    """A cohort is found by the diagnoses of one code list and by some kinds of its procedures."""
+
     label: str
     tab: str
     procedure_types: tuple[str, ...]
-    counts_babies: bool
 
-    def entries(self, codelists: DataFrame) -> DataFrame:
-        """The cohort's codes. A repeated entry counts again only where it may bring a baby count."""
-        no_count = F.expr("int(NULL) AS baby_count")
-        diagnoses = select_entries(codelists, self.tab, [ICD_10_CM])
-        procedures = select_entries(codelists, self.tab, self.procedure_types).select(
-            "code", F.lit("/".join(self.procedure_types)).alias("code_type"), no_count
-        )
-        if self.counts_babies:
-            entries = diagnoses.select("code", "code_type", "baby_count").union(procedures.distinct())
-        else:
-            entries = diagnoses.select("code", "code_type", no_count).union(procedures).distinct()
-        return entries.withColumn("cohort", F.lit(self.label))
+    def entry(self) -> Column:
+        """For an entry that the cohort uses, its label and the kind that the entry's hits go by."""
+        kind = F.col("code_type")
+        is_used = (F.col("tab") == self.tab) & kind.isin(ICD_10_CM, *self.procedure_types)
+        hit_kind = F.when(kind == ICD_10_CM, kind).otherwise("/".join(self.procedure_types))
+        return F.when(is_used, F.struct(F.lit(self.label).alias("cohort"), hit_kind.alias("code_type")))
 
 
-DELIVERIES = Cohort("Deliveries", DELIVERY_LIST, (CPT, ICD_10_PCS), counts_babies=True)
-NEWBORNS = Cohort("Newborns", NEWBORN_LIST, (CPT,), counts_babies=False)
+DELIVERIES = Cohort("Deliveries", DELIVERY_LIST, (CPT, ICD_10_PCS))
+NEWBORNS = Cohort("Newborns", NEWBORN_LIST, (CPT,))
 
 # The babies behind a group of hits: one unless a diagnosis says more. Newborns have no such count.
 BABIES_OF_HITS = f"if(cohort = '{DELIVERIES.label}', max(coalesce(baby_count, 1)), NULL) AS baby_count"
 
 
+def cohort_entries(codelists: DataFrame, cohorts: Sequence[Cohort]) -> DataFrame:
+    """The cohorts' codes. Only delivery diagnoses bring a baby count, and only they count again if repeated."""
+    counts_babies = f"cohort = '{DELIVERIES.label}' AND code_type = '{ICD_10_CM}'"
+    return (
+        codelists.withColumn("entry", F.coalesce(*(cohort.entry() for cohort in cohorts)))
+        .where("entry IS NOT NULL")
+        .select("entry.*", "code", "baby_count")
+        .groupBy("cohort", "code_type", "code", F.expr(f"if({counts_babies}, baby_count, NULL) AS baby_count"))
+        .agg(F.expr(f"explode(sequence(1, if({counts_babies}, count(*), 1))) AS repeat_no"))
+        .drop("repeat_no")
+    )
+
+
 def cohort_hits(sources: Sources, cohorts: Sequence[Cohort]) -> DataFrame:
     """Billed codes on the cohorts' lists, compared exactly as written, under the claim's filing year."""
-    entries = reduce(DataFrame.union, (cohort.entries(sources["codelists"]) for cohort in cohorts))
-    return match_codes(claim_codes(sources["med_dx"], sources["medical_adj"]), entries, trim=False).selectExpr(
+    entries = cohort_entries(sources["codelists"], cohorts)
+    return match_claims(sources["med_dx"], sources["medical_adj"], entries, trim=False).selectExpr(
         "cohort", "pers_id", "yr AS year", "dos", "clm_id", "code", "code_type", "baby_count", "payor_code"
     )

@@ -12,17 +12,10 @@ from pyspark.sql import functions as F
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.functions.dates import age_years
 from claimcohorts.functions.payers import payer_of_plan
-from claimcohorts.operators.codes import (
-    CPT,
-    DELIVERY_LIST,
-    ICD_10_CM,
-    diagnosis_codes,
-    match_codes,
-    procedure_codes,
-    select_entries,
-)
+from claimcohorts.operators.codes import CPT, DELIVERY_LIST, ICD_10_CM, match_diagnoses, match_procedures, select_entries
 from claimcohorts.operators.episodes import SpanMerge
-from claimcohorts.operators.joins import fits_broadcast, lookup_join, repeat_rows
+from claimcohorts.operators.joins import lookup_join, narrow_to_keys, repeat_rows
+from claimcohorts.operators.sizes import fits_broadcast
 from claimcohorts.plans.job import Job, reused_table, table
 from claimcohorts.plans.persons import known_dob, yearly_plans
 from claimcohorts.sources.tables import CODED_CLAIMS
@@ -52,7 +45,7 @@ BABY_COUNT = "max(coalesce(baby_count, 1)) AS baby_count"
 def diagnosis_matches(diagnoses: DataFrame, codelists: DataFrame) -> DataFrame:
     """Diagnoses on the delivery list with their baby counts, repeats included."""
     entries = select_entries(codelists, DELIVERY_LIST, [ICD_10_CM])
-    return match_codes(diagnosis_codes(diagnoses), entries, trim=True).selectExpr(
+    return match_diagnoses(diagnoses, entries, trim=True).selectExpr(
         *CLAIM, "code", "code_type", "baby_count", "date(NULL) AS line_dos_from", "date(NULL) AS line_dos_thru"
     )
 
@@ -60,7 +53,7 @@ def diagnosis_matches(diagnoses: DataFrame, codelists: DataFrame) -> DataFrame:
 def procedure_matches(lines: DataFrame, codelists: DataFrame) -> DataFrame:
     """Lines with a CPT code on the delivery list, with their own dates, repeats included."""
     entries = select_entries(codelists, DELIVERY_LIST, [CPT])
-    return match_codes(procedure_codes(lines), entries, trim=True).selectExpr(
+    return match_procedures(lines, entries, trim=True).selectExpr(
         *CLAIM, "code", "code_type", "int(NULL) AS baby_count", "dos AS line_dos_from", "dos_thru AS line_dos_thru"
     )
 
@@ -73,17 +66,12 @@ def find_code_hits(diagnoses: DataFrame, lines: DataFrame, codelists: DataFrame)
 def find_claim_spans(lines: DataFrame, hits: DataFrame) -> DataFrame:
     """The dates of each claim with a hit, from all its lines whatever their code.
 
-    While the hits can be broadcast, other claims are dropped during the scan. Beyond that, lines are
-    reduced to claims first, which shuffles fewer rows than joining them and cannot be skewed.
+    Most other claims are dropped during the scan. What is left is reduced to claims before it meets
+    the hits, which shuffles fewer rows than joining lines and cannot be skewed.
     """
-
-    def spans_of(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*CLAIM).agg(*map(F.expr, CLAIM_SPAN), F.expr("count(*) AS n_lines"))
-
     claims = hits.select(*CLAIM)
-    if fits_broadcast(claims):
-        return spans_of(lines.join(claims, CLAIM, "left_semi"))
-    return spans_of(lines).join(claims.distinct(), CLAIM)
+    spans = narrow_to_keys(lines, claims).groupBy(*CLAIM).agg(*map(F.expr, CLAIM_SPAN), F.expr("count(*) AS n_lines"))
+    return spans if fits_broadcast(claims) else spans.join(claims.distinct(), CLAIM, "left_semi")
 
 
 def episode_rule(config: StudyConfig = DEFAULTS) -> SpanMerge:
@@ -139,11 +127,6 @@ def summarize_episodes(labelled_hits: DataFrame) -> DataFrame:
     return labelled_hits.groupBy(*EPISODE).agg(*map(F.expr, measures))
 
 
-def episodes_of(spanned_hits: DataFrame, dob: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
-    """Episode summaries from all of some persons' hits with their claim spans."""
-    return summarize_episodes(label_episodes(spanned_hits, find_service_days(spanned_hits, dob, config), config))
-
-
 def attach_payer(summaries: DataFrame, enrollment: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The episodes of the analysis years under each plan held in the year of delivery.
 
@@ -193,7 +176,7 @@ class DeliveryJob(Job):
         """Hits with their claim's dates. A diagnosis on a claim without lines is lost here."""
         return lookup_join(self.code_hits, self.claim_spans.drop("n_lines"), CLAIM)
 
-    @cached_property
+    @reused_table
     def service_days(self) -> DataFrame:
         return find_service_days(self.spanned_hits, self.sources["dob"], self.config)
 

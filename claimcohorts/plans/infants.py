@@ -2,16 +2,16 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcohorts.config import ANY_CLAIM_WINDOWS, CLAIM_WINDOWS, DEFAULTS, StudyConfig
-from claimcohorts.functions.dates import days_outside, is_real_yrmon, yrmon_start
+from claimcohorts.functions.dates import days_outside, is_real_yrmon, month_start, yrmon_index
 from claimcohorts.functions.numbers import within
 from claimcohorts.functions.payers import COMMERCIAL, NOT_ENROLLED, payer_of_plan
-from claimcohorts.operators.codes import CPT, ICD_10_CM, NEWBORN_LIST, claim_codes, match_codes, select_entries
-from claimcohorts.operators.joins import lookup_join
-from claimcohorts.operators.timelines import number_month_runs, pick_nearest
+from claimcohorts.operators.codes import CPT, ICD_10_CM, NEWBORN_LIST, match_claims, select_entries
+from claimcohorts.operators.joins import lookup_join, selective_join
+from claimcohorts.operators.timelines import mark_month_runs, pick_nearest
 from claimcohorts.plans.job import Job, table
 from claimcohorts.plans.persons import known_dob
 from claimcohorts.sources.tables import CODED_CLAIMS
@@ -30,23 +30,24 @@ def covered_months(enrollment: DataFrame, spine: DataFrame, config: StudyConfig
     is_usable = F.isnotnull("prim_med_plan") & is_real_yrmon("yrmon")
     months = enrollment.where(is_usable & (F.col("yrmon") >= config.earliest_enrollment_month))
     narrow = months.selectExpr("pers_id", "prim_med_plan AS plan", "yrmon", "age")
-    return lookup_join(narrow, spine, ["pers_id"], "left_semi")
+    return selective_join(narrow, spine, ["pers_id"], "left_semi")
 
 
 def find_coverage_segments(months: DataFrame) -> DataFrame:
     """One row per unbroken run of months under one plan. A repeated month counts but breaks nothing."""
-    runs = number_month_runs(
-        months.withColumn("month", yrmon_start("yrmon")),
-        ["pers_id", "plan"],
-        "month",
-        F.expr("count(*) AS n_rows"),
-        F.expr("min(age) AS age"),
-    )
-    return runs.groupBy("pers_id", "plan", F.expr("run_no AS seg_id")).agg(
-        F.expr("min(month) AS seg_start"),
-        F.expr("last_day(max(month)) AS seg_end"),
-        F.expr("sum(n_rows) AS n_months"),
-        F.expr("min(age) AS min_age_in_seg"),
+    per_month = ("count(*) AS n_rows", "min(age) AS age")
+    per_run = ("min(month) AS first", "max(month) AS last", "sum(n_rows) AS n_months", "min(age) AS min_age_in_seg")
+    indexed = months.withColumn("month", yrmon_index("yrmon"))
+    marked = mark_month_runs(indexed, ["pers_id", "plan"], "month", *map(F.expr, per_month))
+    runs = marked.groupBy("pers_id", "plan", "run").agg(*map(F.expr, per_run))
+    return runs.select(
+        "pers_id",
+        "plan",
+        F.count("*").over(Window.partitionBy("pers_id", "plan").orderBy("run")).alias("seg_id"),
+        month_start("first").alias("seg_start"),
+        F.last_day(month_start("last")).alias("seg_end"),
+        "n_months",
+        "min_age_in_seg",
     )
 
 
@@ -83,7 +84,7 @@ def find_newborn_matches(diagnoses: DataFrame, lines: DataFrame, codelists: Data
     """The infants' billed newborn codes with signed days from birth, repeats included."""
     entries = select_entries(codelists, NEWBORN_LIST, [ICD_10_CM, CPT])
     columns = ("clm_id", "dos", "code", "code_type", "is_diagnosis")
-    matches = match_codes(claim_codes(diagnoses, lines), entries, trim=True).select("pers_id", *columns)
+    matches = match_claims(diagnoses, lines, entries, trim=True).select("pers_id", *columns)
     return lookup_join(matches, spine, ["pers_id"], costly=True).selectExpr(
         *SPINE_COLUMNS, *columns, "datediff(dos, dob) AS days_from_dob"
     )
@@ -111,7 +112,7 @@ def early_lines(lines: DataFrame, spine: DataFrame, config: StudyConfig = DEFAUL
     """The infants' lines of any code from birth to the horizon, each with its ``day`` of life."""
     # Implied by the range below, but only in this form does it reach the scan.
     recent = lines.where(F.col("dos_from") >= config.earliest_dob).select("pers_id", "clm_id", "dos_from")
-    dated = lookup_join(recent, spine, ["pers_id"]).selectExpr(*recent.columns, "datediff(dos_from, dob) AS day")
+    dated = selective_join(recent, spine, ["pers_id"]).selectExpr(*recent.columns, "datediff(dos_from, dob) AS day")
     return dated.where(F.col("day").between(0, config.horizon_days))
 
 

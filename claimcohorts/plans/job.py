@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from concurrent.futures import Future
+from functools import cached_property, partial, wraps
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcohorts.config import DEFAULTS, StudyConfig
+from claimcohorts.session import run_concurrently
 from claimcohorts.sources.buckets import Buckets
 from claimcohorts.sources.scratch import materialize, scratch_folder
 from claimcohorts.sources.store import Table
@@ -18,9 +20,10 @@ from claimcohorts.sources.tables import Sources, open_sources
 class Job:
     """A group of tables that belong to one method.
 
-    Each table is a property, so reading one builds what it depends on. Without ``output_dir`` the
-    tables are lazy frames. With it, each is stored under ``<output_dir>/<job name>/`` and later steps
-    read the stored copy. Tables already finished under the same ``run_id`` are kept, not rebuilt.
+    Each table is a property, so reading one builds what it depends on, and assigning one gives the
+    later steps another input. Without ``output_dir`` the tables are lazy frames. With it, each is
+    stored under ``<output_dir>/<job name>/`` and later steps read the stored copy. Tables already
+    finished under the same ``run_id`` are kept, not rebuilt.
     """
 
     name: ClassVar[str]
@@ -35,6 +38,7 @@ class Job:
         self.config = config
         self.output_dir = output_dir
         self.run_id = run_id
+        self._started: dict[str, Future[DataFrame]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> Self:
@@ -49,9 +53,9 @@ class Job:
         return cls(Sources.from_folder(spark, source_dir), config, output_dir or scratch_folder(spark, cls.name)).run()
 
     def run(self) -> Self:
-        """Check the sources, then build every table."""
+        """Check the sources, then build every table. Tables that do not read each other are built side by side."""
         self.sources.require(*self.reads)
-        self.tables()
+        run_concurrently(self.sources.spark, [partial(getattr, self, attribute) for attribute in self.stores])
         return self
 
     def tables(self) -> dict[str, DataFrame]:
@@ -61,6 +65,16 @@ class Job:
         """How a stored table is bucketed, if at all."""
         return None
 
+    def _once(self, attribute: str, build: Callable[[], DataFrame], reused: bool) -> DataFrame:
+        """The first thread to ask for a table builds it. Others wait, and share its result or its failure."""
+        mine: Future[DataFrame] = Future()
+        if self._started.setdefault(attribute, mine) is mine:
+            try:
+                mine.set_result(self._keep(attribute, build, reused))
+            except BaseException as error:
+                mine.set_exception(error)
+        return self._started[attribute].result()
+
     def _keep(self, attribute: str, build: Callable[[], DataFrame], reused: bool) -> DataFrame:
         if self.output_dir is None or attribute not in self.stores:
             return materialize(build(), attribute) if reused else build()
@@ -70,11 +84,16 @@ class Job:
         return stored.write(build(), self.run_id, self.layout(attribute))
 
 
-def table(build: Callable[[Any], DataFrame]) -> cached_property[DataFrame]:
+def table(build: Callable[[Any], DataFrame], reused: bool = False) -> cached_property[DataFrame]:
     """Declare one of a job's tables."""
-    return cached_property(lambda job: job._keep(build.__name__, lambda: build(job), reused=False))
+
+    @wraps(build)
+    def get(job: Job) -> DataFrame:
+        return job._once(build.__name__, partial(build, job), reused)
+
+    return cached_property(get)
 
 
 def reused_table(build: Callable[[Any], DataFrame]) -> cached_property[DataFrame]:
     """Declare a table that several steps read, so it is computed once even if the job stores nothing."""
-    return cached_property(lambda job: job._keep(build.__name__, lambda: build(job), reused=True))
+    return table(build, reused=True)

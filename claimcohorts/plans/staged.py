@@ -14,7 +14,8 @@ from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.functions.dates import age_years
 from claimcohorts.functions.payers import NOT_ENROLLED, payer_of_plan
 from claimcohorts.operators.funnels import with_stages_reached
-from claimcohorts.operators.joins import estimated_bytes, lookup_join
+from claimcohorts.operators.joins import lookup_join
+from claimcohorts.operators.sizes import estimated_bytes
 from claimcohorts.plans.cohorts import BABIES_OF_HITS, DELIVERIES, NEWBORNS, Cohort, cohort_hits
 from claimcohorts.plans.job import Job, table
 from claimcohorts.plans.persons import collapse_dob

@@ -18,6 +18,7 @@ from claimcohorts.plans.staged import StagedDeliveryJob, StagedNewbornJob
 from claimcohorts.reports import comparisons, deliveries, infants
 from claimcohorts.session import run_concurrently
 from claimcohorts.sources.filesystem import FileSystem
+from claimcohorts.sources.store import Table
 from claimcohorts.sources.tables import STUDY_TABLES, open_sources
 
 
@@ -113,6 +114,26 @@ def run_study(
     return {name: stored[name] for name in RESULT_TABLES if name in stored}
 
 
+def stored_tables(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """The finished result tables in a study's output folder, by name."""
+    tables = {
+        name: Table(spark, f"{output_dir}/{job.name}/{name}")
+        for phase in PHASES
+        for job in phase
+        for name in job.stores.values()
+        if name in RESULT_TABLES
+    }
+    return {name: stored.read() for name, stored in tables.items() if stored.exists()}
+
+
+def query_results(spark: SparkSession, output_dir: str, statement: str, parameters: Mapping[str, object]) -> DataFrame:
+    """Run SQL over a stored study, with tables named as ``{infant_records}`` and values bound to ``:name``.
+
+    A parameter can also choose a column, as in ``IDENTIFIER(:flag)``.
+    """
+    return spark.sql(statement, dict(parameters), **stored_tables(spark, output_dir))
+
+
 def take_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of each table and, where it has person ids, its distinct persons."""
 

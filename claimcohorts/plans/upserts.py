@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.operators.changes import compare_versions
 from claimcohorts.operators.joins import lookup_join
-from claimcohorts.plans.deliveries import CLAIM, DeliveryJob, episodes_of, find_code_hits
+from claimcohorts.plans.deliveries import CLAIM, DeliveryJob, find_code_hits
 from claimcohorts.plans.infants import SPINE_COLUMNS, InfantJob, birth_spine
 from claimcohorts.sources.incremental import KeyedTable
 from claimcohorts.sources.scratch import materialize
@@ -48,7 +48,7 @@ class EpisodeTable:
 
     def build(self, sources: Sources) -> None:
         hits = self._hits.write(DeliveryJob(sources, self.config).spanned_hits)
-        self._episodes.write(episodes_of(hits, sources["dob"], self.config))
+        self._episodes.write(self._summaries(sources, hits))
 
     def merge(self, sources: Sources, arrivals: Sources) -> None:
         """Date again the claims that got a new row, then rebuild all episodes of their persons.
@@ -65,7 +65,12 @@ class EpisodeTable:
 
         persons = redated.select("pers_id").distinct()
         their_hits = materialize(lookup_join(self._hits.read(), persons, ["pers_id"], "left_semi"), "hits")
-        self._episodes.replace(persons, episodes_of(their_hits, sources["dob"], self.config))
+        self._episodes.replace(persons, self._summaries(sources, their_hits))
+
+    def _summaries(self, sources: Sources, spanned_hits: DataFrame) -> DataFrame:
+        job = DeliveryJob(sources, self.config)
+        job.spanned_hits = spanned_hits
+        return job.summaries
 
 
 class InfantTable:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.models import age_rule
-from claimcohorts.operators.codes import claim_codes
-from claimcohorts.plans.deliveries import DeliveryJob
+from claimcohorts.plans.deliveries import DeliveryJob, find_code_hits
 from claimcohorts.plans.simple import SimpleDeliveryJob
 from claimcohorts.plans.staged import StagedDeliveryJob
 from claimcohorts.reports import deliveries, episode_rules
@@ -20,13 +19,16 @@ def _episodes(spark: SparkSession, source_dir: str, config: StudyConfig) -> Data
     return DeliveryJob.open(spark, source_dir, config).counted_episodes
 
 
-def _billed_codes(job: DeliveryJob) -> DataFrame:
-    return claim_codes(job.sources["med_dx"], job.sources["medical_adj"])
+def _age_rule_scores(spark: SparkSession, source_dir: str, config: StudyConfig) -> DataFrame:
+    job = _job(spark, source_dir, config, "dob")
+    codes = age_rule.billed_codes(job.sources["med_dx"], job.sources["medical_adj"])
+    return age_rule.score_persons(age_rule.label_persons(job.service_days), codes)
 
 
 def delivery_code_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every diagnosis and procedure line that carries a code of the delivery list."""
-    return _job(spark, source_dir, DEFAULTS).code_hits
+    sources = open_sources(spark, source_dir, *CODED_CLAIMS)
+    return find_code_hits(sources["med_dx"], sources["medical_adj"], sources["codelists"])
 
 
 def delivery_claim_spans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,7 +131,7 @@ def delivery_washout(spark: SparkSession, source_dir: str, config: StudyConfig =
 def episode_exclusion_flags(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Each episode, marked if the multiple-birth or the stillbirth list would remove it."""
     job = _job(spark, source_dir, config, "dob")
-    return episode_rules.exclusion_flags(job.labelled_hits, _billed_codes(job), job.sources["codelists"])
+    return episode_rules.exclusion_flags(job.labelled_hits, *(job.sources[name] for name in CODED_CLAIMS))
 
 
 def payer_at_delivery(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
@@ -147,11 +149,9 @@ def delivery_method_agreement(spark: SparkSession, source_dir: str, config: Stud
 
 def age_rule_classifier(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """For each person with a delivery claim, the chance of passing the age rule judged from codes alone."""
-    job = _job(spark, source_dir, config, "dob")
-    return age_rule.score_and_report(age_rule.label_persons(job.service_days), _billed_codes(job))
+    return age_rule.with_quality_logged(_age_rule_scores(spark, source_dir, config))
 
 
 def age_rule_evaluation(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """How well the age-rule scores rank unseen persons, and how many of unknown age they would keep."""
-    job = _job(spark, source_dir, config, "dob")
-    return age_rule.evaluate(age_rule.score_persons(age_rule.label_persons(job.service_days), _billed_codes(job)))
+    return age_rule.evaluate(_age_rule_scores(spark, source_dir, config))

@@ -97,6 +97,11 @@ def pooled_any_claim(spark: SparkSession, source_dir: str, config: StudyConfig =
     return infants.pooled_any_claim(_any_claim_records(spark, source_dir, config), config)
 
 
+def claim_evidence_overlap(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
+    """Enrolled infants by whether they are found by a newborn code, by any claim, by both or by neither."""
+    return infants.evidence_overlap(InfantJob.open(spark, source_dir, config).records, config)
+
+
 def approx_timing_quantiles(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Approximate percentiles of the days to enrollment and to first claims, by payer."""
     return infants.timing_quantiles(InfantJob.open(spark, source_dir, config).records, config)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.operators.cleaning import clean_text_columns
-from claimcohorts.operators.codes import claim_codes
-from claimcohorts.operators.joins import spread_over_cores
+from claimcohorts.operators.sizes import spread_over_cores
 from claimcohorts.plans.benchmark import BenchmarkJob
 from claimcohorts.plans.claim_store import ClaimStoreJob, summarize_persons
 from claimcohorts.plans.codelists import CodelistJob, profile_codelists
@@ -76,7 +75,7 @@ def dob_flag_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 def code_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which listed codes drive the counts, which never occur, and how many hits depend on trimming."""
     sources = open_sources(spark, source_dir, *CODED_CLAIMS)
-    return source_quality.code_usage(claim_codes(sources["med_dx"], sources["medical_adj"]), sources["codelists"])
+    return source_quality.code_usage(sources["med_dx"], sources["medical_adj"], sources["codelists"])
 
 
 def claims_runout(spark: SparkSession, source_dir: str) -> DataFrame:

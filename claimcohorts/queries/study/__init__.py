@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.models import linkage
-from claimcohorts.operators.codes import claim_codes
 from claimcohorts.plans.benchmark import BenchmarkJob, births_by_payer
-from claimcohorts.plans.deliveries import DeliveryJob
+from claimcohorts.plans.deliveries import CLAIM, DeliveryJob
 from claimcohorts.plans.infants import InfantJob
 from claimcohorts.plans.study import run_study, take_inventory
 from claimcohorts.reports import comparisons, deliveries, infants
@@ -87,7 +86,8 @@ def mother_infant_linkage(spark: SparkSession, source_dir: str, config: StudyCon
             lambda: materialize(linkage.describe_deliveries(job.counted_episodes, config), "deliveries"),
         ],
     )
-    return linkage.link_births(born, delivered, claim_codes(sources["med_dx"], sources["medical_adj"]), job.labelled_hits)
+    claims = sources["med_dx"].select(*CLAIM).union(sources["medical_adj"].select(*CLAIM))
+    return linkage.link_births(born, delivered, claims, job.labelled_hits)
 
 
 def birth_count_reconciliation(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:

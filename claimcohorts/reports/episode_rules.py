@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.functions.dates import to_yrmon
 from claimcohorts.functions.payers import COMMERCIAL, MEDICAID, NOT_ENROLLED, OTHER, payer_of_plan
-from claimcohorts.operators.codes import MULTIPLE_BIRTH_LIST, STILLBIRTH_LIST, match_codes, select_entries
+from claimcohorts.operators.codes import MULTIPLE_BIRTH_LIST, STILLBIRTH_LIST, match_claims, select_entries
 from claimcohorts.operators.summaries import share_of_group, stack_labelled
 from claimcohorts.operators.timelines import days_since_previous, number_washout_periods
 from claimcohorts.plans.deliveries import BABY_COUNT, CLAIM, DELIVERY_DATE, EPISODE, episode_rule
@@ -66,11 +66,11 @@ def washout_deliveries(summaries: DataFrame, config: StudyConfig = DEFAULTS) ->
     )
 
 
-def exclusion_flags(labelled_hits: DataFrame, codes: DataFrame, codelists: DataFrame) -> DataFrame:
+def exclusion_flags(labelled_hits: DataFrame, diagnoses: DataFrame, lines: DataFrame, codelists: DataFrame) -> DataFrame:
     """Each episode, marked if any billed code on any of its claims is on an exclusion list."""
     multiple, stillbirth = (select_entries(codelists, tab) for tab in EXCLUSION_FLAGS.values())
     flagged_claims = (
-        match_codes(codes, multiple.union(stillbirth), trim=True)
+        match_claims(diagnoses, lines, multiple.union(stillbirth), trim=True)
         .groupBy(*CLAIM)
         .agg(*(F.bool_or(F.col("tab") == tab).alias(flag) for flag, tab in EXCLUSION_FLAGS.items()))
     )

@@ -7,12 +7,21 @@ from claimcohorts.config import ANY_CLAIM_WINDOWS, CLAIM_WINDOWS, DEFAULTS, Stud
 from claimcohorts.functions.numbers import format_count, format_percent
 from claimcohorts.functions.payers import SHOWN_PAYERS, rank_among
 from claimcohorts.operators.funnels import Threshold, sweep
-from claimcohorts.operators.summaries import period_label, with_empty_group, with_pooled_period, with_total
+from claimcohorts.operators.summaries import period_label, share_of_group, with_empty_group, with_pooled_period, with_total
 
 DAYS_IN_YEAR = 365
 TIMING_MEASURES = ("days_to_enroll", "days_to_first_nb_claim", "days_to_first_any_claim")
 PERCENTILES = (25, 50, 75, 90, 99)
 
+EVIDENCE_OVERLAP = """
+    SELECT birth_year AS year, ins,
+           IDENTIFIER(:newborn_flag) = 1 AS has_newborn_claim, IDENTIFIER(:any_flag) = 1 AS has_any_claim,
+           count(*) AS n_infants
+    FROM {infants}
+    WHERE days_to_enroll <= :enrollment_days AND birth_year BETWEEN :first_year AND :last_year
+    GROUP BY ALL
+"""
+
 
 def is_enrolled(config: StudyConfig) -> Column:
     """Whether an infant's nearest coverage lies within the enrollment window of the birth."""
@@ -108,6 +117,23 @@ def pooled_any_claim(infants: DataFrame, config: StudyConfig = DEFAULTS) -> Data
     return counts.selectExpr("ins", "window_days", "n_all AS n_enrolled_in_window", "n", "n / n_all AS pct")
 
 
+def evidence_overlap(infants: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
+    """Enrolled infants by whether they have a newborn-code claim, any claim, both or neither in the headline windows.
+
+    Infants with any claim only show what the newborn list misses. Those with a newborn code only have
+    diagnoses whose claim lines are missing.
+    """
+    parameters = {
+        "newborn_flag": f"nb_claim_{config.newborn_claim_days}d",
+        "any_flag": f"any_claim_{config.any_claim_days}d",
+        "enrollment_days": config.enrollment_days,
+        "first_year": config.first_year,
+        "last_year": config.last_year,
+    }
+    counts = infants.sparkSession.sql(EVIDENCE_OVERLAP, parameters, infants=with_total(infants))
+    return counts.withColumn("pct", share_of_group("n_infants", "year", "ins"))
+
+
 def timing_quantiles(infants: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Percentiles of the days to enrollment and first claims by payer, from mergeable sketches."""
     timings = born_in(infants, config.complete_years).unpivot("ins", list(TIMING_MEASURES), "measure", "days")

@@ -2,22 +2,28 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 12
 
-T = TypeVar("T")
+SESSION_DEFAULTS = {
+    # A job generates more classes than the default cache of 100 holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no jars or files to their sessions, so these need no class loaders of their own.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
-def get_session(app_name: str = "claimcohorts") -> SparkSession:
-    """The session for command-line runs. Master, memory and partitions come from spark-submit."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+def session_builder(app_name: str = "claimcohorts") -> SparkSession.Builder:
+    """A builder with settings that suit the jobs. Master, memory and partitions are left to the caller."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS)
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 
     Every action keeps the caller's job group, so cancelling the group cancels them all.

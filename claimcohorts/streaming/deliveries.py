@@ -12,9 +12,11 @@ from claimcohorts.plans.deliveries import (
     HIT_COLUMNS,
     SPAN_COLUMNS,
     diagnosis_matches,
-    episodes_of,
     find_code_hits,
+    find_service_days,
+    label_episodes,
     procedure_matches,
+    summarize_episodes,
 )
 from claimcohorts.sources.scratch import briefly_materialized
 from claimcohorts.streaming.live import LivePersonTable, LiveTable
@@ -66,5 +68,8 @@ class LiveDeliveryEpisodes(LivePersonTable):
 
         hits = of_kind(ICD_10_CM).distinct().union(of_kind(CPT))
         spans = evidence.where("code_type IS NULL").groupBy(*CLAIM).agg(*map(F.expr, CLAIM_SPAN))
-        with briefly_materialized(lookup_join(hits, spans, CLAIM), "hits") as spanned_hits:
-            self.table.replace(persons, episodes_of(spanned_hits, self.fixed["dob"], self.config))
+        with (
+            briefly_materialized(lookup_join(hits, spans, CLAIM), "hits") as spanned_hits,
+            briefly_materialized(find_service_days(spanned_hits, self.fixed["dob"], self.config), "days") as days,
+        ):
+            self.table.replace(persons, summarize_episodes(label_episodes(spanned_hits, days, self.config)))

@@ -2,8 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -26,9 +25,6 @@ ARROW_TYPES = {
 }
 DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
-# Plans as they are at scale, where no table of persons can be broadcast.
-WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -61,21 +57,6 @@ def _arrow_table(columns: Mapping[str, str], rows: Sequence[Mapping]) -> pa.Tabl
     return pa.Table.from_pylist(list(rows), pa.schema({name: ARROW_TYPES[kind] for name, kind in columns.items()}))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_sql(folder: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns with their types, and the rows, of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
