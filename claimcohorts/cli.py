@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from claimcohorts.config import StudyConfig
 from claimcohorts.operators.display import format_measures
 from claimcohorts.plans.codelists import CodelistJob
-from claimcohorts.plans.study import JOB_NAMES, query_results, run_study, take_inventory
+from claimcohorts.plans.job import Run
+from claimcohorts.plans.study import JOB_NAMES, open_study, query_results, run_study, take_inventory
 from claimcohorts.plans.upserts import EpisodeTable, InfantTable, arrivals_since
 from claimcohorts.queries.catalog import all_queries
 from claimcohorts.reports.published import REPORTS, publish
@@ -38,7 +39,11 @@ def study(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a report as a bundle of tables, manifest and notes."""
-    print(publish(args.name, Sources.from_folder(spark, args.source), args.output, args.config, args.format).newest().path)
+    if args.study:
+        run = open_study(spark, args.source, args.study, args.config, args.run_id)
+    else:
+        run = Run(Sources.from_folder(spark, args.source), args.config)
+    print(publish(args.name, run, args.output, args.format).newest().path)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,7 +104,10 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     sub = command(study)
     sub.add_argument("--jobs", nargs="+", choices=JOB_NAMES, default=JOB_NAMES)
     sub.add_argument("--run-id", help="give a new id to rebuild tables that are already finished")
-    command(report, REPORTS).add_argument("--format", choices=sorted(FORMAT_OPTIONS), default="parquet")
+    sub = command(report, REPORTS)
+    sub.add_argument("--format", choices=sorted(FORMAT_OPTIONS), default="parquet")
+    sub.add_argument("--study", help="output folder of a study whose tables are used instead of the claims")
+    sub.add_argument("--run-id", help="that study's id, if it was given one")
     command(query, all_queries(), needs_output=False)
     sub = command(sql, source=False)
     sub.add_argument("statement")

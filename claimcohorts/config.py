@@ -9,6 +9,11 @@ CLAIM_WINDOWS = (7, 30, 60, 90)
 ANY_CLAIM_WINDOWS = (30, 60, 90)
 STAGE_NUMBERS = (0, 1, 2, 3)
 
+# Parameters that only reports use. Changing them leaves the stored cohorts valid.
+REPORTING_PARAMETERS = frozenset(
+    {"enrollment_months", "newborn_claim_days", "any_claim_days", "headline_stage", "min_delivery_gap_days"}
+)
+
 
 @dataclass(frozen=True)
 class StudyConfig:

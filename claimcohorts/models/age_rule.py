@@ -59,7 +59,8 @@ def score_persons(labels: DataFrame, codes: DataFrame, folds: int = FOLDS) -> Da
         .agg(F.expr("sum(weight) / sqrt(count(*)) AS evidence"))
     )
     log_odds = _log_odds(base_rate) + F.expr("coalesce(evidence, 0)")
-    return persons.join(evidence, "pers_id", "left").select("pers_id", "label", (1 / (1 + F.exp(-log_odds))).alias("score"))
+    score = 1 / (1 + F.exp(-log_odds))
+    return persons.join(evidence, "pers_id", "left").select("pers_id", "label", score.alias("score"))
 
 
 def evaluate(scored: DataFrame) -> DataFrame:

@@ -38,7 +38,9 @@ def fit_cox(subjects: DataFrame, terms: Mapping[str, Column], time: str, event:
     )
 
 
-def _maximize(days: np.ndarray, x: np.ndarray, n_subjects: np.ndarray, n_events: np.ndarray, ridge: float) -> np.ndarray:
+def _maximize(
+    days: np.ndarray, x: np.ndarray, n_subjects: np.ndarray, n_events: np.ndarray, ridge: float
+) -> np.ndarray:
     """Newton's method with step halving, on cells sorted from the last day to the first."""
     # In that order a day's risk set is a running sum, taken up to the last cell of the day.
     end_of_day = np.searchsorted(-days, -days, side="right") - 1

@@ -17,7 +17,9 @@ from claimcohorts.operators.joins import lookup_join, selective_join
 from claimcohorts.operators.matching import pair_within_blocks
 from claimcohorts.operators.summaries import share_of_group
 from claimcohorts.operators.timelines import days_since_previous
-from claimcohorts.plans.deliveries import UNKNOWN
+from claimcohorts.plans.deliveries import CLAIM, UNKNOWN, DeliveryJob
+from claimcohorts.plans.infants import InfantJob
+from claimcohorts.session import run_concurrently
 from claimcohorts.sources.scratch import materialize
 
 SHARED_CLAIM = "shared claim number"
@@ -51,7 +53,8 @@ def describe_infants(records: DataFrame, config: StudyConfig = DEFAULTS) -> Data
         .when(F.col(f"nb_claim_{config.newborn_claim_days}d") == 0, "no early newborn claim")
         .otherwise("no delivery left near the birth")
     )
-    return records.where(F.col("birth_year").between(*config.years)).select("pers_id", "dob", "ins", doubt).toDF(*INFANT)
+    in_period = records.where(F.col("birth_year").between(*config.years))
+    return in_period.select("pers_id", "dob", "ins", doubt).toDF(*INFANT)
 
 
 def describe_deliveries(episodes: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
@@ -65,8 +68,9 @@ def describe_deliveries(episodes: DataFrame, config: StudyConfig = DEFAULTS) ->
         .when(F.col("age_status") == UNKNOWN, "mother's age unknown")
         .when(F.col("delivery_dt_src") == "diagnosis", "no delivery procedure")
     )
-    return deliveries.join(days, ["pers_id", "delivery_dt"]).select(
-        F.expr("pers_id AS mother_id"), "episode_id", "baby_count", "delivery_dt", "mother_ins", doubt.alias("delivery_doubt")
+    doubted = deliveries.join(days, ["pers_id", "delivery_dt"]).withColumn("delivery_doubt", doubt)
+    return doubted.selectExpr(
+        "pers_id AS mother_id", "episode_id", "baby_count", "delivery_dt", "mother_ins", "delivery_doubt"
     )
 
 
@@ -75,14 +79,10 @@ def link_by_claim_number(
 ) -> DataFrame:
     """Each infant's episode by a claim number that both carry, dated within a week of the birth.
 
-    A number that several episodes carry, such as a filler value, identifies none of them.
+    A number that several mothers carry, such as a filler value, identifies none of them.
     """
-    claim_owners = (
-        labelled_hits.groupBy("clm_id")
-        .agg(F.expr("min(struct(pers_id, episode_id)) AS low"), F.expr("max(struct(pers_id, episode_id)) AS high"))
-        .where("low = high")
-        .selectExpr("clm_id", "low.pers_id AS mother_id", "low.episode_id")
-    )
+    owners = ("min(pers_id) AS mother_id", "min(episode_id) AS episode_id", "min(pers_id) = max(pers_id) AS is_sole")
+    claim_owners = labelled_hits.groupBy("clm_id").agg(*map(F.expr, owners)).where("is_sole").drop("is_sole")
     carried = claims.selectExpr("pers_id AS infant_id", "clm_id").dropna()
     sharers = selective_join(carried, materialize(claim_owners, "claims"), ["clm_id"]).where("infant_id != mother_id")
     candidates = lookup_join(sharers.drop("clm_id").distinct(), infants, ["infant_id"], costly=True)
@@ -122,6 +122,20 @@ def link_births(infants: DataFrame, deliveries: DataFrame, claims: DataFrame, la
     )
 
 
+def link_cohorts(infants: InfantJob, deliveries: DeliveryJob) -> DataFrame:
+    """`link_births` over the tables of the two jobs."""
+    sources, config = infants.sources, infants.config
+    born, delivered = run_concurrently(
+        sources.spark,
+        [
+            lambda: materialize(describe_infants(infants.newborn_records, config), "infants"),
+            lambda: materialize(describe_deliveries(deliveries.counted_episodes, config), "deliveries"),
+        ],
+    )
+    claims = sources["med_dx"].select(*CLAIM).union(sources["medical_adj"].select(*CLAIM))
+    return link_births(born, delivered, claims, deliveries.labelled_hits)
+
+
 def reconcile(births: DataFrame) -> DataFrame:
     """Births per year, status and reason. ``net_infants`` sums to the year's infants minus its babies."""
     counts = births.groupBy("year", "status", "reason").agg(

@@ -44,13 +44,14 @@ class SpanMerge:
             F.count("*").alias("_n_spans"),
         )
         in_order = Window.partitionBy(*self.keys).orderBy(F.asc_nulls_last(self.start))
+        earlier_days = in_order.rowsBetween(Window.unboundedPreceding, -1)
         n_opened = (
             F.when(self._reached_by("_earlier_end"), 0)
             .when(self._reached_by("_latest_end"), F.expr("_n_reversed + 1"))
             .otherwise(F.col("_n_spans"))
         )
         return (
-            days.withColumn("_earlier_end", F.max("_latest_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+            days.withColumn("_earlier_end", F.max("_latest_end").over(earlier_days))
             .withColumn("_n_opened", n_opened)
             .withColumn("_last_episode", F.sum("_n_opened").over(in_order))
             .select(*self.keys, self.start, *_CALENDAR_COLUMNS)
@@ -70,7 +71,8 @@ class SpanMerge:
         opens_several, is_faulty = F.expr("_n_opened > 1"), ~self._reached_by(self.end)
         follows_proper_span = F.isnull(self.end) & self._reached_by("_latest_end")
         stands_alone = opens_several & is_faulty & ~follows_proper_span
-        together = self._join_days(spans, calendar).where(~stands_alone).withColumn("episode_id", F.expr("_last_episode"))
+        placed = self._join_days(spans, calendar)
+        together = placed.where(~stands_alone).withColumn("episode_id", F.expr("_last_episode"))
 
         # Only the few faulty spans that each open an episode have to be ordered within their day.
         within_day = Window.partitionBy(*self.keys, self.start).orderBy(*map(F.asc_nulls_last, [self.end, *self.ties]))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcohorts.operators.sizes import estimated_bytes, fits_broadcast
+from claimcohorts.operators.sizes import broadcast_limit, estimated_bytes, fits_broadcast
 from claimcohorts.sources.scratch import materialize
 
 MAX_HOT_KEYS = 100
@@ -13,12 +13,10 @@ SALTS_PER_PARTITION = 4
 PROBE_BYTES = 1024**2
 MIN_PROBE_FRACTION = 0.001
 
-# A sieve has at most this many 64-bit words (32 MiB with their numbers), whatever the data.
-MAX_SIEVE_WORDS = 2**21
-MIN_SIEVE_WORDS = 2**10
-STORED_BYTES_PER_WORD = 16
-# Keys beyond this size would set nearly every bit, so no sieve is built for them.
-MAX_SIEVED_BYTES = 512 * 1024**2
+# A sieve is a table of numbered 64-bit words. It never exceeds the session's broadcast limit.
+SIEVE_BYTES_PER_WORD = 16
+# Keys that are more than this many times the size of the sieve would set nearly all its bits.
+MAX_SIEVE_LOAD = 8
 
 COPIES_PER_CHUNK = 10_000
 
@@ -98,10 +96,10 @@ def _hot_key_hashes(facts: DataFrame, keys: Sequence[str], min_share: float) ->
 def _sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each wanted key sets two bits of one word, and a row passes if both of its own bits are set."""
     _require_same_types(rows, wanted, wanted.columns)
-    n_bytes = estimated_bytes(wanted)
-    if n_bytes > MAX_SIEVED_BYTES:
+    limit = broadcast_limit(rows.sparkSession)
+    n_words = limit // SIEVE_BYTES_PER_WORD
+    if n_words < 1 or estimated_bytes(wanted) > MAX_SIEVE_LOAD * limit:
         return rows
-    n_words = min(max(n_bytes // STORED_BYTES_PER_WORD, MIN_SIEVE_WORDS), MAX_SIEVE_WORDS)
     hashed = f"xxhash64({', '.join(f'`{key}`' for key in wanted.columns)})"
     word = f"pmod(shiftright({hashed}, 12), {n_words}) AS _word"
     bits = f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63))"

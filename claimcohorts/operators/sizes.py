@@ -1,9 +1,10 @@
-"""Size checks that decide how a table is distributed. They read no rows."""
+"""Size checks that decide how a table is distributed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_LIST_BYTES = 8 * 1024**2
+MAX_LIST_ROWS = 100_000
 MIN_BYTES_PER_CORE = 16 * 1024**2
 
 
@@ -12,14 +13,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes. Nothing that grows with the data is broadcast beyond it."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a code list or similar table for broadcast after checking its size; a large one is shuffled."""
-    return F.broadcast(rows) if estimated_bytes(rows) <= MAX_LIST_BYTES else rows
+    """Mark a code list or similar table for broadcast after checking its size; a large one is shuffled.
+
+    Rows are counted only if the estimate does not settle it, as with a table read from a database.
+    """
+    is_small = estimated_bytes(rows) <= MAX_LIST_BYTES or rows.limit(MAX_LIST_ROWS + 1).count() <= MAX_LIST_ROWS
+    return F.broadcast(rows) if is_small else rows
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:

@@ -73,4 +73,5 @@ def sum_where(value: str, condition: Column) -> Column:
 def frequencies(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows per ``value`` of each column, named in ``profile``, from a single pass. Null is a value."""
     as_text = rows.select(*(F.col(column).cast("string") for column in columns))
-    return as_text.unpivot([], list(columns), "profile", "value").groupBy("profile", "value").agg(F.count("*").alias("n"))
+    observed = as_text.unpivot([], list(columns), "profile", "value")
+    return observed.groupBy("profile", "value").agg(F.count("*").alias("n"))

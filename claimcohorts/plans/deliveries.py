@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.functions.dates import age_years
 from claimcohorts.functions.payers import payer_of_plan
-from claimcohorts.operators.codes import CPT, DELIVERY_LIST, ICD_10_CM, match_diagnoses, match_procedures, select_entries
+from claimcohorts.operators.codes import (
+    CPT,
+    DELIVERY_LIST,
+    ICD_10_CM,
+    match_diagnoses,
+    match_procedures,
+    select_entries,
+)
 from claimcohorts.operators.episodes import SpanMerge
 from claimcohorts.operators.joins import lookup_join, narrow_to_keys, repeat_rows
 from claimcohorts.operators.sizes import fits_broadcast
@@ -23,7 +30,7 @@ from claimcohorts.sources.tables import CODED_CLAIMS
 CLAIM = ["pers_id", "clm_id"]
 EPISODE = ["pers_id", "episode_id"]
 HIT_COLUMNS = (*CLAIM, "code", "code_type", "baby_count", "line_dos_from", "line_dos_thru")
-SPAN_COLUMNS = ("dos_from", "dos_thru", "admit_dt", "discharge_dt", "claim_type")
+SPAN_COLUMNS = ("dos_from", "dos_thru", "admit_dt", "discharge_dt")
 
 IN_RANGE = "in range"
 UNKNOWN = "unknown"
@@ -34,7 +41,6 @@ CLAIM_SPAN = (
     "max(dos_thru) AS dos_thru",
     "min(admit_dt) AS admit_dt",
     "max(discharge_dt) AS discharge_dt",
-    "max(trim(claim_type)) AS claim_type",
 )
 
 # How an episode's hits give its date and babies. Only procedure hits have line dates.
@@ -70,7 +76,8 @@ def find_claim_spans(lines: DataFrame, hits: DataFrame) -> DataFrame:
     the hits, which shuffles fewer rows than joining lines and cannot be skewed.
     """
     claims = hits.select(*CLAIM)
-    spans = narrow_to_keys(lines, claims).groupBy(*CLAIM).agg(*map(F.expr, CLAIM_SPAN), F.expr("count(*) AS n_lines"))
+    measures = (*CLAIM_SPAN, "max(trim(claim_type)) AS claim_type", "count(*) AS n_lines")
+    spans = narrow_to_keys(lines, claims).groupBy(*CLAIM).agg(*map(F.expr, measures))
     return spans if fits_broadcast(claims) else spans.join(claims.distinct(), CLAIM, "left_semi")
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import Future
+from dataclasses import dataclass
 from functools import cached_property, partial, wraps
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimcohorts.config import DEFAULTS, StudyConfig
+from claimcohorts.config import DEFAULTS, REPORTING_PARAMETERS, StudyConfig
 from claimcohorts.session import run_concurrently
 from claimcohorts.sources.buckets import Buckets
 from claimcohorts.sources.scratch import materialize, scratch_folder
@@ -23,13 +24,14 @@ class Job:
     Each table is a property, so reading one builds what it depends on, and assigning one gives the
     later steps another input. Without ``output_dir`` the tables are lazy frames. With it, each is
     stored under ``<output_dir>/<job name>/`` and later steps read the stored copy. Tables already
-    finished under the same ``run_id`` are kept, not rebuilt.
+    finished under the same ``run_id`` and parameters are kept, not rebuilt.
     """
 
     name: ClassVar[str]
     reads: ClassVar[tuple[str, ...]]
     # The property behind each stored table, with the name that it is stored under.
     stores: ClassVar[dict[str, str]]
+    unaffected_by: ClassVar[frozenset[str]] = REPORTING_PARAMETERS
 
     def __init__(
         self, sources: Sources, config: StudyConfig = DEFAULTS, output_dir: str | None = None, run_id: str | None = None
@@ -79,9 +81,24 @@ class Job:
         if self.output_dir is None or attribute not in self.stores:
             return materialize(build(), attribute) if reused else build()
         stored = Table(self.sources.spark, f"{self.output_dir}/{self.name}/{self.stores[attribute]}")
-        if self.run_id and stored.is_tagged(self.run_id):
+        parameters = (f"{k}={value}" for k, value in self.config.as_text().items() if k not in self.unaffected_by)
+        tag = " ".join([f"run={self.run_id}", *parameters])
+        if self.run_id and stored.is_tagged(tag):
             return stored.read()
-        return stored.write(build(), self.run_id, self.layout(attribute))
+        return stored.write(build(), tag, self.layout(attribute))
+
+
+@dataclass(frozen=True)
+class Run:
+    """What several jobs have in common when they are used together."""
+
+    sources: Sources
+    config: StudyConfig = DEFAULTS
+    output_dir: str | None = None
+    run_id: str | None = None
+
+    def job[J: Job](self, kind: type[J]) -> J:
+        return kind(self.sources, self.config, self.output_dir, self.run_id)
 
 
 def table(build: Callable[[Any], DataFrame], reused: bool = False) -> cached_property[DataFrame]:

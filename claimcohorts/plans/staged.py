@@ -17,7 +17,7 @@ from claimcohorts.operators.funnels import with_stages_reached
 from claimcohorts.operators.joins import lookup_join
 from claimcohorts.operators.sizes import estimated_bytes
 from claimcohorts.plans.cohorts import BABIES_OF_HITS, DELIVERIES, NEWBORNS, Cohort, cohort_hits
-from claimcohorts.plans.job import Job, table
+from claimcohorts.plans.job import Job, Run, table
 from claimcohorts.plans.persons import collapse_dob
 from claimcohorts.sources.buckets import Buckets
 from claimcohorts.sources.tables import CODED_CLAIMS
@@ -122,8 +122,8 @@ def _stage_label(config: StudyConfig) -> Column:
         deliveries=F.lit(f"2. + claim with age {config.min_maternal_age}-{config.max_maternal_age} at DOS"),
         newborns=F.lit(f"2. + claim {window} DOB"),
     )
-    labels = F.array(F.lit("0. All matched claims"), F.lit("1. + DOB present"), qualifying, F.lit("3. + single DOB only"))
-    return F.get(labels, "stage_num")
+    labels = [F.lit("0. All matched claims"), F.lit("1. + DOB present"), qualifying, F.lit("3. + single DOB only")]
+    return F.get(F.array(*labels), "stage_num")
 
 
 class StagedJob(Job):
@@ -190,3 +190,10 @@ class StagedNewbornJob(StagedJob):
     def counts(self) -> DataFrame:
         measures = ("n_persons AS n_newborns", "n_claims", "n_code_hits")
         return self.stage_counts.selectExpr("stage_num", "stage", "year", "ins", *measures)
+
+
+def staged_person_years(run: Run) -> DataFrame:
+    """Both cohorts' person-years with payer: from their stored jobs, or else from one pass over the claims."""
+    if run.output_dir is None:
+        return run.job(StagedJob).person_year_payers
+    return run.job(StagedDeliveryJob).person_year_payers.union(run.job(StagedNewbornJob).person_year_payers)

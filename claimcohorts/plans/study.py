@@ -12,9 +12,9 @@ from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.plans.benchmark import BenchmarkJob
 from claimcohorts.plans.deliveries import DeliveryJob
 from claimcohorts.plans.infants import InfantJob
-from claimcohorts.plans.job import Job, table
+from claimcohorts.plans.job import Job, Run, table
 from claimcohorts.plans.simple import SimpleDeliveryJob, SimpleNewbornJob, SubmitterNewbornJob
-from claimcohorts.plans.staged import StagedDeliveryJob, StagedNewbornJob
+from claimcohorts.plans.staged import StagedDeliveryJob, StagedNewbornJob, count_stages, staged_person_years
 from claimcohorts.reports import comparisons, deliveries, infants
 from claimcohorts.session import run_concurrently
 from claimcohorts.sources.filesystem import FileSystem
@@ -28,24 +28,27 @@ class ComparisonJob(Job):
     name = "comparisons"
     reads = ()
     stores = {"vital": "vital_comparison", "overall": "overall_comparison"}
+    unaffected_by = frozenset()
+
+    @property
+    def same_run(self) -> Run:
+        return Run(self.sources, self.config, self.output_dir, self.run_id)
+
+    @table
+    def births(self) -> DataFrame:
+        return self.same_run.job(BenchmarkJob).births
 
     @table
     def vital(self) -> DataFrame:
-        return comparisons.vital_comparison(
-            deliveries.person_year_counts(self._of_same_run(DeliveryJob).episodes),
-            infants.claim_windows(self._of_same_run(InfantJob).records, self.config),
-            self._of_same_run(BenchmarkJob).births,
-            self.config,
-        )
+        delivery_counts = deliveries.person_year_counts(self.same_run.job(DeliveryJob).episodes)
+        infant_windows = infants.claim_windows(self.same_run.job(InfantJob).records, self.config)
+        return comparisons.vital_comparison(delivery_counts, infant_windows, self.births, self.config)
 
     @table
     def overall(self) -> DataFrame:
-        mothers, newborns = (self._of_same_run(job).stage_counts for job in (StagedDeliveryJob, StagedNewbornJob))
-        headline = comparisons.headline_stage(mothers.union(newborns), self.config)
-        return comparisons.side_by_side(comparisons.compare_measures(headline, self._of_same_run(BenchmarkJob).births))
-
-    def _of_same_run[J: Job](self, job: type[J]) -> J:
-        return job(self.sources, self.config, self.output_dir, self.run_id)
+        stage_counts = count_stages(staged_person_years(self.same_run), self.config)
+        headline = comparisons.headline_stage(stage_counts, self.config)
+        return comparisons.side_by_side(comparisons.compare_measures(headline, self.births))
 
 
 # Jobs in one phase do not read each other's tables, so they run side by side.
@@ -89,6 +92,18 @@ RESULT_TABLES = (
 )
 
 
+def open_study(
+    spark: SparkSession, source_dir: str, output_dir: str, config: StudyConfig = DEFAULTS, run_id: str | None = None
+) -> Run:
+    """Check all sources, and describe a run that stores into ``output_dir``.
+
+    Tables already finished under the same ``run_id`` and parameters are kept. By default the id is
+    derived from the state of the input files, so a restart resumes and new data start afresh.
+    """
+    sources = open_sources(spark, source_dir, *STUDY_TABLES)
+    return Run(sources, config, output_dir, run_id or _identify_inputs(spark, source_dir))
+
+
 def run_study(
     spark: SparkSession,
     source_dir: str,
@@ -97,19 +112,13 @@ def run_study(
     jobs: Sequence[str] = JOB_NAMES,
     run_id: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Store the tables of the named jobs, each job in its own folder, and return the result tables.
-
-    Tables already finished under the same ``run_id`` are kept. By default the id is derived from the
-    parameters and the state of the input files, so a restart resumes and a changed study starts afresh.
-    """
+    """Store what is still missing of the named jobs' tables, each job in its own folder, and return the results."""
     if unknown := set(jobs) - set(JOB_NAMES):
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {JOB_NAMES}")
-    sources = open_sources(spark, source_dir, *STUDY_TABLES)
-    run_id = run_id or _identify_run(spark, source_dir, config)
+    run = open_study(spark, source_dir, output_dir, config, run_id)
     stored: dict[str, DataFrame] = {}
     for phase in PHASES:
-        chosen = [job(sources, config, output_dir, run_id) for job in phase if job.name in jobs]
-        for finished in run_concurrently(spark, [job.run for job in chosen]):
+        for finished in run_concurrently(spark, [run.job(job).run for job in phase if job.name in jobs]):
             stored |= finished.tables()
     return {name: stored[name] for name in RESULT_TABLES if name in stored}
 
@@ -153,7 +162,7 @@ def take_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _identify_run(spark: SparkSession, source_dir: str, config: StudyConfig) -> str:
+def _identify_inputs(spark: SparkSession, source_dir: str) -> str:
     files = FileSystem(spark, source_dir)
     inputs = {name: files.signature(f"{source_dir}/{name}.parquet") for name in STUDY_TABLES}
-    return hashlib.sha256(json.dumps([source_dir, inputs, config.as_text()]).encode()).hexdigest()[:16]
+    return hashlib.sha256(json.dumps([files.absolute(source_dir), inputs]).encode()).hexdigest()[:16]

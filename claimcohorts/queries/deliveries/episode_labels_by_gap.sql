@@ -12,5 +12,6 @@ WITH hits AS (
     ) AS opens
     FROM hits hit
 )
-SELECT * EXCLUDE (place, opens), count(*) FILTER (opens) OVER (PARTITION BY gap_days, pers_id ORDER BY place) AS episode_id
+SELECT * EXCLUDE (place, opens),
+       count(*) FILTER (opens) OVER (PARTITION BY gap_days, pers_id ORDER BY place) AS episode_id
 FROM openings

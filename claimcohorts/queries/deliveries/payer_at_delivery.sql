@@ -7,6 +7,7 @@ WITH episodes AS (
     LEFT JOIN plan_payers p ON p.prim_med_plan = m.prim_med_plan
     GROUP BY e.pers_id, episode_id, delivery_year
 )
-SELECT year, ins_year, ins_month, count(*) AS n_episodes, count(*) / sum(count(*)) OVER (PARTITION BY year, ins_year) AS pct
+SELECT year, ins_year, ins_month, count(*) AS n_episodes,
+       count(*) / sum(count(*)) OVER (PARTITION BY year, ins_year) AS pct
 FROM episodes
 GROUP BY year, ins_year, ins_month

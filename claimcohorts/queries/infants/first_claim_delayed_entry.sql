@@ -2,7 +2,8 @@
 WITH entered AS (
     FROM followed_infants WHERE entry <= exit
 ), days AS (
-    SELECT ins, t, count(*) FILTER (exit = t AND had_claim) AS n_event, count(*) FILTER (t BETWEEN entry AND exit) AS n_at_risk
+    SELECT ins, t, count(*) FILTER (exit = t AND had_claim) AS n_event,
+           count(*) FILTER (t BETWEEN entry AND exit) AS n_at_risk
     FROM (SELECT DISTINCT ins, exit AS t FROM entered WHERE had_claim) JOIN entered USING (ins)
     GROUP BY ALL
 )

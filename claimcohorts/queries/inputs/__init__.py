@@ -20,11 +20,6 @@ def build_codelists(spark: SparkSession, source_dir: str, output_dir: str | None
     return CodelistJob.run_from(spark, source_dir, output_dir=output_dir).codelists
 
 
-def codelist_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Entries per code list and baby count."""
-    return profile_codelists(open_sources(spark, source_dir)["codelists"])
-
-
 def publish_codelists_to_database(
     spark: SparkSession, source_dir: str, database: Database | None = None, table: str = "codelists"
 ) -> DataFrame:

@@ -94,12 +94,15 @@ def headline_comparison(spark: SparkSession, source_dir: str, config: StudyConfi
     sources = open_sources(spark, source_dir, *StagedJob.reads, "vital_stats")
     stage_counts = materialize(StagedJob(sources, config).stage_counts, "stage_counts")
     births = births_by_payer(sources["vital_stats"], config)
-    return comparisons.compare_measures(comparisons.headline_stage(stage_counts, config), births)
+    return comparisons.compare_measures(comparisons.checked_headline_stage(stage_counts, config), births)
 
 
 def overall_comparison(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The headline measures over all payers side by side, one row per year."""
-    return comparisons.side_by_side(headline_comparison(spark, source_dir, config))
+    sources = open_sources(spark, source_dir, *StagedJob.reads, "vital_stats")
+    headline = comparisons.headline_stage(StagedJob(sources, config).stage_counts, config)
+    births = births_by_payer(sources["vital_stats"], config)
+    return comparisons.side_by_side(comparisons.compare_measures(headline, births))
 
 
 def simple_overall_comparison(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: staged_newborn_hits
 WITH hits AS (
-    SELECT *, max(in_dob_window) OVER claim AS ok, min(days_from_dob) OVER claim AS claim_day, min(dos) OVER claim AS claim_dos
+    SELECT *, max(in_dob_window) OVER claim AS ok, min(days_from_dob) OVER claim AS claim_day,
+           min(dos) OVER claim AS claim_dos
     FROM staged_newborn_hits
     WINDOW claim AS (PARTITION BY year, pers_id, clm_id)
 )

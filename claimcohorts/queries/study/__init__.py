@@ -5,19 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.models import linkage
 from claimcohorts.plans.benchmark import BenchmarkJob, births_by_payer
-from claimcohorts.plans.deliveries import CLAIM, DeliveryJob
+from claimcohorts.plans.deliveries import DeliveryJob
 from claimcohorts.plans.infants import InfantJob
+from claimcohorts.plans.job import Run
 from claimcohorts.plans.study import run_study, take_inventory
 from claimcohorts.reports import comparisons, deliveries, infants
 from claimcohorts.reports.published import publish
 from claimcohorts.session import run_concurrently
 from claimcohorts.sources.bundles import Bundle
-from claimcohorts.sources.scratch import materialize, scratch_folder
+from claimcohorts.sources.scratch import scratch_folder
 from claimcohorts.sources.tables import Sources, open_sources
 
 
 def _publish(report: str, spark: SparkSession, source_dir: str, config: StudyConfig, output_dir: str | None) -> Bundle:
-    return publish(report, Sources.from_folder(spark, source_dir), output_dir or scratch_folder(spark, "reports"), config)
+    run = Run(Sources.from_folder(spark, source_dir), config)
+    return publish(report, run, output_dir or scratch_folder(spark, "reports"))
 
 
 def vital_comparison(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
@@ -55,6 +57,13 @@ def comparison_report(
     return _publish("comparison", spark, source_dir, config, output_dir).cells()
 
 
+def diagnostics_report(
+    spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the checks behind the main report, and return their numbers as read back, one row per cell."""
+    return _publish("diagnostics", spark, source_dir, config, output_dir).cells()
+
+
 def simple_comparison_report(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -78,16 +87,7 @@ def study_run(
 def mother_infant_linkage(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """One row per birth seen as an infant, as a delivery or as both, with the rule or reason behind it."""
     sources = open_sources(spark, source_dir, *InfantJob.reads, "agg_yr_plan")
-    job = DeliveryJob(sources, config)
-    born, delivered = run_concurrently(
-        spark,
-        [
-            lambda: materialize(linkage.describe_infants(InfantJob(sources, config).newborn_records, config), "infants"),
-            lambda: materialize(linkage.describe_deliveries(job.counted_episodes, config), "deliveries"),
-        ],
-    )
-    claims = sources["med_dx"].select(*CLAIM).union(sources["medical_adj"].select(*CLAIM))
-    return linkage.link_births(born, delivered, claims, job.labelled_hits)
+    return linkage.link_cohorts(InfantJob(sources, config), DeliveryJob(sources, config))
 
 
 def birth_count_reconciliation(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:

@@ -12,9 +12,11 @@ WITH summary AS (
     FROM (SELECT concat_ws('|', cohort, year, ins) AS row_key, * EXCLUDE (cohort, year, ins) FROM vital_comparison)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (row_key))))
 ), cells(table_no, table_name) AS (
-              SELECT 1, 'Infant Cohort', * FROM summary WHERE column_name IN ('n_spine', 'n_enrolled_in_window', 'pct_enrolled')
+              SELECT 1, 'Infant Cohort', *
+              FROM summary WHERE column_name IN ('n_spine', 'n_enrolled_in_window', 'pct_enrolled')
     UNION ALL SELECT 2, 'Infant Claim Summary', * FROM summary WHERE column_name NOT IN ('n_spine', 'pct_enrolled')
-    UNION ALL SELECT 3, 'Infant Counts', * FROM windows WHERE column_name IN ('n_enrolled_in_window', 'n_nb_claim', 'pct_nb_claim')
+    UNION ALL SELECT 3, 'Infant Counts', *
+              FROM windows WHERE column_name IN ('n_enrolled_in_window', 'n_nb_claim', 'pct_nb_claim')
     UNION ALL SELECT 4, 'Any Claim Windows', * FROM windows WHERE NOT contains(column_name, 'nb_claim')
     UNION ALL SELECT 5, 'Infant Windows', * FROM windows WHERE column_name NOT IN ('n_nb_claim', 'pct_nb_claim')
     UNION ALL SELECT 6, 'Delivery Counts', * FROM deliveries

@@ -30,16 +30,20 @@ def vital_comparison(
 
 
 def headline_stage(stage_counts: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
+    return stage_counts.where(F.col("stage_num") == config.headline_stage)
+
+
+def checked_headline_stage(stage_counts: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The counts at the headline stage. Fails unless deliveries have exactly one label there.
 
     No label means the filters left nobody, and two mean that tables of different runs were mixed.
     The check reads ``stage_counts``, so pass a stored table.
     """
-    headline = stage_counts.where(F.col("stage_num") == config.headline_stage)
-    labels = headline.where(F.col("cohort") == DELIVERIES.label).select("stage").distinct().take(2)
+    headline = headline_stage(stage_counts, config)
+    deliveries = headline.where(F.col("cohort") == DELIVERIES.label)
+    labels = [row.stage for row in deliveries.select("stage").distinct().take(2)]
     if len(labels) != 1:
-        found = [row.stage for row in labels]
-        raise ValueError(f"delivery stage {config.headline_stage} must have exactly one label, found {found}")
+        raise ValueError(f"delivery stage {config.headline_stage} must have exactly one label, found {labels}")
     return headline
 
 

@@ -134,7 +134,8 @@ def gap_bands(episodes: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The gaps between deliveries in bands. All but the last are too short to be separate pregnancies."""
     plausible = config.min_delivery_gap_days
     edges = [*(edge for edge in GAP_BAND_EDGES if edge < plausible), plausible]
-    labels = [f"Under {edges[0]} days", *(f"{low}-{high - 1} days" for low, high in pairwise(edges)), f"{plausible}+ days"]
+    between = (f"{low}-{high - 1} days" for low, high in pairwise(edges))
+    labels = [f"Under {edges[0]} days", *between, f"{plausible}+ days"]
     counts = sum_by(_gaps(episodes).withColumn("band_no", band_number("gap_days", edges)), ["band_no"], ["n"])
     return counts.select(
         "band_no",

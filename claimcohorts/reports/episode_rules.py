@@ -31,8 +31,8 @@ def gap_sensitivity(
     same day share an episode under every gap, so they are combined before being repeated.
     """
     is_proper = F.expr("(dos_thru >= dos_from) <=> true")
-    same_day = qualified_hits.where(is_proper).groupBy("pers_id", "dos_from")
-    proper = same_day.agg(*map(F.expr, ["max(dos_thru) AS dos_thru", "min(line_dos_from) AS line_dos_from", BABY_COUNT]))
+    combined = ("max(dos_thru) AS dos_thru", "min(line_dos_from) AS line_dos_from", BABY_COUNT)
+    proper = qualified_hits.where(is_proper).groupBy("pers_id", "dos_from").agg(*map(F.expr, combined))
     rule = replace(episode_rule(config), keys=["gap_days", "pers_id"], gap="gap_days")
     faulty = qualified_hits.where(~is_proper).select("pers_id", rule.start, rule.end, *rule.ties)
     spans = materialize(faulty.unionByName(proper, allowMissingColumns=True), "spans")
@@ -66,7 +66,9 @@ def washout_deliveries(summaries: DataFrame, config: StudyConfig = DEFAULTS) ->
     )
 
 
-def exclusion_flags(labelled_hits: DataFrame, diagnoses: DataFrame, lines: DataFrame, codelists: DataFrame) -> DataFrame:
+def exclusion_flags(
+    labelled_hits: DataFrame, diagnoses: DataFrame, lines: DataFrame, codelists: DataFrame
+) -> DataFrame:
     """Each episode, marked if any billed code on any of its claims is on an exclusion list."""
     multiple, stillbirth = (select_entries(codelists, tab) for tab in EXCLUSION_FLAGS.values())
     flagged_claims = (

@@ -7,7 +7,13 @@ from claimcohorts.config import ANY_CLAIM_WINDOWS, CLAIM_WINDOWS, DEFAULTS, Stud
 from claimcohorts.functions.numbers import format_count, format_percent
 from claimcohorts.functions.payers import SHOWN_PAYERS, rank_among
 from claimcohorts.operators.funnels import Threshold, sweep
-from claimcohorts.operators.summaries import period_label, share_of_group, with_empty_group, with_pooled_period, with_total
+from claimcohorts.operators.summaries import (
+    period_label,
+    share_of_group,
+    with_empty_group,
+    with_pooled_period,
+    with_total,
+)
 
 DAYS_IN_YEAR = 365
 TIMING_MEASURES = ("days_to_enroll", "days_to_first_nb_claim", "days_to_first_any_claim")
@@ -82,7 +88,10 @@ def claim_windows(infants: DataFrame, config: StudyConfig = DEFAULTS) -> DataFra
     counts = (
         with_total(enrolled)
         .groupBy(F.expr("birth_year AS year"), "ins")
-        .agg(F.expr("count(*) AS n_enrolled_in_window"), *(F.expr(f"sum({f}) AS n_{name}") for name, f in flags.items()))
+        .agg(
+            F.expr("count(*) AS n_enrolled_in_window"),
+            *(F.expr(f"sum({flag}) AS n_{name}") for name, flag in flags.items()),
+        )
     )
     return counts.selectExpr("*", *map(_rate, flags))
 

@@ -1,5 +1,6 @@
 """Helpers around the Spark session: creating one, and submitting independent work side by side."""
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,6 +24,11 @@ def session_builder(app_name: str = "claimcohorts") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS)
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the session's own JVM, as with the master ``local[8]``."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 

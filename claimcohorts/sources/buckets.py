@@ -11,18 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimcohorts.sources.filesystem import FileSystem
+
 BYTES_PER_BUCKET = 512 * 1024**2
 MIN_BUCKETS = 4
 MAX_BUCKETS = 65536
-WRITERS_PER_BUCKET = 8
+WRITERS_PER_BUCKET = 16
 
 
 @dataclass(frozen=True)
 class Buckets:
     """All rows of one ``key`` value lie in the same one of ``count`` buckets.
 
-    Where a single value can hold a large share of the rows, ``spread_by`` names a column by which
-    several tasks share the writing of each bucket.
+    Several tasks share the writing of each bucket. Where one key value can hold a large share of the
+    rows, ``spread_by`` names a column by which they share that value's rows too.
     """
 
     key: str
@@ -41,18 +43,17 @@ class Buckets:
         Rows are first gathered by bucket, since otherwise every task would write a file into every
         bucket. As a rebalance, that shuffle is split further wherever one share is still too large.
         """
-        writer = F.pmod(F.hash(self.key), F.lit(self.count))
-        if self.spread_by:
-            writer = writer * WRITERS_PER_BUCKET + F.pmod(F.xxhash64(self.spread_by), F.lit(WRITERS_PER_BUCKET))
+        bucket = F.pmod(F.hash(self.key), F.lit(self.count))
+        writer = bucket * WRITERS_PER_BUCKET + F.pmod(F.xxhash64(self.spread_by or self.key), F.lit(WRITERS_PER_BUCKET))
         gathered = rows.withColumn("_writer", writer).hint("rebalance", F.col("_writer")).drop("_writer")
         with _passing_catalog_entry(rows.sparkSession) as name:
             layout = gathered.write.bucketBy(self.count, self.key).sortBy(self.key)
-            layout.saveAsTable(name, format="parquet", path=path)
+            layout.saveAsTable(name, format="parquet", path=FileSystem(rows.sparkSession, path).absolute(path))
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """Read a folder written by `write` so that Spark knows its layout."""
         with _passing_catalog_entry(spark) as name:
-            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            location = FileSystem(spark, path).absolute(path).replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(
                 f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
                 f"CLUSTERED BY (`{self.key}`) INTO {self.count:d} BUCKETS LOCATION '{location}'"

@@ -1,4 +1,8 @@
-"""Stored tables that take in changes without being rewritten."""
+"""Stored tables that take in changes without being rewritten.
+
+Each change is one version that holds only a part. Once more than ``max_parts`` have piled up on the
+last whole version, the table is written whole again.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,68 +10,70 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimcohorts.operators.joins import lookup_join
 from claimcohorts.sources.store import Table, Version
 
-MAX_CHANGE_SETS = 16
+MAX_PARTS = 16
 
 
 class BatchLog(Table):
-    """An append-only table with one version per batch of a stream."""
+    """An append-only table with one part per batch of a stream."""
+
+    def __init__(self, spark: SparkSession, folder: str, max_parts: int = MAX_PARTS):
+        super().__init__(spark, folder)
+        self.max_parts = max_parts
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch and return it as stored. A batch that is replayed takes its own place."""
+        """Add a batch and return it as stored. The latest batch may be replayed, and then takes its own place."""
+        earlier = [version for version in self._batches() if version.details["tag"] != str(batch_id)]
+        if len(earlier) > self.max_parts:
+            self.write(self._scan(*earlier))
         return self._scan(self._add_rows(rows, whole=False, tag=str(batch_id)))
 
     def read(self) -> DataFrame:
-        """The rows of all batches, each batch once."""
-        by_batch: dict[str, Version] = {}
-        for version in self.versions():
-            by_batch.setdefault(version.details["tag"], version)
-        if not by_batch:
-            raise FileNotFoundError(f"{self.folder} holds no finished batch")
-        return self._scan(*by_batch.values())
+        return self._scan(self.newest(), *self._batches()[1:])
+
+    def _batches(self) -> list[Version]:
+        newest_of_batch: dict[str | None, Version] = {}
+        for version in self.versions_in_force():
+            newest_of_batch.setdefault(version.details["tag"], version)
+        return list(newest_of_batch.values())
 
 
 class KeyedTable(Table):
     """A table in which all rows of a key are replaced together. Keys must not be null.
 
-    A change is written as one version that names the keys and holds their new rows, so it costs as
-    much as the change and takes effect whole or not at all. Reading overlays the change sets on the
-    last whole version, and after ``max_change_sets`` of them the table is written whole again.
+    A part names the keys that it replaces and holds their new rows, so it costs as much as the change
+    and takes effect whole or not at all. Reading overlays the parts on the last whole version.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_change_sets: int = MAX_CHANGE_SETS):
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_parts: int = MAX_PARTS):
         super().__init__(spark, folder)
         self.key = list(key)
-        self.max_change_sets = max_change_sets
+        self.max_parts = max_parts
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of ``keys``. A key without new rows leaves the table."""
-        if not self.exists():
+        n_versions = len(self.versions_in_force())
+        if n_versions == 0:
             self.write(rows)
             return
         removals = keys.select(*self.key, F.lit(False).alias("_is_row"))
-        change_set = rows.withColumn("_is_row", F.lit(True)).unionByName(removals, allowMissingColumns=True)
-        self._add_rows(change_set, whole=False)
-        if len(self._versions_in_force()[1]) > self.max_change_sets:
+        part = rows.withColumn("_is_row", F.lit(True)).unionByName(removals, allowMissingColumns=True)
+        self._add_rows(part, whole=False)
+        if n_versions > self.max_parts:
             self.write(self.read())
 
     def read(self) -> DataFrame:
-        whole, change_sets = self._versions_in_force()
-        rows = self._scan(whole)
-        if not change_sets:
-            return rows
-        numbered = (self._scan(version).withColumn("_version", F.lit(version.number)) for version in change_sets)
+        if self.newest().details["whole"]:
+            return super().read()
+        *parts, whole = self.versions_in_force()
+        numbered = (self._scan(part).withColumn("_version", F.lit(part.number)) for part in parts)
         changes = reduce(DataFrame.unionByName, numbered)
         last_change = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        changed = changes.where("_is_row").join(last_change, [*self.key, "_version"], "left_semi")
-        untouched = rows.join(last_change, self.key, "left_anti")
+        changed = changes.where("_is_row")
+        if len(parts) > 1:
+            changed = lookup_join(changed, last_change, [*self.key, "_version"], "left_semi")
+        rows = self._scan(whole)
+        untouched = lookup_join(rows, last_change.select(*self.key), self.key, "left_anti")
         return untouched.select(*rows.columns).union(changed.select(*rows.columns))
-
-    def _versions_in_force(self) -> tuple[Version, list[Version]]:
-        change_sets: list[Version] = []
-        for version in self.versions():
-            if version.details["whole"]:
-                return version, change_sets
-            change_sets.append(version)
-        raise FileNotFoundError(f"{self.folder} holds no finished version")

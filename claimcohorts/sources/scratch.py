@@ -1,12 +1,12 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimcohorts.session import is_single_process
 from claimcohorts.sources.filesystem import TemporaryFolder
 
 
@@ -42,7 +42,7 @@ def _copy_into(folder: str, rows: DataFrame) -> DataFrame:
 def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not is_single_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         shared = tempfile.gettempdir()
     return TemporaryFolder(spark, shared, f"claimcohorts-{purpose}")

@@ -47,6 +47,20 @@ class VersionedFolder:
             if self.files.exists(marker):
                 yield Version(number, self._path_of(number), json.loads(self.files.read_text(marker)))
 
+    def versions_in_force(self) -> list[Version]:
+        """The finished versions that make up the content, newest first, back to the last whole one."""
+        in_force = []
+        for version in self.versions():
+            in_force.append(version)
+            if version.details["whole"]:
+                break
+        return in_force
+
+    def obsolete_folders(self) -> list[str]:
+        """Replaced and abandoned versions, which can be deleted once their last reader is done."""
+        oldest_needed = min((version.number for version in self.versions_in_force()), default=0)
+        return [self._path_of(number) for number in sorted(self._numbers_taken()) if number < oldest_needed]
+
     def newest(self) -> Version:
         for version in self.versions():
             return version
@@ -59,7 +73,8 @@ class VersionedFolder:
         """Whether the newest version was written under ``tag``, so that a restart can keep it."""
         return self.exists() and self.newest().details.get("tag") == tag
 
-    def _add_version(self, write: Callable[[str], None], **details: Any) -> Version:
+    def _add_version(self, write: Callable[[str], None], whole: bool = True, **details: Any) -> Version:
+        details["whole"] = whole
         number = max(self._numbers_taken(), default=0) + 1
         path = self._path_of(number)
         write(path)

@@ -20,15 +20,18 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def landing_streams(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> Sources:
     """Streams of the Parquet files that are dropped into ``<landing_dir>/<table>/``, with declared schemas."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return Sources(
-        spark, lambda table: spark.readStream.schema(schema_of(table)).options(**limit).parquet(f"{landing_dir}/{table}")
-    )
+
+    def read(table: str) -> DataFrame:
+        return spark.readStream.schema(schema_of(table)).options(**limit).parquet(f"{landing_dir}/{table}")
+
+    return Sources(spark, read)
 
 
 class LiveTable(ABC):

@@ -38,7 +38,14 @@ CODELISTS = [
     ("stillbirth_excl", "ICD-10-CM", " SB", None),
     (None, "CPT", "X", None),
 ]
-SUBMITTERS = [("1", "MD", "C"), ("2", None, "C"), ("2", "MD", None), ("3", "x", None), ("04", "MD", None), (None, "MD", "C")]
+SUBMITTERS = [
+    ("1", "MD", "C"),
+    ("2", None, "C"),
+    ("2", "MD", None),
+    ("3", "x", None),
+    ("04", "MD", None),
+    (None, "MD", "C"),
+]
 # Days from birth that lie on either side of every window.
 EDGE_DAYS = [-8, -7, -1, 0, 0, 0, 1, 2, 7, 8, 30, 31, 60, 61, 90, 91, 120, 121, 269, 270, 365, 366, 400, 401]
 

@@ -82,13 +82,14 @@ def test_the_nearest_segment_is_picked_and_ties_go_to_commercial(spark, tables):
 
 def test_claims_after_the_cutoff_set_window_flags_but_are_censored(spark, tables):
     births = ["2020-01-01", "2020-01-01", "2025-06-20", "2025-06-20", "2025-07-05"]
+    first_lines = ["2020-01-06", "2019-12-31", "2025-06-30", "2025-07-05"]
     folder = tables(
         dob=[born(person, on) for person, on in enumerate(births)],
-        medical_adj=[line(0, 1, "2020-01-06"), line(1, 2, "2019-12-31"), line(2, 3, "2025-06-30"), line(3, 4, "2025-07-05")],
+        medical_adj=[line(person, 1, on) for person, on in enumerate(first_lines)],
     )
-    records = infants.infant_records(spark, folder)
+    columns = ("pers_id", "followup_days", "any_claim_event", "any_claim_time", "any_claim_30d")
     expected = [(0, 400, 1, 5, 1), (1, 400, 0, 400, 0), (2, 10, 1, 10, 1), (3, 10, 0, 10, 1), (4, -5, 0, -5, 0)]
-    assert_rows(records.select("pers_id", "followup_days", "any_claim_event", "any_claim_time", "any_claim_30d"), expected)
+    assert_rows(infants.infant_records(spark, folder).select(*columns), expected)
 
 
 def test_headline_windows_are_parameters(spark, tables):
@@ -113,7 +114,9 @@ def test_each_stage_removes_one_mother_and_later_ones_count_only_qualifying_clai
         med_dx=[{"pers_id": 4, "clm_id": 9, "yr": 2021, "dx": "TWINS", "dos": day("2021-06-15")}],
     )
     effects = person_years.stage_effects(spark, folder).where("ins = 'Total'")
-    found = effects.select("n_persons", "n_babies", "n_babies_asis", "n_claims", "n_persons_drop", "n_persons_pct_of_base")
+    found = effects.select(
+        "n_persons", "n_babies", "n_babies_asis", "n_claims", "n_persons_drop", "n_persons_pct_of_base"
+    )
     assert_rows(found, [(4, 5, 5, 7, None, 1.0), (3, 4, 4, 5, -1, 0.75), (2, 2, 3, 3, -1, 0.5), (1, 1, 2, 2, -1, 0.25)])
     at_stage_one = person_years.overall_comparison(spark, folder, StudyConfig(headline_stage=1))
     assert_rows(at_stage_one.select("n_mothers", "n_babies", "n_newborns"), [(3, 4, None)])

@@ -61,12 +61,14 @@ def test_labels_equal_a_row_by_row_merge(spark_at_scale, gap):
 
 
 def test_calendar_of_a_hot_key_is_as_short_as_its_days(spark):
-    spans = spark.range(100_000).selectExpr("1 AS person", "date_add(DATE '2021-01-01', int(id % 50)) AS first", "first AS last")
+    days = spark.range(100_000).selectExpr("date_add(DATE '2021-01-01', int(id % 50)) AS first")
+    spans = days.selectExpr("1 AS person", "first", "first AS last")
     assert SpanMerge(["person"], "first", "last", 1).calendar(spans).count() == 50
 
 
 def test_repeated_events_are_zero_days_apart(spark):
-    events = frame(spark, "person int, on date, n bigint", [(1, january(1), 3), (1, january(11), 1), (2, january(5), 1)])
+    counted = [(1, january(1), 3), (1, january(11), 1), (2, january(5), 1)]
+    events = frame(spark, "person int, on date, n bigint", counted)
     assert_rows(event_gaps(events, ["person"], "on", F.col("n")), [(1, 0, 2), (1, 10, 1)])
 
 

@@ -4,11 +4,21 @@ from pyspark.sql import functions as F
 from claimcohorts.operators import joins
 from claimcohorts.operators.matching import number_within_blocks, pair_within_blocks
 from claimcohorts.operators.sizes import broadcast_if_small
-from tests.support import assert_rows, frame
+from claimcohorts.queries import deliveries, infants
+from claimcohorts.queries.specifications import specification
+from tests.support import assert_matches_sql, assert_rows, data_folder, frame
 
 N_FACTS = 30_000
 
 
+@pytest.fixture(scope="module")
+def spark_with_sieves(spark):
+    """A session in which ten thousand keys are too many to broadcast, but not too many for a sieve."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    return session
+
+
 def skewed_facts(spark):
     """A third of the rows are exact copies under one key, and some have no key."""
     return spark.range(N_FACTS, numPartitions=16).selectExpr(
@@ -17,7 +27,7 @@ def skewed_facts(spark):
 
 
 def even_keys(spark):
-    return spark.range(0, 1200, 2).selectExpr("id AS key", "id * 10 AS value")
+    return spark.range(0, 20_000, 2).selectExpr("id AS key", "id * 10 AS value")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -27,8 +37,8 @@ def test_salted_join_equals_the_plain_join(spark_at_scale, how):
 
 
 @pytest.mark.parametrize("how", ["inner", "left_semi"])
-def test_sieved_join_equals_the_plain_join(spark_at_scale, how):
-    facts, lookup = skewed_facts(spark_at_scale), even_keys(spark_at_scale)
+def test_sieved_join_equals_the_plain_join(spark_with_sieves, how):
+    facts, lookup = skewed_facts(spark_with_sieves), even_keys(spark_with_sieves)
     assert_rows(joins.selective_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
@@ -42,15 +52,23 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark):
     assert max(sizes) < N_FACTS / 4
 
 
-def test_sieve_keeps_every_wanted_row_and_few_others(spark_at_scale):
-    rows, wanted = spark_at_scale.range(200_000), spark_at_scale.range(0, 200_000, 20)
+def test_sieve_keeps_every_wanted_row_and_few_others(spark_with_sieves):
+    rows, wanted = spark_with_sieves.range(200_000), spark_with_sieves.range(0, 200_000, 20)
     kept = joins.narrow_to_keys(rows, wanted)
     assert kept.where("id % 20 = 0").count() == 10_000
-    assert kept.count() < 15_000
+    assert 10_000 < kept.count() < 15_000
+
+
+def test_too_many_keys_for_a_sieve_narrow_nothing(spark):
+    assert joins.narrow_to_keys(spark.range(-5, 0), spark.range(10**10)).count() == 5
 
 
-def test_too_many_keys_for_a_sieve_narrow_nothing(spark_at_scale):
-    assert joins.narrow_to_keys(spark_at_scale.range(-5, 0), spark_at_scale.range(10**10)).count() == 5
+@pytest.mark.parametrize(
+    "query", [deliveries.delivery_claim_spans, infants.any_claim_timing, infants.coverage_segments]
+)
+def test_rows_that_slip_through_a_sieve_do_not_reach_results(spark_with_sieves, query):
+    folder = data_folder("sf0.1")
+    assert_matches_sql(query(spark_with_sieves, folder), folder, specification(query.__name__))
 
 
 def test_only_small_lists_are_marked_for_broadcast(spark):

@@ -6,8 +6,12 @@ from claimcohorts.queries import study
 from claimcohorts.queries.specifications import with_dependencies
 from tests.support import assert_rows, run_sql, write_tables
 
-INFANTS = with_dependencies("-- uses: infant_spine\nSELECT pers_id FROM infant_spine WHERE birth_year <= 2025\n")
-BABIES = with_dependencies("-- uses: delivery_episodes\nSELECT DISTINCT pers_id, episode_id, baby_count FROM delivery_episodes\n")
+INFANTS = with_dependencies("""-- uses: infant_spine
+SELECT pers_id FROM infant_spine WHERE birth_year <= 2025
+""")
+BABIES = with_dependencies("""-- uses: delivery_episodes
+SELECT DISTINCT pers_id, episode_id, baby_count FROM delivery_episodes
+""")
 
 
 def test_planted_families_are_found_by_the_expected_rule(spark, tmp_path):

@@ -94,7 +94,8 @@ def test_published_births_need_a_unique_year(spark, tmp_path, years):
 
 def test_a_database_table_is_replaced_and_read_back_exactly(spark):
     database = Database.in_process(spark)
-    rows = [(1, 2020, "", None), (1, 2020, "", None), (-7, 2021, None, 0), (None, 2021, "Médicaid ", 3), (10**11, 2022, "x", 9)]
+    rows = [(1, 2020, "", None), (1, 2020, "", None), (-7, 2021, None, 0)]
+    rows += [(None, 2021, "Médicaid ", 3), (10**11, 2022, "x", 9)]
     assert database.replace_table(frame(spark, ENROLLMENT, rows[:1]), "enrollment") == 1
     assert database.replace_table(frame(spark, ENROLLMENT, rows), "enrollment") == len(rows)
 

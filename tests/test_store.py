@@ -23,6 +23,7 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
         table.write(spark.range(100).where("assert_true(id < 90) IS NULL"))
     assert table.read().count() == 3
     assert table.write(spark.range(5)).count() == table.read().count() == 5
+    assert table.obsolete_folders() == [f"{tmp_path}/v000001", f"{tmp_path}/v000002"]
 
 
 def test_files_without_a_marker_are_not_a_table(spark, tmp_path):
@@ -54,9 +55,9 @@ def test_bucketed_tables_keep_a_key_together_and_join_without_a_shuffle(spark_at
     assert not spark_at_scale.catalog.listTables()
 
 
-@pytest.mark.parametrize("max_change_sets", [1, 16])
-def test_a_keys_newest_rows_replace_all_its_older_ones(spark, tmp_path, max_change_sets):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_change_sets)
+@pytest.mark.parametrize("max_parts", [1, 16])
+def test_a_keys_newest_rows_replace_all_its_older_ones(spark, tmp_path, max_parts):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_parts)
     table.write(frame(spark, PAIRS, [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (5, "e")]))
     table.replace(frame(spark, "key int", [(1,), (2,), (4,)]), frame(spark, PAIRS, [(1, "f"), (4, "g"), (4, "g")]))
     assert_rows(table.read(), [(1, "f"), (3, "d"), (4, "g"), (4, "g"), (5, "e")])
@@ -67,11 +68,13 @@ def test_a_keys_newest_rows_replace_all_its_older_ones(spark, tmp_path, max_chan
         Table(spark, str(tmp_path)).read()
 
 
-def test_a_replayed_batch_is_logged_once(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path))
-    for batch_id in (0, 1, 1, 2):
+@pytest.mark.parametrize("max_parts", [1, 16])
+def test_a_replayed_batch_is_logged_once(spark, tmp_path, max_parts):
+    log = BatchLog(spark, str(tmp_path), max_parts)
+    for batch_id in (0, 1, 1, 2, 2, 3):
         log.append(frame(spark, PAIRS, [(batch_id, "row")]), batch_id)
-    assert_rows(log.read(), [(0, "row"), (1, "row"), (2, "row")])
+        assert_rows(log.read(), [(earlier, "row") for earlier in range(batch_id + 1)])
+    assert len(log.versions_in_force()) <= max_parts + 1
 
 
 def test_versions_are_compared_with_nulls_as_equal(spark):

@@ -8,9 +8,10 @@ from claimcohorts.streaming.live import STATE_DEFAULTS, landing_streams
 from tests.support import assert_matches_sql, write_table, write_tables
 
 STREAMED = ("med_dx", "medical_adj", "agg_yrmon_plan")
+LIVE_TABLES = (LiveDeliveryHits, LiveDeliveryEpisodes, LiveAnyClaimTiming, LiveCoverageSegments)
 
 
-@pytest.mark.parametrize("live_table", [LiveDeliveryHits, LiveDeliveryEpisodes, LiveAnyClaimTiming, LiveCoverageSegments])
+@pytest.mark.parametrize("live_table", LIVE_TABLES)
 def test_a_live_table_equals_the_batch_result_across_a_restart(spark, dirty_rows, dirty_folder, tmp_path, live_table):
     """The rows are in random order, so claims, copies and months are torn apart between the loads."""
 

@@ -1,4 +1,6 @@
 import json
+import os
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,8 +9,9 @@ import pytest
 from claimcohorts import cli
 from claimcohorts.config import StudyConfig
 from claimcohorts.plans import infants
+from claimcohorts.plans.job import Run
 from claimcohorts.plans.simple import SimpleDeliveryJob, SimpleNewbornJob
-from claimcohorts.plans.study import RESULT_TABLES, query_results, run_study, stored_tables, take_inventory
+from claimcohorts.plans.study import RESULT_TABLES, open_study, query_results, run_study, stored_tables, take_inventory
 from claimcohorts.queries.specifications import specification
 from claimcohorts.reports.published import publish
 from claimcohorts.sources.schemas import SourceError
@@ -21,12 +24,12 @@ def finished_versions(folder: Path) -> set[str]:
     return {str(marker.parent.relative_to(folder)) for marker in folder.rglob(MARKER)}
 
 
-def test_a_stopped_study_keeps_its_finished_tables_and_ends_as_an_unbroken_one(spark, dirty_folder, tmp_path, monkeypatch):
-    time_any_claims = infants.time_any_claims
+def test_a_stopped_study_resumes_and_ends_as_an_unbroken_one(spark, dirty_folder, tmp_path, monkeypatch):
+    def fail_while_writing(lines, config):
+        return lines.selectExpr("pers_id", "int(raise_error('power cut'))")
+
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(
-            infants, "time_any_claims", lambda *args: time_any_claims(*args).selectExpr("*", "int(raise_error('power cut'))")
-        )
+        patch.setattr(infants, "time_any_claims", fail_while_writing)
         run_study(spark, dirty_folder, str(tmp_path))
     assert "delivery_episodes" in stored_tables(spark, str(tmp_path))
     assert not {"any_claim_timing", "infant_records", "vital_comparison"} & set(stored_tables(spark, str(tmp_path)))
@@ -38,9 +41,34 @@ def test_a_stopped_study_keeps_its_finished_tables_and_ends_as_an_unbroken_one(s
     for name in RESULT_TABLES:
         assert_matches_sql(results[name], dirty_folder, specification(name))
 
+
+@pytest.fixture(scope="module")
+def study_folder(spark, dirty_folder, tmp_path_factory) -> str:
+    folder = os.path.relpath(tmp_path_factory.mktemp("study"))
+    run_study(spark, dirty_folder, folder)
+    return folder
+
+
+def test_a_stored_study_answers_sql_with_parameters(spark, study_folder):
     statement = "SELECT sum(IDENTIFIER(:flag)) FROM {infant_records} WHERE birth_year = :year"
-    counted = query_results(spark, str(tmp_path), statement, {"flag": "nb_claim_60d", "year": 2021})
-    assert_rows(counted, [(results["infant_records"].where("nb_claim_60d = 1 AND birth_year = 2021").count(),)])
+    counted = query_results(spark, study_folder, statement, {"flag": "nb_claim_60d", "year": 2021})
+    records = stored_tables(spark, study_folder)["infant_records"]
+    assert_rows(counted, [(records.where("nb_claim_60d = 1 AND birth_year = 2021").count(),)])
+
+
+@pytest.mark.parametrize("report", ["windows", "comparison", "diagnostics"])
+def test_a_report_on_a_stored_study_reads_no_claims(spark, dirty_folder, study_folder, tmp_path, report):
+    run = open_study(spark, dirty_folder, study_folder)
+    no_claims = run.sources.replacing(**{name: run.sources[name].where("false") for name in ("med_dx", "medical_adj")})
+    bundle = publish(report, replace(run, sources=no_claims), str(tmp_path))
+    assert_matches_sql(bundle.cells(), dirty_folder, specification(f"{report}_report"))
+
+
+def test_other_headline_windows_rebuild_only_the_comparisons(spark, dirty_folder, study_folder):
+    before = finished_versions(Path(study_folder))
+    results = run_study(spark, dirty_folder, study_folder, StudyConfig(newborn_claim_days=60))
+    assert {version.split("/")[0] for version in finished_versions(Path(study_folder)) - before} == {"comparisons"}
+    assert not results["vital_comparison"].where("cohort = 'Infants (60-day claim)'").isEmpty()
 
 
 def test_changed_parameters_or_inputs_start_the_study_afresh(spark, tmp_path):
@@ -81,13 +109,13 @@ def test_empty_tables_are_in_the_inventory(spark):
 
 def test_publishing_again_replaces_the_whole_bundle(spark, dirty_folder, tmp_path):
     sources = Sources.from_folder(spark, dirty_folder)
-    first = publish("simple_comparison", sources, str(tmp_path)).cells()
-    bundle = publish("simple_comparison", sources, str(tmp_path), StudyConfig(first_year=2021), file_format="csv")
+    first = publish("simple_comparison", Run(sources), str(tmp_path)).cells()
+    bundle = publish("simple_comparison", Run(sources, StudyConfig(first_year=2021)), str(tmp_path), "csv")
     assert_rows(bundle.cells(), first.where("row_key NOT RLIKE '2019|2020'"))
 
     folder = Path(bundle.newest().path)
     listed = json.loads((folder / "manifest.json").read_text())["tables"]
-    assert [(table["table_no"], table["name"]) for table in listed] == [(1, "Overall"), (2, "Deliveries"), (3, "Newborns")]
+    assert {table["table_no"]: table["name"] for table in listed} == {1: "Overall", 2: "Deliveries", 3: "Newborns"}
     assert all(table["proportion_columns"] == ["pct_diff"] for table in listed)
     assert "- first_year: 2021" in (folder / "notes.md").read_text()
 
@@ -95,7 +123,8 @@ def test_publishing_again_replaces_the_whole_bundle(spark, dirty_folder, tmp_pat
 def test_command_line_prints_and_stores_queries(spark, dirty_folder, tmp_path, capsys):
     cli.main(["query", "multi_dob_cost", "--source", dirty_folder])
     assert "n_multi_dob" in capsys.readouterr().out
-    cli.main(["query", "infant_spine", "--source", dirty_folder, "--output", str(tmp_path), "--set", "earliest_dob=2024-01-01"])
+    folders = ["--source", dirty_folder, "--output", str(tmp_path)]
+    cli.main(["query", "infant_spine", *folders, "--set", "earliest_dob=2024-01-01"])
     assert_rows(Table(spark, f"{tmp_path}/infant_spine").read().selectExpr("min(birth_year)"), [(2024,)])
 
 

@@ -34,7 +34,7 @@ def test_step_series_starts_before_day_zero(curve):
 def test_late_entrants_are_not_at_risk_before_they_enter(spark):
     subjects = [("a", 0, 2, 1), ("a", 0, 9, 0), ("a", 5, 5, 1), ("a", 5, 12, 1), ("a", 8, 3, 1)]
     rows = frame(spark, "arm string, entry int, time int, event int", subjects)
-    expected = [("a", 2, 1, 2, 0.5, 0.5 * 0.5**0.5), ("a", 5, 1, 3, 1 / 3, (2 / 3) ** 0.5 / 3), ("a", 12, 1, 1, 0.0, None)]
+    expected = [("a", 2, 1, 2, 0.5, 0.125**0.5), ("a", 5, 1, 3, 1 / 3, (2 / 27) ** 0.5), ("a", 12, 1, 1, 0.0, None)]
     assert_rows(delayed_entry_curve(rows, "arm", "entry", "time", "event"), expected)
 
 
@@ -65,5 +65,6 @@ def test_a_term_that_separates_the_outcomes_still_has_a_finite_fit(spark):
 
 def test_terms_that_form_too_many_cells_are_refused(spark, monkeypatch):
     monkeypatch.setattr(hazards, "MAX_CELLS", 10)
+    subjects = spark.range(20).selectExpr("id", "1 AS time", "1 AS event")
     with pytest.raises(ValueError, match="cells"):
-        hazards.fit_cox(spark.range(20).selectExpr("id", "1 AS time", "1 AS event"), {"x": F.col("id")}, "time", "event")
+        hazards.fit_cox(subjects, {"x": F.col("id")}, "time", "event")

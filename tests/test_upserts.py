@@ -14,7 +14,10 @@ SINCE = date(2023, 1, 1)
 @pytest.fixture(scope="module")
 def earlier_folder(dirty_rows, tmp_path_factory) -> str:
     """The dirty tables before the later loads."""
-    earlier = {name: [r for r in dirty_rows[name] if (r["load_dt"] or date.min) < SINCE] for name in ("med_dx", "medical_adj")}
+    earlier = {
+        name: [row for row in dirty_rows[name] if (row["load_dt"] or date.min) < SINCE]
+        for name in ("med_dx", "medical_adj")
+    }
     earlier["agg_yrmon_plan"] = [row for row in dirty_rows["agg_yrmon_plan"] if row["yrmon"] < 202301]
     return write_tables(tmp_path_factory.mktemp("earlier"), **(dirty_rows | earlier))
 
