@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.functions.payers import NOT_ENROLLED
 from claimcohorts.operators.joins import lookup_join, selective_join
-from claimcohorts.operators.matching import pair_within_blocks
+from claimcohorts.operators.ranking import pair_within_blocks
 from claimcohorts.operators.summaries import share_of_group
 from claimcohorts.operators.timelines import days_since_previous
 from claimcohorts.plans.deliveries import CLAIM, UNKNOWN, DeliveryJob

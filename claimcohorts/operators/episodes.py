@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcohorts.operators.joins import lookup_join
+from claimcohorts.operators.ranking import number_in_order
+from claimcohorts.sources.scratch import materialize
 
+MAX_WINDOW_ROWS = 10_000
 _CALENDAR_COLUMNS = ("_latest_end", "_n_opened", "_last_episode")
 
 
@@ -67,21 +70,25 @@ class SpanMerge:
         A caller may pass the `calendar` after adding columns to it, which the rows then gain, or
         after removing whole keys from it, whose rows then go.
         """
-        calendar = self.calendar(spans) if calendar is None else calendar
+        if calendar is None:
+            calendar = materialize(self.calendar(spans), "calendar")
         opens_several, is_faulty = F.expr("_n_opened > 1"), ~self._reached_by(self.end)
         follows_proper_span = F.isnull(self.end) & self._reached_by("_latest_end")
         stands_alone = opens_several & is_faulty & ~follows_proper_span
-        placed = self._join_days(spans, calendar)
-        together = placed.where(~stands_alone).withColumn("episode_id", F.expr("_last_episode"))
-
-        # Only the few faulty spans that each open an episode have to be ordered within their day.
-        within_day = Window.partitionBy(*self.keys, self.start).orderBy(*map(F.asc_nulls_last, [self.end, *self.ties]))
-        alone = (
-            self._join_days(spans.where(is_faulty), calendar.where(opens_several))
-            .where(stands_alone)
-            .withColumn("episode_id", F.expr("_last_episode - _n_opened") + F.row_number().over(within_day))
-        )
-        return together.union(alone).drop(*_CALENDAR_COLUMNS)
+
+        # Nearly all rows belong to their day's last episode. Only those that each open one need an order.
+        together = self._join_days(spans, calendar).where(~stands_alone)
+        alone = self._join_days(spans.where(is_faulty), calendar.where(opens_several)).where(stands_alone)
+        placed = together.withColumn("position", F.expr("_n_opened")).union(self._number_within_days(alone, calendar))
+        episode_id = F.expr("_last_episode - _n_opened + position")
+        return placed.withColumn("episode_id", episode_id).drop(*_CALENDAR_COLUMNS, "position")
+
+    def _number_within_days(self, rows: DataFrame, calendar: DataFrame) -> DataFrame:
+        """Add ``position`` with a plain window if the calendar shows that every day is small enough for one."""
+        day, order = [*self.keys, self.start], [F.asc_nulls_last(column) for column in (self.end, *self.ties)]
+        if calendar.where(f"_n_opened > {MAX_WINDOW_ROWS}").isEmpty():
+            return rows.withColumn("position", F.row_number().over(Window.partitionBy(*day).orderBy(*order)))
+        return number_in_order(rows, day, order).drop("block_size")
 
     def _reached_by(self, end: str) -> Column:
         """Whether a span ending on ``end`` keeps its episode open for this start day. Never null."""

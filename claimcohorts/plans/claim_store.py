@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimcohorts.operators.sizes import estimated_bytes
 from claimcohorts.plans.job import Job, table
 from claimcohorts.sources.buckets import Buckets
+from claimcohorts.sources.tables import Sources
 
 
 def summarize_persons(lines: DataFrame, diagnoses: DataFrame) -> DataFrame:
@@ -42,6 +43,10 @@ class ClaimStoreJob(Job):
     def diagnoses(self) -> DataFrame:
         return self.sources["med_dx"]
 
+    def stored_sources(self) -> Sources:
+        """The job's sources with the claims read from the stored copies, for other jobs to run on."""
+        return self.sources.replacing(**self.tables())
+
     def run(self) -> Self:
         for name, stored in super().run().tables().items():
             n_source, n_stored = self.sources[name].count(), stored.count()

@@ -5,6 +5,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from claimcohorts.operators import episodes
 from claimcohorts.operators.episodes import SpanMerge
 from claimcohorts.operators.timelines import event_gaps, number_washout_periods
 from tests.support import assert_rows, frame
@@ -48,8 +49,9 @@ def test_worked_example(spark):
     assert_rows(SpanMerge(["person"], "first", "last", 1, ["claim"]).label(spans), expected)
 
 
-@pytest.mark.parametrize("gap", [0, 1, 5])
-def test_labels_equal_a_row_by_row_merge(spark_at_scale, gap):
+@pytest.mark.parametrize("gap, max_window_rows", [(0, 10_000), (1, 10_000), (5, 10_000), (1, 1)])
+def test_labels_equal_a_row_by_row_merge(spark_at_scale, monkeypatch, gap, max_window_rows):
+    monkeypatch.setattr(episodes, "MAX_WINDOW_ROWS", max_window_rows)
     rng = random.Random(gap)
     spans = []
     for _ in range(6000):
@@ -60,6 +62,12 @@ def test_labels_equal_a_row_by_row_merge(spark_at_scale, gap):
     assert_rows(SpanMerge(["person"], "first", "last", gap, ["claim"]).label(rows), label_row_by_row(spans, gap))
 
 
+def test_masses_of_undated_spans_are_numbered_in_order(spark):
+    spans = spark.range(3 * episodes.MAX_WINDOW_ROWS).selectExpr("1 AS person", "date(NULL) AS first", "id AS claim")
+    labelled = SpanMerge(["person"], "first", "last", 1, ["claim"]).label(spans.withColumn("last", F.col("first")))
+    assert labelled.where("episode_id = claim + 1").count() == labelled.count() == spans.count()
+
+
 def test_calendar_of_a_hot_key_is_as_short_as_its_days(spark):
     days = spark.range(100_000).selectExpr("date_add(DATE '2021-01-01', int(id % 50)) AS first")
     spans = days.selectExpr("1 AS person", "first", "first AS last")

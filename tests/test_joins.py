@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimcohorts.operators import joins
-from claimcohorts.operators.matching import number_within_blocks, pair_within_blocks
+from claimcohorts.operators.ranking import number_arbitrarily, pair_within_blocks
 from claimcohorts.operators.sizes import broadcast_if_small
 from claimcohorts.queries import deliveries, infants
 from claimcohorts.queries.specifications import specification
@@ -89,7 +89,7 @@ def test_rows_are_repeated_exactly_across_chunks(spark):
 
 def test_positions_run_from_one_to_the_size_of_each_block(spark):
     rows = spark.range(3000).selectExpr("id", "if(id < 2990, 0, 1) AS block")
-    numbered = number_within_blocks(rows, ["block"], ["id"]).select("block", "position", "block_size")
+    numbered = number_arbitrarily(rows, ["block"], ["id"]).select("block", "position", "block_size")
     assert_rows(numbered, [(block, i + 1, size) for block, size in enumerate([2990, 10]) for i in range(size)])
 
 

@@ -9,6 +9,7 @@ import pytest
 from claimcohorts import cli
 from claimcohorts.config import StudyConfig
 from claimcohorts.plans import infants
+from claimcohorts.plans.claim_store import ClaimStoreJob
 from claimcohorts.plans.job import Run
 from claimcohorts.plans.simple import SimpleDeliveryJob, SimpleNewbornJob
 from claimcohorts.plans.study import RESULT_TABLES, open_study, query_results, run_study, stored_tables, take_inventory
@@ -102,6 +103,11 @@ def test_a_rerun_replaces_its_own_tables_and_no_others(spark, dirty_folder, tmp_
     assert_rows(second.counts, first.counts)
 
 
+def test_jobs_can_run_on_the_claims_stored_by_person(spark, dirty_folder):
+    timing = infants.InfantJob(ClaimStoreJob.run_from(spark, dirty_folder).stored_sources()).newborn_timing
+    assert_matches_sql(timing, dirty_folder, specification("newborn_claim_timing"))
+
+
 def test_empty_tables_are_in_the_inventory(spark):
     tables = {"persons": spark.range(0).toDF("pers_id"), "counts": spark.range(0)}
     assert_rows(take_inventory(tables), [("persons", 0, 0), ("counts", 0, None)])
