@@ -149,4 +149,5 @@ def _config(settings: dict[str, str]) -> StudyConfig:
 
 
 def _print(rows: DataFrame) -> None:
-    format_measures(rows).show(ROWS_PRINTED, truncate=False)
+    in_order = rows.orderBy(*range(1, len(rows.columns) + 1))
+    format_measures(in_order).show(ROWS_PRINTED, truncate=False)

@@ -2,7 +2,7 @@
 
 No table names an infant's mother. A claim number that both carry is direct evidence, and is used
 first. The rest are paired one to one by day of birth and payer, under ever looser rules. Such a pair
-shows that both methods saw a birth, but it names the right mother only if ``n_candidates`` is 1.
+shows that both methods saw a birth, but its mother is only one of ``n_candidates`` possible ones.
 """
 
 from dataclasses import dataclass
@@ -46,19 +46,18 @@ RULES = (
 
 
 def describe_infants(records: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
-    """The infants to link, each with the likeliest reason for which no delivery would be found."""
+    """The infants to link, each with any reason to doubt that its delivery is in the claims."""
     doubt = (
         F.when(F.col("ins") == NOT_ENROLLED, "infant never enrolled")
         .when(F.col("days_to_enroll") > 0, "infant not covered at birth")
         .when(F.col(f"nb_claim_{config.newborn_claim_days}d") == 0, "no early newborn claim")
-        .otherwise("no delivery left near the birth")
     )
     in_period = records.where(F.col("birth_year").between(*config.years))
     return in_period.select("pers_id", "dob", "ins", doubt).toDF(*INFANT)
 
 
 def describe_deliveries(episodes: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
-    """The episodes to link, each once, with the likeliest reason for which no infant would be found."""
+    """The episodes to link, each once, with any reason to doubt that it is a birth of its own."""
     once = episodes.groupBy("pers_id", "episode_id", "delivery_dt", "delivery_dt_src", "baby_count", "age_status")
     deliveries = materialize(once.agg(F.expr("max(ins) AS mother_ins")), "deliveries")
     days = days_since_previous(deliveries, ["pers_id"], "delivery_dt", F.expr("min(episode_id) AS first_of_day"))
@@ -99,13 +98,13 @@ def link_births(infants: DataFrame, deliveries: DataFrame, claims: DataFrame, la
     Takes stored copies of `describe_infants` and `describe_deliveries`. Every infant has exactly one
     row. An episode has one per baby, or more if more infants than that share its claim numbers.
     """
-    certain = materialize(link_by_claim_number(infants, deliveries, claims, labelled_hits), "links")
-    taken = certain.groupBy(*DELIVERY).agg(F.expr("int(count(*)) AS n_taken"))
+    by_claim = materialize(link_by_claim_number(infants, deliveries, claims, labelled_hits), "links")
+    taken = by_claim.groupBy(*DELIVERY).agg(F.expr("int(count(*)) AS n_taken"))
     free_places = F.expr("posexplode(array_repeat(0, baby_count - coalesce(n_taken, 0))) AS (baby_no, unused)")
     open_babies = deliveries.join(taken, DELIVERY, "left").select("*", free_places).select(*BABY)
-    open_infants = infants.join(certain, "infant_id", "left_anti")
+    open_infants = infants.join(by_claim, "infant_id", "left_anti")
 
-    parts = [certain]
+    parts = [by_claim]
     for rule in RULES:
         paired = materialize(_pair(open_infants, open_babies, rule), "pairs")
         parts.append(paired.dropna(subset=["infant_id", "mother_id"]).withColumn("link_rule", F.lit(rule.label)))
@@ -117,7 +116,7 @@ def link_births(infants: DataFrame, deliveries: DataFrame, claims: DataFrame, la
         "year(coalesce(dob, delivery_dt)) AS year",
         "CASE WHEN mother_id IS NULL THEN 'infant only' WHEN infant_id IS NULL THEN 'delivery only' "
         "ELSE 'linked' END AS status",
-        "coalesce(link_rule, infant_doubt, delivery_doubt, 'no infant left near the delivery') AS reason",
+        "coalesce(link_rule, infant_doubt, delivery_doubt, 'no partner left near that day') AS reason",
         *("infant_id", "dob", "infant_ins", "mother_id", "episode_id", "delivery_dt", "mother_ins", "n_candidates"),
     )
 
@@ -141,20 +140,17 @@ def reconcile(births: DataFrame) -> DataFrame:
     counts = births.groupBy("year", "status", "reason").agg(
         F.expr("count(*) AS n_births"),
         F.expr("count(infant_id) - count(mother_id) AS net_infants"),
-        F.expr("count_if(n_candidates = 1) AS n_certain"),
+        F.expr("count_if(n_candidates = 1) AS n_unambiguous"),
         F.expr("count_if(infant_ins != mother_ins) AS n_payer_differs"),
     )
     return counts.withColumn("pct_of_year", share_of_group("n_births", "year"))
 
 
 def _pair(infants: DataFrame, babies: DataFrame, rule: Rule) -> DataFrame:
-    def blocked(rows: DataFrame, day: str, payer: str) -> DataFrame:
-        return rows.selectExpr("*", f"{day} AS day", f"{payer if rule.same_payer else 'true'} AS payer")
-
-    return pair_within_blocks(
-        blocked(infants, "dob", "infant_ins"),
-        blocked(babies, f"date_add(delivery_dt, {rule.days_after_delivery})", "mother_ins"),
-        ["day", "payer"],
-        ["infant_id"],
-        [*DELIVERY, "baby_no"],
-    )
+    def blocked(rows: DataFrame, day: str, payer: str, doubt: str) -> DataFrame:
+        payer = payer if rule.same_payer else "'any'"
+        return rows.selectExpr("*", f"{day} AS day", f"{payer} AS payer", f"int({doubt} IS NOT NULL) AS tier")
+
+    born = blocked(infants, "dob", "infant_ins", "infant_doubt")
+    delivered = blocked(babies, f"date_add(delivery_dt, {rule.days_after_delivery})", "mother_ins", "delivery_doubt")
+    return pair_within_blocks(born, delivered, ["day", "payer"], "tier").drop("day", "payer")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimcohorts.sources.scratch import materialize
 
-SHARDS_PER_BLOCK = 256
+SHARDS_PER_TIER = 256
 
 
 def number_in_order(rows: DataFrame, block: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -23,23 +23,23 @@ def number_in_order(rows: DataFrame, block: Sequence[str], order: Sequence[Colum
     return _number_by_shard(sharded, block, order)
 
 
-def number_arbitrarily(rows: DataFrame, block: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """Number each block's rows in some repeatable order. Shards go by a hash of the unique ``identity``."""
-    sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(*identity), F.lit(SHARDS_PER_BLOCK)))
-    return _number_by_shard(sharded, block, identity)
+def number_by_tier(rows: DataFrame, block: Sequence[str], tier: str) -> DataFrame:
+    """Number each block's distinct rows from the lowest ``tier`` up, and within a tier in some repeatable order."""
+    shard = F.col(tier) * SHARDS_PER_TIER + F.pmod(F.xxhash64(*rows.columns), F.lit(SHARDS_PER_TIER))
+    return _number_by_shard(rows.withColumn("_shard", shard), block, rows.columns)
 
 
-def pair_within_blocks(
-    left: DataFrame, right: DataFrame, block: Sequence[str], left_identity: Sequence[str], right_identity: Sequence[str]
-) -> DataFrame:
+def pair_within_blocks(left: DataFrame, right: DataFrame, block: Sequence[str], tier: str) -> DataFrame:
     """A full outer join in which each row has at most one partner, from its own block.
 
-    Each block gives as many pairs as its smaller side has rows. ``n_candidates`` is the size of the
-    larger side, so a pair is certain only where it is 1.
+    Each block gives as many pairs as its smaller side has rows, and rows of the highest ``tier`` are
+    the first to be left over. ``n_candidates`` is the size of the larger side.
     """
-    numbered_left = number_arbitrarily(left, block, left_identity).withColumnRenamed("block_size", "_n_left")
-    numbered_right = number_arbitrarily(right, block, right_identity).withColumnRenamed("block_size", "_n_right")
-    paired = numbered_left.join(numbered_right, [*block, "position"], "full")
+
+    def numbered(side: DataFrame, size: str) -> DataFrame:
+        return number_by_tier(side, block, tier).withColumnRenamed("block_size", size).drop(tier)
+
+    paired = numbered(left, "_n_left").join(numbered(right, "_n_right"), [*block, "position"], "full")
     return paired.withColumn("n_candidates", F.greatest("_n_left", "_n_right")).drop("position", "_n_left", "_n_right")
 
 

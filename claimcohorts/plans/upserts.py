@@ -2,7 +2,8 @@
 
 A merge is given the source tables as they now stand, and the ``arrivals``: those of their rows that
 are new. The arrivals only say what to recompute, so merging them a second time changes nothing. The
-result table changes in one step at the end, so a merge that stops leaves its old version.
+result table changes in one step at the end, so a merge that stops leaves its old version. A merge
+returns the comparison of the two versions, which is computed only if it is read.
 """
 
 from datetime import date
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.operators.changes import compare_versions
 from claimcohorts.operators.joins import lookup_join
-from claimcohorts.plans.deliveries import CLAIM, DeliveryJob, find_code_hits
+from claimcohorts.plans.deliveries import CLAIM, EPISODE, DeliveryJob, find_code_hits
 from claimcohorts.plans.infants import SPINE_COLUMNS, InfantJob, birth_spine
 from claimcohorts.sources.incremental import KeyedTable
 from claimcohorts.sources.scratch import materialize
@@ -50,12 +51,13 @@ class EpisodeTable:
         hits = self._hits.write(DeliveryJob(sources, self.config).spanned_hits)
         self._episodes.write(self._summaries(sources, hits))
 
-    def merge(self, sources: Sources, arrivals: Sources) -> None:
+    def merge(self, sources: Sources, arrivals: Sources) -> DataFrame:
         """Date again the claims that got a new row, then rebuild all episodes of their persons.
 
         A single late line can extend a claim, join two episodes and renumber the rest, so nothing
         smaller than a person can be replaced. The code lists and dates of birth must be unchanged.
         """
+        before = self.read()
         all_hits = find_code_hits(*(sources[name] for name in CODED_CLAIMS))
         touched_claims = _keys_in(arrivals, ("med_dx", "medical_adj"), CLAIM)
         job = DeliveryJob(sources, self.config)
@@ -66,6 +68,7 @@ class EpisodeTable:
         persons = redated.select("pers_id").distinct()
         their_hits = materialize(lookup_join(self._hits.read(), persons, ["pers_id"], "left_semi"), "hits")
         self._episodes.replace(persons, self._summaries(sources, their_hits))
+        return compare_versions(before, self.read(), EPISODE)
 
     def _summaries(self, sources: Sources, spanned_hits: DataFrame) -> DataFrame:
         job = DeliveryJob(sources, self.config)
@@ -86,17 +89,19 @@ class InfantTable:
     def build(self, sources: Sources) -> None:
         self._records.write(InfantJob(sources, self.config).records)
 
-    def merge(self, sources: Sources, arrivals: Sources) -> None:
+    def merge(self, sources: Sources, arrivals: Sources) -> DataFrame:
         """Rebuild the infants who are new, got a new row, or whose date of birth has changed.
 
         Someone who no longer belongs to the spine, say because a second date turned up, is removed.
         """
+        before = self.read()
         spine = birth_spine(sources["dob"], self.config)
         with_news = _keys_in(arrivals, ("med_dx", "medical_adj", "agg_yrmon_plan"), ["pers_id"])
-        compared = compare_versions(self.read().select(*SPINE_COLUMNS), spine, ["pers_id"])
+        compared = compare_versions(before.select(*SPINE_COLUMNS), spine, ["pers_id"])
         marked = compared.join(with_news.withColumn("has_news", F.lit(True)), "pers_id", "left")
         affected = materialize(marked.where("has_news OR action != 'keep'"), "infants")
 
         job = InfantJob(sources, self.config)
         job.spine = affected.where("action != 'delete'").select(*SPINE_COLUMNS)
         self._records.replace(affected, job.records)
+        return compare_versions(before, self.read(), ["pers_id"])

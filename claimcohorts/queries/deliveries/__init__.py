@@ -8,6 +8,8 @@ from claimcohorts.plans.deliveries import DeliveryJob, find_code_hits
 from claimcohorts.plans.simple import SimpleDeliveryJob
 from claimcohorts.plans.staged import StagedDeliveryJob
 from claimcohorts.reports import deliveries, episode_rules
+from claimcohorts.session import run_concurrently
+from claimcohorts.sources.scratch import materialize
 from claimcohorts.sources.tables import CODED_CLAIMS, open_sources
 
 
@@ -144,7 +146,11 @@ def delivery_method_agreement(spark: SparkSession, source_dir: str, config: Stud
     """Person by person, which mothers the simple, staged and episode methods find in each year."""
     job = DeliveryJob.open(spark, source_dir, config)
     simple, staged = SimpleDeliveryJob(job.sources, config), StagedDeliveryJob(job.sources, config)
-    return episode_rules.method_agreement(simple.person_year_payers, staged.person_years, job.counted_episodes, config)
+    # Both person-year methods match the same codes, so the simple one can start from the staged person-years.
+    simple.person_years, episodes = run_concurrently(
+        spark, [lambda: materialize(staged.person_years, "person_years"), lambda: job.counted_episodes]
+    )
+    return episode_rules.method_agreement(simple.person_year_payers, simple.person_years, episodes, config)
 
 
 def age_rule_classifier(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:

@@ -44,7 +44,8 @@ class Buckets:
         bucket. As a rebalance, that shuffle is split further wherever one share is still too large.
         """
         bucket = F.pmod(F.hash(self.key), F.lit(self.count))
-        writer = bucket * WRITERS_PER_BUCKET + F.pmod(F.xxhash64(self.spread_by or self.key), F.lit(WRITERS_PER_BUCKET))
+        share = F.xxhash64(self.spread_by, F.spark_partition_id()) if self.spread_by else F.xxhash64(self.key)
+        writer = bucket * WRITERS_PER_BUCKET + F.pmod(share, F.lit(WRITERS_PER_BUCKET))
         gathered = rows.withColumn("_writer", writer).hint("rebalance", F.col("_writer")).drop("_writer")
         with _passing_catalog_entry(rows.sparkSession) as name:
             layout = gathered.write.bucketBy(self.count, self.key).sortBy(self.key)

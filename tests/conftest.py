@@ -5,6 +5,9 @@ from claimcohorts.session import session_builder
 from tests.dirty_tables import dirty_tables
 from tests.support import write_tables
 
+# Hundreds of short queries never repay the JVM's optimizing compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -12,6 +15,7 @@ def spark(tmp_path_factory) -> SparkSession:
         session_builder("claimcohorts-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimcohorts.operators import joins
-from claimcohorts.operators.ranking import number_arbitrarily, pair_within_blocks
+from claimcohorts.operators.ranking import number_by_tier, pair_within_blocks
 from claimcohorts.operators.sizes import broadcast_if_small
 from claimcohorts.queries import deliveries, infants
 from claimcohorts.queries.specifications import specification
@@ -88,15 +88,17 @@ def test_rows_are_repeated_exactly_across_chunks(spark):
 
 
 def test_positions_run_from_one_to_the_size_of_each_block(spark):
-    rows = spark.range(3000).selectExpr("id", "if(id < 2990, 0, 1) AS block")
-    numbered = number_arbitrarily(rows, ["block"], ["id"]).select("block", "position", "block_size")
+    rows = spark.range(3000).selectExpr("id", "if(id < 2990, 0, 1) AS block", "id % 2 AS tier")
+    numbered = number_by_tier(rows, ["block"], "tier").select("block", "position", "block_size")
     assert_rows(numbered, [(block, i + 1, size) for block, size in enumerate([2990, 10]) for i in range(size)])
 
 
 def test_blocks_are_paired_one_to_one(spark):
     left = frame(spark, "block string, a int", [("x", 1), ("x", 2), ("x", 3), ("y", 4), ("only left", 5)])
     right = frame(spark, "block string, b int", [("x", 1), ("x", 2), ("y", 3), ("only right", 4)])
-    paired = pair_within_blocks(left, right, ["block"], ["a"], ["b"]).collect()
+    left, right = left.withColumn("tier", F.expr("int(a = 2)")), right.withColumn("tier", F.lit(0))
+    paired = pair_within_blocks(left, right, ["block"], "tier").collect()
+    assert sorted(row.a for row in paired if row.b is None) == [2, 5]
     assert sorted(row.a for row in paired if row.a) == [1, 2, 3, 4, 5]
     assert sorted(row.b for row in paired if row.b) == [1, 2, 3, 4]
     assert sorted((row.block, row.n_candidates) for row in paired if row.a and row.b) == [("x", 3), ("x", 3), ("y", 1)]

@@ -40,8 +40,9 @@ def test_a_merge_equals_a_rebuild_also_if_stopped_or_repeated(
         stored.merge(now, arrivals_since(now, SINCE))
     assert_matches_sql(stored.read(), earlier_folder, specification(name))
 
-    for _ in range(2):
-        stored.merge(now, arrivals_since(now, SINCE))
+    for is_repeated in (False, True):
+        changes = stored.merge(now, arrivals_since(now, SINCE))
+        assert changes.where("action != 'keep'").isEmpty() == is_repeated
         assert_matches_sql(stored.read(), dirty_folder, specification(name))
 
 
