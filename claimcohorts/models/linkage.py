@@ -73,10 +73,8 @@ def describe_deliveries(episodes: DataFrame, config: StudyConfig = DEFAULTS) ->
     )
 
 
-def link_by_claim_number(
-    infants: DataFrame, deliveries: DataFrame, claims: DataFrame, labelled_hits: DataFrame
-) -> DataFrame:
-    """Each infant's episode by a claim number that both carry, dated within a week of the birth.
+def find_claim_sharers(claims: DataFrame, labelled_hits: DataFrame) -> DataFrame:
+    """Persons who carry a claim number of someone else's episode, as ``infant_id`` with that episode.
 
     A number that several mothers carry, such as a filler value, identifies none of them.
     """
@@ -84,21 +82,25 @@ def link_by_claim_number(
     claim_owners = labelled_hits.groupBy("clm_id").agg(*map(F.expr, owners)).where("is_sole").drop("is_sole")
     carried = claims.selectExpr("pers_id AS infant_id", "clm_id").dropna()
     sharers = selective_join(carried, materialize(claim_owners, "claims"), ["clm_id"]).where("infant_id != mother_id")
-    candidates = lookup_join(sharers.drop("clm_id").distinct(), infants, ["infant_id"], costly=True)
-    dated = lookup_join(candidates, deliveries, DELIVERY, costly=True)
+    return sharers.drop("clm_id").distinct()
+
+
+def link_by_claim_number(infants: DataFrame, deliveries: DataFrame, sharers: DataFrame) -> DataFrame:
+    """Each infant's nearest episode among those that share a claim number and lie within a week of the birth."""
+    dated = lookup_join(lookup_join(sharers, infants, ["infant_id"]), deliveries, DELIVERY, costly=True)
     distance = F.expr("abs(datediff(dob, delivery_dt))")
     nearest = F.min(F.struct(distance.alias("distance"), *DELIVERY, "delivery_dt", "mother_ins"))
     linked = dated.where(distance <= SHARED_CLAIM_DAYS).groupBy(*INFANT).agg(nearest.alias("nearest"))
     return linked.select(*INFANT, "nearest.*", F.lit(SHARED_CLAIM).alias("link_rule"), F.expr("1L AS n_candidates"))
 
 
-def link_births(infants: DataFrame, deliveries: DataFrame, claims: DataFrame, labelled_hits: DataFrame) -> DataFrame:
+def link_births(infants: DataFrame, deliveries: DataFrame, sharers: DataFrame) -> DataFrame:
     """One row per birth that either method saw: 'linked', 'infant only' or 'delivery only', with a reason.
 
-    Takes stored copies of `describe_infants` and `describe_deliveries`. Every infant has exactly one
-    row. An episode has one per baby, or more if more infants than that share its claim numbers.
+    The inputs are read several times, so pass stored tables. Every infant has exactly one row. An
+    episode has one per baby, or more if more infants than that share its claim numbers.
     """
-    by_claim = materialize(link_by_claim_number(infants, deliveries, claims, labelled_hits), "links")
+    by_claim = materialize(link_by_claim_number(infants, deliveries, sharers), "links")
     taken = by_claim.groupBy(*DELIVERY).agg(F.expr("int(count(*)) AS n_taken"))
     free_places = F.expr("posexplode(array_repeat(0, baby_count - coalesce(n_taken, 0))) AS (baby_no, unused)")
     open_babies = deliveries.join(taken, DELIVERY, "left").select("*", free_places).select(*BABY)
@@ -124,15 +126,13 @@ def link_births(infants: DataFrame, deliveries: DataFrame, claims: DataFrame, la
 def link_cohorts(infants: InfantJob, deliveries: DeliveryJob) -> DataFrame:
     """`link_births` over the tables of the two jobs."""
     sources, config = infants.sources, infants.config
-    born, delivered = run_concurrently(
-        sources.spark,
-        [
-            lambda: materialize(describe_infants(infants.newborn_records, config), "infants"),
-            lambda: materialize(describe_deliveries(deliveries.counted_episodes, config), "deliveries"),
-        ],
-    )
     claims = sources["med_dx"].select(*CLAIM).union(sources["medical_adj"].select(*CLAIM))
-    return link_births(born, delivered, claims, deliveries.labelled_hits)
+    inputs = [
+        lambda: materialize(describe_infants(infants.newborn_records, config), "infants"),
+        lambda: materialize(describe_deliveries(deliveries.counted_episodes, config), "deliveries"),
+        lambda: materialize(find_claim_sharers(claims, deliveries.labelled_hits), "sharers"),
+    ]
+    return link_births(*run_concurrently(sources.spark, inputs))
 
 
 def reconcile(births: DataFrame) -> DataFrame:

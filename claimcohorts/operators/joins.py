@@ -26,7 +26,7 @@ def lookup_join(
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)`` for skewed facts and a lookup with few rows per key.
 
-    A side that passes the size check is broadcast. Otherwise the heavy keys of ``facts`` are found
+    A lookup that passes the size check is broadcast. Otherwise the heavy keys of ``facts`` are found
     first; their rows are dealt out over many salts, and only their lookup rows are copied to every
     salt. That reads ``facts`` twice, so pass ``costly`` to have them stored first.
     """
@@ -36,8 +36,6 @@ def lookup_join(
     _require_same_types(facts, lookup, keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    if how == "inner" and fits_broadcast(facts):
-        return F.broadcast(facts).join(lookup, keys)
     if costly:
         facts = materialize(facts, "facts")
     return _salted_join(facts, lookup, keys, how, probed=facts)
@@ -60,7 +58,8 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     broadcast as they are, and more as a bit sieve of bounded size. With very many, nothing is dropped.
     """
     if fits_broadcast(wanted):
-        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+        # Repeats take next to no room in a file, so only the distinct keys are bounded by its size.
+        return rows.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
     return _sieve(rows, wanted)
 
 

@@ -81,6 +81,12 @@ def find_claim_spans(lines: DataFrame, hits: DataFrame) -> DataFrame:
     return spans if fits_broadcast(claims) else spans.join(claims.distinct(), CLAIM, "left_semi")
 
 
+def attach_spans(hits: DataFrame, spans: DataFrame) -> DataFrame:
+    """Hits with the spans of their claims. A diagnosis on a claim without lines is lost here."""
+    # Spark sizes the spans by the lines that they come from, but there are never more of them than hits.
+    return hits.join(F.broadcast(spans), CLAIM) if fits_broadcast(hits) else lookup_join(hits, spans, CLAIM)
+
+
 def episode_rule(config: StudyConfig = DEFAULTS) -> SpanMerge:
     return SpanMerge(["pers_id"], "dos_from", "dos_thru", config.episode_gap_days, ties=HIT_COLUMNS[1:])
 
@@ -180,8 +186,7 @@ class DeliveryJob(Job):
 
     @reused_table
     def spanned_hits(self) -> DataFrame:
-        """Hits with their claim's dates. A diagnosis on a claim without lines is lost here."""
-        return lookup_join(self.code_hits, self.claim_spans.drop("n_lines"), CLAIM)
+        return attach_spans(self.code_hits, self.claim_spans.drop("n_lines"))
 
     @reused_table
     def service_days(self) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimcohorts.operators.codes import CPT, ICD_10_CM
-from claimcohorts.operators.joins import lookup_join
 from claimcohorts.plans.deliveries import (
     CLAIM,
     CLAIM_SPAN,
     HIT_COLUMNS,
     SPAN_COLUMNS,
+    attach_spans,
     diagnosis_matches,
     find_code_hits,
     find_service_days,
@@ -69,7 +69,7 @@ class LiveDeliveryEpisodes(LivePersonTable):
         hits = of_kind(ICD_10_CM).distinct().union(of_kind(CPT))
         spans = evidence.where("code_type IS NULL").groupBy(*CLAIM).agg(*map(F.expr, CLAIM_SPAN))
         with (
-            briefly_materialized(lookup_join(hits, spans, CLAIM), "hits") as spanned_hits,
+            briefly_materialized(attach_spans(hits, spans), "hits") as spanned_hits,
             briefly_materialized(find_service_days(spanned_hits, self.fixed["dob"], self.config), "days") as days,
         ):
             self.table.replace(persons, summarize_episodes(label_episodes(spanned_hits, days, self.config)))
