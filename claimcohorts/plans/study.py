@@ -148,7 +148,7 @@ def take_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def ids_of(name: str, rows: DataFrame) -> DataFrame:
         has_ids = "pers_id" in rows.columns
-        return rows.select(F.lit(name), F.lit(has_ids), F.expr("pers_id" if has_ids else "bigint(NULL)"), F.lit(1))
+        return rows.select(F.lit(name), F.lit(has_ids), F.expr("pers_id" if has_ids else "NULL"), F.lit(1))
 
     def anchor_of(name: str, rows: DataFrame) -> DataFrame:
         one_row = rows.sparkSession.range(1, numPartitions=1)

@@ -1,8 +1,10 @@
 """The declared columns of every input table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ID_COLUMNS = ("pers_id", "clm_id")
+
 _CLAIM_HEADER = {"pers_id": "bigint", "clm_id": "bigint", "yr": "int", "payor_code": "int"}
 
 SCHEMAS: dict[str, dict[str, str]] = {
@@ -54,17 +56,22 @@ def schema_of(table: str) -> str:
     return ", ".join(f"`{column}` {kind}" for column, kind in SCHEMAS[table].items())
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def conform(rows: DataFrame, table: str, id_type: str = "bigint") -> DataFrame:
     """Check ``rows`` against a declared table and cast what differs, such as timestamps to dates.
 
     Columns that are not declared pass through. A reader that is merely given a schema would fill a
     missing column with nulls, and the study would run on and count nobody; here that is an error.
     """
+    declared = {column: id_type if column in ID_COLUMNS else kind for column, kind in SCHEMAS[table].items()}
     found = {column.lower(): kind for column, kind in rows.dtypes}
-    missing = [column for column in SCHEMAS[table] if column not in found and column not in OPTIONAL_COLUMNS]
-    if missing:
+    if missing := [column for column in declared if column not in found and column not in OPTIONAL_COLUMNS]:
         raise SourceError(f"{table} lacks required columns: {', '.join(missing)}")
-    casts = {
-        column: F.col(column).cast(kind) for column, kind in SCHEMAS[table].items() if found.get(column, kind) != kind
-    }
+    casts = {name: _cast_or_fail(table, name, kind) for name, kind in declared.items() if found.get(name, kind) != kind}
     return rows.withColumns(casts) if casts else rows
+
+
+def _cast_or_fail(table: str, column: str, kind: str) -> Column:
+    """A value that does not fit stops the job instead of becoming null, also with ANSI mode off."""
+    value = F.col(column).try_cast(kind)
+    complaint = F.raise_error(f"{table}.{column} holds a value that is not of type {kind}")
+    return F.when(value.isNull() & F.isnotnull(column), complaint).otherwise(value)

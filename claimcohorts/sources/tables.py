@@ -17,8 +17,9 @@ STUDY_TABLES = (*CODED_CLAIMS, "dob", "agg_yr_plan", "agg_yrmon_plan", "vital_st
 class Sources:
     """Input tables by name, as in ``sources["med_dx"]``. Each is opened once, on first use."""
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], id_type: str = "bigint"):
         self.spark = spark
+        self._id_type = id_type
         self._read = read
         self._opened: dict[str, DataFrame] = {}
 
@@ -39,7 +40,7 @@ class Sources:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = conform(self._read(table), table)
+            self._opened[table] = conform(self._read(table), table, self._id_type)
         return self._opened[table]
 
     def require(self, *tables: str) -> Sources:
@@ -49,7 +50,11 @@ class Sources:
 
     def replacing(self, **frames: DataFrame) -> Sources:
         """The same inputs with some tables exchanged."""
-        return Sources(self.spark, lambda table: frames[table] if table in frames else self[table])
+        return Sources(self.spark, lambda table: frames[table] if table in frames else self[table], self._id_type)
+
+    def with_text_ids(self) -> Sources:
+        """The same inputs with person and claim ids as text, for sites whose ids are not numbers."""
+        return Sources(self.spark, self._read, id_type="string")
 
 
 def open_sources(spark: SparkSession, folder: str, *tables: str) -> Sources:

@@ -3,13 +3,16 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from claimcohorts.plans.benchmark import BenchmarkJob
 from claimcohorts.plans.codelists import codelists_from_sheets
+from claimcohorts.plans.deliveries import DeliveryJob
+from claimcohorts.plans.infants import InfantJob
 from claimcohorts.queries import inputs
 from claimcohorts.sources.database import Database
-from claimcohorts.sources.schemas import SourceError, conform
+from claimcohorts.sources.schemas import ID_COLUMNS, SourceError, conform
 from claimcohorts.sources.sheets import read_csv_sheets
 from claimcohorts.sources.tables import Sources
 from tests.support import assert_rows, data_folder, frame, run_sql, write_tables
@@ -28,6 +31,25 @@ def test_timestamps_become_dates_and_other_columns_stay(spark, dirty_folder):
     assert_rows(conform(delivered, "med_dx"), declared)
 
 
+def test_a_value_that_does_not_fit_its_type_fails_without_ansi_mode_too(spark):
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.ansi.enabled", "false")
+    rows = frame(lenient, "pers_id string, yr int, prim_med_plan string, age int", [("A17", 2020, None, 3)])
+    with pytest.raises(SparkRuntimeException, match="agg_yr_plan.pers_id"):
+        conform(rows, "agg_yr_plan").collect()
+
+
+def test_text_ids_give_the_same_cohorts(spark, dirty_folder):
+    def with_lettered_ids(rows):
+        ids = (column for column in ID_COLUMNS if column in rows.columns)
+        return rows.withColumns({column: F.expr(f"'id' || lpad({column}, 6, '0')") for column in ids})
+
+    numbered = Sources.from_folder(spark, dirty_folder)
+    lettered = Sources(spark, lambda table: with_lettered_ids(numbered[table])).with_text_ids()
+    assert_rows(DeliveryJob(lettered).episodes, with_lettered_ids(DeliveryJob(numbered).episodes))
+    assert_rows(InfantJob(lettered).records, with_lettered_ids(InfantJob(numbered).records))
+
+
 def test_a_missing_column_is_named(spark, dirty_folder):
     diagnoses = Sources.from_folder(spark, dirty_folder)["med_dx"]
     assert "load_dt" not in conform(diagnoses.drop("load_dt"), "med_dx").columns
@@ -99,7 +121,7 @@ def test_a_database_table_is_replaced_and_read_back_exactly(spark):
     assert database.replace_table(frame(spark, ENROLLMENT, rows[:1]), "enrollment") == 1
     assert database.replace_table(frame(spark, ENROLLMENT, rows), "enrollment") == len(rows)
 
-    split = database.read(spark, "enrollment", "agg_yr_plan", split_by='"pers_id"')
+    split = database.read(spark, "enrollment", "agg_yr_plan", split_by=['"pers_id"', '"yr"'])
     assert_rows(split, rows)
     assert split.select(F.spark_partition_id()).distinct().count() > 1
     assert_rows(database.read(spark, '(SELECT * FROM enrollment WHERE "yr" = 2022) recent', "agg_yr_plan"), rows[-1:])
