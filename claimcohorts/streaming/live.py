@@ -1,7 +1,7 @@
 """What the live tables share: reading arrivals, starting queries and replacing affected persons."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import ClassVar
 
@@ -56,16 +56,23 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as it stands."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Look for arrivals at an interval such as '1 hour', or without one take what is there and stop."""
+    def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Look for arrivals at an interval such as '1 hour', or without one take what is there and stop.
+
+        State keeps the number of ``partitions`` of its first start, by default the session's shuffle
+        partitions. Unlike those of a batch job, they are not merged when they turn out small.
+        """
         writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_defaults(self.spark):
+        settings = {key: value for key, value in STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _while_starting(self.spark, settings):
             return writer.start()
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, partitions: int | None = None) -> DataFrame:
         """Take in everything that has arrived, and return the table."""
-        self.start().awaitTermination()
+        self.start(partitions=partitions).awaitTermination()
         return self.read()
 
 
@@ -108,13 +115,16 @@ class LivePersonTable(LiveTable):
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so these need to hold only that long."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so its own need to hold only that long."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

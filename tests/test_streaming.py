@@ -21,7 +21,7 @@ def test_a_live_table_equals_the_batch_result_across_a_restart(spark, dirty_rows
 
     def catch_up():
         streams = landing_streams(spark, f"{tmp_path}/landing", files_per_batch=1)
-        return live_table(streams, Sources.from_folder(spark, dirty_folder), f"{tmp_path}/out").catch_up()
+        return live_table(streams, Sources.from_folder(spark, dirty_folder), f"{tmp_path}/out").catch_up(partitions=3)
 
     land(0)
     first_load = write_tables(tmp_path / "first", **(dirty_rows | {name: dirty_rows[name][::2] for name in STREAMED}))
@@ -33,3 +33,4 @@ def test_a_live_table_equals_the_batch_result_across_a_restart(spark, dirty_rows
     land(1)
     assert_matches_sql(catch_up(), dirty_folder, specification(live_table.name))
     assert not any(spark.conf.get(key, None) for key in STATE_DEFAULTS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
