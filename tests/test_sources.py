@@ -115,6 +115,7 @@ def test_published_births_need_a_unique_year(spark, tmp_path, years):
 
 
 def test_a_database_table_is_replaced_and_read_back_exactly(spark):
+    had_log = Path("derby.log").exists()
     database = Database.in_process(spark)
     rows = [(1, 2020, "", None), (1, 2020, "", None), (-7, 2021, None, 0)]
     rows += [(None, 2021, "Médicaid ", 3), (10**11, 2022, "x", 9)]
@@ -125,7 +126,7 @@ def test_a_database_table_is_replaced_and_read_back_exactly(spark):
     assert_rows(split, rows)
     assert split.select(F.spark_partition_id()).distinct().count() > 1
     assert_rows(database.read(spark, '(SELECT * FROM enrollment WHERE "yr" = 2022) recent', "agg_yr_plan"), rows[-1:])
-    assert not Path("derby.log").exists()
+    assert Path("derby.log").exists() == had_log
 
 
 def test_connection_details_stay_out_of_logs():
