@@ -4,15 +4,17 @@ Words are runs of anything but ASCII white space, and lines count only if they h
 """
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcohorts.llm.expressions import indexes, let, total, with_fields
+from claimcohorts.llm.expressions import let, total, with_fields
 
 REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
+BULLETS = "-*•‣◦"
 
 # The commonest function words of each language.
 STOP_WORDS = {
@@ -43,7 +45,8 @@ RULES = (
     Rule("many_symbols", "n_symbols", per="n_words", at_most=0.1),
     Rule("many_exclamations", "n_exclamations", per="n_words", at_most=0.2),
     Rule("few_stop_words", "n_stop_words", per="n_words", at_least=0.03),
-    Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=0.3),
+    Rule("doubled_words", "n_doubled_words", per="n_words", at_most=0.3),
+    Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=0.6),
     Rule("mostly_bullets", "n_bullet_lines", per="n_lines", at_most=0.9),
     Rule("many_ellipses", "n_ellipsis_lines", per="n_lines", at_most=0.3),
 )
@@ -75,36 +78,42 @@ def apply_quality_rules(
 def text_counts(text: Column, stop_words: Iterable[str]) -> Column:
     """A struct of everything that a rule can name.
 
-    ``n_dup_lines`` counts lines that equal an earlier one, and ``n_repeat_words`` the words inside a
-    window of `REPEAT_WINDOW` words that the text holds more than once.
+    ``n_dup_lines`` counts lines that equal an earlier one, ``n_doubled_words`` words that equal the one
+    before, and ``n_repeat_words`` those inside a window of `REPEAT_WINDOW` words that occurs more than once.
     """
     spellings = sorted({spelled for word in stop_words for spelled in (word, word.capitalize(), word.upper())})
 
-    def occurrences(characters: str) -> Column:
-        return sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c))) for c in characters)
-
-    def count(words: Column, lines: Column) -> Column:
+    def count(words: Column, lines: Column, marks: Column) -> Column:
+        n_symbols = F.length(F.replace(marks, F.lit("!")))
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": occurrences(SYMBOLS),
-            "n_exclamations": occurrences("!"),
+            "word_chars": F.length(F.concat_ws("", words)),
+            "n_symbols": n_symbols,
+            "n_exclamations": F.length(marks) - n_symbols,
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+            "n_doubled_words": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
             "n_repeat_words": _n_repeat_words(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin(*"-*•‣◦"))),
-            "n_ellipsis_lines": F.size(F.filter(lines, lambda line: _ends_with(F.rtrim(line, F.lit(" \t\r")), "...", "…"))),
+            "n_bullet_lines": F.size(F.filter(lines, _starts_with_bullet)),
+            "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
 
-    all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return let(all_words, lambda words: let(all_lines, lambda lines: count(words, lines)))
+    parts = F.struct(
+        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
+        F.regexp_replace(text, f"[^{SYMBOLS}!]+", "").alias("marks"),
+    )
+    return let(parts, lambda found: count(found["words"], found["lines"], found["marks"]))
+
+
+def _starts_with_bullet(line: Column) -> Column:
+    return F.left(F.ltrim(line), F.lit(1)).isin(*BULLETS)
 
 
-def _ends_with(line: Column, ending: str, other: str) -> Column:
-    return line.endswith(ending) | line.endswith(other)
+def _trails_off(line: Column) -> Column:
+    return F.rtrim(line).endswith("...") | F.rtrim(line).endswith("…")
 
 
 def _failed(rules: Sequence[Rule], counts: Column) -> Column:
@@ -116,22 +125,41 @@ def _failed(rules: Sequence[Rule], counts: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Distinct hashes prove that no window repeats. Only otherwise are the windows themselves sorted and compared."""
-    starts = indexes(F.size(words) - REPEAT_WINDOW + 1)
+    """Distinct hashes prove that no window repeats. Windows that share a hash are compared word by word."""
+
+    def twins(entries: Column) -> Column:
+        """Of structs of a key and a start, the starts whose key occurs more than once."""
+
+        def has_twin(ordered: Column, i: Column) -> Column:
+            return ordered[i]["key"].isin(F.get(ordered, i - 1)["key"], F.get(ordered, i + 1)["key"])
+
+        return let(F.sort_array(entries), lambda ordered: F.filter(ordered, lambda _, i: has_twin(ordered, i))["start"])
+
+    def spelled_out(start: Column) -> Column:
+        return _keyed(F.concat_ws(" ", *(words[start + ahead] for ahead in range(REPEAT_WINDOW))), start)
+
+    def n_covered(starts: Column) -> Column:
+        return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))))
+
+    def count(hashes: Column) -> Column:
+        repeated = twins(F.transform(twins(F.transform(hashes, _keyed)), spelled_out))
+        may_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(may_repeat, let(F.sort_array(repeated), n_covered)).otherwise(0)
+
+    return let(_window_hashes(words), count)
+
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+def _window_hashes(words: Column) -> Column:
+    """A hash of every window, built by doubling: two hashes of n words give one of 2n."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return (entry["words"] == F.get(ordered, i - 1)["words"]) | (entry["words"] == F.get(ordered, i + 1)["words"])
+    def widen(hashes: Column, stride: int) -> Column:
+        return F.transform(hashes, lambda own, i: F.shiftleft(own, stride).bitwiseXOR(F.get(hashes, i + stride)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while stride := min(width, REPEAT_WINDOW - width):
+        hashes, width = let(hashes, partial(widen, stride=stride)), width + stride
+    return F.slice(hashes, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
 
-    def n_covered(found: Column) -> Column:
-        return total(F.transform(found, lambda start, i: F.least(F.get(found, i + 1) - start, F.lit(REPEAT_WINDOW))))
 
-    n_distinct = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start)))))
-    windows = F.transform(starts, lambda start: F.struct(window(start).alias("words"), start.alias("start")))
-    may_repeat = n_distinct < F.size(words) - REPEAT_WINDOW + 1
-    return F.when(may_repeat, let(let(F.sort_array(windows), repeated_starts), n_covered)).otherwise(0)
+def _keyed(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))

@@ -29,7 +29,8 @@ WITH parts AS MATERIALIZED (
            len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(regexp_extract_all(body, '!')) AS n_exclamations,
            len(lines) AS n_lines, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            len(list_filter(lines, lambda line: regexp_matches(line, '^ *[-*•‣◦]'))) AS n_bullet_lines,
-           len(list_filter(lines, lambda line: regexp_matches(line, '(\.\.\.|…)[ \t\r]*$'))) AS n_ellipsis_lines,
+           len(list_filter(lines, lambda line: regexp_matches(line, '(\.\.\.|…) *$'))) AS n_ellipsis_lines,
+           len(list_filter(list_zip(words, words[2:]), lambda pair: pair[1] = pair[2])) AS n_doubled_words,
            coalesce(repeats.n, 0) AS n_repeat_words, coalesce(stops.n, 0) AS n_stop_words
     FROM parts LEFT JOIN repeats USING (row_no) LEFT JOIN stops USING (row_no)
 ), judged AS (
@@ -41,7 +42,8 @@ WITH parts AS MATERIALIZED (
         CASE WHEN 10 * n_symbols > n_words THEN 'many_symbols' END,
         CASE WHEN 5 * n_exclamations > n_words THEN 'many_exclamations' END,
         CASE WHEN 100 * n_stop_words < 3 * n_words THEN 'few_stop_words' END,
-        CASE WHEN 10 * n_dup_lines > 3 * n_lines THEN 'repeated_lines' END,
+        CASE WHEN 10 * n_doubled_words > 3 * n_words THEN 'doubled_words' END,
+        CASE WHEN 10 * n_dup_lines > 6 * n_lines THEN 'repeated_lines' END,
         CASE WHEN 10 * n_bullet_lines > 9 * n_lines THEN 'mostly_bullets' END,
         CASE WHEN 10 * n_ellipsis_lines > 3 * n_lines THEN 'many_ellipses' END) AS failed_rules
     FROM counts
