@@ -1,34 +1,45 @@
 """Joins that stay balanced when a few keys, such as a placeholder person id, hold many of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from claimcohorts.operators.sizes import broadcast_limit, estimated_bytes, fits_broadcast
+from claimcohorts.session import shuffle_partitions
 from claimcohorts.sources.scratch import materialize
 
-MAX_HOT_KEYS = 100
 SALTS_PER_PARTITION = 4
 PROBE_BYTES = 1024**2
 MIN_PROBE_FRACTION = 0.001
+MIN_SIGHTINGS = 5
 
-# A sieve is a table of numbered 64-bit words. It never exceeds the session's broadcast limit.
+# A sieve is a table of numbered 64-bit words. The session's broadcast limit bounds it, if that is higher.
 SIEVE_BYTES_PER_WORD = 16
-# Keys that are more than this many times the size of the sieve would set nearly all its bits.
-MAX_SIEVE_LOAD = 8
+MIN_SIEVE_BYTES, MAX_SIEVE_BYTES = 16 * 1024, 64 * 1024**2
 
 COPIES_PER_CHUNK = 10_000
 
+# Gives the result of `find_heavy_keys`, and is called only if a join needs it.
+type HeavyKeys = Callable[[], dict[int, Any]]
+
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    heavy: HeavyKeys | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)`` for skewed facts and a lookup with few rows per key.
 
-    A lookup that passes the size check is broadcast. Otherwise the heavy keys of ``facts`` are found
-    first; their rows are dealt out over many salts, and only their lookup rows are copied to every
-    salt. That reads ``facts`` twice, so pass ``costly`` to have them stored first.
+    A lookup that passes the size check is broadcast. Otherwise the rows of the ``heavy`` keys are
+    dealt out over many salts, and only their lookup rows are copied to every salt. If these keys are
+    not given, finding them reads ``facts`` once more; pass ``costly`` to have them stored first.
     """
     keys = list(keys)
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -36,31 +47,64 @@ def lookup_join(
     _require_same_types(facts, lookup, keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    if costly:
+    if fits_broadcast(facts):
+        return facts.join(lookup, keys, how)
+    if costly and not heavy:
         facts = materialize(facts, "facts")
-    return _salted_join(facts, lookup, keys, how, probed=facts)
+    return _salted_join(facts, lookup, keys, how, list(heavy() if heavy else find_heavy_keys(facts, keys)))
 
 
-def selective_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """`lookup_join` for a source table of which most rows have no partner; see `narrow_to_keys`."""
+def selective_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", heavy: HeavyKeys | None = None
+) -> DataFrame:
+    """`lookup_join` for a source table of which most rows have no partner.
+
+    Heavy keys without a partner and most other such rows are dropped during the scan, at every size.
+    """
     keys = list(keys)
     if how not in ("inner", "left_semi"):
         raise ValueError(f"a {how} join has to keep the rows without a partner")
     if fits_broadcast(lookup):
         return lookup_join(facts, lookup, keys, how)
-    return _salted_join(_sieve(facts, lookup.select(*keys)), lookup, keys, how, probed=facts)
+    key_hash = F.xxhash64(*keys)
+    hashes = sorted(heavy() if heavy else find_heavy_keys(facts, keys))
+    partnered = [row[0] for row in lookup.where(key_hash.isin(hashes)).select(key_hash).distinct().collect()]
+    facts = facts.where(~key_hash.isin([one for one in hashes if one not in partnered]))
+    return _salted_join(narrow_to_keys(facts, lookup.select(*keys)), lookup, keys, how, partnered)
+
+
+def find_heavy_keys(rows: DataFrame, *key_sets: Sequence[str]) -> dict[int, Any]:
+    """The keys that would fill a good part of a task alone, as their hash and the value of their first column.
+
+    They are judged from a sample, and a missed key costs time, never rows. Several sets of key
+    columns that begin with the same one are probed in a single scan.
+    """
+    n_shares = _n_salts(rows) * len(key_sets)
+    fraction = min(max(PROBE_BYTES / max(estimated_bytes(rows), 1), MIN_PROBE_FRACTION), 1.0)
+    sample = rows.select(*sorted({key for keys in key_sets for key in keys})).sample(fraction, seed=0)
+    entries = (F.struct(F.xxhash64(*keys).alias("hash"), keys[0]) for keys in key_sets)
+    counts = sample.select(F.explode(F.array(*entries)).alias("key")).rollup("key").count()
+    # Besides the total, no more keys than there are shares can each hold a share.
+    heaviest = counts.orderBy(F.desc("count")).take(n_shares + 1)
+    least = max([MIN_SIGHTINGS, *(n / n_shares for _, n in heaviest)])
+    return dict(key for key, n in heaviest if key is not None and n >= least)
 
 
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop, while scanning and without a shuffle, most ``rows`` whose keys are not among ``wanted``.
 
-    No wanted row is lost, but others may slip through, so an exact join has to follow. Few keys are
-    broadcast as they are, and more as a bit sieve of bounded size. With very many, nothing is dropped.
+    Each wanted key sets two bits of one word in a sieve of bounded size, and a row passes if both of
+    its own bits are set. No wanted row is lost, but others slip through, so an exact join has to follow.
     """
-    if fits_broadcast(wanted):
-        # Repeats take next to no room in a file, so only the distinct keys are bounded by its size.
-        return rows.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
-    return _sieve(rows, wanted)
+    _require_same_types(rows, wanted, wanted.columns)
+    most = max(MAX_SIEVE_BYTES, broadcast_limit(rows.sparkSession))
+    n_words = min(max(estimated_bytes(wanted) // 2, MIN_SIEVE_BYTES), most) // SIEVE_BYTES_PER_WORD
+    hashed = f"xxhash64({', '.join(map(_quoted, wanted.columns))})"
+    word = f"pmod(shiftright({hashed}, 12), {n_words})"
+    bits = f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63))"
+    sieve = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _set"))
+    # As an inner join, the optimizer would move the sieve behind a later semi-join and its shuffle.
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_set) = 0"), "left_semi")
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
@@ -72,44 +116,28 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     return repeated.drop(copies, "_start", "_copy")
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, probed: DataFrame) -> DataFrame:
-    n_salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = _hot_key_hashes(probed, keys, min_share=1 / n_salts)
-    if not hot_keys:
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, heavy_hashes: list[int]) -> DataFrame:
+    if not heavy_hashes:
         return facts.join(lookup, keys, how)
-    is_hot = F.xxhash64(*keys).isin(hot_keys)
+    n_salts, salt, is_heavy = _n_salts(facts), f"_salt_{uuid4().hex[:8]}", F.xxhash64(*keys).isin(heavy_hashes)
+    plain_fields = (field for field in facts.schema if isinstance(field.dataType, AtomicType))
+    values = [_quoted(field.name) for field in plain_fields if not isinstance(field.dataType, VariantType)]
     # The partition number separates exact copies of a row, and is the same when a task is retried.
-    dealt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.lit(n_salts))
-    salted = facts.withColumn("_salt", F.when(is_hot, dealt).otherwise(0).cast("int"))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    dealt = F.pmod(F.xxhash64(*values, F.spark_partition_id()), F.lit(n_salts))
+    salted = facts.withColumn(salt, F.when(is_heavy, dealt).otherwise(0).cast("int"))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_heavy, n_salts - 1).otherwise(0))))
+    return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
-def _hot_key_hashes(facts: DataFrame, keys: Sequence[str], min_share: float) -> list[int]:
-    """Hashes of the heaviest keys, judged from a probe. A missed key costs time, never rows."""
-    fraction = min(max(PROBE_BYTES / max(estimated_bytes(facts), 1), MIN_PROBE_FRACTION), 1.0)
-    probe = facts.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
-    heaviest = probe.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
-    n_probed = max((n for _, n in heaviest), default=0)
-    return [key for key, n in heaviest if key is not None and n >= min_share * n_probed]
+def _n_salts(rows: DataFrame) -> int:
+    return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
-def _sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each wanted key sets two bits of one word, and a row passes if both of its own bits are set."""
-    _require_same_types(rows, wanted, wanted.columns)
-    limit = broadcast_limit(rows.sparkSession)
-    n_words = limit // SIEVE_BYTES_PER_WORD
-    if n_words < 1 or estimated_bytes(wanted) > MAX_SIEVE_LOAD * limit:
-        return rows
-    hashed = f"xxhash64({', '.join(f'`{key}`' for key in wanted.columns)})"
-    word = f"pmod(shiftright({hashed}, 12), {n_words}) AS _word"
-    bits = f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63))"
-    sieve = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _set"))
-    tested = rows.selectExpr("*", word).join(F.broadcast(sieve), "_word")
-    return tested.where(f"(({bits}) & ~_set) = 0").select(*rows.columns)
+def _quoted(column: str) -> str:
+    return f"`{column.replace('`', '``')}`"
 
 
 def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     """Keys are hashed on both sides, and equal values of different types hash differently."""
-    if [left.schema[key].dataType for key in keys] != [right.schema[key].dataType for key in keys]:
+    if [dict(left.dtypes)[key] for key in keys] != [dict(right.dtypes)[key] for key in keys]:
         raise TypeError(f"{list(keys)} must have the same types on both sides")

@@ -25,10 +25,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a code list or similar table for broadcast after checking its size; a large one is shuffled.
 
-    Rows are counted only if the estimate does not settle it, as with a table read from a database.
+    The rows are measured only if the estimate does not settle it, as with a table read from a database.
     """
-    is_small = estimated_bytes(rows) <= MAX_LIST_BYTES or rows.limit(MAX_LIST_ROWS + 1).count() <= MAX_LIST_ROWS
-    return F.broadcast(rows) if is_small else rows
+    if estimated_bytes(rows) > MAX_LIST_BYTES:
+        widths = rows.limit(MAX_LIST_ROWS + 1).select(F.octet_length(F.struct("*").cast("string")).alias("width"))
+        n_rows, n_bytes = widths.selectExpr("count(*)", "coalesce(sum(width), 0)").first()
+        if n_rows > MAX_LIST_ROWS or n_bytes > MAX_LIST_BYTES:
+            return rows
+    return F.broadcast(rows)
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:

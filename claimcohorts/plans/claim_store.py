@@ -1,5 +1,6 @@
 """Copies of the claim tables laid out by person, as a base for per-person work."""
 
+from collections.abc import Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,27 @@ from pyspark.sql import functions as F
 from claimcohorts.operators.sizes import estimated_bytes
 from claimcohorts.plans.job import Job, table
 from claimcohorts.sources.buckets import Buckets
+from claimcohorts.sources.store import Table
 from claimcohorts.sources.tables import Sources
 
 
+class ClaimsByPerson(Sources):
+    """Sources whose claims are stored by person, so that a cohort's claims are picked out without a shuffle."""
+
+    def __init__(self, sources: Sources, stored: Mapping[str, Table]):
+        copies = sources.replacing(**{name: copy.read() for name, copy in stored.items()})
+        super().__init__(sources.spark, copies.__getitem__, sources.id_types, sources.signature)
+        self._stored = stored
+
+    def of_persons(self, table: str, persons: DataFrame) -> DataFrame:
+        """Each bucket meets only its own share of the persons. The rows of heavy ids all pass, spread over tasks."""
+        if (stored := self._stored.get(table)) is None:
+            return self[table]
+        ordinary, heavy = stored.read_apart(self.heavy_ids(table)().values())
+        by_bucket = persons.select("pers_id").distinct().repartition(stored.buckets().count, "pers_id")
+        return ordinary.join(by_bucket.hint("shuffle_hash"), "pers_id", "left_semi").unionByName(heavy)
+
+
 def summarize_persons(lines: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Each person's rows, distinct claims and range of service days. All null ids form one row."""
     rows = lines.selectExpr("pers_id", "clm_id", "dos_from", "true AS is_line").union(
@@ -45,7 +64,7 @@ class ClaimStoreJob(Job):
 
     def stored_sources(self) -> Sources:
         """The job's sources with the claims read from the stored copies, for other jobs to run on."""
-        return self.sources.replacing(**self.tables())
+        return ClaimsByPerson(self.sources, {name: self.stored(attribute) for attribute, name in self.stores.items()})
 
     def run(self) -> Self:
         for name, stored in super().run().tables().items():

@@ -21,8 +21,7 @@ from claimcohorts.operators.codes import (
     select_entries,
 )
 from claimcohorts.operators.episodes import SpanMerge
-from claimcohorts.operators.joins import lookup_join, narrow_to_keys, repeat_rows
-from claimcohorts.operators.sizes import fits_broadcast
+from claimcohorts.operators.joins import HeavyKeys, lookup_join, repeat_rows, selective_join
 from claimcohorts.plans.job import Job, reused_table, table
 from claimcohorts.plans.persons import known_dob, yearly_plans
 from claimcohorts.sources.tables import CODED_CLAIMS
@@ -69,22 +68,20 @@ def find_code_hits(diagnoses: DataFrame, lines: DataFrame, codelists: DataFrame)
     return diagnosis_matches(diagnoses, codelists).dropDuplicates().union(procedure_matches(lines, codelists))
 
 
-def find_claim_spans(lines: DataFrame, hits: DataFrame) -> DataFrame:
+def find_claim_spans(lines: DataFrame, hits: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """The dates of each claim with a hit, from all its lines whatever their code.
 
-    Most other claims are dropped during the scan. What is left is reduced to claims before it meets
-    the hits, which shuffles fewer rows than joining lines and cannot be skewed.
+    The lines are narrowed to these claims first, so no other claim is ever sorted or aggregated.
     """
-    claims = hits.select(*CLAIM)
+    narrow = lines.select(*CLAIM, *SPAN_COLUMNS, "claim_type")
+    wanted = selective_join(narrow, hits.select(*CLAIM).distinct(), CLAIM, "left_semi", heavy)
     measures = (*CLAIM_SPAN, "max(trim(claim_type)) AS claim_type", "count(*) AS n_lines")
-    spans = narrow_to_keys(lines, claims).groupBy(*CLAIM).agg(*map(F.expr, measures))
-    return spans if fits_broadcast(claims) else spans.join(claims.distinct(), CLAIM, "left_semi")
+    return wanted.groupBy(*CLAIM).agg(*map(F.expr, measures))
 
 
 def attach_spans(hits: DataFrame, spans: DataFrame) -> DataFrame:
     """Hits with the spans of their claims. A diagnosis on a claim without lines is lost here."""
-    # Spark sizes the spans by the lines that they come from, but there are never more of them than hits.
-    return hits.join(F.broadcast(spans), CLAIM) if fits_broadcast(hits) else lookup_join(hits, spans, CLAIM)
+    return lookup_join(hits, spans, CLAIM)
 
 
 def episode_rule(config: StudyConfig = DEFAULTS) -> SpanMerge:
@@ -182,7 +179,8 @@ class DeliveryJob(Job):
 
     @table
     def claim_spans(self) -> DataFrame:
-        return find_claim_spans(self.sources["medical_adj"], self.code_hits)
+        lines = self.sources.of_persons("medical_adj", self.code_hits)
+        return find_claim_spans(lines, self.code_hits, self.sources.heavy_ids("medical_adj"))
 
     @reused_table
     def spanned_hits(self) -> DataFrame:

@@ -10,11 +10,11 @@ from claimcohorts.functions.dates import days_outside, is_real_yrmon, month_star
 from claimcohorts.functions.numbers import within
 from claimcohorts.functions.payers import COMMERCIAL, NOT_ENROLLED, payer_of_plan
 from claimcohorts.operators.codes import CPT, ICD_10_CM, NEWBORN_LIST, match_claims, select_entries
-from claimcohorts.operators.joins import lookup_join, selective_join
+from claimcohorts.operators.joins import HeavyKeys, lookup_join, selective_join
 from claimcohorts.operators.timelines import mark_month_runs, pick_nearest
 from claimcohorts.plans.job import Job, table
 from claimcohorts.plans.persons import known_dob
-from claimcohorts.sources.tables import CODED_CLAIMS
+from claimcohorts.sources.tables import CLAIM_TABLES, CODED_CLAIMS
 
 SPINE_COLUMNS = ("pers_id", "dob", "birth_year")
 
@@ -25,12 +25,14 @@ def birth_spine(dob: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
     return infants.selectExpr("pers_id", "dob", "year(dob) AS birth_year")
 
 
-def covered_months(enrollment: DataFrame, spine: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
+def covered_months(
+    enrollment: DataFrame, spine: DataFrame, config: StudyConfig = DEFAULTS, heavy: HeavyKeys | None = None
+) -> DataFrame:
     """The infants' enrollment rows that name a plan and a real month."""
     is_usable = F.isnotnull("prim_med_plan") & is_real_yrmon("yrmon")
     months = enrollment.where(is_usable & (F.col("yrmon") >= config.earliest_enrollment_month))
     narrow = months.selectExpr("pers_id", "prim_med_plan AS plan", "yrmon", "age")
-    return selective_join(narrow, spine, ["pers_id"], "left_semi")
+    return selective_join(narrow, spine, ["pers_id"], "left_semi", heavy)
 
 
 def find_coverage_segments(months: DataFrame) -> DataFrame:
@@ -80,12 +82,14 @@ def pick_coverage(distances: DataFrame) -> DataFrame:
     )
 
 
-def find_newborn_matches(diagnoses: DataFrame, lines: DataFrame, codelists: DataFrame, spine: DataFrame) -> DataFrame:
+def find_newborn_matches(
+    diagnoses: DataFrame, lines: DataFrame, codelists: DataFrame, spine: DataFrame, heavy: HeavyKeys | None = None
+) -> DataFrame:
     """The infants' billed newborn codes with signed days from birth, repeats included."""
     entries = select_entries(codelists, NEWBORN_LIST, [ICD_10_CM, CPT])
     columns = ("clm_id", "dos", "code", "code_type", "is_diagnosis")
     matches = match_claims(diagnoses, lines, entries, trim=True).select("pers_id", *columns)
-    return lookup_join(matches, spine, ["pers_id"], costly=True).selectExpr(
+    return lookup_join(matches, spine, ["pers_id"], heavy=heavy, costly=True).selectExpr(
         *SPINE_COLUMNS, *columns, "datediff(dos, dob) AS days_from_dob"
     )
 
@@ -108,11 +112,14 @@ def time_newborn_claims(hits: DataFrame) -> DataFrame:
     )
 
 
-def early_lines(lines: DataFrame, spine: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
+def early_lines(
+    lines: DataFrame, spine: DataFrame, config: StudyConfig = DEFAULTS, heavy: HeavyKeys | None = None
+) -> DataFrame:
     """The infants' lines of any code from birth to the horizon, each with its ``day`` of life."""
     # Implied by the range below, but only in this form does it reach the scan.
     recent = lines.where(F.col("dos_from") >= config.earliest_dob).select("pers_id", "clm_id", "dos_from")
-    dated = selective_join(recent, spine, ["pers_id"]).selectExpr(*recent.columns, "datediff(dos_from, dob) AS day")
+    of_infants = selective_join(recent, spine, ["pers_id"], heavy=heavy)
+    dated = of_infants.selectExpr(*recent.columns, "datediff(dos_from, dob) AS day")
     return dated.where(F.col("day").between(0, config.horizon_days))
 
 
@@ -188,7 +195,8 @@ class InfantJob(Job):
 
     @table
     def segments(self) -> DataFrame:
-        return find_coverage_segments(covered_months(self.sources["agg_yrmon_plan"], self.spine, self.config))
+        enrollment, heavy = self.sources["agg_yrmon_plan"], self.sources.heavy_ids("agg_yrmon_plan")
+        return find_coverage_segments(covered_months(enrollment, self.spine, self.config, heavy))
 
     @table
     def distances(self) -> DataFrame:
@@ -200,7 +208,8 @@ class InfantJob(Job):
 
     @cached_property
     def newborn_matches(self) -> DataFrame:
-        return find_newborn_matches(*(self.sources[name] for name in CODED_CLAIMS), self.spine)
+        claims = (self.sources[name] for name in CODED_CLAIMS)
+        return find_newborn_matches(*claims, self.spine, self.sources.heavy_ids(*CLAIM_TABLES))
 
     @table
     def newborn_hits(self) -> DataFrame:
@@ -213,7 +222,8 @@ class InfantJob(Job):
 
     @table
     def any_claim_timing(self) -> DataFrame:
-        return time_any_claims(early_lines(self.sources["medical_adj"], self.spine, self.config), self.config)
+        lines, heavy = self.sources.of_persons("medical_adj", self.spine), self.sources.heavy_ids("medical_adj")
+        return time_any_claims(early_lines(lines, self.spine, self.config, heavy), self.config)
 
     @cached_property
     def coverage_records(self) -> DataFrame:

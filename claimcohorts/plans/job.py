@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import cached_property, partial, wraps
 from typing import Any, ClassVar, Self
@@ -11,7 +10,7 @@ from typing import Any, ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcohorts.config import DEFAULTS, REPORTING_PARAMETERS, StudyConfig
-from claimcohorts.session import run_concurrently
+from claimcohorts.session import Once, run_concurrently
 from claimcohorts.sources.buckets import Buckets
 from claimcohorts.sources.scratch import materialize, scratch_folder
 from claimcohorts.sources.store import Table
@@ -40,7 +39,7 @@ class Job:
         self.config = config
         self.output_dir = output_dir
         self.run_id = run_id
-        self._started: dict[str, Future[DataFrame]] = {}
+        self._built: Once[DataFrame] = Once()
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> Self:
@@ -67,20 +66,19 @@ class Job:
         """How a stored table is bucketed, if at all."""
         return None
 
-    def _once(self, attribute: str, build: Callable[[], DataFrame], reused: bool) -> DataFrame:
-        """The first thread to ask for a table builds it. Others wait, and share its result or its failure."""
-        mine: Future[DataFrame] = Future()
-        if self._started.setdefault(attribute, mine) is mine:
-            try:
-                mine.set_result(self._keep(attribute, build, reused))
-            except BaseException as error:
-                mine.set_exception(error)
-        return self._started[attribute].result()
+    def stored(self, attribute: str) -> Table | None:
+        """Build a table and return where it is stored, for steps that use its layout. None if it is not stored."""
+        getattr(self, attribute)
+        return self._location(attribute) if attribute in self._built else None
 
-    def _keep(self, attribute: str, build: Callable[[], DataFrame], reused: bool) -> DataFrame:
+    def _location(self, attribute: str) -> Table | None:
         if self.output_dir is None or attribute not in self.stores:
+            return None
+        return Table(self.sources.spark, f"{self.output_dir}/{self.name}/{self.stores[attribute]}")
+
+    def _keep(self, attribute: str, build: Callable[[], DataFrame], reused: bool) -> DataFrame:
+        if (stored := self._location(attribute)) is None:
             return materialize(build(), attribute) if reused else build()
-        stored = Table(self.sources.spark, f"{self.output_dir}/{self.name}/{self.stores[attribute]}")
         parameters = (f"{k}={value}" for k, value in self.config.as_text().items() if k not in self.unaffected_by)
         tag = " ".join([f"run={self.run_id}", *parameters])
         if self.run_id and stored.is_tagged(tag):
@@ -106,7 +104,7 @@ def table(build: Callable[[Any], DataFrame], reused: bool = False) -> cached_pro
 
     @wraps(build)
     def get(job: Job) -> DataFrame:
-        return job._once(build.__name__, partial(build, job), reused)
+        return job._built.get(build.__name__, partial(job._keep, build.__name__, partial(build, job), reused))
 
     return cached_property(get)
 

@@ -4,6 +4,7 @@ A hit ``qualifies`` if it falls at childbearing age (deliveries) or near the bir
 claim if any of its hits does. Columns ending in ``_ok`` cover the qualifying claims only.
 """
 
+from dataclasses import replace
 from functools import cached_property
 from typing import ClassVar
 
@@ -14,13 +15,13 @@ from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.functions.dates import age_years
 from claimcohorts.functions.payers import NOT_ENROLLED, payer_of_plan
 from claimcohorts.operators.funnels import with_stages_reached
-from claimcohorts.operators.joins import lookup_join
-from claimcohorts.operators.sizes import estimated_bytes
+from claimcohorts.operators.joins import HeavyKeys, lookup_join
+from claimcohorts.operators.sizes import estimated_bytes, fits_broadcast
 from claimcohorts.plans.cohorts import BABIES_OF_HITS, DELIVERIES, NEWBORNS, Cohort, cohort_hits
 from claimcohorts.plans.job import Job, Run, table
 from claimcohorts.plans.persons import collapse_dob
 from claimcohorts.sources.buckets import Buckets
-from claimcohorts.sources.tables import CODED_CLAIMS
+from claimcohorts.sources.tables import CLAIM_TABLES, CODED_CLAIMS
 
 STAGE_FILTERS = ("has_dob", "n_claims_ok > 0", "NOT has_mult_dob")
 QUALIFYING_STAGE = 2
@@ -28,9 +29,11 @@ QUALIFYING_STAGE = 2
 LINES_PER_HIT = 10
 
 
-def flag_hits(hits: DataFrame, dob: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
+def flag_hits(
+    hits: DataFrame, dob: DataFrame, config: StudyConfig = DEFAULTS, heavy: HeavyKeys | None = None
+) -> DataFrame:
     """Every hit with its person's date-of-birth flags. ``qualifies`` is null for an undated hit."""
-    aged = lookup_join(hits, collapse_dob(dob), ["pers_id"], "left", costly=True).withColumns(
+    aged = lookup_join(hits, collapse_dob(dob), ["pers_id"], "left", heavy, costly=True).withColumns(
         {
             "has_dob": F.expr("dob_derv IS NOT NULL"),
             "has_mult_dob": F.expr("mult_dob <=> 1"),
@@ -77,9 +80,12 @@ def roll_up_person_years(flagged_hits: DataFrame) -> DataFrame:
 
 def attach_payers(person_years: DataFrame, enrollment: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The complete years' person-years, once under each distinct payer that they were enrolled with."""
-    payers = enrollment.select("pers_id", F.expr("yr AS year"), payer_of_plan("prim_med_plan").alias("ins")).distinct()
+    enrolled = enrollment.where(F.col("yr").between(*config.complete_years))
+    payers = enrolled.select(F.expr("pers_id AS member"), "yr", payer_of_plan("prim_med_plan").alias("ins")).distinct()
     in_range = person_years.where(F.col("year").between(*config.complete_years))
-    return in_range.join(payers, ["pers_id", "year"], "left").fillna({"ins": NOT_ENROLLED})
+    # Written as a difference, the year is no join key, so person-years stored by person stay where they are.
+    joined = in_range.join(payers, F.expr("pers_id = member AND year - yr = 0"), "left")
+    return joined.select(*person_years.columns, "ins").fillna({"ins": NOT_ENROLLED})
 
 
 def count_stages(person_year_payers: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
@@ -143,19 +149,28 @@ class StagedJob(Job):
         if attribute not in ("hits", "person_years", "person_year_payers"):
             return None
         n_bytes = estimated_bytes(self.sources["medical_adj"]) // LINES_PER_HIT
-        return Buckets.for_size("pers_id", n_bytes, spread_by="clm_id" if attribute == "hits" else None)
+        buckets = Buckets.for_size("pers_id", n_bytes)
+        return replace(buckets, spread_by="clm_id") if attribute == "hits" else replace(buckets, in_place=True)
 
     @table
     def hits(self) -> DataFrame:
-        return flag_hits(cohort_hits(self.sources, self.cohorts), self.sources["dob"], self.config)
+        heavy = self.sources.heavy_ids(*CLAIM_TABLES)
+        return flag_hits(cohort_hits(self.sources, self.cohorts), self.sources["dob"], self.config, heavy)
 
     @table
     def person_years(self) -> DataFrame:
-        return roll_up_person_years(self.hits)
+        """Stored hits are rolled up inside their buckets. Only those of heavy persons are shuffled."""
+        if not (stored := self.stored("hits")):
+            return roll_up_person_years(self.hits)
+        heavy = {} if fits_broadcast(self.hits) else self.sources.heavy_ids(*CLAIM_TABLES)()
+        of_ordinary, of_heavy = map(roll_up_person_years, stored.read_apart(heavy.values()))
+        return of_ordinary.union(of_heavy)
 
     @table
     def person_year_payers(self) -> DataFrame:
-        return attach_payers(self.person_years, self.sources["agg_yr_plan"], self.config)
+        stored = self.stored("person_years")
+        person_years = stored.read_bucketed() if stored else self.person_years
+        return attach_payers(person_years, self.sources["agg_yr_plan"], self.config)
 
     @table
     def dob_split(self) -> DataFrame:

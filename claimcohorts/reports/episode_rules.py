@@ -10,6 +10,7 @@ from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.functions.dates import to_yrmon
 from claimcohorts.functions.payers import COMMERCIAL, MEDICAID, NOT_ENROLLED, OTHER, payer_of_plan
 from claimcohorts.operators.codes import MULTIPLE_BIRTH_LIST, STILLBIRTH_LIST, match_claims, select_entries
+from claimcohorts.operators.joins import selective_join
 from claimcohorts.operators.summaries import share_of_group, stack_labelled
 from claimcohorts.operators.timelines import days_since_previous, number_washout_periods
 from claimcohorts.plans.deliveries import BABY_COUNT, CLAIM, DELIVERY_DATE, EPISODE, episode_rule
@@ -20,6 +21,7 @@ GAPS_TRIED = (0, 1, 3, 7, 14, 30)
 EXCLUSION_FLAGS = {"is_multiple": MULTIPLE_BIRTH_LIST, "is_stillbirth": STILLBIRTH_LIST}
 # Which payer a month goes to when the person has several plans in it.
 MONTH_PAYER_PRIORITY = (COMMERCIAL, MEDICAID, OTHER)
+PERSON_MONTH = ["pers_id", "yrmon"]
 
 
 def gap_sensitivity(
@@ -84,18 +86,22 @@ def exclusion_flags(
     return marked.groupBy(*EPISODE).agg(*map(F.expr, [DELIVERY_DATE, BABY_COUNT, *flags]))
 
 
-def payer_in_delivery_month(episodes: DataFrame, monthly_enrollment: DataFrame) -> DataFrame:
+def payer_in_delivery_month(
+    episodes: DataFrame, monthly_enrollment: DataFrame, config: StudyConfig = DEFAULTS
+) -> DataFrame:
     """Episodes by the payer of their year against the payer of their month."""
-    by_year = episodes.groupBy(*EPISODE, F.expr("delivery_year AS year"), to_yrmon("delivery_dt").alias("yrmon")).agg(
-        F.expr("max(ins) AS ins_year")
-    )
+    dated = episodes.groupBy(*EPISODE, F.expr("delivery_year AS year"), to_yrmon("delivery_dt").alias("yrmon"))
+    by_year = materialize(dated.agg(F.expr("max(ins) AS ins_year")), "episodes")
+    in_period = F.col("yrmon").between(config.first_year * 100 + 1, config.last_year * 100 + 12)
+    plans = monthly_enrollment.where(in_period & F.isnotnull("prim_med_plan")).select(*PERSON_MONTH, "prim_med_plan")
     held = (F.when(F.bool_or(F.col("ins") == payer), payer) for payer in MONTH_PAYER_PRIORITY)
     by_month = (
-        monthly_enrollment.withColumn("ins", payer_of_plan("prim_med_plan"))
-        .groupBy("pers_id", "yrmon")
+        selective_join(plans, by_year.select(*PERSON_MONTH).distinct(), PERSON_MONTH, "left_semi")
+        .withColumn("ins", payer_of_plan("prim_med_plan"))
+        .groupBy(*PERSON_MONTH)
         .agg(F.coalesce(*held).alias("ins_month"))
     )
-    both = by_year.join(by_month, ["pers_id", "yrmon"], "left").fillna({"ins_month": NOT_ENROLLED})
+    both = by_year.join(by_month, PERSON_MONTH, "left").fillna({"ins_month": NOT_ENROLLED})
     counts = both.groupBy("year", "ins_year", "ins_month").agg(F.expr("count(*) AS n_episodes"))
     return counts.withColumn("pct", share_of_group("n_episodes", "year", "ins_year"))
 

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -53,3 +53,22 @@ def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]])
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+class Once[T]:
+    """Named results. The first thread to ask computes one; others wait, and share its value or its failure."""
+
+    def __init__(self) -> None:
+        self._started: dict[str, Future[T]] = {}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._started
+
+    def get(self, name: str, compute: Callable[[], T]) -> T:
+        mine: Future[T] = Future()
+        if self._started.setdefault(name, mine) is mine:
+            try:
+                mine.set_result(compute())
+            except BaseException as error:
+                mine.set_exception(error)
+        return self._started[name].result()

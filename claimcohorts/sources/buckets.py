@@ -24,12 +24,14 @@ class Buckets:
     """All rows of one ``key`` value lie in the same one of ``count`` buckets.
 
     Several tasks share the writing of each bucket. Where one key value can hold a large share of the
-    rows, ``spread_by`` names a column by which they share that value's rows too.
+    rows, ``spread_by`` names a column by which they share that value's rows too. ``in_place`` says
+    that the rows come from a table with the same buckets, so that they need not be gathered again.
     """
 
     key: str
     count: int
     spread_by: str | None = None
+    in_place: bool = False
 
     @classmethod
     def for_size(cls, key: str, n_bytes: int, spread_by: str | None = None) -> Buckets:
@@ -38,15 +40,8 @@ class Buckets:
         return cls(key, min(max(count, MIN_BUCKETS), MAX_BUCKETS), spread_by)
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write ``rows`` to a new folder, sorted by the key inside each file.
-
-        Rows are first gathered by bucket, since otherwise every task would write a file into every
-        bucket. As a rebalance, that shuffle is split further wherever one share is still too large.
-        """
-        bucket = F.pmod(F.hash(self.key), F.lit(self.count))
-        share = F.xxhash64(self.spread_by, F.spark_partition_id()) if self.spread_by else F.xxhash64(self.key)
-        writer = bucket * WRITERS_PER_BUCKET + F.pmod(share, F.lit(WRITERS_PER_BUCKET))
-        gathered = rows.withColumn("_writer", writer).hint("rebalance", F.col("_writer")).drop("_writer")
+        """Write ``rows`` to a new folder, sorted by the key inside each file."""
+        gathered = rows if self.in_place else self._gather(rows)
         with _passing_catalog_entry(rows.sparkSession) as name:
             layout = gathered.write.bucketBy(self.count, self.key).sortBy(self.key)
             layout.saveAsTable(name, format="parquet", path=FileSystem(rows.sparkSession, path).absolute(path))
@@ -61,6 +56,13 @@ class Buckets:
             )
             return spark.table(name)
 
+    def _gather(self, rows: DataFrame) -> DataFrame:
+        """Without this every task would write into every bucket. As a rebalance, it splits what is too large."""
+        bucket = F.pmod(F.hash(self.key), F.lit(self.count))
+        share = F.xxhash64(self.spread_by, F.spark_partition_id()) if self.spread_by else F.xxhash64(self.key)
+        writer = bucket * WRITERS_PER_BUCKET + F.pmod(share, F.lit(WRITERS_PER_BUCKET))
+        return rows.withColumn("_writer", writer).hint("rebalance", F.col("_writer")).drop("_writer")
+
 
 @contextmanager
 def _passing_catalog_entry(spark: SparkSession) -> Iterator[str]:

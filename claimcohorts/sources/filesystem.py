@@ -27,7 +27,7 @@ class FileSystem:
         """Text that changes when a file or a folder of files is rewritten or added to."""
         content = self._fs.getContentSummary(self._path(path))
         changed = self._fs.getFileStatus(self._path(path)).getModificationTime()
-        return f"{content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"
+        return f"{self.absolute(path)}: {content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

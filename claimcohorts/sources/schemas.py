@@ -1,5 +1,7 @@
 """The declared columns of every input table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,13 +58,13 @@ def schema_of(table: str) -> str:
     return ", ".join(f"`{column}` {kind}" for column, kind in SCHEMAS[table].items())
 
 
-def conform(rows: DataFrame, table: str, id_type: str = "bigint") -> DataFrame:
+def conform(rows: DataFrame, table: str, id_types: Mapping[str, str] | None = None) -> DataFrame:
     """Check ``rows`` against a declared table and cast what differs, such as timestamps to dates.
 
     Columns that are not declared pass through. A reader that is merely given a schema would fill a
     missing column with nulls, and the study would run on and count nobody; here that is an error.
     """
-    declared = {column: id_type if column in ID_COLUMNS else kind for column, kind in SCHEMAS[table].items()}
+    declared = {column: (id_types or {}).get(column, kind) for column, kind in SCHEMAS[table].items()}
     found = {column.lower(): kind for column, kind in rows.dtypes}
     if missing := [column for column in declared if column not in found and column not in OPTIONAL_COLUMNS]:
         raise SourceError(f"{table} lacks required columns: {', '.join(missing)}")

@@ -8,11 +8,12 @@ mixture, and nothing is overwritten or deleted. Old versions are left to the sit
 import json
 import logging
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimcohorts.sources.buckets import Buckets
@@ -103,13 +104,27 @@ class Table(VersionedFolder):
             raise ValueError(f"{self.folder} is kept in parts; open it as a KeyedTable or a BatchLog")
         return self._scan(version)
 
+    def buckets(self) -> Buckets:
+        if not (layout := self.newest().details["buckets"]):
+            raise ValueError(f"{self.folder} was not written in buckets")
+        return Buckets(**layout)
+
     def read_bucketed(self) -> DataFrame:
-        """The rows of a bucketed table with one task per bucket, so work by its key needs no shuffle."""
+        """The rows of a bucketed table with one task per bucket, so work by its key needs no shuffle.
+
+        If some keys may be heavy, use `read_apart`.
+        """
         version = self.newest()
-        if not version.details["buckets"]:
-            raise ValueError(f"{self.folder} was not written in buckets")
-        schema = StructType.fromJson(version.details["schema"])
-        return Buckets(**version.details["buckets"]).read(self.spark, version.path, schema)
+        return self.buckets().read(self.spark, version.path, StructType.fromJson(version.details["schema"]))
+
+    def read_apart(self, heavy_keys: Iterable) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys bucket by bucket, and those of null and heavy keys split among tasks by size.
+
+        Files are sorted by the key, so each of the two scans skips the row groups that only the other needs.
+        """
+        key = F.col(self.buckets().key)
+        is_heavy = key.isNull() | key.isin(sorted(set(heavy_keys) - {None}))
+        return self.read_bucketed().where(~is_heavy), self.read().where(is_heavy)
 
     def _add_rows(
         self, rows: DataFrame, whole: bool, tag: str | None = None, buckets: Buckets | None = None

@@ -2,31 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimcohorts.session import run_concurrently
-from claimcohorts.sources.schemas import conform
+from claimcohorts.operators.joins import HeavyKeys, find_heavy_keys
+from claimcohorts.session import Once, run_concurrently
+from claimcohorts.sources.filesystem import FileSystem
+from claimcohorts.sources.schemas import ID_COLUMNS, SCHEMAS, conform
 
-CODED_CLAIMS = ("med_dx", "medical_adj", "codelists")
+CLAIM_TABLES = ("med_dx", "medical_adj")
+CODED_CLAIMS = (*CLAIM_TABLES, "codelists")
 STUDY_TABLES = (*CODED_CLAIMS, "dob", "agg_yr_plan", "agg_yrmon_plan", "vital_stats", "submitter_info")
 
 
 class Sources:
-    """Input tables by name, as in ``sources["med_dx"]``. Each is opened once, on first use."""
-
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], id_type: str = "bigint"):
+    """Input tables by name, as in ``sources["med_dx"]``. Each is opened once, on first use.
+
+    ``id_types`` overrides the declared types of the id columns. ``signature``, if there is one, gives
+    for a table some text that changes whenever its content does.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        id_types: Mapping[str, str] | None = None,
+        signature: Callable[[str], str] | None = None,
+    ):
         self.spark = spark
-        self._id_type = id_type
+        self.id_types = dict(id_types or {})
+        self.signature = signature
         self._read = read
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: Once[DataFrame] = Once()
+        self._probed: Once[dict] = Once()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Tables stored as ``<folder>/<table>.parquet``, each a file or a dataset."""
-        return cls(spark, lambda table: spark.read.parquet(f"{folder}/{table}.parquet"))
+        return cls(
+            spark,
+            lambda table: spark.read.parquet(f"{folder}/{table}.parquet"),
+            signature=lambda table: FileSystem(spark, folder).signature(f"{folder}/{table}.parquet"),
+        )
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Sources:
@@ -35,26 +54,43 @@ class Sources:
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Sources:
-        """Tables that the caller has already read, for example from a relational database."""
+        """Tables that the caller has already read."""
         return cls(spark, frames.__getitem__)
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._opened:
-            self._opened[table] = conform(self._read(table), table, self._id_type)
-        return self._opened[table]
+        return self._opened.get(table, lambda: conform(self._read(table), table, self.id_types))
 
     def require(self, *tables: str) -> Sources:
         """Open and check these tables now, side by side, so that a faulty one stops a job at once."""
         run_concurrently(self.spark, [partial(self.__getitem__, name) for name in tables if name not in self._opened])
         return self
 
+    def of_persons(self, table: str, persons: DataFrame) -> DataFrame:
+        """A table with all rows of these persons. Those of others are left out where the layout makes that cheap."""
+        return self[table]
+
+    def heavy_ids(self, *tables: str) -> HeavyKeys:
+        """For joins on these tables, their heavy persons and claims. All joins share one probe of each table."""
+
+        def probe(table: str) -> dict:
+            ids = [column for column in ID_COLUMNS if column in SCHEMAS[table]]
+            key_sets = [ids[:n] for n in range(1, len(ids) + 1)]
+            return self._probed.get(table, lambda: find_heavy_keys(self[table], *key_sets))
+
+        return lambda: {key: person for table in tables for key, person in probe(table).items()}
+
     def replacing(self, **frames: DataFrame) -> Sources:
         """The same inputs with some tables exchanged."""
-        return Sources(self.spark, lambda table: frames[table] if table in frames else self[table], self._id_type)
+        return Sources(self.spark, lambda table: frames[table] if table in frames else self[table], self.id_types)
 
     def with_text_ids(self) -> Sources:
         """The same inputs with person and claim ids as text, for sites whose ids are not numbers."""
-        return Sources(self.spark, self._read, id_type="string")
+        return Sources(self.spark, self._read, dict.fromkeys(ID_COLUMNS, "string"), self.signature)
+
+    def with_ids_as_given(self) -> Sources:
+        """The same inputs with person and claim ids of whatever type the claim lines give them."""
+        given = {column.lower(): kind for column, kind in self._read("medical_adj").dtypes}
+        return Sources(self.spark, self._read, {key: given[key] for key in ID_COLUMNS if key in given}, self.signature)
 
 
 def open_sources(spark: SparkSession, folder: str, *tables: str) -> Sources:

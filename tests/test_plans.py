@@ -2,8 +2,35 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from claimcohorts.operators import joins
+from claimcohorts.plans import staged
+from claimcohorts.plans.claim_store import ClaimStoreJob
+from claimcohorts.plans.deliveries import DeliveryJob
+from claimcohorts.plans.infants import InfantJob
 from claimcohorts.queries import deliveries, infants, person_years
-from tests.support import data_folder
+from claimcohorts.queries.specifications import specification
+from claimcohorts.sources import tables
+from tests.support import assert_matches_sql, data_folder
+
+
+def steps_above(rows, table: str) -> list[list[str]]:
+    """For each scan of a table, the steps that its rows then pass through, in that order."""
+
+    def walk(node, above: list[str]):
+        children = node.children()
+        if node.nodeName().startswith("Scan") and f"/{table}" in node.relation().location().rootPaths().toString():
+            yield above
+        for number in range(children.size()):
+            yield from walk(children.apply(number), [node.simpleString(25), *above])
+
+    return list(walk(rows._jdf.queryExecution().executedPlan().initialPlan(), []))
+
+
+def before_first(steps: list[str], name: str) -> str:
+    return " ".join(steps[: next(number for number, step in enumerate(steps) if name in step)])
 
 
 def scans_of(rows, table: str) -> list[str]:
@@ -33,3 +60,57 @@ def test_each_claim_table_is_scanned_once_for_both_cohorts_and_both_kinds_of_cod
     for query in (person_years.stage_effects, infants.newborn_code_hits):
         rows = query(spark, data_folder("sf0.001"))
         assert len(scans_of(rows, "medical_adj")) == len(scans_of(rows, "med_dx")) == 1
+
+
+def test_claim_lines_are_sieved_and_joined_before_they_are_aggregated(spark_at_scale):
+    (steps,) = steps_above(deliveries.delivery_claim_spans(spark_at_scale, data_folder("sf0.001")), "medical_adj")
+    assert "Aggregate" not in before_first(steps, "LeftSemi")
+    assert "BroadcastHashJoin [_word" in before_first(steps, "Exchange")
+
+
+def test_only_the_months_of_deliveries_are_grouped(spark_at_scale):
+    payers = deliveries.payer_at_delivery(spark_at_scale, data_folder("sf0.001"))
+    (scan,), (steps,) = scans_of(payers, "agg_yrmon_plan"), steps_above(payers, "agg_yrmon_plan")
+    pushed = ("IsNotNull(prim_med_plan)", "GreaterThanOrEqual(yrmon,201901)", "LessThanOrEqual(yrmon,202512)")
+    assert all(condition in scan for condition in pushed)
+    assert "Aggregate" not in before_first(steps, "LeftSemi")
+
+
+def test_all_jobs_share_one_probe_of_each_source(spark_at_scale, monkeypatch):
+    probed, find = [], joins.find_heavy_keys
+
+    def record(rows, *key_sets):
+        probed.extend(name for path in rows.inputFiles() for name in re.findall(r"/(\w+)\.parquet$", path))
+        return find(rows, *key_sets)
+
+    for module in (joins, tables):
+        monkeypatch.setattr(module, "find_heavy_keys", record)
+    monkeypatch.setattr(joins, "materialize", lambda *_: pytest.fail("facts were stored only to be probed"))
+    sources = tables.Sources.from_folder(spark_at_scale, data_folder("sf0.001"))
+    assert DeliveryJob(sources).spanned_hits and InfantJob(sources).records and staged.StagedJob(sources).hits
+    assert sorted(probed) == ["agg_yrmon_plan", "med_dx", "medical_adj"]
+
+
+def test_stored_hits_and_person_years_stay_in_their_buckets(spark_at_scale, dirty_folder, tmp_path):
+    job = staged.StagedDeliveryJob.run_from(spark_at_scale, dirty_folder, output_dir=str(tmp_path))
+    ordinary, _ = job.stored("hits").read_apart([])
+    payers = staged.attach_payers(job.stored("person_years").read_bucketed(), job.sources["agg_yr_plan"])
+    for rows, table in ((staged.roll_up_person_years(ordinary), "flagged_hits"), (payers, "person_years")):
+        (steps,) = steps_above(rows, table)
+        assert "Exchange" not in " ".join(steps)
+
+
+def test_claims_stored_by_person_are_narrowed_without_a_shuffle(spark):
+    session, folder = spark.newSession(), data_folder("sf0.01")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sources = ClaimStoreJob.run_from(session, folder).stored_sources()
+    lines = sources.of_persons("medical_adj", InfantJob(sources).spine)
+    assert all("Exchange" not in " ".join(steps) for steps in steps_above(lines, "medical_adj"))
+    assert lines.count() < sources["medical_adj"].count() * 0.8
+
+    by_task = lines.groupBy("pers_id", F.spark_partition_id()).count().groupBy("pers_id")
+    _, n_rows, most_in_a_task = by_task.agg(F.sum("count").alias("n"), F.max("count")).orderBy(F.desc("n")).first()
+    assert most_in_a_task < n_rows * 0.75
+    assert_matches_sql(InfantJob(sources).any_claim_timing, folder, specification("any_claim_timing"))
+    assert_matches_sql(DeliveryJob(sources).claim_spans, folder, specification("delivery_claim_spans"))
