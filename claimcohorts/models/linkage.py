@@ -1,33 +1,45 @@
 """Linking infants to delivery episodes, to see why the two counts of births differ.
 
 No table names an infant's mother. A claim number that both carry is direct evidence, and is used
-first. The rest are paired one to one by day of birth and payer, under ever looser rules. Such a pair
-shows that both methods saw a birth, but its mother is only one of ``n_candidates`` possible ones.
+first. The rest meet by day of birth and payer, under ever looser rules. A mother is named only if
+she is the sole candidate under the strictest rule that offers any. Nothing is settled by a sort order.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.functions.payers import NOT_ENROLLED
 from claimcohorts.operators.joins import lookup_join, selective_join
-from claimcohorts.operators.ranking import pair_within_blocks
-from claimcohorts.operators.summaries import share_of_group
+from claimcohorts.operators.sizes import broadcast_if_small
 from claimcohorts.operators.timelines import days_since_previous
-from claimcohorts.plans.deliveries import CLAIM, UNKNOWN, DeliveryJob
+from claimcohorts.plans.deliveries import CLAIM, EPISODE, UNKNOWN, DeliveryJob
 from claimcohorts.plans.infants import InfantJob
+from claimcohorts.reports.infants import is_enrolled
 from claimcohorts.session import run_concurrently
 from claimcohorts.sources.scratch import materialize
 
+LINKED = "linked"
+AMBIGUOUS = "ambiguous"
+CANDIDATE_MOTHER = "candidate mother"
+INFANT_ONLY = "infant only"
+DELIVERY_ONLY = "delivery only"
+
 SHARED_CLAIM = "shared claim number"
 SHARED_CLAIM_DAYS = 7
+NO_PARTNER = "no partner near that day"
+SHARED_ID = "id stands for many persons"
+
+# An id that goes beyond one of these in the study period is a placeholder, not one woman.
+MOST_EPISODES = 12
+MOST_DELIVERY_CLAIMS = 200
+MOST_DATES_OF_BIRTH = 10
 
-INFANT = ("infant_id", "dob", "infant_ins", "infant_doubt")
+INFANT = ("infant_id", "dob", "infant_ins", "infant_doubt", "infant_uncounted")
 DELIVERY = ["mother_id", "episode_id"]
-BABY = (*DELIVERY, "baby_no", "delivery_dt", "mother_ins", "delivery_doubt")
 
 
 @dataclass(frozen=True)
@@ -46,30 +58,49 @@ RULES = (
 
 
 def describe_infants(records: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
-    """The infants to link, each with any reason to doubt that its delivery is in the claims."""
+    """The infants to link, with any reason to doubt that the claims hold their delivery, or to leave them uncounted."""
+    lacks_claim = F.col(f"nb_claim_{config.newborn_claim_days}d") == 0
     doubt = (
         F.when(F.col("ins") == NOT_ENROLLED, "infant never enrolled")
         .when(F.col("days_to_enroll") > 0, "infant not covered at birth")
-        .when(F.col(f"nb_claim_{config.newborn_claim_days}d") == 0, "no early newborn claim")
+        .when(lacks_claim, "no early newborn claim")
     )
+    uncounted = F.when(is_enrolled(config), F.when(lacks_claim, "no early newborn claim"))
     in_period = records.where(F.col("birth_year").between(*config.years))
-    return in_period.select("pers_id", "dob", "ins", doubt).toDF(*INFANT)
+    return in_period.select("pers_id", "dob", "ins", doubt, uncounted.otherwise("not enrolled in time")).toDF(*INFANT)
 
 
-def describe_deliveries(episodes: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
-    """The episodes to link, each once, with any reason to doubt that it is a birth of its own."""
-    once = episodes.groupBy("pers_id", "episode_id", "delivery_dt", "delivery_dt_src", "baby_count", "age_status")
+def describe_deliveries(episodes: DataFrame, dob: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
+    """The episodes to link, each once, with any reason to doubt that it is a birth, or to leave it uncounted."""
+    once = episodes.groupBy(*EPISODE, "delivery_dt", "delivery_dt_src", "baby_count", "n_claims", "age_status")
     deliveries = materialize(once.agg(F.expr("max(ins) AS mother_ins")), "deliveries")
-    days = days_since_previous(deliveries, ["pers_id"], "delivery_dt", F.expr("min(episode_id) AS first_of_day"))
+    per_day = (
+        "min(episode_id) AS first_of_day",
+        "count(*) AS episodes_of_day",
+        "sum(n_claims) AS claims_of_day",
+        "min(struct(-baby_count, episode_id)) AS largest_of_day",
+    )
+    days = days_since_previous(deliveries, ["pers_id"], "delivery_dt", *map(F.expr, per_day))
+    many_dates = dob.where(F.array_size("dobs") > MOST_DATES_OF_BIRTH).select("pers_id", F.expr("true AS many_dates"))
+    person, year = Window.partitionBy("pers_id"), Window.partitionBy("pers_id", F.year("delivery_dt"))
+    days = days.join(many_dates.distinct(), "pers_id", "left").withColumns(
+        {
+            "largest_of_year": F.min("largest_of_day").over(year)["episode_id"],
+            "many_episodes": F.sum("episodes_of_day").over(person) > MOST_EPISODES,
+            "many_claims": F.sum("claims_of_day").over(person) > MOST_DELIVERY_CLAIMS,
+        }
+    )
     is_fragment = (F.col("days_since") < config.min_delivery_gap_days) | F.expr("episode_id > first_of_day")
     doubt = (
-        F.when(is_fragment, "too soon after the previous episode")
+        F.when(F.expr("many_episodes OR many_claims OR many_dates"), SHARED_ID)
+        .when(is_fragment, "too soon after the previous episode")
         .when(F.col("age_status") == UNKNOWN, "mother's age unknown")
         .when(F.col("delivery_dt_src") == "diagnosis", "no delivery procedure")
     )
-    doubted = deliveries.join(days, ["pers_id", "delivery_dt"]).withColumn("delivery_doubt", doubt)
-    return doubted.selectExpr(
-        "pers_id AS mother_id", "episode_id", "baby_count", "delivery_dt", "mother_ins", "delivery_doubt"
+    return lookup_join(deliveries, days, ["pers_id", "delivery_dt"]).select(
+        *(F.expr("pers_id AS mother_id"), "episode_id", "baby_count", "delivery_dt", "mother_ins"),
+        doubt.alias("delivery_doubt"),
+        F.when(F.expr("episode_id != largest_of_year"), "one episode counts per mother and year").alias("baby_uncounted"),
     )
 
 
@@ -86,40 +117,50 @@ def find_claim_sharers(claims: DataFrame, labelled_hits: DataFrame) -> DataFrame
 
 
 def link_by_claim_number(infants: DataFrame, deliveries: DataFrame, sharers: DataFrame) -> DataFrame:
-    """Each infant's nearest episode among those that share a claim number and lie within a week of the birth."""
-    dated = lookup_join(lookup_join(sharers, infants, ["infant_id"]), deliveries, DELIVERY, costly=True)
+    """The nearest episode of each infant who shares claim numbers with just one mother within a week of the birth."""
+    mothers = deliveries.where(~F.col("delivery_doubt").eqNullSafe(SHARED_ID))
+    dated = lookup_join(lookup_join(sharers, infants, ["infant_id"]), mothers, DELIVERY, costly=True)
     distance = F.expr("abs(datediff(dob, delivery_dt))")
-    nearest = F.min(F.struct(distance.alias("distance"), *DELIVERY, "delivery_dt", "mother_ins"))
-    linked = dated.where(distance <= SHARED_CLAIM_DAYS).groupBy(*INFANT).agg(nearest.alias("nearest"))
-    return linked.select(*INFANT, "nearest.*", F.lit(SHARED_CLAIM).alias("link_rule"), F.expr("1L AS n_candidates"))
+    nearest = F.min(F.struct(distance, *DELIVERY)).alias("nearest")
+    near = dated.where(distance <= SHARED_CLAIM_DAYS).groupBy("infant_id")
+    sole = near.agg(nearest, F.expr("min(mother_id) = max(mother_id) AS is_sole")).where("is_sole")
+    link = (f"'{SHARED_CLAIM}' AS link_rule", "1L AS n_candidates")
+    return sole.selectExpr("infant_id", "nearest.mother_id", "nearest.episode_id", *link)
 
 
 def link_births(infants: DataFrame, deliveries: DataFrame, sharers: DataFrame) -> DataFrame:
-    """One row per birth that either method saw: 'linked', 'infant only' or 'delivery only', with a reason.
+    """Every infant and every delivered baby once, with a ``status`` and the ``reason`` for it.
 
-    The inputs are read several times, so pass stored tables. Every infant has exactly one row. An
-    episode has one per baby, or more if more infants than that share its claim numbers.
+    A 'linked' row holds both. An 'ambiguous' infant has no ``mother_id``, because several mothers
+    or more infants than babies meet on its day; their babies are the 'candidate mother' rows.
+    'infant only' and 'delivery only' found nobody. ``infant_uncounted`` and ``baby_uncounted`` say why
+    a side is not in the headline counts. The inputs are read several times, so pass stored tables.
     """
     by_claim = materialize(link_by_claim_number(infants, deliveries, sharers), "links")
     taken = by_claim.groupBy(*DELIVERY).agg(F.expr("int(count(*)) AS n_taken"))
-    free_places = F.expr("posexplode(array_repeat(0, baby_count - coalesce(n_taken, 0))) AS (baby_no, unused)")
-    open_babies = deliveries.join(taken, DELIVERY, "left").select("*", free_places).select(*BABY)
-    open_infants = infants.join(by_claim, "infant_id", "left_anti")
-
-    parts = [by_claim]
+    places = ("greatest(baby_count - coalesce(n_taken, 0), 0) AS n_open", "string(NULL) AS candidate_by")
+    deliveries = materialize(deliveries.join(taken, DELIVERY, "left").selectExpr("*", *places), "deliveries")
+    infants = materialize(infants.join(by_claim, "infant_id", "left"), "infants")
     for rule in RULES:
-        paired = materialize(_pair(open_infants, open_babies, rule), "pairs")
-        parts.append(paired.dropna(subset=["infant_id", "mother_id"]).withColumn("link_rule", F.lit(rule.label)))
-        open_infants = paired.where("mother_id IS NULL").select(*INFANT)
-        open_babies = paired.where("infant_id IS NULL").select(*BABY)
-
-    births = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*parts, open_infants, open_babies])
-    return births.selectExpr(
-        "year(coalesce(dob, delivery_dt)) AS year",
-        "CASE WHEN mother_id IS NULL THEN 'infant only' WHEN infant_id IS NULL THEN 'delivery only' "
-        "ELSE 'linked' END AS status",
-        "coalesce(link_rule, infant_doubt, delivery_doubt, 'no partner left near that day') AS reason",
-        *("infant_id", "dob", "infant_ins", "mother_id", "episode_id", "delivery_dt", "mother_ins", "n_candidates"),
+        infants, deliveries = _apply_rule(infants, deliveries, rule)
+
+    mothers = deliveries.select(*DELIVERY, "baby_count", "delivery_dt", "mother_ins", "baby_uncounted")
+    is_surplus = F.row_number().over(Window.partitionBy(*DELIVERY).orderBy("infant_id")) > F.col("baby_count")
+    uncounted = F.when(is_surplus, "more infants than coded babies").otherwise(F.col("baby_uncounted"))
+    linked = infants.join(mothers, DELIVERY).withColumn("baby_uncounted", uncounted)
+    open_babies = deliveries.withColumn("place", F.explode(F.array_repeat(F.lit(0), F.col("n_open"))))
+    parts = [linked, infants.where("mother_id IS NULL"), open_babies]
+    status = (
+        F.when(F.isnull("infant_id"), F.when(F.isnull("candidate_by"), DELIVERY_ONLY).otherwise(CANDIDATE_MOTHER))
+        .when(F.isnull("mother_id"), F.when(F.isnull("link_rule"), INFANT_ONLY).otherwise(AMBIGUOUS))
+        .otherwise(LINKED)
+    )
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(
+        F.expr("year(coalesce(dob, delivery_dt)) AS year"),
+        status.alias("status"),
+        F.coalesce("link_rule", "candidate_by", "infant_doubt", "delivery_doubt", F.lit(NO_PARTNER)).alias("reason"),
+        *("infant_id", "dob", "infant_ins", *DELIVERY, "delivery_dt", "mother_ins", "n_candidates"),
+        *("infant_uncounted", "baby_uncounted"),
     )
 
 
@@ -129,28 +170,67 @@ def link_cohorts(infants: InfantJob, deliveries: DeliveryJob) -> DataFrame:
     claims = sources["med_dx"].select(*CLAIM).union(sources["medical_adj"].select(*CLAIM))
     inputs = [
         lambda: materialize(describe_infants(infants.newborn_records, config), "infants"),
-        lambda: materialize(describe_deliveries(deliveries.counted_episodes, config), "deliveries"),
+        lambda: materialize(describe_deliveries(deliveries.counted_episodes, sources["dob"], config), "deliveries"),
         lambda: materialize(find_claim_sharers(claims, deliveries.labelled_hits), "sharers"),
     ]
     return link_births(*run_concurrently(sources.spark, inputs))
 
 
 def reconcile(births: DataFrame) -> DataFrame:
-    """Births per year, status and reason. ``net_infants`` sums to the year's infants minus its babies."""
-    counts = births.groupBy("year", "status", "reason").agg(
-        F.expr("count(*) AS n_births"),
-        F.expr("count(infant_id) - count(mother_id) AS net_infants"),
-        F.expr("count_if(n_candidates = 1) AS n_unambiguous"),
-        F.expr("count_if(infant_ins != mother_ins) AS n_payer_differs"),
-    )
-    return counts.withColumn("pct_of_year", share_of_group("n_births", "year"))
-
-
-def _pair(infants: DataFrame, babies: DataFrame, rule: Rule) -> DataFrame:
-    def blocked(rows: DataFrame, day: str, payer: str, doubt: str) -> DataFrame:
-        payer = payer if rule.same_payer else "'any'"
-        return rows.selectExpr("*", f"{day} AS day", f"{payer} AS payer", f"int({doubt} IS NOT NULL) AS tier")
+    """A ledger from the linkage to the two headline counts of births.
 
-    born = blocked(infants, "dob", "infant_ins", "infant_doubt")
-    delivered = blocked(babies, f"date_add(delivery_dt, {rule.days_after_delivery})", "mother_ins", "delivery_doubt")
-    return pair_within_blocks(born, delivered, ["day", "payer"], "tier").drop("day", "payer")
+    Per year, ``n_infants`` sums to the infants found, ``n_babies`` to the babies delivered, and
+    ``net_infants`` to the gap between them. Each side is booked in its own year. One that has a
+    partner but is not in its headline count is booked out again under 'infant not counted' or 'baby
+    not counted'. One with neither a partner nor a place in the count is left out.
+    """
+    crosses_years = F.year("dob") != F.year("delivery_dt")
+    reason = F.when(crosses_years, "born and delivered in different years").otherwise(F.col("reason"))
+    status = F.when(F.col("status") == CANDIDATE_MOTHER, AMBIGUOUS).otherwise(F.col("status"))
+
+    def entries(side: str, day: str, n_infants: int, n_babies: int) -> list[Column]:
+        def entry(status: Column, reason: Column, sign: int) -> Column:
+            counts = (F.lit(sign * n_infants).alias("infants"), F.lit(sign * n_babies).alias("babies"))
+            return F.struct(F.year(day).alias("year"), status.alias("status"), reason.alias("reason"), *counts)
+
+        uncounted, has_partner = F.col(f"{side}_uncounted"), status.isin(LINKED, AMBIGUOUS)
+        return [
+            F.when(has_partner | uncounted.isNull(), entry(status, reason, 1)),
+            F.when(has_partner & uncounted.isNotNull(), entry(F.lit(f"{side} not counted"), uncounted, -1)),
+        ]
+
+    ledger = births.select(F.inline(F.array(*entries("infant", "dob", 1, 0), *entries("baby", "delivery_dt", 0, 1))))
+    sums = ("sum(infants) AS n_infants", "sum(babies) AS n_babies", "sum(infants - babies) AS net_infants")
+    return ledger.where("year IS NOT NULL").groupBy("year", "status", "reason").agg(*map(F.expr, sums))
+
+
+def _apply_rule(infants: DataFrame, deliveries: DataFrame, rule: Rule) -> tuple[DataFrame, DataFrame]:
+    """Let those who are still open meet in blocks of one day and payer. Only the blocks' counts are compared."""
+
+    def block(is_open: Column, day: Column, payer: str) -> Column:
+        return F.when(is_open, F.struct(day.alias("day"), (F.col(payer) if rule.same_payer else F.lit("")).alias("payer")))
+
+    has_place = F.expr("n_open > 0 AND candidate_by IS NULL") & ~F.col("delivery_doubt").eqNullSafe(SHARED_ID)
+    birthday = F.date_add("delivery_dt", rule.days_after_delivery)
+    born = infants.withColumn("block", block(F.isnull("link_rule"), F.col("dob"), "infant_ins"))
+    delivered = deliveries.withColumn("block", block(has_place, birthday, "mother_ins"))
+    per_block = ("count(*) AS n_episodes", "sum(n_open) AS n_places", "min(struct(mother_id, episode_id)) AS first")
+    met = born.groupBy("block").agg(F.expr("count(*) AS n_born"))
+    met = met.join(delivered.groupBy("block").agg(*map(F.expr, per_block)), "block")
+    sole = F.expr("if(n_episodes = 1 AND n_born <= n_places, first, NULL)")
+    blocks = broadcast_if_small(materialize(met.withColumn("sole", sole), "blocks"))
+
+    label = F.when(F.isnotnull("n_born"), rule.label)
+    of_infants = {
+        "link_rule": F.coalesce("link_rule", label),
+        "n_candidates": F.expr("coalesce(n_candidates, if(sole IS NULL, greatest(n_born, n_episodes), 1))"),
+        **{column: F.coalesce(column, f"sole.{column}") for column in DELIVERY},
+    }
+    of_deliveries = {
+        "n_open": F.expr("n_open - int(if(sole IS NULL, 0, n_born))"),
+        "candidate_by": F.coalesce("candidate_by", F.when(F.isnull("sole"), label)),
+    }
+    return (
+        born.join(blocks, "block", "left").withColumns(of_infants).select(*infants.columns),
+        delivered.join(blocks, "block", "left").withColumns(of_deliveries).select(*deliveries.columns),
+    )

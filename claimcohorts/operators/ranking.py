@@ -1,57 +1,49 @@
-"""Numbering and pairing the rows of blocks that are too large for one task.
+"""Numbering rows in an order that spans more than one task.
 
-A block is cut into shards. Rows are numbered inside their shard and shifted by the sizes of the
-shards before it. The numbering functions add ``position``, counted from 1, and ``block_size``.
+The rows are cut into shards along the order. They are numbered inside their shard and shifted by
+the sizes of the shards before it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimcohorts.sources.scratch import materialize
 
-SHARDS_PER_TIER = 256
+# `monotonically_increasing_id` keeps this many low bits for a row's place in its partition.
+PLACE_BITS = 33
 
 
-def number_in_order(rows: DataFrame, block: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Number each block's rows in ``order``, as ``row_number`` would. Shards are ranges of that order."""
+def number_in_order(rows: DataFrame, block: Sequence[str], order: Sequence[Column], weight: str = "1") -> DataFrame:
+    """Add each row's ``position`` in its block, as ``row_number`` would, and the ``block_size``.
+
+    With SQL for a ``weight``, each row counts that many times, so that the position is a running sum.
+    """
     # The source partition comes last in the order so that even exact copies can be cut into shards.
     ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*block, *order, "_source")
     # The ranges come from a sample, so they are stored before being read twice.
     sharded = materialize(ranged.drop("_source").withColumn("_shard", F.spark_partition_id()), "ranges")
-    return _number_by_shard(sharded, block, order)
-
-
-def number_by_tier(rows: DataFrame, block: Sequence[str], tier: str) -> DataFrame:
-    """Number each block's distinct rows from the lowest ``tier`` up, and within a tier in some repeatable order."""
-    shard = F.col(tier) * SHARDS_PER_TIER + F.pmod(F.xxhash64(*rows.columns), F.lit(SHARDS_PER_TIER))
-    return _number_by_shard(rows.withColumn("_shard", shard), block, rows.columns)
-
-
-def pair_within_blocks(left: DataFrame, right: DataFrame, block: Sequence[str], tier: str) -> DataFrame:
-    """A full outer join in which each row has at most one partner, from its own block.
-
-    Each block gives as many pairs as its smaller side has rows, and rows of the highest ``tier`` are
-    the first to be left over. ``n_candidates`` is the size of the larger side.
-    """
+    # As a struct, a block that holds nulls still equals itself in the join.
+    sharded, shard = sharded.withColumn("_block", F.struct(*block)), ["_block", "_shard"]
+    in_block = Window.partitionBy("_block")
+    offsets = sharded.groupBy(*shard).agg(F.expr(f"sum({weight}) AS _n"))
+    offsets = offsets.select(*shard, _rows_before(in_block), F.sum("_n").over(in_block).alias("block_size"))
+    so_far = Window.partitionBy(*shard).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = sharded.withColumn("position", F.expr(f"sum({weight})").over(so_far))
+    return numbered.join(offsets, shard).withColumn("position", F.expr("_before + position")).drop(*shard, "_before")
 
-    def numbered(side: DataFrame, size: str) -> DataFrame:
-        return number_by_tier(side, block, tier).withColumnRenamed("block_size", size).drop(tier)
 
-    paired = numbered(left, "_n_left").join(numbered(right, "_n_right"), [*block, "position"], "full")
-    return paired.withColumn("n_candidates", F.greatest("_n_left", "_n_right")).drop("position", "_n_left", "_n_right")
+def number_as_they_come(rows: DataFrame, name: str) -> DataFrame:
+    """Put first a column that counts from 1 in the order that the rows already have, as after a sort."""
+    placed = materialize(rows.select(F.monotonically_increasing_id().alias("_id"), F.struct("*").alias("_row")), "rows")
+    sharded = placed.withColumn("_shard", F.shiftright("_id", PLACE_BITS))
+    sizes = sharded.groupBy("_shard").agg(F.count("*").alias("_n"))
+    # There is one offset per partition, whatever the number of rows.
+    offsets = F.broadcast(sizes.select("_shard", _rows_before(Window.partitionBy())))
+    position = F.expr(f"_before + _id - shiftleft(_shard, {PLACE_BITS}) + 1")
+    return sharded.join(offsets, "_shard").select(position.alias(name), "_row.*")
 
 
-def _number_by_shard(sharded: DataFrame, block: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    # As a struct, a block that holds nulls still equals itself in the join.
-    rows, shard = sharded.withColumn("_block", F.struct(*block)), ["_block", "_shard"]
-    in_block = Window.partitionBy("_block")
-    sizes = rows.groupBy(*shard).agg(F.count("*").alias("_n"))
-    offsets = sizes.select(
-        *shard,
-        (F.sum("_n").over(in_block.orderBy("_shard")) - F.col("_n")).alias("_before"),
-        F.sum("_n").over(in_block).alias("block_size"),
-    )
-    numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy(*shard).orderBy(*order)))
-    return numbered.join(offsets, shard).withColumn("position", F.expr("_before + position")).drop(*shard, "_before")
+def _rows_before(shards: WindowSpec) -> Column:
+    return (F.sum("_n").over(shards.orderBy("_shard")) - F.col("_n")).alias("_before")

@@ -85,7 +85,7 @@ def study_run(
 
 
 def mother_infant_linkage(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
-    """One row per birth seen as an infant, as a delivery or as both, with the rule or reason behind it."""
+    """Every infant and every delivered baby, linked where the data leave no doubt, with the rule or reason."""
     sources = open_sources(spark, source_dir, *InfantJob.reads, "agg_yr_plan")
     return linkage.link_cohorts(InfantJob(sources, config), DeliveryJob(sources, config))
 

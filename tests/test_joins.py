@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimcohorts.operators import joins
-from claimcohorts.operators.ranking import number_by_tier, pair_within_blocks
+from claimcohorts.operators.ranking import number_as_they_come, number_in_order
 from claimcohorts.operators.sizes import broadcast_if_small
 from claimcohorts.queries import deliveries, infants
 from claimcohorts.queries.specifications import specification
@@ -59,8 +59,18 @@ def test_sieve_keeps_every_wanted_row_and_few_others(spark_with_sieves):
     assert 10_000 < kept.count() < 15_000
 
 
-def test_too_many_keys_for_a_sieve_narrow_nothing(spark):
-    assert joins.narrow_to_keys(spark.range(-5, 0), spark.range(10**10)).count() == 5
+def test_a_sieve_at_its_size_limit_still_narrows_and_loses_nothing(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SIEVE_BYTES", 8192)
+    kept = joins.narrow_to_keys(spark_at_scale.range(200_000), spark_at_scale.range(0, 200_000, 20))
+    assert kept.where("id % 20 = 0").count() == 10_000
+    assert kept.count() < 100_000
+
+
+def test_every_key_with_a_share_is_found_however_many_there_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    rows = session.range(20_000, numPartitions=2).selectExpr("if(id < 15000, id % 150, id) AS key")
+    assert sorted(joins.find_heavy_keys(rows, ["key"]).values()) == list(range(150))
 
 
 @pytest.mark.parametrize(
@@ -75,6 +85,8 @@ def test_only_small_lists_are_marked_for_broadcast(spark):
     small, large = spark.range(100), spark.range(10**9)
     assert broadcast_if_small(small) is not small
     assert broadcast_if_small(large) is large
+    few_but_wide = spark.range(10**7).where("id < 100").selectExpr("repeat(string(id), 100000)")
+    assert broadcast_if_small(few_but_wide) is few_but_wide
 
 
 def test_keys_of_different_types_are_refused(spark):
@@ -87,18 +99,24 @@ def test_rows_are_repeated_exactly_across_chunks(spark):
     assert_rows(joins.repeat_rows(frame(spark, "id int, n bigint", counts), "n").groupBy("id").count(), counts)
 
 
-def test_positions_run_from_one_to_the_size_of_each_block(spark):
-    rows = spark.range(3000).selectExpr("id", "if(id < 2990, 0, 1) AS block", "id % 2 AS tier")
-    numbered = number_by_tier(rows, ["block"], "tier").select("block", "position", "block_size")
-    assert_rows(numbered, [(block, i + 1, size) for block, size in enumerate([2990, 10]) for i in range(size)])
+@pytest.fixture(scope="module")
+def spark_with_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def test_positions_run_from_one_to_the_size_of_each_block(spark_with_many_tasks):
+    rows = spark_with_many_tasks.range(3000).selectExpr("id", "if(id < 2990, NULL, 1) AS block")
+    expected = [(i, i + 1, 2990) if i < 2990 else (i, i - 2989, 10) for i in range(3000)]
+    assert_rows(number_in_order(rows, ["block"], [F.col("id")]).select("id", "position", "block_size"), expected)
+
+
+def test_weighted_positions_are_a_running_sum(spark_with_many_tasks):
+    summed = number_in_order(spark_with_many_tasks.range(500), [], [F.col("id")], weight="id")
+    assert_rows(summed.select("id", "position"), [(i, i * (i + 1) // 2) for i in range(500)])
 
 
-def test_blocks_are_paired_one_to_one(spark):
-    left = frame(spark, "block string, a int", [("x", 1), ("x", 2), ("x", 3), ("y", 4), ("only left", 5)])
-    right = frame(spark, "block string, b int", [("x", 1), ("x", 2), ("y", 3), ("only right", 4)])
-    left, right = left.withColumn("tier", F.expr("int(a = 2)")), right.withColumn("tier", F.lit(0))
-    paired = pair_within_blocks(left, right, ["block"], "tier").collect()
-    assert sorted(row.a for row in paired if row.b is None) == [2, 5]
-    assert sorted(row.a for row in paired if row.a) == [1, 2, 3, 4, 5]
-    assert sorted(row.b for row in paired if row.b) == [1, 2, 3, 4]
-    assert sorted((row.block, row.n_candidates) for row in paired if row.a and row.b) == [("x", 3), ("x", 3), ("y", 1)]
+def test_rows_are_numbered_in_the_order_of_their_own_sort(spark_with_many_tasks):
+    numbered = number_as_they_come(spark_with_many_tasks.range(3000).orderBy(F.desc("id")), "row_no")
+    assert_rows(numbered, [(3000 - i, i) for i in range(3000)])

@@ -1,10 +1,13 @@
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
+
+import pytest
 
 from claimcohorts.models import linkage
 from claimcohorts.queries import study
 from claimcohorts.queries.specifications import with_dependencies
-from tests.support import assert_rows, run_sql, write_tables
+from claimcohorts.sources.scratch import materialize
+from tests.support import assert_rows, data_folder, run_sql, write_tables
 
 INFANTS = with_dependencies("""-- uses: infant_spine
 SELECT pers_id FROM infant_spine WHERE birth_year <= 2025
@@ -12,27 +15,42 @@ SELECT pers_id FROM infant_spine WHERE birth_year <= 2025
 BABIES = with_dependencies("""-- uses: delivery_episodes
 SELECT DISTINCT pers_id, episode_id, baby_count FROM delivery_episodes
 """)
+HEADLINE_COUNTS = with_dependencies("""-- uses: vital_comparison
+SELECT year, sum(if(cohort LIKE 'Infants%', n, 0)) AS infants, sum(n) - infants AS babies, infants - babies
+FROM vital_comparison WHERE ins = 'Total' GROUP BY year HAVING sum(n) > 0
+""")
+COMMONEST_ID = "SELECT mode(pers_id) FROM medical_adj"
+
 
+@pytest.fixture(scope="module")
+def planted(spark, tmp_path_factory):
+    # Made-up families: person, day of 2021 counted from New Year's Eve, plan and claim number.
+    mothers = [(1, 61, "Medicaid", 11), (2, 61, "Medicaid", 12), (3, 69, "Commercial", 13), (4, 75, "Medicaid", 14)]
+    mothers += [(5, 85, "Medicaid", 15), (6, 100, "Medicaid", 16), (7, 100, "Medicaid", 17), (8, 0, "Medicaid", 18)]
+    mothers += [(1, 200, "Medicaid", 19), *((9, 250 + 3 * n, "Medicaid", 50 + n) for n in range(13))]
+    babies = [(101, 63, "Medicaid", 11), (102, 61, "Medicaid", 22), (103, 70, "Commercial", 23)]
+    babies += [(104, 75, "Commercial", 24), (105, 80, None, 12), (106, 100, "Medicaid", 26), (107, 100, "Medicaid", 27)]
+    babies += [(108, 1, "Medicaid", 28), (109, 250, "Medicaid", 50), (110, 200, None, 19)]
 
-def test_planted_families_are_found_by_the_expected_rule(spark, tmp_path):
-    # Made-up families: person, day of March 2021, plan and claim number.
-    mothers = [(1, 1, "Medicaid", 11), (2, 1, "Medicaid", 12), (3, 9, "Commercial", 13), (4, 15, "Medicaid", 14)]
-    mothers += [(5, 25, "Medicaid", 15)]
-    babies = [(101, 3, "Medicaid", 11), (102, 1, "Medicaid", 22), (103, 10, "Commercial", 23)]
-    babies += [(104, 15, "Commercial", 24), (105, 20, None, 12)]
+    def on(day: int) -> date:
+        return date(2020, 12, 31) + timedelta(day)
 
-    def line(person: int, day: int, claim: int, code: str) -> dict:
-        served = date(2021, 3, day)
-        return {"pers_id": person, "clm_id": claim, "proc_cd": code, "dos_from": served, "dos_thru": served}
+    def line(person: int, day: int, claim: int) -> dict:
+        code = "BIRTH" if person < 100 else "CHECK"
+        return {"pers_id": person, "clm_id": claim, "proc_cd": code, "dos_from": on(day), "dos_thru": on(day)}
 
     folder = write_tables(
-        tmp_path,
-        codelists=[{"tab": "delivery", "code_type": "CPT", "code": "BIRTH"}],
-        medical_adj=[line(p, day, claim, "BIRTH" if p < 100 else "VISIT") for p, day, _, claim in mothers + babies],
-        dob=[{"pers_id": person, "dob_derv": date(2021, 3, day)} for person, day, _, _ in babies],
-        agg_yr_plan=[{"pers_id": person, "yr": 2021, "prim_med_plan": plan} for person, _, plan, _ in mothers],
-        agg_yrmon_plan=[{"pers_id": person, "yrmon": 202103, "prim_med_plan": plan} for person, _, plan, _ in babies],
+        tmp_path_factory.mktemp("families"),
+        codelists=[{"tab": tab, "code_type": "CPT", "code": c} for tab, c in (("delivery", "BIRTH"), ("newborn", "CHECK"))],
+        medical_adj=[line(person, day, claim) for person, day, _, claim in mothers + babies],
+        dob=[{"pers_id": person, "dob_derv": on(day)} for person, day, _, _ in babies],
+        agg_yr_plan=[{"pers_id": p, "yr": on(day).year, "prim_med_plan": plan} for p, day, plan, _ in mothers],
+        agg_yrmon_plan=[{"pers_id": p, "yrmon": 202100 + on(d).month, "prim_med_plan": plan} for p, d, plan, _ in babies],
     )
+    return materialize(study.mother_infant_linkage(spark, folder), "births")
+
+
+def test_planted_families_are_found_by_the_expected_rule(planted):
     expected = [
         (101, 1, "linked", "shared claim number", 1),
         (102, 2, "linked", "same day and payer", 1),
@@ -40,19 +58,43 @@ def test_planted_families_are_found_by_the_expected_rule(spark, tmp_path):
         (104, 4, "linked", "same day, other payer", 1),
         (105, None, "infant only", "infant never enrolled", None),
         (None, 5, "delivery only", "mother's age unknown", None),
+        *((infant, None, "ambiguous", "same day and payer", 2) for infant in (106, 107)),
+        *((None, mother, "candidate mother", "same day and payer", None) for mother in (6, 7)),
+        (108, 8, "linked", "next day, same payer", 1),
+        (109, None, "infant only", "no partner near that day", None),
+        *[(None, 9, "delivery only", "id stands for many persons", None)] * 13,
+        (110, 1, "linked", "shared claim number", 1),
     ]
-    births = study.mother_infant_linkage(spark, folder)
-    assert_rows(births.select("infant_id", "mother_id", "status", "reason", "n_candidates"), expected)
+    assert_rows(planted.select("infant_id", "mother_id", "status", "reason", "n_candidates"), expected)
 
 
-def test_every_infant_and_every_baby_is_accounted_for(spark_at_scale, dirty_folder):
-    linked = study.mother_infant_linkage(spark_at_scale, dirty_folder)
+def test_the_planted_gap_is_explained_with_a_birth_across_new_year(planted):
+    expected = [
+        (2020, "linked", "born and delivered in different years", 0, 1, -1),
+        (2021, "linked", "born and delivered in different years", 1, 0, 1),
+        (2021, "infant only", "no partner near that day", 1, 0, 1),
+        (2021, "delivery only", "mother's age unknown", 0, 1, -1),
+        (2021, "delivery only", "id stands for many persons", 0, 1, -1),
+        (2021, "infant not counted", "not enrolled in time", -1, 0, -1),
+        (2021, "baby not counted", "one episode counts per mother and year", 0, -1, 1),
+    ]
+    assert_rows(linkage.reconcile(planted).where("net_infants != 0"), expected)
+
+
+@pytest.mark.parametrize("tables", ["sample", "dirty at scale"])
+def test_everyone_is_accounted_for_and_the_ledger_gives_the_headline_counts(spark, spark_at_scale, dirty_folder, tables):
+    session, folder = (spark, data_folder("sf0.01")) if tables == "sample" else (spark_at_scale, dirty_folder)
+    linked = materialize(study.mother_infant_linkage(session, folder), "births")
     births = linked.collect()
-    infants = run_sql(dirty_folder, INFANTS)[1]
-    assert_rows([(row.infant_id,) for row in births if row.infant_id is not None], infants)
+    assert_rows([(row.infant_id,) for row in births if row.infant_id is not None], run_sql(folder, INFANTS)[1])
 
     rows = Counter((row.mother_id, row.episode_id) for row in births if row.mother_id is not None)
     by_claim = Counter((row.mother_id, row.episode_id) for row in births if row.reason == linkage.SHARED_CLAIM)
-    babies = Counter({(mother, episode): n for mother, episode, n in run_sql(dirty_folder, BABIES)[1]})
+    babies = Counter({(mother, episode): n for mother, episode, n in run_sql(folder, BABIES)[1]})
     assert rows == babies | by_claim
-    assert sum(row.net_infants for row in linkage.reconcile(linked).collect()) == len(infants) - rows.total()
+    links = [row for row in births if row.status == linkage.LINKED]
+    assert all(row.n_candidates == 1 for row in links)
+    assert run_sql(folder, COMMONEST_ID)[1][0][0] not in {row.mother_id for row in links}
+
+    sums = linkage.reconcile(linked).groupBy("year").sum("n_infants", "n_babies", "net_infants").collect()
+    assert_rows([row for row in sums if any(row[1:])], run_sql(folder, HEADLINE_COUNTS)[1])
