@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcohorts.operators.joins import lookup_join, selective_join
-from claimcohorts.operators.summaries import running_total
+from claimcohorts.operators.ranking import number_in_order
 from claimcohorts.plans.deliveries import IN_RANGE, UNKNOWN
 from claimcohorts.sources.scratch import materialize
 
 FOLDS = 5
 # A code counts as if this many average persons had it too, which silences rare codes.
 PRIOR_PERSONS = 10
-SCORE_DIGITS = 4
 
 log = logging.getLogger(__name__)
 
@@ -66,15 +65,16 @@ def score_persons(labels: DataFrame, codes: DataFrame, folds: int = FOLDS) -> Da
 def evaluate(scored: DataFrame) -> DataFrame:
     """One row: the area under the ROC curve, and how many persons of unknown age are expected to pass.
 
-    Scores are ranked after rounding, which bounds the table that is sorted. Ties count half.
+    The exact scores are ranked, in as many ranges as it takes. Ties count half.
     """
-    levels = scored.groupBy(F.round("score", SCORE_DIGITS).alias("level")).agg(
+    levels = scored.groupBy("score").agg(
         F.expr("count_if(label = 1) AS n_pass"),
         F.expr("count_if(label = 0) AS n_fail"),
         F.expr("count_if(label IS NULL) AS n_unknown"),
         F.expr("sum(if(label IS NULL, score, 0)) AS n_expected"),
     )
-    ranked = levels.withColumn("n_beaten", running_total("n_fail", "level") - F.col("n_fail") / 2)
+    failing_so_far = number_in_order(levels, [], [F.col("score")], weight="n_fail")
+    ranked = failing_so_far.withColumn("n_beaten", F.expr("position - n_fail / 2"))
     return ranked.selectExpr(
         "coalesce(sum(n_pass), 0) AS n_pass",
         "coalesce(sum(n_fail), 0) AS n_fail",

@@ -1,16 +1,18 @@
 """A Cox proportional hazards model for whole days and a few discrete terms.
 
-Subjects with the same terms and day are interchangeable. Spark reduces them to one cell each, and
-the fit runs on those cells, whose number depends on the terms and the follow-up, not on the cohort.
+Subjects with the same terms and day are interchangeable, so they are reduced to one stored cell each.
+Every Newton step is one aggregation over the cells, and only its single row of sums is collected.
 """
 
 from collections.abc import Mapping
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CELLS = 200_000
+from claimcohorts.sources.scratch import briefly_materialized
+
 MAX_NEWTON_STEPS = 200
 MAX_STEP = 2.0
 TOLERANCE = 1e-10
@@ -22,48 +24,58 @@ def fit_cox(subjects: DataFrame, terms: Mapping[str, Column], time: str, event:
     Ties are treated as by Breslow. ``ridge`` times half the squared coefficients is subtracted from
     the log partial likelihood, which gives a unique, finite fit even for a term that never varies.
     """
-    values = (term.cast("double").alias(f"_{name}") for name, term in terms.items())
-    cells = subjects.groupBy(time, *values).agg(F.count("*"), F.sum(event)).limit(MAX_CELLS + 1).collect()
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"the terms and days form more than {MAX_CELLS} cells; use fewer or coarser terms")
-    table = np.array(sorted(cells, reverse=True), dtype=float).reshape(-1, len(terms) + 3)
-    days, x, n_subjects, n_events = table[:, 0], table[:, 1:-2], table[:, -2], table[:, -1]
-    coefficients = _maximize(days, x, n_subjects, n_events, ridge) if cells else np.zeros(len(terms))
+    values = (term.cast("double").alias(f"x{number}") for number, term in enumerate(terms.values()))
+    sizes = (F.count("*").alias("n_subjects"), F.sum(event).alias("n_events"))
+    with briefly_materialized(subjects.groupBy(F.col(time).alias("day"), *values).agg(*sizes), "cells") as cells:
+        n_subjects, n_events = (total or 0 for total in cells.selectExpr("sum(n_subjects)", "sum(n_events)").first())
+        coefficients = _maximize(cells, len(terms), ridge) if n_events else np.zeros(len(terms))
 
     ratios = F.map_from_arrays(F.lit(list(terms)), F.lit(np.exp(coefficients).tolist()))
     return subjects.sparkSession.range(1, numPartitions=1).select(
         F.explode(ratios).alias("term", "hazard_ratio"),
-        F.lit(int(n_subjects.sum())).cast("bigint").alias("n_subjects"),
-        F.lit(int(n_events.sum())).cast("bigint").alias("n_events"),
+        F.lit(n_subjects).cast("bigint").alias("n_subjects"),
+        F.lit(n_events).cast("bigint").alias("n_events"),
     )
 
 
-def _maximize(
-    days: np.ndarray, x: np.ndarray, n_subjects: np.ndarray, n_events: np.ndarray, ridge: float
-) -> np.ndarray:
-    """Newton's method with step halving, on cells sorted from the last day to the first."""
-    # In that order a day's risk set is a running sum, taken up to the last cell of the day.
-    end_of_day = np.searchsorted(-days, -days, side="right") - 1
+def _maximize(cells: DataFrame, n_terms: int, ridge: float) -> np.ndarray:
+    """Newton's method with step halving."""
 
-    def evaluate(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        risk = n_subjects * np.exp(x @ beta)
-        at_risk = np.cumsum(risk)[end_of_day]
-        mean = np.cumsum(risk[:, None] * x, axis=0)[end_of_day] / at_risk[:, None]
-        square = np.cumsum(np.einsum("i,ij,ik->ijk", risk, x, x), axis=0)[end_of_day] / at_risk[:, None, None]
-        covariance = square - np.einsum("ij,ik->ijk", mean, mean)
-        value = n_events @ (x @ beta - np.log(at_risk)) - ridge * (beta @ beta) / 2
-        gradient = n_events @ (x - mean) - ridge * beta
-        information = np.einsum("i,ijk->jk", n_events, covariance) + ridge * np.eye(len(beta))
-        return value, gradient, information
+    def penalized(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        value, gradient, information = _partial_likelihood(cells, beta)
+        return value - ridge * (beta @ beta) / 2, gradient - ridge * beta, information + ridge * np.eye(n_terms)
 
-    beta = np.zeros(x.shape[1])
+    beta = np.zeros(n_terms)
+    value, gradient, information = penalized(beta)
     for _ in range(MAX_NEWTON_STEPS):
-        value, gradient, information = evaluate(beta)
         step = np.linalg.solve(information, gradient)
         if (size := np.abs(step).max()) < TOLERANCE:
             return beta
         step *= min(1.0, MAX_STEP / size)
-        while evaluate(beta + step)[0] < value - TOLERANCE * (1 + abs(value)):
+        while (reached := penalized(beta + step))[0] < value - TOLERANCE * (1 + abs(value)):
             step /= 2
-        beta = beta + step
+        beta, (value, gradient, information) = beta + step, reached
     raise ArithmeticError("the hazard model did not converge")
+
+
+def _partial_likelihood(cells: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The log partial likelihood at ``beta``, its gradient and its information matrix."""
+    terms = [f"x{number}" for number in range(len(beta))]
+    pairs = list(combinations_with_replacement(terms, 2))
+    predictor = sum(coefficient * F.col(term) for coefficient, term in zip(beta.tolist(), terms, strict=True))
+    factors = {"risk": "1", **{f"risk_{x}": x for x in terms}, **{f"risk_{x}_{y}": f"{x} * {y}" for x, y in pairs}}
+    observed = ["sum(n_events) AS n", *(f"sum(n_events * {x}) AS observed_{x}" for x in ("predictor", *terms))]
+    # Those at risk on a day are those of that day and all later ones. The window sees one row per day.
+    at_risk = [
+        f"sum(sum(n_subjects * exp(predictor) * {factor})) OVER (ORDER BY day DESC) AS {name}"
+        for name, factor in factors.items()
+    ]
+    days = cells.withColumn("predictor", predictor).groupBy("day").agg(*map(F.expr, [*observed, *at_risk]))
+    value, *sums = days.selectExpr(
+        "sum(observed_predictor - n * ln(risk))",
+        *(f"sum(observed_{x} - n * risk_{x} / risk)" for x in terms),
+        *(f"sum(n * (risk_{x}_{y} - risk_{x} * risk_{y} / risk) / risk)" for x, y in pairs),
+    ).first()
+    information, upper = np.zeros((len(terms), len(terms))), np.triu_indices(len(terms))
+    information[upper] = information[upper[::-1]] = sums[len(terms) :]
+    return value, np.array(sums[: len(terms)]), information

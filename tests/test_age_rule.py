@@ -25,7 +25,7 @@ def test_unseen_persons_are_ranked_well_and_the_quality_is_reported(spark, caplo
     assert auc_over_all_pairs(scored) >= 0.9
     assert "auc" in caplog.text
     evaluation = deliveries.age_rule_evaluation(spark, data_folder("sf0.01")).first()
-    assert evaluation.auc == pytest.approx(auc_over_all_pairs(scored), abs=0.002)
+    assert evaluation.auc == pytest.approx(auc_over_all_pairs(scored), abs=1e-9)
     assert evaluation.n_unknown_expected_to_pass == pytest.approx(sum(r.score for r in scored if r.label is None))
 
 

@@ -63,8 +63,7 @@ def test_a_term_that_separates_the_outcomes_still_has_a_finite_fit(spark):
     assert abs(gradient_infant_by_infant(np.array(subjects, dtype=float), np.log([fitted.hazard_ratio]))[0]) < 1e-6
 
 
-def test_terms_that_form_too_many_cells_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(hazards, "MAX_CELLS", 10)
-    subjects = spark.range(20).selectExpr("id", "1 AS time", "1 AS event")
-    with pytest.raises(ValueError, match="cells"):
-        hazards.fit_cox(subjects, {"x": F.col("id")}, "time", "event")
+def test_a_term_with_another_value_for_every_subject_is_fitted(spark):
+    subjects = spark.range(300).selectExpr("id % 17 AS time", "int(id % 3 > 0) AS event", "sin(id) + time / 9 AS x")
+    (fitted,) = hazards.fit_cox(subjects, {"x": F.col("x")}, "time", "event").collect()
+    assert abs(gradient_infant_by_infant(np.array(subjects.collect()), np.log([fitted.hazard_ratio]))[0]) < 1e-6
