@@ -66,7 +66,7 @@ def remove_repeated_passages(
     keyed = _with_variant(docs.drop("removed_spans"), variant)
     texts = keyed.select(F.col("doc_id").cast("bigint"), F.col(variant).alias("variant"), "text")
     texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes))
-    repeats = _repeated_windows(texts, _plan_exchange(texts, Shape(min_bytes), cell_bytes, fan_out))
+    repeats = _repeated_windows(texts, plan_exchange(texts, Shape(min_bytes), cell_bytes, fan_out))
     # As a set, a document's spans are bounded by its length however often its row is repeated.
     gathered = repeats.groupBy("doc_id", "variant").agg(F.collect_set(F.expr("shiftleft(start, 32) | end")).alias("both"))
     spans = F.expr("transform(`both`, span -> struct(shiftright(span, 32) AS start, span & 4294967295 AS end))")
@@ -145,7 +145,7 @@ def _with_variant(docs: DataFrame, variant: str) -> DataFrame:
     return marked.withColumn(variant, F.when(F.col(variant).isNotNull(), F.xxhash64("text")).otherwise(0))
 
 
-def _plan_exchange(texts: DataFrame, shape: Shape, cell_bytes: int, fan_out: int) -> Exchange:
+def plan_exchange(texts: DataFrame, shape: Shape, cell_bytes: int, fan_out: int) -> Exchange:
     spark = texts.sparkSession
     ship_package(spark)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
