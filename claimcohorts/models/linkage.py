@@ -35,7 +35,7 @@ SHARED_ID = "id stands for many persons"
 
 # An id that goes beyond one of these in the study period is a placeholder, not one woman.
 MOST_EPISODES = 12
-MOST_DELIVERY_CLAIMS = 200
+MOST_DELIVERY_CLAIMS = 100
 MOST_DATES_OF_BIRTH = 10
 
 INFANT = ("infant_id", "dob", "infant_ins", "infant_doubt", "infant_uncounted")
