@@ -20,11 +20,13 @@ from claimcohorts.llm.tokenizing import tokenizer_file
 from claimcohorts.llm.toxicity import fit_severity_model, grade_toxicity
 from claimcohorts.sources.scratch import materialize
 
+_OWN = "own_"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a severity model calls toxic. It is fitted on those of these documents that have a label."""
     model = fit_severity_model(docs, read_table(spark, sf_dir, "labels"), "toxic", split_highest=N_TOXIC_GRADES)
-    return grade_toxicity(_wrapped(docs), model).where("NOT toxic").select("document.*")
+    return _restored(grade_toxicity(_set_aside(docs), model).where("NOT toxic"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,16 +36,15 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote the benchmark. They go whole, since the text around a question often answers it."""
-    found = find_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
-    return found.where("NOT contaminated").select("document.*")
+    found = find_contamination(_set_aside(docs), read_table(spark, sf_dir, "benchmark"))
+    return _restored(found.where("NOT contaminated"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked and ``n_chars`` set anew where the text changed."""
-    scanned = scan_for_secrets(_wrapped(docs), fit_secret_filter(starter_findings(spark)), path="document.source")
-    n_chars = F.when(F.col("n_secrets") > 0, F.length("redacted")).otherwise(F.col("document.n_chars"))
-    document = F.col("document").withField("text", F.col("redacted")).withField("n_chars", n_chars)
-    return scanned.select(document.alias("document")).select("document.*")
+    scanned = scan_for_secrets(_set_aside(docs), fit_secret_filter(starter_findings(spark)), path=f"{_OWN}source")
+    n_chars = F.when(F.col("n_secrets") > 0, F.length("redacted")).otherwise(F.col(f"{_OWN}n_chars"))
+    return _restored(scanned.withColumns({f"{_OWN}text": F.col("redacted"), f"{_OWN}n_chars": n_chars}))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,6 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """The text beside the whole row as ``document``, where no column that an operator adds can replace its own."""
-    return docs.select("text", F.struct("*").alias("document"))
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The ``text``, and every column under a name that no column added by an operator can replace."""
+    return docs.toDF(*(_OWN + name for name in docs.columns)).withColumn("text", F.col(f"{_OWN}text"))
+
+
+def _restored(rows: DataFrame) -> DataFrame:
+    own = rows.drop(*(name for name in rows.columns if not name.startswith(_OWN)))
+    return own.toDF(*(name.removeprefix(_OWN) for name in own.columns))
