@@ -1,8 +1,8 @@
 """Merging late data into stored episodes and infant records.
 
-A merge is given the source tables as they now stand, and the ``arrivals``: those of their rows that
-are new. The arrivals only say what to recompute, so merging them a second time changes nothing. The
-result table changes in one step at the end, so a merge that stops leaves its old version. A merge
+A merge is given the source tables as they now stand, and the ``arrivals``: those of the claim rows
+that are new. The arrivals only say what to recompute, so merging them a second time changes nothing.
+The result table changes in one step at the end, so a merge that stops leaves its old version. A merge
 returns the comparison of the two versions, which is computed only if it is read.
 """
 
@@ -14,26 +14,23 @@ from pyspark.sql import functions as F
 
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.operators.changes import compare_versions
-from claimcohorts.operators.joins import lookup_join
-from claimcohorts.plans.deliveries import CLAIM, EPISODE, DeliveryJob, find_code_hits
-from claimcohorts.plans.infants import SPINE_COLUMNS, InfantJob, birth_spine
+from claimcohorts.operators.joins import selective_join
+from claimcohorts.plans.deliveries import CLAIM, EPISODE, DeliveryJob
+from claimcohorts.plans.infants import SPINE_COLUMNS, InfantJob, birth_spine, covered_months
 from claimcohorts.sources.incremental import KeyedTable
 from claimcohorts.sources.scratch import materialize
-from claimcohorts.sources.tables import CODED_CLAIMS, Sources
+from claimcohorts.sources.tables import CLAIM_TABLES, Sources
+
+ENROLLMENT_DIGEST = "enrollment_digest"
 
 
 def arrivals_since(sources: Sources, since: date) -> Sources:
-    """The claim rows loaded from ``since`` on, and the enrollment of that month and later."""
-    is_new = {
-        "med_dx": F.col("load_dt") >= since,
-        "medical_adj": F.col("load_dt") >= since,
-        "agg_yrmon_plan": F.col("yrmon") >= since.year * 100 + since.month,
-    }
-    return Sources(sources.spark, lambda table: sources[table].where(is_new[table]))
+    """The claim rows loaded from ``since`` on. Rows without a load date count as old."""
+    return Sources(sources.spark, lambda table: sources[table].where(F.col("load_dt") >= since), sources.id_types)
 
 
-def _keys_in(arrivals: Sources, tables: tuple[str, ...], key: list[str]) -> DataFrame:
-    return reduce(DataFrame.union, (arrivals[table].select(*key) for table in tables)).distinct()
+def _keys_in(arrivals: Sources, key: list[str]) -> DataFrame:
+    return reduce(DataFrame.union, (arrivals[table].select(*key) for table in CLAIM_TABLES)).distinct()
 
 
 class EpisodeTable:
@@ -58,16 +55,19 @@ class EpisodeTable:
         smaller than a person can be replaced. The code lists and dates of birth must be unchanged.
         """
         before = self.read()
-        all_hits = find_code_hits(*(sources[name] for name in CODED_CLAIMS))
-        touched_claims = _keys_in(arrivals, ("med_dx", "medical_adj"), CLAIM)
-        job = DeliveryJob(sources, self.config)
-        job.code_hits = materialize(lookup_join(all_hits, touched_claims, CLAIM, "left_semi", costly=True), "hits")
-        redated = job.spanned_hits
+        touched = materialize(_keys_in(arrivals, CLAIM), "claims")
+
+        def of_touched_claims(table: str) -> DataFrame:
+            rows = sources.of_persons(table, touched)
+            return selective_join(rows, touched, CLAIM, "left_semi", sources.heavy_ids(table))
+
+        lines = materialize(of_touched_claims("medical_adj"), "lines")
+        narrowed = sources.replacing(med_dx=of_touched_claims("med_dx"), medical_adj=lines)
+        redated = DeliveryJob(narrowed, self.config).spanned_hits
         self._hits.replace(redated.select(*CLAIM).distinct(), redated)
 
         persons = redated.select("pers_id").distinct()
-        their_hits = materialize(lookup_join(self._hits.read(), persons, ["pers_id"], "left_semi"), "hits")
-        self._episodes.replace(persons, self._summaries(sources, their_hits))
+        self._episodes.replace(persons, self._summaries(sources, materialize(self._hits.rows_of(persons), "hits")))
         return compare_versions(before, self.read(), EPISODE)
 
     def _summaries(self, sources: Sources, spanned_hits: DataFrame) -> DataFrame:
@@ -77,31 +77,41 @@ class EpisodeTable:
 
 
 class InfantTable:
-    """Stored infant records."""
+    """Stored infant records.
+
+    Enrollment rows carry no load date, and months are often backdated or corrected. Each record is
+    therefore stored with a digest of the infant's enrollment, which every merge computes anew.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, config: StudyConfig = DEFAULTS):
         self.config = config
         self._records = KeyedTable(spark, f"{folder}/infant_records", ["pers_id"])
 
     def read(self) -> DataFrame:
-        return self._records.read()
+        return self._records.read().drop(ENROLLMENT_DIGEST)
 
     def build(self, sources: Sources) -> None:
-        self._records.write(InfantJob(sources, self.config).records)
+        self._records.write(self._records_of(sources, materialize(self._spine_with_digests(sources), "infants")))
 
     def merge(self, sources: Sources, arrivals: Sources) -> DataFrame:
-        """Rebuild the infants who are new, got a new row, or whose date of birth has changed.
+        """Rebuild the infants who are new, got a new claim row, or whose enrollment or date of birth has changed.
 
         Someone who no longer belongs to the spine, say because a second date turned up, is removed.
         """
-        before = self.read()
-        spine = birth_spine(sources["dob"], self.config)
-        with_news = _keys_in(arrivals, ("med_dx", "medical_adj", "agg_yrmon_plan"), ["pers_id"])
-        compared = compare_versions(before.select(*SPINE_COLUMNS), spine, ["pers_id"])
-        marked = compared.join(with_news.withColumn("has_news", F.lit(True)), "pers_id", "left")
+        stored, now = self._records.read(), self._spine_with_digests(sources)
+        compared = compare_versions(stored.select(*now.columns), now, ["pers_id"])
+        marked = compared.join(_keys_in(arrivals, ["pers_id"]).withColumn("has_news", F.lit(True)), "pers_id", "left")
         affected = materialize(marked.where("has_news OR action != 'keep'"), "infants")
+        self._records.replace(affected, self._records_of(sources, affected.where("action != 'delete'")))
+        return compare_versions(stored, self.read(), ["pers_id"])
+
+    def _spine_with_digests(self, sources: Sources) -> DataFrame:
+        spine = birth_spine(sources["dob"], self.config)
+        months = covered_months(sources["agg_yrmon_plan"], spine, self.config, sources.heavy_ids("agg_yrmon_plan"))
+        digest = F.xxhash64(F.count("*"), F.sum(F.xxhash64(*months.columns).cast("decimal(38)")))
+        return spine.join(months.groupBy("pers_id").agg(digest.alias(ENROLLMENT_DIGEST)), "pers_id", "left")
 
+    def _records_of(self, sources: Sources, infants: DataFrame) -> DataFrame:
         job = InfantJob(sources, self.config)
-        job.spine = affected.where("action != 'delete'").select(*SPINE_COLUMNS)
-        self._records.replace(affected, job.records)
-        return compare_versions(before, self.read(), ["pers_id"])
+        job.spine = infants.select(*SPINE_COLUMNS)
+        return job.records.join(infants.select("pers_id", ENROLLMENT_DIGEST), "pers_id")

@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +24,9 @@ class FileSystem:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 
+    def folders_in(self, folder: str) -> list[str]:
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder)) if status.isDirectory()]
+
     def signature(self, path: str) -> str:
         """Text that changes when a file or a folder of files is rewritten or added to."""
         content = self._fs.getContentSummary(self._path(path))
@@ -43,26 +47,45 @@ class FileSystem:
         """Create a new file that appears whole or not at all."""
         folder, _, name = path.rpartition("/")
         draft = self._path(f"{folder}/.{name}.{uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        self._write(draft, content, overwrite=False)
+        if not self._fs.rename(draft, self._path(path)):
+            raise OSError(f"could not create {path}")
+
+    def update_text(self, path: str, text: str) -> None:
+        """Write a file in place. A reader may catch it half written."""
+        self._write(self._path(path), text.encode(), overwrite=True)
+
+    def _write(self, file: JavaObject, content: bytes, overwrite: bool) -> None:
+        stream = self._fs.create(file, overwrite)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path(path)):
-            raise OSError(f"could not create {path}")
 
 
-class TemporaryFolder(FileSystem):
+class OwnFolder(FileSystem):
+    """A folder that did not exist before this object, and so may be removed through it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists(path):
+            raise FileExistsError(f"{path} already exists")
+        self.path = path
+        self._own_folder = self._path(path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._own_folder, True)
+
+
+class TemporaryFolder(OwnFolder):
     """A uniquely named folder that this object creates. It is removed when the application ends, at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, parent)
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-        self._own_folder = self._path(self.path)
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
         if not self._fs.mkdirs(self._own_folder):
             raise OSError(f"could not create {self.path}")
         self._fs.deleteOnExit(self._own_folder)
 
     def remove(self) -> None:
-        self._fs.delete(self._own_folder, True)
+        super().remove()
         self._fs.cancelDeleteOnExit(self._own_folder)

@@ -1,79 +1,119 @@
 """Stored tables that take in changes without being rewritten.
 
-Each change is one version that holds only a part. Once more than ``max_parts`` have piled up on the
-last whole version, the table is written whole again.
+Rows lie in shards by a hash of their first key column. A change adds one part to each shard that it
+touches, and reading some keys opens only their shards. A shard that has gathered too many parts is
+written whole again, on its own.
 """
 
+from collections import Counter
 from collections.abc import Sequence
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from claimcohorts.operators.joins import lookup_join
-from claimcohorts.sources.store import Table, Version
+from claimcohorts.operators.joins import lookup_join, selective_join
+from claimcohorts.sources.store import VersionedFolder
 
 MAX_PARTS = 16
 
 
-class BatchLog(Table):
-    """An append-only table with one part per batch of a stream."""
+class Part(NamedTuple):
+    """The rows that one version wrote into one shard."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_parts: int = MAX_PARTS):
+    folder: str
+    shard: int
+    is_change: bool
+
+
+class ShardedTable(VersionedFolder):
+    """Each version's marker lists all parts in force. ``n_shards`` is fixed by the first write, by default per core."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str], max_parts: int = MAX_PARTS, n_shards: int | None = None
+    ):
         super().__init__(spark, folder)
+        self.key = list(key)
         self.max_parts = max_parts
+        stored = self.newest().details["n_shards"] if self.exists() else None
+        self.n_shards = stored or n_shards or spark.sparkContext.defaultParallelism
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch and return it as stored. The latest batch may be replayed, and then takes its own place."""
-        earlier = [version for version in self._batches() if version.details["tag"] != str(batch_id)]
-        if len(earlier) > self.max_parts:
-            self.write(self._scan(*earlier))
-        return self._scan(self._add_rows(rows, whole=False, tag=str(batch_id)))
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Replace the table with ``rows`` and return them as stored."""
+        return self._scan(self._add_parts(rows, rows.schema, kept=[], is_change=False))
 
     def read(self) -> DataFrame:
-        return self._scan(self.newest(), *self._batches()[1:])
-
-    def _batches(self) -> list[Version]:
-        newest_of_batch: dict[str | None, Version] = {}
-        for version in self.versions_in_force():
-            newest_of_batch.setdefault(version.details["tag"], version)
-        return list(newest_of_batch.values())
-
+        return self._rows_in(self.parts())
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows of these distinct values of the first key column, or of several. ``keys`` is read more than once."""
+        shards = {row[0] for row in keys.select(self._shard()).distinct().collect()}
+        rows = self._rows_in([part for part in self.parts() if part.shard in shards])
+        return selective_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+
+    def parts(self) -> list[Part]:
+        return [Part(*part) for part in self.newest().details["parts"]]
+
+    def _rows_in(self, parts: Sequence[Part]) -> DataFrame:
+        return self._scan(parts)
+
+    def _add_change(self, rows: DataFrame, schema: StructType, tag: str | None = None) -> None:
+        parts = self.parts() if self.exists() else []
+        # The limit differs from shard to shard, so that they do not all fall due with the same change.
+        counts, spread = Counter(part.shard for part in parts), self.max_parts // 2 + 1
+        due = {shard for shard, n_parts in counts.items() if n_parts > self.max_parts - shard % spread}
+        if due:
+            merged = self._rows_in([part for part in parts if part.shard in due])
+            parts = self._add_parts(merged, schema, [part for part in parts if part.shard not in due], is_change=False)
+        self._add_parts(rows, schema, parts, is_change=True, tag=tag)
+
+    def _add_parts(
+        self, rows: DataFrame, schema: StructType, kept: Sequence[Part], is_change: bool, tag: str | None = None
+    ) -> list[Part]:
+        def write(path: str) -> dict:
+            # As a rebalance, the shuffle splits the shard of a heavy key among several writers.
+            gathered = rows.withColumn("shard", self._shard()).hint("rebalance", F.col("shard"))
+            gathered.sortWithinPartitions("shard", *self.key).write.partitionBy("shard").parquet(path)
+            version = path.removeprefix(f"{self.folder}/")
+            shards = [name.removeprefix("shard=") for name in self.files.names_in(path) if name.startswith("shard=")]
+            return {"parts": [*kept, *(Part(f"{version}/shard={shard}", int(shard), is_change) for shard in shards)]}
+
+        return self._add_version(write, schema=schema.jsonValue(), n_shards=self.n_shards, tag=tag).details["parts"]
+
+    def _scan(self, parts: Sequence[Part], more_columns: str = "") -> DataFrame:
+        schema = StructType.fromJson(self.newest().details["schema"]).toNullable().toDDL() + more_columns
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part.folder}" for part in parts))
+
+    def _shard(self) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.n_shards))
+
+
+class BatchLog(ShardedTable):
+    """An append-only table of the batches of a stream."""
 
-class KeyedTable(Table):
-    """A table in which all rows of a key are replaced together. Keys must not be null.
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch and return it as stored. The latest batch may be replayed, and is then not added again."""
+        if not self.is_tagged(str(batch_id)):
+            self._add_change(rows, rows.schema, tag=str(batch_id))
+        version = f"{self.newest().path}/"
+        return self._scan([part for part in self.parts() if f"{self.folder}/{part.folder}".startswith(version)])
 
-    A part names the keys that it replaces and holds their new rows, so it costs as much as the change
-    and takes effect whole or not at all. Reading overlays the parts on the last whole version.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_parts: int = MAX_PARTS):
-        super().__init__(spark, folder)
-        self.key = list(key)
-        self.max_parts = max_parts
+class KeyedTable(ShardedTable):
+    """A table in which all rows of a key are replaced together. Keys must not be null."""
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows of ``keys``. A key without new rows leaves the table."""
-        n_versions = len(self.versions_in_force())
-        if n_versions == 0:
-            self.write(rows)
-            return
-        removals = keys.select(*self.key, F.lit(False).alias("_is_row"))
-        part = rows.withColumn("_is_row", F.lit(True)).unionByName(removals, allowMissingColumns=True)
-        self._add_rows(part, whole=False)
-        if n_versions > self.max_parts:
-            self.write(self.read())
-
-    def read(self) -> DataFrame:
-        if self.newest().details["whole"]:
-            return super().read()
-        *parts, whole = self.versions_in_force()
-        numbered = (self._scan(part).withColumn("_version", F.lit(part.number)) for part in parts)
-        changes = reduce(DataFrame.unionByName, numbered)
-        last_change = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        changed = changes.where("_is_row")
-        if len(parts) > 1:
-            changed = lookup_join(changed, last_change, [*self.key, "_version"], "left_semi")
-        rows = self._scan(whole)
-        untouched = lookup_join(rows, last_change.select(*self.key), self.key, "left_anti")
-        return untouched.select(*rows.columns).union(changed.select(*rows.columns))
+        """Make ``rows`` the only rows of ``keys``, in one step. A key without new rows leaves the table."""
+        removals = keys.select(*self.key, F.lit(True).alias("_is_removal"))
+        change = rows.unionByName(removals, allowMissingColumns=True)
+        self._add_change(change.withColumn("_after", F.lit(self._last_number())), rows.schema)
+
+    def _rows_in(self, parts: Sequence[Part]) -> DataFrame:
+        if not (changes := [part for part in parts if part.is_change]):
+            return self._scan(parts)
+        marks = ", _after int, _is_removal boolean"
+        last_change = self._scan(changes, marks).groupBy(*self.key).agg(F.max("_after").alias("_last"))
+        marked = self._scan(parts, marks)
+        current = lookup_join(marked, last_change, self.key, "left").where("_after <=> _last AND _is_removal IS NULL")
+        return current.select(*marked.columns).drop("_after", "_is_removal")

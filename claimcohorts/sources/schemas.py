@@ -53,9 +53,13 @@ class SourceError(ValueError):
     """An input cannot be used as it is."""
 
 
-def schema_of(table: str) -> str:
+def declared_columns(table: str, id_types: Mapping[str, str] | None = None) -> dict[str, str]:
+    return {column: (id_types or {}).get(column, kind) for column, kind in SCHEMAS[table].items()}
+
+
+def schema_of(table: str, id_types: Mapping[str, str] | None = None) -> str:
     """A table's declared schema as DDL, for readers that cannot infer one."""
-    return ", ".join(f"`{column}` {kind}" for column, kind in SCHEMAS[table].items())
+    return ", ".join(f"`{column}` {kind}" for column, kind in declared_columns(table, id_types).items())
 
 
 def conform(rows: DataFrame, table: str, id_types: Mapping[str, str] | None = None) -> DataFrame:
@@ -64,7 +68,7 @@ def conform(rows: DataFrame, table: str, id_types: Mapping[str, str] | None = No
     Columns that are not declared pass through. A reader that is merely given a schema would fill a
     missing column with nulls, and the study would run on and count nobody; here that is an error.
     """
-    declared = {column: (id_types or {}).get(column, kind) for column, kind in SCHEMAS[table].items()}
+    declared = declared_columns(table, id_types)
     found = {column.lower(): kind for column, kind in rows.dtypes}
     if missing := [column for column in declared if column not in found and column not in OPTIONAL_COLUMNS]:
         raise SourceError(f"{table} lacks required columns: {', '.join(missing)}")

@@ -3,12 +3,15 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcohorts.session import is_single_process
 from claimcohorts.sources.filesystem import TemporaryFolder
 
+_passing_folders: ContextVar[list[TemporaryFolder]] = ContextVar("passing_folders")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
@@ -21,22 +24,29 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     The copy is a Parquet table on shared storage. It survives the loss of executors and, unlike a
     checkpoint, gives later steps column pruning and the table's true size to plan their joins by.
     """
-    return _copy_into(scratch_folder(rows.sparkSession, purpose), rows)
+    folder = _new_folder(rows.sparkSession, purpose)
+    _passing_folders.get([]).append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
 @contextmanager
-def briefly_materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, so that a long-running stream leaves no copies behind."""
-    folder = _new_folder(rows.sparkSession, purpose)
+def passing_scratch() -> Iterator[None]:
+    """Remove at the end of a block all that this thread has materialized in it, as a long-running stream must."""
+    token = _passing_folders.set(folders := [])
     try:
-        yield _copy_into(folder.path, rows)
+        yield
     finally:
-        folder.remove()
+        _passing_folders.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
-def _copy_into(folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+@contextmanager
+def briefly_materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, which is a `passing_scratch`."""
+    with passing_scratch():
+        yield materialize(rows, purpose)
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:

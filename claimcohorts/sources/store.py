@@ -2,24 +2,31 @@
 
 Each write goes to a new numbered folder, and a marker file written last makes that folder the
 table. A job that stops halfway therefore leaves the previous version in force, readers never see a
-mixture, and nothing is overwritten or deleted. Old versions are left to the site's retention rules.
+mixture, and no rows are overwritten. A writer may free the versions that it wrote and then replaced
+itself. All other old versions are only listed, for the site's retention job.
 """
 
 import json
 import logging
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimcohorts.sources.buckets import Buckets
-from claimcohorts.sources.filesystem import FileSystem
+from claimcohorts.sources.filesystem import FileSystem, OwnFolder
 
 MARKER = "_FINISHED.json"
+# Written before each further version, so that readers need not list them all. If it is missing or broken, they do.
+LAST_STARTED = "_LAST_STARTED.json"
+VERSION_NAME = re.compile(r"v\d{6,}")
 
 log = logging.getLogger(__name__)
 
@@ -40,51 +47,63 @@ class VersionedFolder:
         self.spark = spark
         self.folder = folder
         self.files = FileSystem(spark, folder)
-
-    def versions(self) -> Iterator[Version]:
-        """The finished versions, newest first."""
-        for number in sorted(self._numbers_taken(), reverse=True):
-            marker = f"{self._path_of(number)}/{MARKER}"
-            if self.files.exists(marker):
-                yield Version(number, self._path_of(number), json.loads(self.files.read_text(marker)))
-
-    def versions_in_force(self) -> list[Version]:
-        """The finished versions that make up the content, newest first, back to the last whole one."""
-        in_force = []
-        for version in self.versions():
-            in_force.append(version)
-            if version.details["whole"]:
-                break
-        return in_force
-
-    def obsolete_folders(self) -> list[str]:
-        """Replaced and abandoned versions, which can be deleted once their last reader is done."""
-        oldest_needed = min((version.number for version in self.versions_in_force()), default=0)
-        return [self._path_of(number) for number in sorted(self._numbers_taken()) if number < oldest_needed]
+        self._written: dict[str, OwnFolder] = {}
 
     def newest(self) -> Version:
-        for version in self.versions():
+        if version := self._find_newest():
             return version
         raise FileNotFoundError(f"{self.folder} holds no finished version")
 
     def exists(self) -> bool:
-        return any(self.versions())
+        return self._find_newest() is not None
 
     def is_tagged(self, tag: str) -> bool:
         """Whether the newest version was written under ``tag``, so that a restart can keep it."""
-        return self.exists() and self.newest().details.get("tag") == tag
+        version = self._find_newest()
+        return version is not None and version.details.get("tag") == tag
 
-    def _add_version(self, write: Callable[[str], None], whole: bool = True, **details: Any) -> Version:
-        details["whole"] = whole
-        number = max(self._numbers_taken(), default=0) + 1
+    def obsolete_folders(self) -> list[str]:
+        """Replaced and abandoned versions or parts of them, which can be deleted once their last reader is done."""
+        if not (newest := self._find_newest()):
+            return []
+        needed = {f"{self.folder}/{folder}" for folder, *_ in newest.details.get("parts", [])}
+        partly_needed = {path.rpartition("/")[0] for path in needed}
+        older = {self._path_of(number) for number in self._numbers_taken() if number < newest.number}
+        parts = {f"{path}/{name}" for path in partly_needed for name in self.files.folders_in(path)}
+        return sorted((older - partly_needed) | (parts - needed))
+
+    def free_replaced(self) -> None:
+        """Remove the obsolete versions that this very object wrote."""
+        for path in self._written.keys() & self.obsolete_folders():
+            self._written.pop(path).remove()
+
+    def _add_version(self, write: Callable[[str], dict | None], **details: Any) -> Version:
+        """``write`` fills a new folder, and may return further details for its marker."""
+        number = self._last_number() + 1
         path = self._path_of(number)
-        write(path)
+        self._written[path] = OwnFolder(self.spark, path)
+        if number > 1:
+            self.files.update_text(f"{self.folder}/{LAST_STARTED}", json.dumps({"version": number}))
+        details |= write(path) or {}
         self.files.create_text(f"{path}/{MARKER}", json.dumps(details))
         log.info("stored %s", path)
         return Version(number, path, details)
 
+    def _find_newest(self) -> Version | None:
+        for number in range(self._last_number(), 0, -1):
+            if self.files.exists(marker := f"{self._path_of(number)}/{MARKER}"):
+                return Version(number, self._path_of(number), json.loads(self.files.read_text(marker)))
+        return None
+
+    def _last_number(self) -> int:
+        """The highest number taken, by a finished version or not."""
+        with suppress(ValueError, Py4JJavaError):
+            if self.files.exists(note := f"{self.folder}/{LAST_STARTED}"):
+                return json.loads(self.files.read_text(note))["version"]
+        return max(self._numbers_taken(), default=0)
+
     def _numbers_taken(self) -> list[int]:
-        return [int(name[1:]) for name in self.files.names_in(self.folder) if re.fullmatch(r"v\d{6,}", name)]
+        return [int(name[1:]) for name in self.files.names_in(self.folder) if VERSION_NAME.fullmatch(name)]
 
     def _path_of(self, number: int) -> str:
         return f"{self.folder}/v{number:06d}"
@@ -95,12 +114,14 @@ class Table(VersionedFolder):
 
     def write(self, rows: DataFrame, tag: str | None = None, buckets: Buckets | None = None) -> DataFrame:
         """Replace the table with ``rows`` and return them as stored."""
-        return self._scan(self._add_rows(rows, whole=True, tag=tag, buckets=buckets))
+        write = partial(buckets.write, rows) if buckets else rows.write.parquet
+        layout = asdict(buckets) if buckets else None
+        return self._scan(self._add_version(write, schema=rows.schema.jsonValue(), tag=tag, buckets=layout))
 
     def read(self) -> DataFrame:
         """The table's rows. Files are split among tasks by size, whatever their layout."""
         version = self.newest()
-        if not version.details["whole"]:
+        if "parts" in version.details:
             raise ValueError(f"{self.folder} is kept in parts; open it as a KeyedTable or a BatchLog")
         return self._scan(version)
 
@@ -126,17 +147,15 @@ class Table(VersionedFolder):
         is_heavy = key.isNull() | key.isin(sorted(set(heavy_keys) - {None}))
         return self.read_bucketed().where(~is_heavy), self.read().where(is_heavy)
 
-    def _add_rows(
-        self, rows: DataFrame, whole: bool, tag: str | None = None, buckets: Buckets | None = None
-    ) -> Version:
-        return self._add_version(
-            (lambda path: buckets.write(rows, path)) if buckets else rows.write.parquet,
-            schema=rows.schema.jsonValue(),
-            whole=whole,
-            tag=tag,
-            buckets=asdict(buckets) if buckets else None,
-        )
-
-    def _scan(self, *versions: Version) -> DataFrame:
-        schema = StructType.fromJson(versions[0].details["schema"])
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+    def _scan(self, version: Version) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(version.details["schema"])).parquet(version.path)
+
+
+def obsolete_folders_below(spark: SparkSession, folder: str) -> Iterator[str]:
+    """`VersionedFolder.obsolete_folders` of every table and report in a folder or below it."""
+    names = sorted(FileSystem(spark, folder).folders_in(folder))
+    if any(map(VERSION_NAME.fullmatch, names)):
+        yield from VersionedFolder(spark, folder).obsolete_folders()
+    else:
+        for name in names:
+            yield from obsolete_folders_below(spark, f"{folder}/{name}")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimcohorts.operators.codes import CPT, ICD_10_CM
+from claimcohorts.operators.codes import ICD_10_CM
+from claimcohorts.operators.joins import selective_join
 from claimcohorts.plans.deliveries import (
     CLAIM,
     CLAIM_SPAN,
@@ -18,7 +19,7 @@ from claimcohorts.plans.deliveries import (
     procedure_matches,
     summarize_episodes,
 )
-from claimcohorts.sources.scratch import briefly_materialized
+from claimcohorts.sources.scratch import materialize
 from claimcohorts.streaming.live import LivePersonTable, LiveTable
 
 
@@ -40,36 +41,33 @@ class LiveDeliveryHits(LiveTable):
 class LiveDeliveryEpisodes(LivePersonTable):
     """Delivery episode summaries.
 
-    Any claim may yet get a delivery diagnosis, so the span of every claim is kept in Spark's state
-    store. A span goes to the evidence log only once its claim has a hit, and again whenever a later
-    line touches it. Old lines are thus never read a second time.
+    Any claim may yet get a delivery diagnosis, so each batch logs the span of every claim in it. Hits
+    have a far smaller log of their own, which tells whom a batch affects. Only for these persons is
+    the log of spans read, and old lines are never read a second time.
     """
 
     name = "delivery_episode_summary"
-    output_mode = "update"
 
     def arrivals(self) -> DataFrame:
         lines, codelists = self.streams["medical_adj"], self.fixed["codelists"]
         hits = diagnosis_matches(self.streams["med_dx"], codelists).union(procedure_matches(lines, codelists))
-        claim_rows = lines.selectExpr(*CLAIM, *SPAN_COLUMNS, "false AS is_hit").unionByName(
-            hits.selectExpr(*CLAIM, "true AS is_hit"), allowMissingColumns=True
-        )
-        has_hit_and_line = "bool_or(is_hit) AND bool_or(NOT is_hit) AS is_dated_hit"
-        spans = claim_rows.dropna(subset=CLAIM).groupBy(*CLAIM).agg(*map(F.expr, [*CLAIM_SPAN, has_hit_and_line]))
-        spans_with_hits = spans.where("is_dated_hit").drop("is_dated_hit")
-        return hits.dropna(subset=CLAIM).unionByName(spans_with_hits, allowMissingColumns=True)
-
-    def evidence_in(self, batch: DataFrame) -> DataFrame:
-        return batch
-
-    def rebuild(self, persons: DataFrame, evidence: DataFrame) -> None:
-        def of_kind(code_type: str) -> DataFrame:
-            return evidence.where(F.col("code_type") == code_type).select(*HIT_COLUMNS)
-
-        hits = of_kind(ICD_10_CM).distinct().union(of_kind(CPT))
-        spans = evidence.where("code_type IS NULL").groupBy(*CLAIM).agg(*map(F.expr, CLAIM_SPAN))
-        with (
-            briefly_materialized(attach_spans(hits, spans), "hits") as spanned_hits,
-            briefly_materialized(find_service_days(spanned_hits, self.fixed["dob"], self.config), "days") as days,
-        ):
-            self.table.replace(persons, summarize_episodes(label_episodes(spanned_hits, days, self.config)))
+        return hits.unionByName(lines.select(*CLAIM, *SPAN_COLUMNS), allowMissingColumns=True).dropna(subset=CLAIM)
+
+    def remember(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        hits = self.log("hits").append(batch.where("code_type IS NOT NULL").select(*HIT_COLUMNS), batch_id)
+        spans = self.log("spans").append(_spans_of(batch.where("code_type IS NULL")), batch_id)
+        touched = hits.select(*CLAIM).union(spans.select(*CLAIM)).distinct()
+        return materialize(self.log("hits").rows_of(touched).select("pers_id").distinct(), "persons")
+
+    def rebuild(self, persons: DataFrame) -> DataFrame:
+        logged, is_diagnosis = self.log("hits").rows_of(persons), F.col("code_type") == ICD_10_CM
+        hits = materialize(logged.where(is_diagnosis).distinct().union(logged.where(~is_diagnosis)), "hits")
+        spans = _spans_of(self.log("spans").rows_of(hits.select(*CLAIM).distinct()))
+        spanned_hits = materialize(attach_spans(hits, spans), "hits")
+        dob = selective_join(self.fixed["dob"], persons, ["pers_id"], "left_semi", self.fixed.heavy_ids("dob"))
+        days = materialize(find_service_days(spanned_hits, dob, self.config), "days")
+        return summarize_episodes(label_episodes(spanned_hits, days, self.config))
+
+
+def _spans_of(parts_of_claims: DataFrame) -> DataFrame:
+    return parts_of_claims.groupBy(*CLAIM).agg(*map(F.expr, CLAIM_SPAN))

@@ -12,14 +12,16 @@ from claimcohorts.plans.infants import (
     first_line_of_claims,
     time_any_claims,
 )
-from claimcohorts.sources.scratch import materialize
+from claimcohorts.sources.scratch import scratch_folder
+from claimcohorts.sources.store import Table
 from claimcohorts.streaming.live import LivePersonTable
 
 
 class _LiveInfantTable(LivePersonTable):
     @cached_property
     def spine(self) -> DataFrame:
-        return materialize(birth_spine(self.fixed["dob"], self.config), "spine")
+        """Stored for all batches, unlike the copies that a single batch makes."""
+        return Table(self.spark, scratch_folder(self.spark, "spine")).write(birth_spine(self.fixed["dob"], self.config))
 
 
 class LiveAnyClaimTiming(_LiveInfantTable):
@@ -30,11 +32,11 @@ class LiveAnyClaimTiming(_LiveInfantTable):
     def arrivals(self) -> DataFrame:
         return self.streams["medical_adj"].select("pers_id", "clm_id", "dos_from")
 
-    def evidence_in(self, batch: DataFrame) -> DataFrame:
-        return first_line_of_claims(early_lines(batch, self.spine, self.config))
+    def remember(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self.log().append(first_line_of_claims(early_lines(batch, self.spine, self.config)), batch_id)
 
-    def rebuild(self, persons: DataFrame, evidence: DataFrame) -> None:
-        self.table.replace(persons, time_any_claims(evidence, self.config))
+    def rebuild(self, persons: DataFrame) -> DataFrame:
+        return time_any_claims(self.log().rows_of(persons), self.config)
 
 
 class LiveCoverageSegments(_LiveInfantTable):
@@ -45,8 +47,8 @@ class LiveCoverageSegments(_LiveInfantTable):
     def arrivals(self) -> DataFrame:
         return self.streams["agg_yrmon_plan"]
 
-    def evidence_in(self, batch: DataFrame) -> DataFrame:
-        return covered_months(batch, self.spine, self.config)
+    def remember(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self.log().append(covered_months(batch, self.spine, self.config), batch_id)
 
-    def rebuild(self, persons: DataFrame, evidence: DataFrame) -> None:
-        self.table.replace(persons, find_coverage_segments(evidence))
+    def rebuild(self, persons: DataFrame) -> DataFrame:
+        return find_coverage_segments(self.log().rows_of(persons))

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimcohorts.config import DEFAULTS, StudyConfig
-from claimcohorts.operators.joins import lookup_join
 from claimcohorts.sources.incremental import BatchLog, KeyedTable
 from claimcohorts.sources.schemas import schema_of
+from claimcohorts.sources.scratch import passing_scratch
 from claimcohorts.sources.tables import Sources
 
 # State that never expires outgrows the heap, so it goes to RocksDB unless the session says otherwise.
@@ -24,14 +24,16 @@ STATE_DEFAULTS = {
 }
 
 
-def landing_streams(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> Sources:
+def landing_streams(
+    spark: SparkSession, landing_dir: str, files_per_batch: int | None = None, id_types: Mapping[str, str] | None = None
+) -> Sources:
     """Streams of the Parquet files that are dropped into ``<landing_dir>/<table>/``, with declared schemas."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
     def read(table: str) -> DataFrame:
-        return spark.readStream.schema(schema_of(table)).options(**limit).parquet(f"{landing_dir}/{table}")
+        return spark.readStream.schema(schema_of(table, id_types)).options(**limit).parquet(f"{landing_dir}/{table}")
 
-    return Sources(spark, read)
+    return Sources(spark, read, id_types)
 
 
 class LiveTable(ABC):
@@ -79,36 +81,38 @@ class LiveTable(ABC):
 class LivePersonTable(LiveTable):
     """A live table in which one late row can change any of its person's rows, but no one else's.
 
-    Each batch is reduced to the little that the table depends on and appended to an evidence log.
-    The persons in it are then rebuilt from the log and replaced. Both writes can safely be repeated,
-    which is what happens to a batch that was interrupted.
+    Each batch is reduced to the little that the table depends on and appended to a log that is
+    sharded by person. The persons whom it affects are then rebuilt from their shards and replaced.
+    The stream itself keeps no state. Both writes can safely be repeated, which is what happens to a
+    batch that was interrupted.
     """
 
-    output_mode: ClassVar[str] = "append"
-
     @abstractmethod
     def arrivals(self) -> DataFrame:
         """The stream to follow."""
 
     @abstractmethod
-    def evidence_in(self, batch: DataFrame) -> DataFrame:
-        """What has to be remembered of one batch."""
+    def remember(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Log what the table needs of a batch, and return stored rows that name the affected persons."""
 
     @abstractmethod
-    def rebuild(self, persons: DataFrame, evidence: DataFrame) -> None:
-        """Replace the rows of ``persons`` in `table`, given all their evidence."""
+    def rebuild(self, persons: DataFrame) -> DataFrame:
+        """All rows of the table for these persons, from the log."""
 
     @property
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/rows", ["pers_id"])
 
+    def log(self, name: str = "evidence") -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/{name}", ["pers_id"])
+
     def writer(self) -> DataStreamWriter:
-        return self.arrivals().writeStream.outputMode(self.output_mode).foreachBatch(self.take_batch)
+        return self.arrivals().writeStream.foreachBatch(self.take_batch)
 
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        log = BatchLog(self.spark, f"{self.folder}/evidence")
-        persons = log.append(self.evidence_in(batch), batch_id).select("pers_id").distinct()
-        self.rebuild(persons, lookup_join(log.read(), persons, ["pers_id"], "left_semi"))
+        with passing_scratch():
+            persons = self.remember(batch, batch_id).select("pers_id").distinct()
+            self.table.replace(persons, self.rebuild(persons))
 
     def read(self) -> DataFrame:
         return self.table.read()

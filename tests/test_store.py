@@ -10,7 +10,7 @@ from claimcohorts.operators.changes import compare_versions
 from claimcohorts.sources.buckets import Buckets
 from claimcohorts.sources.incremental import BatchLog, KeyedTable
 from claimcohorts.sources.scratch import briefly_materialized, materialize, scratch_folder
-from claimcohorts.sources.store import Table
+from claimcohorts.sources.store import LAST_STARTED, Table
 from tests.support import assert_rows, frame
 
 PAIRS = "key int, value string"
@@ -70,11 +70,47 @@ def test_a_keys_newest_rows_replace_all_its_older_ones(spark, tmp_path, max_part
 
 @pytest.mark.parametrize("max_parts", [1, 16])
 def test_a_replayed_batch_is_logged_once(spark, tmp_path, max_parts):
-    log = BatchLog(spark, str(tmp_path), max_parts)
+    log = BatchLog(spark, str(tmp_path), ["key"], max_parts, n_shards=1)
     for batch_id in (0, 1, 1, 2, 2, 3):
-        log.append(frame(spark, PAIRS, [(batch_id, "row")]), batch_id)
+        assert_rows(log.append(frame(spark, PAIRS, [(batch_id, "row")]), batch_id), [(batch_id, "row")])
         assert_rows(log.read(), [(earlier, "row") for earlier in range(batch_id + 1)])
-    assert len(log.versions_in_force()) <= max_parts + 1
+    assert len(log.parts()) <= max_parts + 1
+
+
+def test_one_key_reads_and_compacts_only_its_own_shard(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), ["id"], max_parts=1, n_shards=20)
+    log.append(spark.range(2000), 0)
+    for batch_id in (1, 2):
+        log.append(spark.range(1), batch_id)
+    found = log.rows_of(spark.range(1))
+    assert found.count() == 3 and spark.read.parquet(*found.inputFiles()).count() < 200
+    assert sum(part.folder.startswith("v000001/") for part in log.parts()) == 19
+
+    obsolete = log.obsolete_folders()
+    assert [re.sub(r"=\d+", "", path) for path in obsolete] == [f"{tmp_path}/v000001/shard", f"{tmp_path}/v000002"]
+    assert not [file for file in log.read().inputFiles() for path in obsolete if f"{path}/" in file]
+    assert log.read().count() == 2002 and log.rows_of(spark.range(0)).isEmpty()
+
+
+def test_the_newest_version_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path))
+    for n_rows in range(3):
+        table.write(spark.range(n_rows))
+    with monkeypatch.context() as patch:
+        patch.setattr(table.files, "names_in", lambda _: pytest.fail("the folder was listed"))
+        assert table.write(spark.range(7)).count() == table.read().count() == 7
+    # Deliberately broken, as by a stop in the middle of writing it.
+    (tmp_path / LAST_STARTED).write_text('{"vers')
+    assert table.newest().number == 4
+
+
+def test_a_writer_frees_only_what_it_wrote_and_replaced_itself(spark, tmp_path):
+    Table(spark, str(tmp_path)).write(spark.range(1))
+    table = Table(spark, str(tmp_path))
+    for n_rows in (2, 3):
+        table.write(spark.range(n_rows))
+    table.free_replaced()
+    assert sorted(path.name for path in tmp_path.glob("v*")) == ["v000001", "v000003"]
 
 
 def test_versions_are_compared_with_nulls_as_equal(spark):

@@ -34,3 +34,5 @@ def test_a_live_table_equals_the_batch_result_across_a_restart(spark, dirty_rows
     assert_matches_sql(catch_up(), dirty_folder, specification(live_table.name))
     assert not any(spark.conf.get(key, None) for key in STATE_DEFAULTS)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    keeps_state = (tmp_path / "out" / live_table.name / "checkpoint" / "state").exists()
+    assert keeps_state == (live_table is LiveDeliveryHits)

@@ -6,7 +6,7 @@ from claimcohorts.plans.upserts import EpisodeTable, InfantTable, arrivals_since
 from claimcohorts.queries.specifications import specification
 from claimcohorts.sources.filesystem import FileSystem
 from claimcohorts.sources.tables import Sources
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, assert_rows, write_tables
 
 SINCE = date(2023, 1, 1)
 
@@ -55,3 +55,16 @@ def test_new_rows_of_birth_dates_add_move_and_remove_infants(spark_at_scale, dir
     stored.merge(now, arrivals_since(now, date(2100, 1, 1)))
     assert_matches_sql(stored.read(), dirty_folder, specification("infant_records"))
     assert not before.join(stored.read(), "pers_id", "left_anti").isEmpty()
+
+
+def test_backdated_corrected_and_withdrawn_enrollment_is_merged(spark, tmp_path):
+    def tables(name: str, plans: dict[int, str]) -> Sources:
+        months = [{"pers_id": person, "yrmon": 202411, "prim_med_plan": plan} for person, plan in plans.items()]
+        births = [{"pers_id": person, "dob_derv": date(2024, 11, 5)} for person in range(1, 5)]
+        return Sources.from_folder(spark, write_tables(tmp_path / name, dob=births, agg_yrmon_plan=months))
+
+    stored, now = InfantTable(spark, f"{tmp_path}/out"), tables("now", {1: "Medicaid", 2: "Commercial", 4: "Medicaid"})
+    stored.build(tables("before", {2: "Medicaid", 3: "Medicaid", 4: "Medicaid"}))
+    changes = stored.merge(now, arrivals_since(now, date(2025, 1, 1))).select("pers_id", "action", "ins")
+    updates = [(1, "update", "Medicaid"), (2, "update", "Commercial"), (3, "update", "Not Enrolled")]
+    assert_rows(changes, [*updates, (4, "keep", "Medicaid")])
