@@ -139,7 +139,7 @@ def episode_exclusion_flags(spark: SparkSession, source_dir: str, config: StudyC
 def payer_at_delivery(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The yearly payer given to each delivery against the plan held in the month of delivery."""
     job = _job(spark, source_dir, config, "dob", "agg_yr_plan", "agg_yrmon_plan")
-    return episode_rules.payer_in_delivery_month(job.counted_episodes, job.sources["agg_yrmon_plan"])
+    return episode_rules.payer_in_delivery_month(job.counted_episodes, job.sources["agg_yrmon_plan"], config)
 
 
 def delivery_method_agreement(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
