@@ -1,10 +1,14 @@
 """The command line. ``python -m claimcohorts --help`` lists the commands."""
 
 import argparse
+import csv
+import json
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +16,19 @@ from claimcohorts.config import StudyConfig
 from claimcohorts.operators.display import format_measures
 from claimcohorts.plans.codelists import CodelistJob
 from claimcohorts.plans.job import Run
-from claimcohorts.plans.study import JOB_NAMES, open_study, query_results, run_study, take_inventory
+from claimcohorts.plans.refresh import RefreshedStudy
+from claimcohorts.plans.study import JOB_NAMES, export_results, open_study, query_results, run_study, take_inventory
 from claimcohorts.plans.upserts import EpisodeTable, InfantTable, arrivals_since
+from claimcohorts.plans.warehouse import Warehouse, names_in_schema, run_in_warehouse, warehouse_sources
 from claimcohorts.queries.catalog import all_queries
 from claimcohorts.reports.published import REPORTS, publish
 from claimcohorts.session import session_builder
 from claimcohorts.sources.bundles import FORMAT_OPTIONS
+from claimcohorts.sources.catalog import Catalog
+from claimcohorts.sources.database import Database
 from claimcohorts.sources.sheets import read_csv_sheets
-from claimcohorts.sources.store import Table
-from claimcohorts.sources.tables import Sources
+from claimcohorts.sources.store import Table, obsolete_folders_below
+from claimcohorts.sources.tables import STUDY_TABLES, Sources
 from claimcohorts.streaming.deliveries import LiveDeliveryEpisodes, LiveDeliveryHits
 from claimcohorts.streaming.infants import LiveAnyClaimTiming, LiveCoverageSegments
 from claimcohorts.streaming.live import landing_streams
@@ -29,20 +37,32 @@ MERGED_TABLES = {"episodes": EpisodeTable, "infants": InfantTable}
 LIVE_TABLES = {
     live.name: live for live in (LiveDeliveryHits, LiveDeliveryEpisodes, LiveAnyClaimTiming, LiveCoverageSegments)
 }
-ROWS_PRINTED = 100
 
 
 def study(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the study's tables. Starting it again resumes."""
-    _print(take_inventory(run_study(spark, args.source, args.output, args.config, args.jobs, args.run_id)))
+    results = run_study(spark, _sources(spark, args), args.output, args.config, args.jobs, args.run_id, args.by_person)
+    _print_sorted(take_inventory(results))
+
+
+def warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the main study on a warehouse's tables, and store its three results there."""
+    results = run_in_warehouse(spark, *_warehouse(args), args.output_schema, args.config)
+    _print_sorted(results["vital_comparison"])
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the stored cohorts after a data refresh, and print how each refresh revised the counts."""
+    stored = RefreshedStudy(spark, args.output, args.config)
+    _print_sorted(stored.refresh(_sources(spark, args), args.number, args.loaded_before))
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a report as a bundle of tables, manifest and notes."""
     if args.study:
-        run = open_study(spark, args.source, args.study, args.config, args.run_id)
+        run = open_study(spark, _sources(spark, args), args.study, args.config, args.run_id)
     else:
-        run = Run(Sources.from_folder(spark, args.source), args.config)
+        run = Run(_sources(spark, args), args.config)
     print(publish(args.name, run, args.output, args.format).newest().path)
 
 
@@ -52,12 +72,21 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output:
         Table(spark, f"{args.output}/{args.name}").write(rows)
     else:
-        _print(rows)
+        _print_sorted(rows)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run SQL over a stored study. Name tables as {infant_records} and parameters as :name."""
-    _print(query_results(spark, args.output, args.statement, dict(args.param)))
+    """Run SQL over a stored study's tables, and print or store the whole result in the query's own order."""
+    if args.store:
+        export_results(spark, args.output, args.statement, dict(args.param), args.store)
+    else:
+        _print(query_results(spark, args.output, args.statement, dict(args.param)))
+
+
+def obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the replaced versions of stored tables and reports, which a retention job may delete."""
+    for path in obsolete_folders_below(spark, args.output):
+        print(path)
 
 
 def codelists(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,7 +97,7 @@ def codelists(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build stored episodes or infant records or, with --since, merge later loads into them."""
-    sources = Sources.from_folder(spark, args.source)
+    sources = _sources(spark, args)
     stored = MERGED_TABLES[args.name](spark, args.output, args.config)
     if args.since:
         stored.merge(sources, arrivals_since(sources, args.since))
@@ -78,8 +107,9 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from the files dropped into a landing folder."""
-    streams = landing_streams(spark, args.landing, args.files_per_batch)
-    live = LIVE_TABLES[args.name](streams, Sources.from_folder(spark, args.source), args.output, args.config)
+    fixed = _sources(spark, args)
+    streams = landing_streams(spark, args.landing, args.files_per_batch, fixed.id_types)
+    live = LIVE_TABLES[args.name](streams, fixed, args.output, args.config)
     live.start(args.every).awaitTermination()
 
 
@@ -87,15 +117,24 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser("claimcohorts", description="Delivery and infant cohorts from claims.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run, names=None, source=True, needs_output=True) -> argparse.ArgumentParser:
+    def command(run, names=None, inputs=("folder", "warehouse"), output="required") -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run, set=[])
         if names:
             sub.add_argument("name", choices=sorted(names), metavar="name", help=", ".join(sorted(names)))
-        if source:
-            sub.add_argument("--source", required=True, help="folder of <table>.parquet inputs")
+        if inputs:
+            where = sub.add_mutually_exclusive_group(required=True)
             pairs(sub, "--set", "a study parameter, such as enrollment_months=6")
-        sub.add_argument("--output", required=needs_output, help="folder of stored results")
+        if "folder" in inputs:
+            where.add_argument("--source", help="folder of <table>.parquet inputs")
+        if "warehouse" in inputs:
+            where.add_argument("--schema", help="schema of the inputs, in Spark's catalog or in the --database")
+            sub.add_argument("--database", type=Path, help="JSON file with a JDBC url and options such as the user")
+            pairs(sub, "--table", "an input and the full name of its table, if that is not <schema>.<input>")
+        if len(inputs) > 1:
+            sub.add_argument("--text-ids", action="store_true", help="person and claim ids are not numbers")
+        if output:
+            sub.add_argument("--output", required=output == "required", help="folder of stored results")
         return sub
 
     def pairs(sub: argparse.ArgumentParser, flag: str, meaning: str, **options) -> None:
@@ -104,15 +143,22 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     sub = command(study)
     sub.add_argument("--jobs", nargs="+", choices=JOB_NAMES, default=JOB_NAMES)
     sub.add_argument("--run-id", help="give a new id to rebuild tables that are already finished")
+    sub.add_argument("--by-person", action="store_true", help="first store the claims by person, for repeated runs")
+    command(warehouse, inputs=["warehouse"], output=None).add_argument("--output-schema", required=True)
+    sub = command(refresh)
+    sub.add_argument("number", type=int, help="1 for the first refresh; the latest may be repeated")
+    sub.add_argument("--loaded-before", type=date.fromisoformat, help="leave out claims loaded from this day on")
     sub = command(report, REPORTS)
     sub.add_argument("--format", choices=sorted(FORMAT_OPTIONS), default="parquet")
     sub.add_argument("--study", help="output folder of a study whose tables are used instead of the claims")
     sub.add_argument("--run-id", help="that study's id, if it was given one")
-    command(query, all_queries(), needs_output=False)
-    sub = command(sql, source=False)
+    command(query, all_queries(), inputs=["folder"], output="optional")
+    sub = command(sql, inputs=[])
     sub.add_argument("statement")
     pairs(sub, "--param", "the value of a :name in the statement")
-    pairs(command(codelists, source=False), "--sheet", "a sheet's name and its CSV file", required=True)
+    sub.add_argument("--store", metavar="FOLDER", help="store the result there, with a row_no, instead of printing it")
+    command(obsolete, inputs=[])
+    pairs(command(codelists, inputs=[]), "--sheet", "a sheet's name and its CSV file", required=True)
     command(merge, MERGED_TABLES).add_argument("--since", type=date.fromisoformat, help="first load date to merge")
     sub = command(follow, LIVE_TABLES)
     sub.add_argument("--landing", required=True, help="folder with one subfolder of Parquet files per table")
@@ -148,6 +194,26 @@ def _config(settings: dict[str, str]) -> StudyConfig:
     return StudyConfig(**{name: parsers[name](value) for name, value in settings.items()})
 
 
+def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
+    sources = Sources.from_folder(spark, args.source) if args.source else warehouse_sources(spark, *_warehouse(args))
+    return sources.with_text_ids() if args.text_ids else sources
+
+
+def _warehouse(args: argparse.Namespace) -> tuple[Warehouse, dict[str, str]]:
+    """The connection is read from a file, so that no password shows in the list of processes."""
+    names = names_in_schema(args.schema, STUDY_TABLES) | dict(args.table)
+    if not args.database:
+        return Catalog(), names
+    options = json.loads(args.database.read_text())
+    return Database(options.pop("url"), options), names
+
+
+def _print_sorted(rows: DataFrame) -> None:
+    _print(format_measures(rows.orderBy(*range(1, len(rows.columns) + 1))))
+
+
 def _print(rows: DataFrame) -> None:
-    in_order = rows.orderBy(*range(1, len(rows.columns) + 1))
-    format_measures(in_order).show(ROWS_PRINTED, truncate=False)
+    """All rows, separated by tabs. They are fetched one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())

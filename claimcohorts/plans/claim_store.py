@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimcohorts.config import DEFAULTS
 from claimcohorts.operators.sizes import estimated_bytes
 from claimcohorts.plans.job import Job, table
 from claimcohorts.sources.buckets import Buckets
@@ -50,6 +51,7 @@ class ClaimStoreJob(Job):
     name = "claims_by_person"
     reads = ("medical_adj", "med_dx")
     stores = {"lines": "medical_adj", "diagnoses": "med_dx"}
+    unaffected_by = frozenset(DEFAULTS.as_text())
 
     def layout(self, attribute: str) -> Buckets:
         return Buckets.for_size("pers_id", estimated_bytes(self.sources["medical_adj"]), spread_by="clm_id")

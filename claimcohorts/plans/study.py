@@ -2,14 +2,20 @@
 
 import hashlib
 import json
+import logging
+import re
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcohorts.config import DEFAULTS, StudyConfig
+from claimcohorts.operators.ranking import number_as_they_come
 from claimcohorts.plans.benchmark import BenchmarkJob
+from claimcohorts.plans.claim_store import ClaimStoreJob
 from claimcohorts.plans.deliveries import DeliveryJob
 from claimcohorts.plans.infants import InfantJob
 from claimcohorts.plans.job import Job, Run, table
@@ -17,9 +23,11 @@ from claimcohorts.plans.simple import SimpleDeliveryJob, SimpleNewbornJob, Submi
 from claimcohorts.plans.staged import StagedDeliveryJob, StagedNewbornJob, count_stages, staged_person_years
 from claimcohorts.reports import comparisons, deliveries, infants
 from claimcohorts.session import run_concurrently
-from claimcohorts.sources.filesystem import FileSystem
+from claimcohorts.sources.scratch import passing_scratch
 from claimcohorts.sources.store import Table
-from claimcohorts.sources.tables import STUDY_TABLES, open_sources
+from claimcohorts.sources.tables import STUDY_TABLES, Sources
+
+log = logging.getLogger(__name__)
 
 
 class ComparisonJob(Job):
@@ -93,29 +101,38 @@ RESULT_TABLES = (
 
 
 def open_study(
-    spark: SparkSession, source_dir: str, output_dir: str, config: StudyConfig = DEFAULTS, run_id: str | None = None
+    spark: SparkSession, source: str | Sources, output_dir: str, config: StudyConfig = DEFAULTS, run_id: str | None = None
 ) -> Run:
-    """Check all sources, and describe a run that stores into ``output_dir``.
+    """Check all tables of a folder or of any other sources, and describe a run that stores into ``output_dir``.
 
     Tables already finished under the same ``run_id`` and parameters are kept. By default the id is
-    derived from the state of the input files, so a restart resumes and new data start afresh.
+    derived from the state of a folder's files, so a restart resumes and new data start afresh. The
+    state of a warehouse cannot be told, so there each run gets a new id; give it again to resume.
     """
-    sources = open_sources(spark, source_dir, *STUDY_TABLES)
-    return Run(sources, config, output_dir, run_id or _identify_inputs(spark, source_dir))
+    sources = (Sources.from_folder(spark, source) if isinstance(source, str) else source).require(*STUDY_TABLES)
+    run = Run(sources, config, output_dir, run_id or _identify_inputs(sources))
+    log.info("the id of this run is %s", run.run_id)
+    return run
 
 
 def run_study(
     spark: SparkSession,
-    source_dir: str,
+    source: str | Sources,
     output_dir: str,
     config: StudyConfig = DEFAULTS,
     jobs: Sequence[str] = JOB_NAMES,
     run_id: str | None = None,
+    by_person: bool = False,
 ) -> dict[str, DataFrame]:
-    """Store what is still missing of the named jobs' tables, each job in its own folder, and return the results."""
+    """Store what is still missing of the named jobs' tables, each job in its own folder, and return the results.
+
+    ``by_person`` first stores the claims in buckets by person, which all runs on the same data then share.
+    """
     if unknown := set(jobs) - set(JOB_NAMES):
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {JOB_NAMES}")
-    run = open_study(spark, source_dir, output_dir, config, run_id)
+    run = open_study(spark, source, output_dir, config, run_id)
+    if by_person:
+        run = replace(run, sources=run.job(ClaimStoreJob).run().stored_sources())
     stored: dict[str, DataFrame] = {}
     for phase in PHASES:
         for finished in run_concurrently(spark, [run.job(job).run for job in phase if job.name in jobs]):
@@ -136,11 +153,28 @@ def stored_tables(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
 
 
 def query_results(spark: SparkSession, output_dir: str, statement: str, parameters: Mapping[str, object]) -> DataFrame:
-    """Run SQL over a stored study, with tables named as ``{infant_records}`` and values bound to ``:name``.
+    """Run a query over a stored study, with its tables under their names and values bound to ``:name``.
+
+    A table's name may stand in braces. A parameter can also choose a column, as in ``IDENTIFIER(:flag)``.
+    """
+    if not (tables := stored_tables(spark, output_dir)):
+        raise FileNotFoundError(f"{output_dir} holds no finished table of a study")
+    plain = re.sub(rf"\{{({'|'.join(tables)})}}", r"\1", statement).rstrip("; \n")
+    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    escaped = plain.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {named} ({escaped}\n)", dict(parameters), **tables)
+
+
+def export_results(
+    spark: SparkSession, output_dir: str, statement: str, parameters: Mapping[str, object], export_dir: str
+) -> DataFrame:
+    """Replace the table in ``export_dir`` with the whole result of `query_results`, and return it as stored.
 
-    A parameter can also choose a column, as in ``IDENTIFIER(:flag)``.
+    Files keep no order, so a leading ``row_no`` counts the rows from 1 in the query's own.
     """
-    return spark.sql(statement, dict(parameters), **stored_tables(spark, output_dir))
+    with passing_scratch():
+        rows = number_as_they_come(query_results(spark, output_dir, statement, parameters), "row_no")
+        return Table(spark, export_dir).write(rows)
 
 
 def take_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -162,7 +196,8 @@ def take_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _identify_inputs(spark: SparkSession, source_dir: str) -> str:
-    files = FileSystem(spark, source_dir)
-    inputs = {name: files.signature(f"{source_dir}/{name}.parquet") for name in STUDY_TABLES}
-    return hashlib.sha256(json.dumps([files.absolute(source_dir), inputs]).encode()).hexdigest()[:16]
+def _identify_inputs(sources: Sources) -> str:
+    if sources.signature is None:
+        return uuid4().hex[:16]
+    inputs = [sources.id_types, *map(sources.signature, STUDY_TABLES)]
+    return hashlib.sha256(json.dumps(inputs).encode()).hexdigest()[:16]

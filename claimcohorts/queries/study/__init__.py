@@ -1,21 +1,42 @@
 """Results that draw on several jobs: the main comparison, the published bundles and the whole study."""
 
+from collections.abc import Sequence
+from datetime import date
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.models import linkage
-from claimcohorts.plans.benchmark import BenchmarkJob, births_by_payer
+from claimcohorts.plans.benchmark import births_by_payer
+from claimcohorts.plans.codelists import codelists_from_sheets
 from claimcohorts.plans.deliveries import DeliveryJob
+from claimcohorts.plans.editions import change_impact
 from claimcohorts.plans.infants import InfantJob
 from claimcohorts.plans.job import Run
-from claimcohorts.plans.study import run_study, take_inventory
+from claimcohorts.plans.refresh import RefreshedStudy
+from claimcohorts.plans.study import export_results, run_study, take_inventory
+from claimcohorts.plans.warehouse import names_in_schema, run_in_warehouse
 from claimcohorts.reports import comparisons, deliveries, infants
+from claimcohorts.reports.headline import headline_members
 from claimcohorts.reports.published import publish
 from claimcohorts.session import run_concurrently
 from claimcohorts.sources.bundles import Bundle
-from claimcohorts.sources.scratch import scratch_folder
+from claimcohorts.sources.catalog import Catalog
+from claimcohorts.sources.filesystem import FileSystem
+from claimcohorts.sources.scratch import materialize, scratch_folder
 from claimcohorts.sources.tables import Sources, open_sources
 
+# The load dates up to which each refresh sees the claims. The last sees them all.
+LOAD_LIMITS = (date(2025, 1, 1), date(2025, 7, 1), None)
+
+SLOWEST_TO_FIRST_CLAIM = """
+    SELECT pers_id, dob, ins, days_to_enroll, days_to_first_any_claim, IDENTIFIER(:flag) AS has_claim
+    FROM infant_records
+    WHERE days_to_enroll <= :enrollment_days AND birth_year BETWEEN :first_year AND :last_year
+    ORDER BY days_to_first_any_claim DESC NULLS FIRST, dob, pers_id
+"""
+
 
 def _publish(report: str, spark: SparkSession, source_dir: str, config: StudyConfig, output_dir: str | None) -> Bundle:
     run = Run(Sources.from_folder(spark, source_dir), config)
@@ -75,13 +96,57 @@ def simple_comparison_report(
 def study_run(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the whole study in two sittings, and return the size of each result table.
+    """Store what is still missing of the whole study, and return the size of each result table."""
+    return take_inventory(run_study(spark, source_dir, output_dir or scratch_folder(spark, "study"), config))
+
+
+def warehouse_study(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
+    """Run the study on named tables, and list from the stored results the persons behind the headline counts.
 
-    The first sitting stops once the delivery episodes are stored; the second keeps them and builds the rest.
+    A passing schema of external tables over the folder is the warehouse; `run_in_warehouse` takes a real one.
     """
-    output_dir = output_dir or scratch_folder(spark, "study")
-    run_study(spark, source_dir, output_dir, config, jobs=[BenchmarkJob.name, DeliveryJob.name])
-    return take_inventory(run_study(spark, source_dir, output_dir, config))
+    schema, location = f"claimcohorts_{uuid4().hex}", scratch_folder(spark, "schema")
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION {{location}}", location=FileSystem(spark, location).absolute(location))
+    try:
+        for table, name in (names := names_in_schema(schema)).items():
+            spark.catalog.createTable(name, FileSystem(spark, source_dir).absolute(f"{source_dir}/{table}.parquet"))
+        stored = run_in_warehouse(spark, Catalog(scratch_folder(spark, "results")), names, schema, config)
+        return headline_members(stored["delivery_episodes"], stored["infant_records"], config)
+    finally:
+        spark.sql(f"DROP SCHEMA {schema} CASCADE")
+
+
+def study_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    config: StudyConfig = DEFAULTS,
+    output_dir: str | None = None,
+    load_limits: Sequence[date | None] = LOAD_LIMITS,
+) -> DataFrame:
+    """Refresh the stored cohorts once per load limit, and return how each refresh revised the headline counts."""
+    sources = Sources.from_folder(spark, source_dir)
+    stored = RefreshedStudy(spark, output_dir or scratch_folder(spark, "refresh"), config)
+    for refresh_no, load_limit in enumerate(load_limits, start=1):
+        if refresh_no >= stored.latest_refresh():
+            stored.refresh(sources, refresh_no, load_limit)
+    return stored.history.read()
+
+
+def export_user_query(
+    spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Store the infant records, and export by plain SQL the enrolled infants, slowest to a first claim first."""
+    output_dir = output_dir or scratch_folder(spark, "export")
+    InfantJob.run_from(spark, source_dir, config, output_dir)
+    limits = {name: getattr(config, name) for name in ("enrollment_days", "first_year", "last_year")}
+    parameters = {"flag": f"nb_claim_{config.newborn_claim_days}d", **limits}
+    return export_results(spark, output_dir, SLOWEST_TO_FIRST_CLAIM, parameters, f"{output_dir}/exports/slowest_infants")
+
+
+def codelist_change_impact(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
+    """Who would enter or leave each headline cohort if the draft workbook replaced the code lists in force."""
+    sources = open_sources(spark, source_dir, *InfantJob.reads, "agg_yr_plan", "code_sheets")
+    return change_impact(sources, materialize(codelists_from_sheets(sources["code_sheets"]), "draft"), config)
 
 
 def mother_infant_linkage(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:

@@ -9,6 +9,7 @@ from claimcohorts.operators.funnels import with_stage_effects
 from claimcohorts.operators.summaries import stack_labelled, sum_by_published_payer, sum_where
 from claimcohorts.plans.benchmark import compare_to_benchmark
 from claimcohorts.plans.cohorts import DELIVERIES, NEWBORNS
+from claimcohorts.reports.headline import stack_counts
 
 # Each compared measure, with the cohort and column that it is read from.
 MEASURES = {
@@ -22,11 +23,7 @@ def vital_comparison(
     delivery_counts: DataFrame, infant_windows: DataFrame, births: DataFrame, config: StudyConfig = DEFAULTS
 ) -> DataFrame:
     """The main result: babies delivered, and infants with a newborn-code claim, against published births."""
-    cohorts = {
-        "Deliveries (babies)": delivery_counts.selectExpr("year", "ins", "n_babies AS n"),
-        f"Infants ({config.newborn_claim_days}-day claim)": infant_windows.selectExpr("year", "ins", "n_nb_claim AS n"),
-    }
-    return compare_to_benchmark(stack_labelled(cohorts, "cohort"), births)
+    return compare_to_benchmark(stack_counts(delivery_counts, infant_windows, config), births)
 
 
 def headline_stage(stage_counts: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:

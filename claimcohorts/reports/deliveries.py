@@ -25,15 +25,19 @@ TOP_CODE = 6
 COUNTS_LISTED = {"person": 15, "person_year": 6, "person_top_coded": TOP_CODE}
 
 
-def person_year_counts(episodes: DataFrame) -> DataFrame:
-    """Mothers, babies and episodes by year and payer. Two single births in one year count as one baby."""
-    person_years = episodes.groupBy("pers_id", F.expr("delivery_year AS year")).agg(
+def collapse_person_years(episodes: DataFrame) -> DataFrame:
+    """One row per mother and year of delivery. Two single births in one year count as one baby."""
+    return episodes.groupBy("pers_id", F.expr("delivery_year AS year")).agg(
         F.expr("max(ins) AS ins"),
         F.expr("1 AS n_mothers"),
         F.expr("max(baby_count) AS n_babies"),
         F.sum(copies(episodes)).alias("n_episodes"),
     )
-    return sum_by_published_payer(person_years, ["year"], ["n_mothers", "n_babies", "n_episodes"])
+
+
+def person_year_counts(episodes: DataFrame) -> DataFrame:
+    """Mothers, babies and episodes by year and payer."""
+    return sum_by_published_payer(collapse_person_years(episodes), ["year"], ["n_mothers", "n_babies", "n_episodes"])
 
 
 def episode_counts(episodes: DataFrame) -> DataFrame:

@@ -145,3 +145,22 @@ def test_command_line_loads_csv_sheets(spark, tmp_path):
 def test_command_line_refuses_bad_parameters(setting):
     with pytest.raises(SystemExit):
         cli.parse(["study", "--source", "in", "--output", "out", "--set", setting])
+
+
+def test_sql_command_prints_and_stores_its_whole_result_in_its_own_order(spark, study_folder, tmp_path, capsys):
+    statement = "WITH ids AS (FROM range(150)) SELECT id FROM ids WHERE string(id) RLIKE '.{1}' ORDER BY id DESC;"
+    cli.main(["sql", "--output", study_folder, statement])
+    assert capsys.readouterr().out.split() == ["id", *map(str, range(149, -1, -1))]
+    for _ in range(2):
+        cli.main(["sql", "--output", study_folder, "--store", f"{tmp_path}/mine", statement])
+    assert_rows(Table(spark, f"{tmp_path}/mine").read(), [(150 - number, number) for number in range(150)])
+    cli.main(["obsolete", "--output", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/mine/v000001"]
+
+
+def test_every_one_of_many_code_lists_is_counted(spark, tmp_path):
+    entries = "".join(f"list{number},A,2\nlist{number},B,\n" for number in range(60))
+    (tmp_path / "many.csv").write_text(f"Tab,Code,Baby Count\n{entries}")
+    cli.main(["codelists", "--sheet", f"Many={tmp_path}/many.csv", "--output", str(tmp_path)])
+    sizes = Table(spark, f"{tmp_path}/codelists/codelist_sizes").read()
+    assert_rows(sizes, [(f"list{number}", 2, 1) for number in range(60)])
