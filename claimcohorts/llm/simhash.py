@@ -108,7 +108,8 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, max_cell: int = MA
 def near_within_cells(cells: np.ndarray, prints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """A spanning forest of the near pairs inside each cell, as fingerprints and their roots."""
     table = np.bitwise_count(PIVOTS[:, None] ^ prints)
-    order = np.lexsort([table[0], cells])
+    # A total order, so that a retried task gives the same forest.
+    order = np.lexsort([prints, table[0], cells])
     cells, prints, table = cells[order], prints[order], table[:, order].astype(np.int8)
     roots, left = np.arange(len(prints)), np.arange(len(prints))
     # Sorted by the first pivot, a row's candidates follow it directly. All rows look one step further at a time.

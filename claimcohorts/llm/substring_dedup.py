@@ -15,7 +15,6 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -175,7 +174,8 @@ def _repeated_windows(texts: DataFrame, exchange: Exchange) -> DataFrame:
     def deal_further(blocks: DataFrame, digit: int) -> DataFrame:
         return blocks.groupBy("cell").applyInArrow(lambda cell: exchange.deal_further(digit, cell), _BLOCKS)
 
-    blocks = texts.mapInArrow(partial(Exchange.deal_documents, exchange), _BLOCKS)
+    # What a task sends where depends on the order of its rows, and has to be the same when it is retried.
+    blocks = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(exchange.deal_documents, _BLOCKS)
     for digit in range(2, exchange.n_digits + 1):
         blocks = deal_further(blocks, digit)
     schema = ", ".join(f"{name} bigint" for name in _SPAN_COLUMNS)
