@@ -63,7 +63,7 @@ def fit_severity_model(
     bags = with_text_results(distinct, _bags_of_terms, "terms array<string>, values array<float>")
     with briefly_materialized(bags.withColumn("text", F.xxhash64("text")), "examples") as examples:
         terms = _telling_terms(examples, max_terms)
-        features, grades = _collect_examples(examples, terms)
+        features, grades = _collect_examples(examples, terms, max_examples)
     model = _fit(terms, features, grades, penalty)
     if split_highest > 1 and model.thresholds:
         highest = grades == grades.max()
@@ -98,9 +98,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     return [row.term for row in telling.take(max_terms)]
 
 
-def _collect_examples(examples: DataFrame, terms: list[str]) -> tuple[SparseRows, np.ndarray]:
+def _collect_examples(examples: DataFrame, terms: list[str], max_examples: int) -> tuple[SparseRows, np.ndarray]:
     entries = F.filter(F.arrays_zip("terms", "values"), lambda entry: entry["terms"].isin(terms))
-    table = examples.select("text", "label", entries.alias("entries")).toArrow().sort_by("text")
+    table = examples.select("text", "label", entries.alias("entries")).orderBy("text").limit(max_examples).toArrow()
     entries = table["entries"].combine_chunks()
     names, values = entries.flatten().flatten()
     columns = pc.index_in(names, pa.array(terms, names.type))
