@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from claimcohorts.llm import tokenizing
 from claimcohorts.llm.arrays import offsets_of
-from claimcohorts.llm.expressions import unused_name
+from claimcohorts.llm.expressions import let, unused_name
 from claimcohorts.llm.tasks import with_text_results
 from claimcohorts.operators.ranking import number_in_order
 from claimcohorts.sources.scratch import materialize
@@ -38,14 +38,21 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capa
     definition = tokenizing.broadcast_definition(docs.sparkSession, tokenizer_path)
     encode = partial(_encode_slice, definition, end_id)
     encoded = with_text_results(docs.select("doc_id", "text"), encode, "ids binary", tokenizing.SLICE_BYTES)
-    n_tokens = (F.length("ids") / ID_TYPE.itemsize).cast("bigint")
 
-    def piece(start: Column) -> Column:
-        ids = F.substring("ids", start * ID_TYPE.itemsize + 1, capacity * ID_TYPE.itemsize)
-        length = F.least(n_tokens - start, F.lit(capacity))
-        return F.struct(start.alias("start"), length.alias("length"), ids.alias("ids"), n_tokens.alias("doc_tokens"))
+    def cut(ids: Column) -> Column:
+        n_tokens = (F.length(ids) / ID_TYPE.itemsize).cast("bigint")
 
-    return encoded.select("doc_id", F.inline(F.transform(F.sequence(F.lit(0), n_tokens - 1, F.lit(capacity)), piece)))
+        def piece(start: Column) -> Column:
+            return F.struct(
+                start.alias("start"),
+                F.least(n_tokens - start, F.lit(capacity)).alias("length"),
+                F.substring(ids, start * ID_TYPE.itemsize + 1, capacity * ID_TYPE.itemsize).alias("ids"),
+                n_tokens.alias("doc_tokens"),
+            )
+
+        return F.transform(F.sequence(F.lit(0), n_tokens - 1, F.lit(capacity)), piece)
+
+    return encoded.select("doc_id", F.inline(let(F.col("ids"), cut)))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
