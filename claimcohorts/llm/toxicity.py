@@ -5,6 +5,7 @@ share of the text's words. Terms can only raise the severity, so no friendly wor
 The model is fitted on a bounded sample and then applied to every document in one scan.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from claimcohorts.llm.labels import labelled_sample
 from claimcohorts.llm.ordinal import SparseRows, fit_ordinal
-from claimcohorts.llm.tasks import with_text_results
+from claimcohorts.llm.tasks import ship_package, text_slices, with_text_results
 from claimcohorts.llm.words import WITHOUT_PUNCTUATION, Words
 from claimcohorts.sources.scratch import briefly_materialized
 
@@ -60,8 +61,7 @@ def fit_severity_model(
     """
     sample = labelled_sample(docs, labels, grade, max_examples)
     distinct = sample.groupBy("text").agg(F.max("label").alias("label"))
-    bags = with_text_results(distinct, _bags_of_terms, "terms array<string>, values array<float>")
-    with briefly_materialized(bags.withColumn("text", F.xxhash64("text")), "examples") as examples:
+    with briefly_materialized(distinct, "examples") as examples:
         terms = _telling_terms(examples, max_terms)
         features, grades = _collect_examples(examples, terms, max_examples)
     model = _fit(terms, features, grades, penalty)
@@ -89,22 +89,29 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel, max_severity: float =
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    toxic = (F.col("label") > 0).cast("int").alias("toxic")
-    rate = examples.agg(F.avg(toxic)).first()[0] or 0.0
-    counts = examples.select(F.explode("terms").alias("term"), toxic).groupBy("term")
-    surplus, variance = F.sum("toxic") - rate * F.count("*"), rate * (1 - rate) * F.count("*")
+    ship_package(examples.sparkSession)
+    rate = examples.agg(F.expr("avg(int(label > 0))")).first()[0] or 0.0
+    counts = examples.mapInArrow(_count_examples_by_term, "term binary, n bigint, n_toxic bigint").groupBy("term")
+    surplus, variance = F.sum("n_toxic") - rate * F.sum("n"), rate * (1 - rate) * F.sum("n")
     ranked = counts.agg(F.try_divide(surplus - 0.5, F.sqrt(variance)).alias("association"))
     telling = ranked.where(F.col("association") >= MIN_ASSOCIATION).orderBy(F.desc("association"), "term")
-    return [row.term for row in telling.take(max_terms)]
+    return [row.term.decode() for row in telling.take(max_terms)]
+
+
+def _count_examples_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, texts in text_slices(batch["text"]):
+            features, terms = _term_values(texts)
+            of_toxic = features.columns[batch["label"][rows].to_numpy()[features.rows] > 0]
+            counts = (np.bincount(columns, minlength=len(terms)) for columns in (features.columns, of_toxic))
+            yield pa.record_batch([terms.cast(pa.binary()), *counts], ["term", "n", "n_toxic"])
 
 
 def _collect_examples(examples: DataFrame, terms: list[str], max_examples: int) -> tuple[SparseRows, np.ndarray]:
-    entries = F.filter(F.arrays_zip("terms", "values"), lambda entry: entry["terms"].isin(terms))
-    table = examples.select("text", "label", entries.alias("entries")).orderBy("text").limit(max_examples).toArrow()
-    entries = table["entries"].combine_chunks()
-    names, values = entries.flatten().flatten()
-    columns = pc.index_in(names, pa.array(terms, names.type))
-    parts = (pc.list_parent_indices(entries), columns, values)
+    sparse = with_text_results(examples, partial(_sparse_lists, terms), "columns array<bigint>, values array<double>")
+    table = sparse.withColumn("text", F.xxhash64("text")).orderBy("text").limit(max_examples).toArrow()
+    columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
+    parts = (columns.value_parent_indices(), columns.flatten(), values.flatten())
     return SparseRows(*(part.to_numpy() for part in parts), (len(table), len(terms))), table["label"].to_numpy().copy()
 
 
@@ -125,11 +132,10 @@ def _score_texts(model: SeverityModel, texts: list[bytes]) -> list:
     return [features.dot(np.array(model.weights))]
 
 
-def _bags_of_terms(texts: list[bytes]) -> list:
-    features, terms = _term_values(texts)
+def _sparse_lists(terms: list[str], texts: list[bytes]) -> list:
+    features, _ = _term_values(texts, pa.array(terms, pa.large_string()))
     bounds = features.rows.searchsorted(np.arange(len(texts) + 1))
-    lists = terms.take(features.columns).cast(pa.string()), features.values.astype(np.float32)
-    return [pa.ListArray.from_arrays(bounds, values) for values in lists]
+    return [pa.ListArray.from_arrays(bounds, entries) for entries in (features.columns, features.values)]
 
 
 def _term_values(texts: list[bytes], terms: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
