@@ -101,8 +101,9 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
     """Add to each JSON record its ``field_paths``, its ``fingerprint``, the name of its ``layout`` and its ``turns``.
 
     A record that is null, is not a JSON object or fits no layout stays, with null for ``layout`` and
-    ``turns``; its ``field_paths`` show what a new layout would have to declare. Null texts and roles
-    become empty. Records of any length are converted row by row, and no rows give no rows.
+    ``turns``; its ``field_paths`` show what a new layout would have to declare. So does one with a
+    text beyond the 20 million characters that Spark parses as JSON. Null texts and roles become
+    empty. Every row, repeated or not, gets its own result, and no rows give no rows.
     """
     names = {fingerprint: layout.name for layout in layouts for fingerprint in layout.fingerprints()}
     if len(names) < sum(2 ** len(layout.may_lack) for layout in layouts):
@@ -112,7 +113,8 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
 
     def identify(paths: Column) -> Column:
         digest = F.sha2(F.array_join(F.array_intersect(F.lit(declared), paths), "\n"), 256)
-        return F.struct(paths.alias("field_paths"), digest.alias("fingerprint"), _look_up(names, digest).alias("layout"))
+        layout = _look_up(names, digest)
+        return F.struct(paths.alias("field_paths"), digest.alias("fingerprint"), layout.alias("layout"))
 
     def convert(record: Column, identity: Column) -> Column:
         chosen = [

@@ -52,7 +52,8 @@ def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _roots_within_task(level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = np.concatenate([np.zeros((2, 0), np.int64), *([batch["a"], batch["b"]] for batch in batches)], axis=1).ravel()
+    links = [np.zeros((2, 0), np.int64), *([batch["a"], batch["b"]] for batch in batches)]
+    ends = np.concatenate(links, axis=1).ravel()
     _, first, numbers = np.unique(scramble(ends + level), return_index=True, return_inverse=True)
     nodes = ends[first]
     yield pa.record_batch({"node": nodes, "root": nodes[unite(np.arange(len(nodes)), *numbers.reshape(2, -1))]})

@@ -60,8 +60,8 @@ def find_contamination(
     blocks = _item_blocks(benchmark, block_bytes)
     found = search(docs, next(blocks))
     for block in blocks:
-        earlier = unused_name()
-        so_far = materialize(found, "contamination").withColumn(earlier, F.struct("word_spans", "byte_spans", "item_ids"))
+        earlier, stored = unused_name(), materialize(found, "contamination")
+        so_far = stored.withColumn(earlier, F.struct("word_spans", "byte_spans", "item_ids"))
         found = search(so_far, block).withColumns(_together_with(F.col(earlier))).drop(earlier)
     return found.withColumns({"n_hit": covered(F.col("word_spans")), "contaminated": F.size("word_spans") > 0})
 

@@ -41,4 +41,7 @@ def running_totals(numbers: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - stride), F.lit(0)))
 
-    return let(numbers, lambda start: F.aggregate(indexes(F.ceil(F.log2(F.size(start))).cast("int")), start, add_stride))
+    def accumulate(start: Column) -> Column:
+        return F.aggregate(indexes(F.ceil(F.log2(F.size(start))).cast("int")), start, add_stride)
+
+    return let(numbers, accumulate)

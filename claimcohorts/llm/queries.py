@@ -105,7 +105,8 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, its basic counts, whether the rules keep it, and which of them it fails."""
     judged = apply_quality_rules(read_table(spark, source_dir, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -87,15 +87,15 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, max_cell: int = MA
     if not 0 <= max_distance < 64 or max_cell < 2**max_distance:
         raise ValueError("max_distance must be from 0 to 63, and max_cell at least 2 to that power")
     ship_package(distinct.sparkSession)
-    members = distinct.select("fingerprint", F.lit(0).alias("cell"), _parts_of_all_bits(max_distance + 1).alias("parts"))
-    small_cells = []
+    n_parts, small_cells = max_distance + 1, []
+    members = distinct.select("fingerprint", F.lit(0).alias("cell"), _parts_of_all_bits(n_parts).alias("parts"))
     while True:
         copies = members.select("fingerprint", "cell", F.explode("parts").alias("part"))
         cells = copies.selectExpr("fingerprint", "xxhash64(cell, part, fingerprint & part) AS cell")
         sizes = cells.groupBy("cell").agg(
             F.count("*").alias("n"), F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
         )
-        parts = _parts(F.col("varying"), max_distance + 1).alias("parts")
+        parts = _parts(F.col("varying"), n_parts).alias("parts")
         crowded = materialize(sizes.where(F.col("n") > max_cell).select("cell", parts), "crowded")
         if crowded.isEmpty():
             break

@@ -67,8 +67,8 @@ def remove_repeated_passages(
     texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes))
     repeats = _repeated_windows(texts, plan_exchange(texts, Shape(min_bytes), cell_bytes, fan_out))
     # As a set, a document's spans are bounded by its length however often its row is repeated.
-    gathered = repeats.groupBy("doc_id", "variant").agg(F.collect_set(F.expr("shiftleft(start, 32) | end")).alias("both"))
-    spans = F.expr("transform(`both`, span -> struct(shiftright(span, 32) AS start, span & 4294967295 AS end))")
+    gathered = repeats.groupBy("doc_id", "variant").agg(F.expr("collect_set(shiftleft(start, 32) | end) AS packed"))
+    spans = F.expr("transform(packed, span -> struct(shiftright(span, 32) AS start, span & 4294967295 AS end))")
     removals = gathered.select(
         F.col("doc_id").cast(docs.schema["doc_id"].dataType),
         F.col("variant").alias(variant),

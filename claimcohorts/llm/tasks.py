@@ -8,7 +8,7 @@ from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -28,13 +28,11 @@ _supplied_applications: set[str] = set()
 
 
 def with_text_results(docs: DataFrame, compute: TextFunction, schema: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
-    """Add the columns of ``schema``; see `text_results`. Only ``text`` leaves the JVM, and nothing is shuffled."""
-    return with_fields(docs, text_results(docs.sparkSession, compute, schema, slice_bytes))
+    """Add the columns of ``schema``, for each of which ``compute`` gives one array per slice of texts.
 
-
-def text_results(spark: SparkSession, compute: TextFunction, schema: str, slice_bytes: int = SLICE_BYTES) -> Column:
-    """A struct per ``text``. ``compute`` takes a slice of texts and gives one array per field of ``schema``."""
-    ship_package(spark)
+    Only ``text`` leaves the JVM, and nothing is shuffled.
+    """
+    ship_package(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -45,7 +43,7 @@ def text_results(spark: SparkSession, compute: TextFunction, schema: str, slice_
                 columns = [pa.array(values, field.type) for values, field in zip(compute(texts), fields, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
 
-    return per_text(F.col("text").cast("string"))
+    return with_fields(docs, per_text(F.col("text").cast("string")))
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, list[bytes]]]:

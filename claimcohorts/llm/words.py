@@ -10,8 +10,8 @@ from claimcohorts.llm.arrays import offsets_of
 
 
 def _byte_kinds(punctuation: int) -> bytes:
-    ascii_kinds = (0 if c in whitespace else 1 if c in ascii_letters + digits else punctuation for c in map(chr, range(128)))
-    return bytes(ascii_kinds) + b"\1" * 128
+    kinds = dict.fromkeys(whitespace, 0) | dict.fromkeys(ascii_letters + digits, 1)
+    return bytes(kinds.get(chr(byte), punctuation if byte < 128 else 1) for byte in range(256))
 
 
 # Ways to split. A word is a longest run of bytes of one kind, other than kind 0.

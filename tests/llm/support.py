@@ -6,6 +6,7 @@ from random import Random
 
 import duckdb
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +21,17 @@ ODD_TEXTS = (
     "",
     " \t\n\r\v\f ",
     "one",
-    "It's ÉCOLE İstanbul ΟΔΟΣ straße J̌ ǅ ﬁn",
-    "no break em\u0085next line\x1cfile\x00nul﻿mark",
-    "é ́ 😀😀 漢字 ١٢٣ 12345 ½",
+    "It's ÉCOLE İstanbul ΟΔΟΣ straße J\u030c ǅ ﬁn",
+    "no\u00a0break\u2003em\u0085next\u2028line\x1cfile\x00nul\ufeffmark",
+    "e\u0301 \u0301 😀😀 漢字 ١٢٣ 12345 ½",
     "<|endoftext|>a<|startoftext|> <|ENDOFTEXT|> </s>",
     "a" * 3000,
     "ab " * 700,
     "line\n\nline\r\nline\n \n",
 )
+_FRAGMENTS = st.sampled_from([" ", " ", "\n", "'s", "aaaa", "The", "\u0301", "<|endoftext|>", "!!", ".", ",", '"'])
+_CHARACTERS = st.text(max_size=8) | st.text(st.characters(max_codepoint=255, categories=["L"]), max_size=8)
+ANY_TEXT = st.lists(_FRAGMENTS | _CHARACTERS, max_size=12).map("".join)
 
 
 def prose(random: Random, n_words: int) -> str:

@@ -12,8 +12,9 @@ from tests.llm.support import ODD_TEXTS, assert_native_and_unshuffled, with_clas
 from tests.support import assert_rows, frame
 
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
+MESSAGES = [{"role": "user", "content": "Q"}, {"content": "A", "role": "assistant", "n": 1}]
 RECORDS = [
-    ({"messages": [{"role": "user", "content": "Q"}, {"content": "A", "role": "assistant", "n": 1}]}, "messages", EXCHANGE),
+    ({"messages": MESSAGES}, "messages", EXCHANGE),
     ({"system": "S", "messages": [{"role": None, "content": None}]}, "messages", [("system", "S"), ("", "")]),
     ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speakers", EXCHANGE),
     ({"dialog": {"turns": [{"author": {"role": "bot"}, "body": {"text": "A"}}]}}, "nested_dialog", EXCHANGE[1:]),

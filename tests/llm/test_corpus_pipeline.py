@@ -47,7 +47,8 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_columns(spark_at_scale,
     for (_, stage), rows in zip(corpus_pipeline.STAGES[:-1], left, strict=True):
         docs = materialize(stage(spark_at_scale, docs, folder), "stage")
         assert docs.dtypes == original.dtypes
-        assert_rows(docs, [(i, text, None, None, None if text is None else len(text), *["theirs"] * 8) for i, text in rows])
+        sized = [(doc_id, text, None, None, None if text is None else len(text)) for doc_id, text in rows]
+        assert_rows(docs, [(*row, *["theirs"] * 8) for row in sized])
 
 
 def test_sequences_hold_the_tokens_of_what_is_left(spark, folder):
@@ -55,7 +56,8 @@ def test_sequences_hold_the_tokens_of_what_is_left(spark, folder):
     found = {}
     for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
         found.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, ID_TYPE))
-    assert found == {i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for i, text in [*CLEAN, MASKED]}
+    left = [*CLEAN, MASKED]
+    assert found == {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for doc_id, text in left}
 
 
 def test_empty_tables(spark, tmp_path):

@@ -70,7 +70,8 @@ def test_cutting_crowded_cells_loses_no_link(spark, max_distance):
 
 def test_components_of_a_graph_that_spans_many_tasks(spark):
     path = Random(3).sample(range(-300, 300), 300)
-    links = [*zip(path, path[1:]), *((1000, leaf) for leaf in range(1001, 1300)), (5000, 5001), (5001, 5000), (7000, 7000)]
+    links = [*zip(path, path[1:]), *((1000, leaf) for leaf in range(1001, 1300))]
+    links += [(5000, 5001), (5001, 5000), (7000, 7000)]
     found = connected_components(frame(spark, "a bigint, b bigint", links), links_per_task=100).collect()
     nodes = {node for link in links for node in link}
     assert sorted(row.node for row in found) == sorted(nodes)
@@ -85,7 +86,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     docs = with_clashes(documents(spark, rows), "key", "row", "fingerprint", "leads")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [(1, first), (1, second), (None, third), (4, fourth), (6, None), (8, fifth)])
+    expected = [(1, first), (1, second), (None, third), (4, fourth), (6, None), (8, fifth)]
+    assert_rows(kept.select("doc_id", "text"), expected)
 
 
 def test_no_documents(spark):

@@ -14,6 +14,8 @@ from claimcohorts.llm.suffix_runs import Runs, Shape
 from tests.llm.support import documents, prose, with_clashes, with_odd_rows
 from tests.support import assert_rows, data_folder
 
+TINY_CORPORA = st.lists(st.tuples(st.integers(0, 4), st.text("ab\0", max_size=70)), max_size=6)
+
 
 def removed_bytes(rows, depth):
     """Per row, a flag for each byte, from a dictionary of all windows."""
@@ -49,7 +51,7 @@ def corpus():
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.tuples(st.integers(0, 4), st.text("ab\0", max_size=70)), max_size=6), st.integers(1, 30), st.booleans())
+@given(TINY_CORPORA, st.integers(1, 30), st.booleans())
 def test_sort_finds_exactly_the_repeated_windows(rows, depth, one_by_one):
     rows = [(doc_id, text.encode() * 2) for doc_id, text in rows]
     runs = Runs.of_texts(Shape(depth), np.array([i for i, _ in rows], int), np.arange(len(rows)), [t for _, t in rows])
@@ -65,7 +67,8 @@ def test_sort_finds_exactly_the_repeated_windows(rows, depth, one_by_one):
 )
 def test_result_equals_a_dictionary_of_all_windows(spark_at_scale, corpus, options):
     docs = with_clashes(documents(spark_at_scale, corpus), "variant", "start", "cell", "removed_spans", "_salt")
-    result = remove_repeated_passages(docs, **options).select("doc_id", "removed_spans", "kept_bytes", "variant", "_salt")
+    columns = ("doc_id", "removed_spans", "kept_bytes", "variant", "_salt")
+    result = remove_repeated_passages(docs, **options).select(*columns)
     assert_rows(result, [(*row, "theirs", "theirs") for row in by_dictionary(corpus, options["min_bytes"])])
 
 
