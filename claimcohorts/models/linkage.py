@@ -97,10 +97,11 @@ def describe_deliveries(episodes: DataFrame, dob: DataFrame, config: StudyConfig
         .when(F.col("age_status") == UNKNOWN, "mother's age unknown")
         .when(F.col("delivery_dt_src") == "diagnosis", "no delivery procedure")
     )
+    uncounted = F.when(F.expr("episode_id != largest_of_year"), "one episode counts per mother and year")
     return lookup_join(deliveries, days, ["pers_id", "delivery_dt"]).select(
         *(F.expr("pers_id AS mother_id"), "episode_id", "baby_count", "delivery_dt", "mother_ins"),
         doubt.alias("delivery_doubt"),
-        F.when(F.expr("episode_id != largest_of_year"), "one episode counts per mother and year").alias("baby_uncounted"),
+        uncounted.alias("baby_uncounted"),
     )
 
 
@@ -208,7 +209,8 @@ def _apply_rule(infants: DataFrame, deliveries: DataFrame, rule: Rule) -> tuple[
     """Let those who are still open meet in blocks of one day and payer. Only the blocks' counts are compared."""
 
     def block(is_open: Column, day: Column, payer: str) -> Column:
-        return F.when(is_open, F.struct(day.alias("day"), (F.col(payer) if rule.same_payer else F.lit("")).alias("payer")))
+        shared_payer = F.col(payer) if rule.same_payer else F.lit("any")
+        return F.when(is_open, F.struct(day.alias("day"), shared_payer.alias("payer")))
 
     has_place = F.expr("n_open > 0 AND candidate_by IS NULL") & ~F.col("delivery_doubt").eqNullSafe(SHARED_ID)
     birthday = F.date_add("delivery_dt", rule.days_after_delivery)

@@ -33,7 +33,8 @@ def change_impact(sources: Sources, draft: DataFrame, config: StudyConfig = DEFA
         return materialize(sources[table].join(broadcast_if_small(codes), is_listed, "left_semi"), table)
 
     scans = [lambda: materialize(InfantJob(sources, config).coverage_records, "coverage")]
-    coverage, *coded = run_concurrently(sources.spark, [*scans, *(partial(coded_rows, table) for table in CODE_COLUMNS)])
+    scans += [partial(coded_rows, table) for table in CODE_COLUMNS]
+    coverage, *coded = run_concurrently(sources.spark, scans)
     narrowed = dict(zip(CODE_COLUMNS, coded, strict=True))
     old, new = (DeliveryJob(sources.replacing(codelists=edition, **narrowed), config) for edition in editions)
     either = DeliveryJob(sources, config)

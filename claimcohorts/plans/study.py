@@ -101,7 +101,11 @@ RESULT_TABLES = (
 
 
 def open_study(
-    spark: SparkSession, source: str | Sources, output_dir: str, config: StudyConfig = DEFAULTS, run_id: str | None = None
+    spark: SparkSession,
+    source: str | Sources,
+    output_dir: str,
+    config: StudyConfig = DEFAULTS,
+    run_id: str | None = None,
 ) -> Run:
     """Check all tables of a folder or of any other sources, and describe a run that stores into ``output_dir``.
 

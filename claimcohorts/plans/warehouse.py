@@ -33,7 +33,11 @@ def warehouse_sources(spark: SparkSession, warehouse: Warehouse, names: Mapping[
 
 
 def run_in_warehouse(
-    spark: SparkSession, warehouse: Warehouse, names: Mapping[str, str], output_schema: str, config: StudyConfig = DEFAULTS
+    spark: SparkSession,
+    warehouse: Warehouse,
+    names: Mapping[str, str],
+    output_schema: str,
+    config: StudyConfig = DEFAULTS,
 ) -> dict[str, DataFrame]:
     """Replace the `RESULT_TABLES` in ``output_schema``, and return them as read from there.
 
@@ -49,7 +53,8 @@ def run_in_warehouse(
         lambda: materialize(InfantJob(sources, config).records, "infants"),
     ]
     cohorts = run_concurrently(spark, builds)
-    comparison = compare_to_benchmark(headline_counts(*cohorts, config), births_by_payer(sources["vital_stats"], config))
+    births = births_by_payer(sources["vital_stats"], config)
+    comparison = compare_to_benchmark(headline_counts(*cohorts, config), births)
     results = zip([*cohorts, materialize(comparison, "comparison")], outputs.values(), strict=True)
     run_concurrently(spark, [partial(warehouse.replace_table, rows, name) for rows, name in results])
     return {table: warehouse.table(spark, name) for table, name in outputs.items()}

@@ -140,7 +140,7 @@ def export_user_query(
     InfantJob.run_from(spark, source_dir, config, output_dir)
     limits = {name: getattr(config, name) for name in ("enrollment_days", "first_year", "last_year")}
     parameters = {"flag": f"nb_claim_{config.newborn_claim_days}d", **limits}
-    return export_results(spark, output_dir, SLOWEST_TO_FIRST_CLAIM, parameters, f"{output_dir}/exports/slowest_infants")
+    return export_results(spark, output_dir, SLOWEST_TO_FIRST_CLAIM, parameters, f"{output_dir}/slowest_infants")
 
 
 def codelist_change_impact(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:

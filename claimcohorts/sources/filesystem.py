@@ -25,7 +25,8 @@ class FileSystem:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 
     def folders_in(self, folder: str) -> list[str]:
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder)) if status.isDirectory()]
+        entries = self._fs.listStatus(self._path(folder))
+        return [status.getPath().getName() for status in entries if status.isDirectory()]
 
     def signature(self, path: str) -> str:
         """Text that changes when a file or a folder of files is rewritten or added to."""

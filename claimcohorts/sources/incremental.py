@@ -31,7 +31,12 @@ class ShardedTable(VersionedFolder):
     """Each version's marker lists all parts in force. ``n_shards`` is fixed by the first write, by default per core."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], max_parts: int = MAX_PARTS, n_shards: int | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        max_parts: int = MAX_PARTS,
+        n_shards: int | None = None,
     ):
         super().__init__(spark, folder)
         self.key = list(key)

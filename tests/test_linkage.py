@@ -8,6 +8,7 @@ from claimcohorts.queries import study
 from claimcohorts.queries.specifications import with_dependencies
 from claimcohorts.sources.scratch import materialize
 from tests.support import assert_rows, data_folder, run_sql, write_tables
+from tests.test_cohort_rules import CODELISTS, months
 
 INFANTS = with_dependencies("""-- uses: infant_spine
 SELECT pers_id FROM infant_spine WHERE birth_year <= 2025
@@ -41,11 +42,11 @@ def planted(spark, tmp_path_factory):
 
     folder = write_tables(
         tmp_path_factory.mktemp("families"),
-        codelists=[{"tab": tab, "code_type": "CPT", "code": c} for tab, c in (("delivery", "BIRTH"), ("newborn", "CHECK"))],
+        codelists=CODELISTS,
         medical_adj=[line(person, day, claim) for person, day, _, claim in mothers + babies],
         dob=[{"pers_id": person, "dob_derv": on(day)} for person, day, _, _ in babies],
         agg_yr_plan=[{"pers_id": p, "yr": on(day).year, "prim_med_plan": plan} for p, day, plan, _ in mothers],
-        agg_yrmon_plan=[{"pers_id": p, "yrmon": 202100 + on(d).month, "prim_med_plan": plan} for p, d, plan, _ in babies],
+        agg_yrmon_plan=[row for person, day, plan, _ in babies for row in months(person, plan, 202100 + on(day).month)],
     )
     return materialize(study.mother_infant_linkage(spark, folder), "births")
 
@@ -82,7 +83,7 @@ def test_the_planted_gap_is_explained_with_a_birth_across_new_year(planted):
 
 
 @pytest.mark.parametrize("tables", ["sample", "dirty at scale"])
-def test_everyone_is_accounted_for_and_the_ledger_gives_the_headline_counts(spark, spark_at_scale, dirty_folder, tables):
+def test_everyone_has_a_row_and_the_ledger_gives_the_headline_counts(spark, spark_at_scale, dirty_folder, tables):
     session, folder = (spark, data_folder("sf0.01")) if tables == "sample" else (spark_at_scale, dirty_folder)
     linked = materialize(study.mother_infant_linkage(session, folder), "births")
     births = linked.collect()

@@ -15,11 +15,10 @@ def diagnosis(person: int, claim: int, code: str, on: str = "2021-03-01") -> dic
 
 def test_a_wider_gap_joins_more_claims(spark, tmp_path):
     claims = [line(1, number, f"2021-03-{on:02}") for number, on in enumerate([1, 2, 5, 19])]
-    folder = write_tables(
-        tmp_path, codelists=CODELISTS, medical_adj=[*claims, line(2, 9, "2021-06-01")], med_dx=[diagnosis(1, 0, "TWINS")]
-    )
+    claims.append(line(2, 9, "2021-06-01"))
+    folder = write_tables(tmp_path, codelists=CODELISTS, medical_adj=claims, med_dx=[diagnosis(1, 0, "TWINS")])
     episodes_by_gap = {0: 5, 1: 4, 3: 3, 7: 3, 14: 2, 30: 2}
-    expected = [(gap, 2021, n_episodes, 2, n_episodes + 1, n_episodes - 2) for gap, n_episodes in episodes_by_gap.items()]
+    expected = [(gap, 2021, n, 2, n + 1, n - 2) for gap, n in episodes_by_gap.items()]
     assert_rows(deliveries.episode_gap_sensitivity(spark, folder), expected)
 
 
@@ -59,7 +58,7 @@ def test_only_codes_on_an_episodes_own_claims_flag_it(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         codelists=CODELISTS + exclusions,
-        medical_adj=[*(line(person, person, "2021-03-01") for person in (1, 2, 3)), line(1, 1, "2021-03-01", code=" TWO")],
+        medical_adj=[*(line(n, n, "2021-03-01") for n in (1, 2, 3)), line(1, 1, "2021-03-01", code=" TWO")],
         med_dx=[diagnosis(2, 2, "STILL"), diagnosis(3, 99, "STILL"), diagnosis(3, 3, "TWO")],
     )
     flags = deliveries.episode_exclusion_flags(spark, folder).select("pers_id", "is_multiple", "is_stillbirth")
@@ -73,7 +72,8 @@ def test_persons_are_split_by_what_is_known_of_their_birth(spark, tmp_path):
         medical_adj=[*(line(person, person, "2021-03-01") for person in (1, 2, 3, 4)), line(1, 9, "2021-04-01")],
         dob=[born(1, "1990-01-01"), born(2, "1950-01-01"), born(3, "1990-01-01", flagged=1)],
     )
-    statuses = [("Single DOB", 2, 1, 2, 3, 2, 0.5), ("Multiple DOB", 1, 1, 1, 1, 1, 0.25), ("No DOB", 1, 0, 1, 1, 0, 0.25)]
+    statuses = [("Single DOB", 2, 1, 2, 3, 2, 0.5), ("Multiple DOB", 1, 1, 1, 1, 1, 0.25)]
+    statuses += [("No DOB", 1, 0, 1, 1, 0, 0.25)]
     expected = [("Deliveries", 2021, payer, *status) for payer in ("Other", "Total") for status in statuses]
     assert_rows(person_years.dob_qc(spark, folder), expected)
 
@@ -81,7 +81,7 @@ def test_persons_are_split_by_what_is_known_of_their_birth(spark, tmp_path):
 def test_a_claims_lag_runs_from_its_first_service_to_its_first_load(spark, tmp_path):
     served_and_loaded = [(1, "01-31", "02-01"), (1, "02-10", "06-01"), (2, "01-01", "02-28"), (3, "01-15", "04-01")]
     served_and_loaded += [(4, "01-20", "01-20"), (5, "03-01", "02-28")]
-    lines = [line(1, claim, f"2021-{on}") | {"load_dt": day(f"2021-{loaded}")} for claim, on, loaded in served_and_loaded]
+    lines = [line(1, n, f"2021-{on}") | {"load_dt": day(f"2021-{loaded}")} for n, on, loaded in served_and_loaded]
     folder = write_tables(tmp_path, medical_adj=[*lines, line(1, 6, "2021-01-01")])
     january, march = day("2021-01-01"), day("2021-03-01")
     expected = [(january, 0, 1, 0.25), (january, 1, 2, 0.75), (january, 3, 1, 1.0), (march, -1, 1, 1.0)]
