@@ -22,17 +22,22 @@ from claimcohorts.sources.scratch import materialize
 
 N_BUCKETS = 2**14
 # The target model is smoothed with this many n-grams per bucket, distributed as in the raw corpus.
-PRIOR_PER_BUCKET = 50
+PRIOR_PER_BUCKET = 10
+MIN_TARGET_NGRAMS_PER_BUCKET = 100
 
 
 def fit_log_ratios(docs: DataFrame, target: DataFrame, n_buckets: int = N_BUCKETS) -> np.ndarray:
     """Per hash bucket, the logarithm of its probability in the ``target`` texts over that in all ``docs``.
 
-    Without any target or raw words all ratios are 1, and the resampling is uniform.
+    For a small target, buckets are merged until they are well filled; otherwise chance alone would
+    count against every long document outside the target. Without any target or raw words all ratios
+    are 1, and the resampling is uniform.
     """
     raw, wanted = count_ngrams(docs, n_buckets), count_ngrams(target, n_buckets)
+    while len(wanted) % 2 == 0 and wanted.mean() < MIN_TARGET_NGRAMS_PER_BUCKET:
+        raw, wanted = raw.reshape(2, -1).sum(axis=0), wanted.reshape(2, -1).sum(axis=0)
     raw_model = (raw + 1) / (raw + 1).sum()
-    smoothed = wanted * raw.any() + PRIOR_PER_BUCKET * n_buckets * raw_model
+    smoothed = wanted * raw.any() + PRIOR_PER_BUCKET * len(wanted) * raw_model
     return np.log(smoothed / smoothed.sum() / raw_model)
 
 
