@@ -5,6 +5,7 @@ documents there are. Each piece then finds its place by its rank among the piece
 Token ids are held as bytes: little-endian unsigned 32-bit numbers.
 """
 
+import struct
 from collections.abc import Iterator, Mapping
 from functools import lru_cache, partial
 from heapq import heappop, heappush
@@ -18,14 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcohorts.llm import tokenizing
-from claimcohorts.llm.arrays import offsets_of
 from claimcohorts.llm.expressions import let, unused_name
 from claimcohorts.llm.tasks import with_text_results
 from claimcohorts.operators.ranking import number_in_order
 from claimcohorts.sources.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")
-WORDS_PER_CALL = 512
 
 
 def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -64,7 +63,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     No pieces give no rows.
     """
     key = unused_name()
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()), "pieces")
+    keyed = pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id())
+    stored = materialize(keyed, "pieces")
     histogram = dict(stored.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {capacity}")
@@ -95,7 +95,7 @@ def assemble_sequences(packed: DataFrame, capacity: int = 4096, pad_id: int = 0)
         F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids"))).alias("pieces"),
     )
     n_pads = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(capacity - F.col("n_tokens"))
-    pads = F.array_repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes()), n_pads.cast("int"))
+    pads = F.array_repeat(F.lit(_as_bytes([pad_id])), n_pads.cast("int"))
     # Only strings can be joined, and the casts keep the bytes as they are.
     ids = F.array_join(F.concat("pieces.ids", pads).cast("array<string>"), "").cast("binary")
     pieces = F.transform("pieces", lambda piece: piece.dropFields("ids"))
@@ -154,7 +154,8 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._tokenizer = tokenizing.open_tokenizer(definition)
-        self._memory = tokenizing.WordMemory(self._tokenizer, self._encode_words)
+        self._tokenize_part = self._tokenizer.model.tokenize
+        self._memory = tokenizing.WordMemory(self._tokenizer, self._encode_text, self._encode_part)
 
     def encode_all(self, texts: list[bytes]) -> list[bytes]:
         word_ids, codes, first = self._memory.look_up(texts)
@@ -162,13 +163,11 @@ class TextEncoder:
         bounds = np.frombuffer(offsets, np.int64, len(codes) + 1)[first]
         return [ids[start:end].to_pybytes() for start, end in pairwise(bounds.tolist())]
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            yield from (ids[low:high] for low, high in pairwise((offsets_of(counts) * ID_TYPE.itemsize).tolist()))
+    def _encode_text(self, text: str) -> bytes:
+        return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_part(self, part: str) -> bytes:
+        return _as_bytes([token.id for token in self._tokenize_part(part)])
 
 
 @lru_cache(maxsize=1)
@@ -178,5 +177,8 @@ def _encoder(definition: str) -> TextEncoder:
 
 
 def _encode_slice(definition: Broadcast, end_id: int, texts: list[bytes]) -> list:
-    end = np.array(end_id, ID_TYPE).tobytes()
-    return [[ids + end for ids in _encoder(definition.value).encode_all(texts)]]
+    return [[ids + _as_bytes([end_id]) for ids in _encoder(definition.value).encode_all(texts)]]
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

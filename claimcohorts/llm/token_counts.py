@@ -85,11 +85,10 @@ class TokenCounter:
         tokenizer, settings = tokenizing.open_tokenizer(definition), json.loads(definition)
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._parts_of = partial(tokenizing.model_parts, tokenizer)
         self._count_long = MergeTable(settings["model"]).count
         self._count_short = lru_cache(tokenizing.MAX_REMEMBERED_WORDS // 4)(self._count_long)
-        self._memory = tokenizing.WordMemory(tokenizer, partial(map, self._count))
+        self._memory = tokenizing.WordMemory(tokenizer, self._count, self._count_short)
 
     def count_all(self, texts: list[bytes]) -> np.ndarray:
         counts, codes, first = self._memory.look_up(texts)
@@ -99,7 +98,7 @@ class TokenCounter:
         between_specials = self._special.split(text)
         n_tokens = len(between_specials) - 1
         for plain in between_specials:
-            for part, _ in self._split(self._normalize(plain)):
+            for part in self._parts_of(plain):
                 is_short = len(part) <= tokenizing.MAX_REMEMBERED_LENGTH
                 n_tokens += self._count_short(part) if is_short else self._count_long(part)
         return n_tokens

@@ -1,7 +1,9 @@
 """What counting and packing share: opening a ``tokenizers`` file, and tokenizing each distinct word once."""
 
 import os
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +19,10 @@ MAX_REMEMBERED_LENGTH = 48
 SLICE_BYTES = 4 * 1024**2
 
 _SPACING_PROBE = " It's  a\ttest,\n\nof 12 \r\n 3\v-\f- ways "
+# A plain word is a run of Latin-1 letters, perhaps with some of these marks after it.
+_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
+_MARKS = '.,:;!?)"*#$%&'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]{{1,{MAX_REMEMBERED_LENGTH}}})([{_MARKS}]{{0,8}})")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,16 +44,27 @@ def open_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-class WordMemory[T]:
-    """Applies ``compute`` to the words of texts and remembers its results, within a fixed size.
+def model_parts(tokenizer: Tokenizer, text: str) -> list[str]:
+    """What the tokenizer's normalizer and pre-tokenizer make of a text. Its model sees each part by itself."""
+    text = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is None:
+        return [text] if text else []
+    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    This is sound only if the tokenizer drops the white space between words. For any other, each
-    whole text counts as one word.
+
+class WordMemory[T: (int, bytes)]:
+    """Gives a result for each word of some texts, and remembers these within a fixed size.
+
+    ``of_text`` gives the result for any text, and ``of_part`` that for one of its `model_parts`;
+    results add up. A plain word's part is spelled from a table, which is several times faster than
+    asking the tokenizer. Both shortcuts are first tried against the tokenizer. For one that keeps the
+    white space between words, each whole text counts as one word.
     """
 
-    def __init__(self, tokenizer: Tokenizer, compute: Callable[[list[str]], Iterable[T]]):
+    def __init__(self, tokenizer: Tokenizer, of_text: Callable[[str], T], of_part: Callable[[str], T]):
         self._by_word = _drops_white_space(tokenizer)
-        self._compute = compute
+        self._spelling = _plain_spelling(tokenizer) if self._by_word else None
+        self._of_text, self._of_part, self._of_marks = of_text, of_part, lru_cache(of_text)
         self._known: dict[bytes, T] = {}
 
     def look_up(self, texts: list[bytes]) -> tuple[list[T], np.ndarray, np.ndarray]:
@@ -62,13 +79,17 @@ class WordMemory[T]:
         if len(self._known) > MAX_REMEMBERED_WORDS:
             self._forget_latest_half()
         results = list(map(self._known.get, words))
-        new = [i for i, result in enumerate(results) if result is None]
-        for i, result in zip(new, self._compute([words[i].decode(errors="replace") for i in new]), strict=True):
-            results[i] = result
+        for i in [i for i, result in enumerate(results) if result is None]:
+            results[i] = self._compute(words[i].decode(errors="replace"))
             if len(words[i]) <= MAX_REMEMBERED_LENGTH:
-                self._known[words[i]] = result
+                self._known[words[i]] = results[i]
         return results
 
+    def _compute(self, word: str) -> T:
+        if self._spelling and (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._of_part(plain[1].translate(self._spelling)) + self._of_marks(plain[2])
+        return self._of_text(word)
+
     def _forget_latest_half(self) -> None:
         """Common words are met early, so those met last are the least likely to return."""
         for _ in range(len(self._known) // 2):
@@ -82,3 +103,16 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     word_by_word = [token for word in _SPACING_PROBE.split() for token in ids(word)]
     return ids(_SPACING_PROBE) == word_by_word and all(token.split() == [token] for token in added)
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the model spells each letter, provided that a plain word's letters always reach it as one part."""
+    spelling = {ord(letter): "".join(model_parts(tokenizer, letter)) for letter in _LETTERS}
+    probes = [(word, marks) for word in (_LETTERS, _LETTERS[::-1]) for marks in ("", *_MARKS, _MARKS)]
+    is_one_part = all(
+        model_parts(tokenizer, word + marks) == [word.translate(spelling), *model_parts(tokenizer, marks)]
+        for word, marks in probes
+    )
+    added = tokenizer.get_added_tokens_decoder().values()
+    may_hide_a_token = any(set(token.content) <= set(_LETTERS + _MARKS) for token in added)
+    return spelling if is_one_part and all(spelling.values()) and not may_hide_a_token else None
