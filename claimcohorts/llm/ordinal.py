@@ -5,6 +5,7 @@ One weight vector gives each example a score, and ordered thresholds cut the sco
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -21,6 +22,11 @@ class SparseRows:
     values: np.ndarray
     shape: tuple[int, int]
 
+    def only(self, is_kept: np.ndarray) -> Self:
+        """The same matrix with zeros in all but the kept columns."""
+        entries = is_kept[self.columns]
+        return type(self)(self.rows[entries], self.columns[entries], self.values[entries], self.shape)
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
 

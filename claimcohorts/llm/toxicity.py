@@ -64,13 +64,16 @@ def fit_severity_model(
     with briefly_materialized(distinct, "examples") as examples:
         terms = _telling_terms(examples, max_terms)
         features, grades = _collect_examples(examples, terms, max_examples)
-    model = _fit(terms, features, grades, penalty)
-    if split_highest > 1 and model.thresholds:
-        highest = grades == grades.max()
-        scores = _scores(features, terms, model)[highest]
+    seen, levels = np.unique(grades, return_inverse=True)
+    weights, thresholds = fit_ordinal(features, levels, penalty)
+    if split_highest > 1 and len(thresholds):
+        highest = grades == seen[-1]
+        scores = features.dot(weights)[highest]
         grades[highest] += np.quantile(scores, np.arange(1, split_highest) / split_highest).searchsorted(scores)
-        model = _fit(terms, features, grades, penalty)
-    return model
+        seen, levels = np.unique(grades, return_inverse=True)
+        weights, thresholds = fit_ordinal(features.only(weights > 0), levels, penalty)
+    used = {term: weight for term, weight in zip(terms, weights.tolist(), strict=True) if weight > 0}
+    return SeverityModel(tuple(used), tuple(used.values()), tuple(thresholds.tolist()), tuple(seen.tolist()) or (0,))
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel, max_severity: float = 0.5) -> DataFrame:
@@ -115,18 +118,6 @@ def _collect_examples(examples: DataFrame, terms: list[str], max_examples: int)
     return SparseRows(*(part.to_numpy() for part in parts), (len(table), len(terms))), table["label"].to_numpy().copy()
 
 
-def _fit(terms: list[str], features: SparseRows, grades: np.ndarray, penalty: float) -> SeverityModel:
-    seen, levels = np.unique(grades, return_inverse=True)
-    weights, thresholds = fit_ordinal(features, levels, penalty)
-    used = {term: weight for term, weight in zip(terms, weights.tolist(), strict=True) if weight > 0}
-    return SeverityModel(tuple(used), tuple(used.values()), tuple(thresholds.tolist()), tuple(seen.tolist()) or (0,))
-
-
-def _scores(features: SparseRows, terms: list[str], model: SeverityModel) -> np.ndarray:
-    weights = dict(zip(model.terms, model.weights, strict=True))
-    return features.dot(np.array([weights.get(term, 0.0) for term in terms]))
-
-
 def _score_texts(model: SeverityModel, texts: list[bytes]) -> list:
     features, _ = _term_values(texts, pa.array(model.terms, pa.large_string()))
     return [features.dot(np.array(model.weights))]
