@@ -65,7 +65,7 @@ def test_each_claim_table_is_scanned_once_for_both_cohorts_and_both_kinds_of_cod
 def test_claim_lines_are_sieved_and_joined_before_they_are_aggregated(spark_at_scale):
     (steps,) = steps_above(deliveries.delivery_claim_spans(spark_at_scale, data_folder("sf0.001")), "medical_adj")
     assert "Aggregate" not in before_first(steps, "LeftSemi")
-    assert "BroadcastHashJoin [_word" in before_first(steps, "Exchange")
+    assert re.search(r"BroadcastHashJoin .*\[_word", before_first(steps, "Exchange"))
 
 
 def test_only_the_months_of_deliveries_are_grouped(spark_at_scale):

@@ -1,5 +1,4 @@
 import csv
-import logging
 from pathlib import Path
 
 import pytest
@@ -14,6 +13,7 @@ from claimcohorts.queries import inputs
 from claimcohorts.sources.database import Database
 from claimcohorts.sources.schemas import ID_COLUMNS, SourceError, conform
 from claimcohorts.sources.sheets import read_csv_sheets
+from claimcohorts.sources.store import Table
 from claimcohorts.sources.tables import Sources
 from tests.support import assert_rows, data_folder, frame, run_sql, write_tables
 
@@ -63,7 +63,7 @@ def test_sources_can_come_from_the_catalog(spark):
     assert_rows(Sources.from_catalog(spark, "global_temp")["agg_yr_plan"], rows)
 
 
-def test_sheets_are_stacked_under_their_own_headers(spark, tmp_path, caplog):
+def test_sheets_are_stacked_under_their_own_headers(spark, tmp_path):
     # A made-up workbook, with the stray characters that real ones have.
     mothers = sheet(
         "Births – mother",
@@ -74,8 +74,7 @@ def test_sheets_are_stacked_under_their_own_headers(spark, tmp_path, caplog):
         [None, " ", "É1", " "],
     )
     babies = sheet("Baby", ["Description", None, "Code", "Tab"], ["“First”\ncheck", "x", "N1", "newborn"])
-    with caplog.at_level(logging.INFO, "claimcohorts"):
-        codelists = inputs.build_codelists(spark, write_tables(tmp_path, code_sheets=mothers + babies))
+    codelists = inputs.build_codelists(spark, write_tables(tmp_path, code_sheets=mothers + babies), f"{tmp_path}/out")
     expected = [
         ("delivery", "ICD-10-CM", "01960", None, 2, None, "Births - mother"),
         *[("delivery", "CPT", None, None, None, None, "Births - mother")] * 2,
@@ -83,7 +82,8 @@ def test_sheets_are_stacked_under_their_own_headers(spark, tmp_path, caplog):
         ("newborn", None, "N1", '"First" check', None, None, "Baby"),
     ]
     assert_rows(codelists, expected)
-    assert "'delivery' holds 3 entries, 1 with a baby count" in caplog.text
+    sizes = Table(spark, f"{tmp_path}/out/codelists/codelist_sizes").read()
+    assert_rows(sizes, [("delivery", 3, 1), (None, 1, 0), ("newborn", 1, 0)])
 
 
 def test_a_mistyped_baby_count_fails_before_anything_is_written(spark, tmp_path):
