@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from claimcohorts.llm.expressions import let, with_fields
 
-TURNS = "array<struct<role: string, text: string>>"
-
 # Other names under which datasets list the canonical roles.
 ROLE_NAMES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 

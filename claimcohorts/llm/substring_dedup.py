@@ -7,6 +7,9 @@ Suffixes are dealt to cells by their anchor, and each cell is radix-sorted by on
   larger corpus takes more exchanges, each of which settles one more digit of the cell's number.
 - Every task sorts what it has before dealing it on, and passes on only the first copy of a window.
 - A very common anchor in ever different surroundings is dealt window by window instead.
+
+With n exchanges the anchors are taken in n waves, each of which frees its shuffle files before the
+next begins. The disk in use thus stays at about twice the text.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -40,7 +44,8 @@ MIN_COMMON_SHARE = 1e-7
 SIGHTINGS_OF_A_COMMON_ANCHOR = 100
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SPAN_COLUMNS = ["doc_id", "variant", "start", "end"]
+_TEXT = ["doc_id", "variant"]
+_SPAN_COLUMNS = [*_TEXT, "start", "end"]
 # A block holds either runs, as facts and data, or spans that are already known to be repeats.
 _BLOCKS = "cell bigint, facts binary, data binary, spans binary"
 _ARROW_BLOCKS = pa.schema({"cell": pa.int64(), "facts": pa.binary(), "data": pa.binary(), "spans": pa.binary()})
@@ -65,17 +70,10 @@ def remove_repeated_passages(
     keyed = _with_variant(docs.drop("removed_spans"), variant)
     texts = keyed.select(F.col("doc_id").cast("bigint"), F.col(variant).alias("variant"), "text")
     texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes))
-    repeats = _repeated_windows(texts, plan_exchange(texts, Shape(min_bytes), cell_bytes, fan_out))
-    # As a set, a document's spans are bounded by its length however often its row is repeated.
-    gathered = repeats.groupBy("doc_id", "variant").agg(F.expr("collect_set(shiftleft(start, 32) | end) AS packed"))
-    spans = F.expr("transform(packed, span -> struct(shiftright(span, 32) AS start, span & 4294967295 AS end))")
-    removals = gathered.select(
-        F.col("doc_id").cast(docs.schema["doc_id"].dataType),
-        F.col("variant").alias(variant),
-        merge_spans(spans).alias("removed_spans"),
+    texts = texts.where("variant = 0").union(texts.where("variant != 0").distinct())
+    removals = _find_removals(texts, plan_exchange(texts, Shape(min_bytes), cell_bytes, fan_out)).select(
+        F.col("doc_id").cast(docs.schema["doc_id"].dataType), F.col("variant").alias(variant), "removed_spans"
     )
-    with session_setting(docs.sparkSession, _FREE_SHUFFLES, "true"):
-        removals = materialize(removals, "removals")
     removed = F.coalesce("removed_spans", F.array().cast(SPANS))
     results = {"removed_spans": removed, "kept_bytes": bytes_outside(F.coalesce("text", F.lit("")), removed)}
     return lookup_join(keyed, removals, ["doc_id", variant], "left").withColumns(results).drop(variant)
@@ -91,9 +89,10 @@ class Exchange:
     n_digits: int
     common_anchors: Broadcast
 
-    def deal_documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal_documents(self, batches: Iterator[pa.RecordBatch], wave: int = 0) -> Iterator[pa.RecordBatch]:
         for runs in _runs_of_documents(self.shape, self.cell_bytes, batches):
-            yield from self._deal(runs, origin=zlib.crc32(runs.facts), digit=1)
+            of_wave = runs[(runs.anchors() >> 48) % self.n_digits == wave] if self.n_digits > 1 else runs
+            yield from self._deal(of_wave, origin=zlib.crc32(runs.facts), digit=1)
 
     def deal_further(self, digit: int, blocks: pa.Table) -> pa.Table:
         dealt = self._deal(self._runs_in(blocks), blocks["cell"][0].as_py(), digit)
@@ -139,8 +138,11 @@ class Exchange:
 
 def _with_variant(docs: DataFrame, variant: str) -> DataFrame:
     """Tell apart the texts under a repeated ``doc_id``. All others get 0, which takes no room in a shuffle."""
-    repeated = docs.groupBy("doc_id").agg(F.count("*").alias(variant)).where(F.col(variant) > 1)
-    marked = lookup_join(docs, materialize(repeated, "repeated-ids"), ["doc_id"], "left")
+    counts = docs.groupBy("doc_id").agg(F.count("*").alias(variant))
+    repeated = materialize(counts.where(F.col(variant) > 1), "repeated-ids")
+    if repeated.isEmpty():
+        return docs.withColumn(variant, F.lit(0).cast("bigint"))
+    marked = lookup_join(docs, repeated, ["doc_id"], "left")
     return marked.withColumn(variant, F.when(F.col(variant).isNotNull(), F.xxhash64("text")).otherwise(0))
 
 
@@ -170,12 +172,25 @@ def _common_anchors(texts: DataFrame, shape: Shape, n_bytes: int, min_share: flo
     return np.sort(common.toArrow()["anchor"].to_numpy().view(np.uint64))
 
 
-def _repeated_windows(texts: DataFrame, exchange: Exchange) -> DataFrame:
+def _find_removals(texts: DataFrame, exchange: Exchange) -> DataFrame:
+    def of_wave(wave: int) -> DataFrame:
+        by_text = _repeated_windows(texts, exchange, wave).groupBy(*_TEXT)
+        packed = by_text.agg(F.expr("collect_list(shiftleft(start, 32) | end) AS spans"))
+        spans = F.expr("transform(spans, span -> struct(shiftright(span, 32) AS start, span & 4294967295 AS end))")
+        with session_setting(texts.sparkSession, _FREE_SHUFFLES, "true"):
+            return materialize(packed.select(*_TEXT, merge_spans(spans).alias("removed_spans")), "removals")
+
+    by_text = reduce(DataFrame.union, map(of_wave, range(exchange.n_digits))).groupBy(*_TEXT)
+    together = by_text.agg(F.flatten(F.collect_list("removed_spans")).alias("spans"))
+    return together.select(*_TEXT, merge_spans(F.col("spans")).alias("removed_spans"))
+
+
+def _repeated_windows(texts: DataFrame, exchange: Exchange, wave: int) -> DataFrame:
     def deal_further(blocks: DataFrame, digit: int) -> DataFrame:
         return blocks.groupBy("cell").applyInArrow(lambda cell: exchange.deal_further(digit, cell), _BLOCKS)
 
     # What a task sends where depends on the order of its rows, and has to be the same when it is retried.
-    blocks = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(exchange.deal_documents, _BLOCKS)
+    blocks = texts.sortWithinPartitions(*_TEXT).mapInArrow(partial(exchange.deal_documents, wave=wave), _BLOCKS)
     for digit in range(2, exchange.n_digits + 1):
         blocks = deal_further(blocks, digit)
     schema = ", ".join(f"{name} bigint" for name in _SPAN_COLUMNS)
