@@ -1,7 +1,8 @@
 """Joins that stay balanced when a few keys, such as a placeholder person id, hold many of the rows."""
 
-from collections.abc import Callable, Sequence
-from typing import Any
+import math
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -23,8 +24,16 @@ MIN_SIEVE_BYTES, MAX_SIEVE_BYTES = 16 * 1024, 64 * 1024**2
 
 COPIES_PER_CHUNK = 10_000
 
+
+class HeavyKey(NamedTuple):
+    """The value of a key's first column, and over how many salts its rows are to be spread."""
+
+    value: Any
+    n_salts: int
+
+
 # Gives the result of `find_heavy_keys`, and is called only if a join needs it.
-type HeavyKeys = Callable[[], dict[int, Any]]
+type HeavyKeys = Callable[[], dict[int, HeavyKey]]
 
 
 def lookup_join(
@@ -51,7 +60,7 @@ def lookup_join(
         return facts.join(lookup, keys, how)
     if costly and not heavy:
         facts = materialize(facts, "facts")
-    return _salted_join(facts, lookup, keys, how, list(heavy() if heavy else find_heavy_keys(facts, keys)))
+    return _salted_join(facts, lookup, keys, how, heavy() if heavy else find_heavy_keys(facts, keys))
 
 
 def selective_join(
@@ -66,28 +75,34 @@ def selective_join(
         raise ValueError(f"a {how} join has to keep the rows without a partner")
     if fits_broadcast(lookup) or fits_broadcast(facts):
         return lookup_join(facts, lookup, keys, how)
-    key_hash = F.xxhash64(*keys)
-    hashes = sorted(heavy() if heavy else find_heavy_keys(facts, keys))
-    partnered = [row[0] for row in lookup.where(key_hash.isin(hashes)).select(key_hash).distinct().collect()]
-    facts = facts.where(~key_hash.isin([one for one in hashes if one not in partnered]))
+    key_hash, found = F.xxhash64(*keys), heavy() if heavy else find_heavy_keys(facts, keys)
+    partners = lookup.where(key_hash.isin(sorted(found))).select(key_hash).distinct()
+    partnered = {hashed: found[hashed] for (hashed,) in partners.collect()}
+    facts = facts.where(~key_hash.isin(sorted(found.keys() - partnered)))
     return _salted_join(narrow_to_keys(facts, lookup.select(*keys)), lookup, keys, how, partnered)
 
 
-def find_heavy_keys(rows: DataFrame, *key_sets: Sequence[str]) -> dict[int, Any]:
-    """The keys that would fill a good part of a task alone, as their hash and the value of their first column.
+def find_heavy_keys(rows: DataFrame, *key_sets: Sequence[str]) -> dict[int, HeavyKey]:
+    """The keys that would fill a good part of a task alone, by their hash.
 
     They are judged from a sample, and a missed key costs time, never rows. Several sets of key
     columns that begin with the same one are probed in a single scan.
     """
-    n_shares = _n_salts(rows) * len(key_sets)
+    most_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    n_shares = most_salts * len(key_sets)
     fraction = min(max(PROBE_BYTES / max(estimated_bytes(rows), 1), MIN_PROBE_FRACTION), 1.0)
     sample = rows.select(*sorted({key for keys in key_sets for key in keys})).sample(fraction, seed=0)
     entries = (F.struct(F.xxhash64(*keys).alias("hash"), keys[0]) for keys in key_sets)
     counts = sample.select(F.explode(F.array(*entries)).alias("key")).rollup("key").count()
     # Besides the total, no more keys than there are shares can each hold a share.
     heaviest = counts.orderBy(F.desc("count")).take(n_shares + 1)
-    least = max([MIN_SIGHTINGS, *(n / n_shares for _, n in heaviest)])
-    return dict(key for key, n in heaviest if key is not None and n >= least)
+    share = max((n / n_shares for _, n in heaviest), default=1)
+    # Salts in proportion to a key's rows bound the copies of the lookup, however many keys are heavy.
+    return {
+        key.hash: HeavyKey(key[1], min(4 ** math.ceil(1 + math.log(n / share, 4)), most_salts))
+        for key, n in heaviest
+        if key is not None and n >= max(share, MIN_SIGHTINGS)
+    }
 
 
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -116,23 +131,23 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     return repeated.drop(copies, "_start", "_copy")
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, heavy_hashes: list[int]) -> DataFrame:
-    if not heavy_hashes:
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, heavy: Mapping[int, HeavyKey]
+) -> DataFrame:
+    if not heavy:
         return facts.join(lookup, keys, how)
-    n_salts, salt, is_heavy = _n_salts(facts), f"_salt_{uuid4().hex[:8]}", F.xxhash64(*keys).isin(heavy_hashes)
+    salt, n_salts = f"_salt_{uuid4().hex[:8]}", F.lit(1)
+    for tier in sorted({key.n_salts for key in heavy.values()}):
+        in_tier = F.xxhash64(*keys).isin([hashed for hashed, key in heavy.items() if key.n_salts == tier])
+        n_salts = F.when(in_tier, tier).otherwise(n_salts)
     plain_fields = (field for field in facts.schema if isinstance(field.dataType, AtomicType))
     values = [_quoted(field.name) for field in plain_fields if not isinstance(field.dataType, VariantType)]
     # The partition number separates exact copies of a row, and is the same when a task is retried.
-    dealt = F.pmod(F.xxhash64(*values, F.spark_partition_id()), F.lit(n_salts))
-    salted = facts.withColumn(salt, F.when(is_heavy, dealt).otherwise(0).cast("int"))
-    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_heavy, n_salts - 1).otherwise(0))))
+    salted = facts.withColumn(salt, F.pmod(F.xxhash64(*values, F.spark_partition_id()), n_salts).cast("int"))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
-def _n_salts(rows: DataFrame) -> int:
-    return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-
-
 def _quoted(column: str) -> str:
     return f"`{column.replace('`', '``')}`"
 

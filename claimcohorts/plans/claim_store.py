@@ -26,7 +26,7 @@ class ClaimsByPerson(Sources):
         """Each bucket meets only its own share of the persons. The rows of heavy ids all pass, spread over tasks."""
         if (stored := self._stored.get(table)) is None:
             return self[table]
-        ordinary, heavy = stored.read_apart(self.heavy_ids(table)().values())
+        ordinary, heavy = stored.read_apart(self.heavy_persons(table))
         by_bucket = persons.select("pers_id").distinct().repartition(stored.buckets().count, "pers_id")
         return ordinary.join(by_bucket.hint("shuffle_hash"), "pers_id", "left_semi").unionByName(heavy)
 

@@ -162,8 +162,8 @@ class StagedJob(Job):
         """Stored hits are rolled up inside their buckets. Only those of heavy persons are shuffled."""
         if not (stored := self.stored("hits")):
             return roll_up_person_years(self.hits)
-        heavy = {} if fits_broadcast(self.hits) else self.sources.heavy_ids(*CLAIM_TABLES)()
-        of_ordinary, of_heavy = map(roll_up_person_years, stored.read_apart(heavy.values()))
+        heavy = () if fits_broadcast(self.hits) else self.sources.heavy_persons(*CLAIM_TABLES)
+        of_ordinary, of_heavy = map(roll_up_person_years, stored.read_apart(heavy))
         return of_ordinary.union(of_heavy)
 
     @table

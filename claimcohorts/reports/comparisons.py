@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.functions.payers import NOT_ENROLLED, TOTAL
 from claimcohorts.operators.funnels import with_stage_effects
-from claimcohorts.operators.summaries import stack_labelled, sum_by_published_payer, sum_where
+from claimcohorts.operators.summaries import sum_by_published_payer, sum_where
 from claimcohorts.plans.benchmark import compare_to_benchmark
 from claimcohorts.plans.cohorts import DELIVERIES, NEWBORNS
 from claimcohorts.reports.headline import stack_counts

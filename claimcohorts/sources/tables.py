@@ -77,7 +77,10 @@ class Sources:
             key_sets = [ids[:n] for n in range(1, len(ids) + 1)]
             return self._probed.get(table, lambda: find_heavy_keys(self[table], *key_sets))
 
-        return lambda: {key: person for table in tables for key, person in probe(table).items()}
+        return lambda: {hashed: key for table in tables for hashed, key in probe(table).items()}
+
+    def heavy_persons(self, *tables: str) -> set:
+        return {key.value for key in self.heavy_ids(*tables)().values()}
 
     def replacing(self, **frames: DataFrame) -> Sources:
         """The same inputs with some tables exchanged."""

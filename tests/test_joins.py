@@ -70,7 +70,9 @@ def test_every_key_with_a_share_is_found_however_many_there_are(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "100")
     rows = session.range(20_000, numPartitions=2).selectExpr("if(id < 15000, id % 150, id) AS key")
-    assert sorted(joins.find_heavy_keys(rows, ["key"]).values()) == list(range(150))
+    found = joins.find_heavy_keys(rows, ["key"]).values()
+    assert sorted(key.value for key in found) == list(range(150))
+    assert sum(key.n_salts for key in found) <= 16 * joins.SALTS_PER_PARTITION * 100
 
 
 @pytest.mark.parametrize(
