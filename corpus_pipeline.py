@@ -5,20 +5,24 @@ but the last return the columns of their input. Null and empty texts pass the fi
 is left after deduplication; so is one of any repeated rows. No documents give no rows.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcohorts.llm.decontamination import find_contamination
-from claimcohorts.llm.packing import pack_pieces, tokenize_into_pieces
+from claimcohorts.llm.packing import assemble_sequences, pack_pieces, tokenize_into_pieces
 from claimcohorts.llm.queries import END_OF_DOCUMENT_ID, N_TOXIC_GRADES, TOKENIZER, read_table
 from claimcohorts.llm.secret_scan import fit_secret_filter, scan_for_secrets
 from claimcohorts.llm.simhash import drop_near_duplicates
 from claimcohorts.llm.starter_findings import starter_findings
 from claimcohorts.llm.tokenizing import tokenizer_file
 from claimcohorts.llm.toxicity import fit_severity_model, grade_toxicity
-from claimcohorts.sources.scratch import materialize
+from claimcohorts.session import session_builder
+from claimcohorts.sources.filesystem import FileSystem
+from claimcohorts.sources.scratch import materialize, passing_scratch
+from claimcohorts.sources.store import Table
 
 _OWN = "own_"
 
@@ -69,6 +73,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
+def store_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Store each stage's result in a folder of its name, and last the padded ``sequences``.
+
+    Started again on the same input files, it keeps the stages that are already finished.
+    """
+    files = FileSystem(spark, sf_dir)
+    tag = "; ".join(files.signature(f"{sf_dir}/{table}.parquet") for table in ("documents", "labels", "benchmark"))
+    rows = read_table(spark, sf_dir, "documents")
+    for name, stage in [*STAGES, ("sequences", lambda _, pieces, __: assemble_sequences(pieces))]:
+        stored = Table(spark, f"{output_dir}/{name}")
+        with passing_scratch():
+            rows = stored.read() if stored.is_tagged(tag) else stored.write(stage(spark, rows, sf_dir), tag)
+    return rows
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--source", required=True, help="folder of documents, labels and benchmark as <table>.parquet")
+    parser.add_argument("--output", required=True, help="folder of stored results")
+    args = parser.parse_args(argv)
+    sequences = store_sequences(session_builder("corpus-pipeline").getOrCreate(), args.source, args.output)
+    print(f"{sequences.count()} sequences")
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The ``text``, and every column under a name that no column added by an operator can replace."""
     return docs.toDF(*(_OWN + name for name in docs.columns)).withColumn("text", F.col(f"{_OWN}text"))
@@ -77,3 +105,7 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 def _restored(rows: DataFrame) -> DataFrame:
     own = rows.drop(*(name for name in rows.columns if not name.startswith(_OWN)))
     return own.toDF(*(name.removeprefix(_OWN) for name in own.columns))
+
+
+if __name__ == "__main__":
+    main()

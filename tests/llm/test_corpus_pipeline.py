@@ -51,11 +51,13 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_columns(spark_at_scale,
         assert_rows(docs, [(*row, *["theirs"] * 8) for row in sized])
 
 
-def test_sequences_hold_the_tokens_of_what_is_left(spark, folder):
-    tokenizer = Tokenizer.from_file(tokenizer_file(TOKENIZER))
-    found = {}
-    for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
-        found.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, ID_TYPE))
+def test_stored_sequences_hold_the_tokens_of_what_is_left_and_a_restart_keeps_them(spark, folder, tmp_path):
+    corpus_pipeline.main(["--source", folder, "--output", str(tmp_path)])
+    sequences = corpus_pipeline.store_sequences(spark, folder, str(tmp_path))
+    assert not list(tmp_path.glob("*/v000002"))
+    tokenizer, found = Tokenizer.from_file(tokenizer_file(TOKENIZER)), {}
+    for piece in sequences.select("ids", F.inline("pieces")).orderBy("start").collect():
+        found.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, ID_TYPE)[piece.offset :][: piece.length])
     left = [*CLEAN, MASKED]
     assert found == {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for doc_id, text in left}
 
