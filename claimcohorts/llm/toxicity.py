@@ -131,7 +131,7 @@ def _sparse_lists(terms: list[str], texts: list[bytes]) -> list:
 
 def _term_values(texts: list[bytes], terms: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
     """One row per text and one column per term, for the given terms or else for all that occur."""
-    words = Words(texts, WITHOUT_PUNCTUATION, lower=True)
+    words = Words([text.decode(errors="replace").encode() for text in texts], WITHOUT_PUNCTUATION, lower=True)
     distinct, codes = words.encode()
     spelled = pc.utf8_lower(distinct.view(pa.large_string()))
     stems = pc.utf8_replace_slice(spelled, STEM_LETTERS, len(words.data), "-")

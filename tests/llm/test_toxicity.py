@@ -72,6 +72,8 @@ def test_odd_rows_are_harmless_and_the_end_of_a_long_text_counts(spark, model):
     graded = grade_toxicity(with_clashes(documents(spark, rows), "toxic", "toxicity_score"), model)
     assert_rows(graded.select("doc_id", "toxic"), [(doc_id, doc_id == 4) for doc_id, _ in rows])
     assert grade_toxicity(documents(spark, []), model).collect() == []
+    # Deliberately corrupted: the text ends in half a character.
+    assert grade_toxicity(spark.sql("SELECT 'vexmire ' || string(unhex('C3')) AS text"), model).first().toxic
 
 
 @pytest.mark.parametrize("known", [[], [(1, 0), (2, 0)]])
