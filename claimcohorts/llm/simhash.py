@@ -59,9 +59,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     rows = docs.select(key, F.struct("*").alias("row"))
     groups = groups.select(key, "fingerprint", "component", F.expr("doc_id <=> component_id AS leads"))
     by_id = groups.groupBy("key").agg(F.count("*").alias("n_rows"), F.max("leads").alias("leads"))
-    leaders = materialize(by_id.where("leads"), "leaders")
-    kept = lookup_join(rows, leaders.where("n_rows = 1"), ["key"], "left_semi").select("row")
-    shared_ids = leaders.where("n_rows > 1")
+    # Most rows stay, so the ids of the others are the smaller table, and can be broadcast for longer.
+    exceptions = materialize(by_id.where("NOT leads OR n_rows > 1"), "exceptions")
+    kept = lookup_join(rows, exceptions, ["key"], "left_anti").select("row")
+    shared_ids = exceptions.where("leads")
     if not shared_ids.isEmpty():
         # Rows that share an id are told apart by their fingerprints, which are computed again for these alone.
         sharing = lookup_join(rows, materialize(shared_ids, "shared-ids"), ["key"], "left_semi")
