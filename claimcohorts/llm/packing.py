@@ -36,7 +36,7 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capa
     """
     definition = tokenizing.broadcast_definition(docs.sparkSession, tokenizer_path)
     encode = partial(_encode_slice, definition, end_id)
-    encoded = with_text_results(docs.select("doc_id", "text"), encode, "ids binary", tokenizing.SLICE_BYTES)
+    encoded = with_text_results(docs.select("doc_id", "text"), encode, "ids binary")
 
     def cut(ids: Column) -> Column:
         n_tokens = (F.length(ids) / ID_TYPE.itemsize).cast("bigint")
@@ -158,9 +158,9 @@ class TextEncoder:
         self._memory = tokenizing.WordMemory(self._tokenizer, self._encode_text, self._encode_part)
 
     def encode_all(self, texts: list[bytes]) -> list[bytes]:
-        word_ids, codes, first = self._memory.look_up(texts)
-        _, offsets, ids = pa.array(word_ids, pa.large_binary()).take(codes).buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(codes) + 1)[first]
+        word_ids, first = self._memory.look_up(texts)
+        _, offsets, ids = word_ids.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(word_ids) + 1)[first]
         return [ids[start:end].to_pybytes() for start, end in pairwise(bounds.tolist())]
 
     def _encode_text(self, text: str) -> bytes:

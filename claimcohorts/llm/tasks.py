@@ -55,6 +55,8 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         end = max(start + 1, int(offsets.searchsorted(offsets[start] + max_bytes, "right")) - 1)
         yield slice(start, end), texts[start:end].cast(pa.large_binary()).to_pylist()
         start = end
+    # A worker outlives its task, and Arrow would hold on to freed memory that numpy needs in the next.
+    pa.default_memory_pool().release_unused()
 
 
 def ship_package(spark: SparkSession) -> None:

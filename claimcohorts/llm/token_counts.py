@@ -15,6 +15,8 @@ from claimcohorts.llm import tokenizing
 from claimcohorts.llm.arrays import offsets_of
 from claimcohorts.llm.tasks import with_text_results
 
+MAX_REMEMBERED_PARTS = 150_000
+
 _NO_SYMBOL = -1
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "unk_token", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
@@ -31,8 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     """
     definition = tokenizing.broadcast_definition(docs.sparkSession, tokenizer_path)
     _require_plain_bpe(json.loads(definition.value))
-    schema = "n_bytes bigint, n_tokens bigint"
-    counted = with_text_results(docs, partial(_count_slice, definition), schema, tokenizing.SLICE_BYTES)
+    counted = with_text_results(docs, partial(_count_slice, definition), "n_bytes bigint, n_tokens bigint")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
@@ -87,19 +88,19 @@ class TokenCounter:
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._parts_of = partial(tokenizing.model_parts, tokenizer)
         self._count_long = MergeTable(settings["model"]).count
-        self._count_short = lru_cache(tokenizing.MAX_REMEMBERED_WORDS // 4)(self._count_long)
+        self._count_short = lru_cache(MAX_REMEMBERED_PARTS)(self._count_long)
         self._memory = tokenizing.WordMemory(tokenizer, self._count, self._count_short)
 
     def count_all(self, texts: list[bytes]) -> np.ndarray:
-        counts, codes, first = self._memory.look_up(texts)
-        return np.diff(offsets_of(np.array(counts, np.int64)[codes])[first])
+        counts, first = self._memory.look_up(texts)
+        return np.diff(offsets_of(counts.to_numpy())[first])
 
     def _count(self, text: str) -> int:
         between_specials = self._special.split(text)
         n_tokens = len(between_specials) - 1
         for plain in between_specials:
             for part in self._parts_of(plain):
-                is_short = len(part) <= tokenizing.MAX_REMEMBERED_LENGTH
+                is_short = len(part) <= tokenizing.MAX_PLAIN_LETTERS
                 n_tokens += self._count_short(part) if is_short else self._count_long(part)
         return n_tokens
 

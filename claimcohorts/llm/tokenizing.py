@@ -7,6 +7,8 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -14,15 +16,15 @@ from tokenizers import Tokenizer
 from claimcohorts.llm.words import BETWEEN_SPACES, Words
 
 MAX_DEFINITION_BYTES = 64 * 1024**2
-MAX_REMEMBERED_WORDS = 1_000_000
-MAX_REMEMBERED_LENGTH = 48
-SLICE_BYTES = 4 * 1024**2
+MAX_REMEMBERED_BYTES = 48 * 1024**2
+MAX_BATCHES = 512
+MAX_PLAIN_LETTERS = 48
 
 _SPACING_PROBE = " It's  a\ttest,\n\nof 12 \r\n 3\v-\f- ways "
 # A plain word is a run of Latin-1 letters, perhaps with some of these marks after it.
 _LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
 _MARKS = '.,:;!?)"*#$%&'
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]{{1,{MAX_REMEMBERED_LENGTH}}})([{_MARKS}]{{0,8}})")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]{{1,{MAX_PLAIN_LETTERS}}})([{_MARKS}]{{0,8}})")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,7 +55,7 @@ def model_parts(tokenizer: Tokenizer, text: str) -> list[str]:
 
 
 class WordMemory[T: (int, bytes)]:
-    """Gives a result for each word of some texts, and remembers these within a fixed size.
+    """Gives a result for each word of some texts, and remembers these in Arrow arrays of a fixed total size.
 
     ``of_text`` gives the result for any text, and ``of_part`` that for one of its `model_parts`;
     results add up. A plain word's part is spelled from a table, which is several times faster than
@@ -65,35 +67,40 @@ class WordMemory[T: (int, bytes)]:
         self._by_word = _drops_white_space(tokenizer)
         self._spelling = _plain_spelling(tokenizer) if self._by_word else None
         self._of_text, self._of_part, self._of_marks = of_text, of_part, lru_cache(of_text)
-        self._known: dict[bytes, T] = {}
+        self._kind = pa.int64() if isinstance(of_text(""), int) else pa.large_binary()
+        self._known: list[pa.RecordBatch] = []
 
-    def look_up(self, texts: list[bytes]) -> tuple[list[T], np.ndarray, np.ndarray]:
-        """The result for each distinct word, each word's index among them, and each text's first word."""
+    def look_up(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """The result for each word, and where each text's words begin."""
         if not self._by_word:
-            return self._results(texts), np.arange(len(texts)), np.arange(len(texts) + 1)
+            return pa.array(list(map(self._compute, texts)), self._kind), np.arange(len(texts) + 1)
         words = Words(texts, BETWEEN_SPACES)
         distinct, codes = words.encode()
-        return self._results(distinct.to_numpy(zero_copy_only=False).tolist()), codes, words.first
-
-    def _results(self, words: list[bytes]) -> list[T]:
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._forget_latest_half()
-        results = list(map(self._known.get, words))
-        for i in [i for i, result in enumerate(results) if result is None]:
-            results[i] = self._compute(words[i].decode(errors="replace"))
-            if len(words[i]) <= MAX_REMEMBERED_LENGTH:
-                self._known[words[i]] = results[i]
-        return results
-
-    def _compute(self, word: str) -> T:
-        if self._spelling and (plain := _PLAIN_WORD.fullmatch(word)):
+        return self._results(distinct).take(codes), words.first
+
+    def _results(self, words: pa.Array) -> pa.Array:
+        known = pa.Table.from_batches(self._known, pa.schema({"word": words.type, "result": self._kind}))
+        places = pc.index_in(known["word"], words)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), old)
+        computed = pa.array(list(map(self._compute, words.take(new).to_numpy(zero_copy_only=False))), self._kind)
+        if len(new):
+            self._remember(pa.record_batch([words.take(new), computed], known.schema))
+        results = pa.concat_arrays([*known["result"].filter(places.is_valid()).chunks, computed])
+        return results.take(np.argsort(np.concatenate([old, new])))
+
+    def _remember(self, batch: pa.RecordBatch) -> None:
+        """When the memory is full its later half goes: common words are met early, so these are the rare ones."""
+        self._known.append(batch)
+        sizes = np.cumsum([max(known.nbytes, MAX_REMEMBERED_BYTES // MAX_BATCHES) for known in self._known])
+        if sizes[-1] > MAX_REMEMBERED_BYTES:
+            del self._known[sizes.searchsorted(MAX_REMEMBERED_BYTES // 2) :]
+
+    def _compute(self, word: bytes) -> T:
+        text = word.decode(errors="replace")
+        if self._spelling and (plain := _PLAIN_WORD.fullmatch(text)):
             return self._of_part(plain[1].translate(self._spelling)) + self._of_marks(plain[2])
-        return self._of_text(word)
-
-    def _forget_latest_half(self) -> None:
-        """Common words are met early, so those met last are the least likely to return."""
-        for _ in range(len(self._known) // 2):
-            self._known.popitem()
+        return self._of_text(text)
 
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:

@@ -35,7 +35,7 @@ def test_any_text_is_counted_as_by_the_library(counter_and_library, text):
 
 def test_forgetting_words_changes_no_count(counter_and_library, monkeypatch):
     counter, library = counter_and_library
-    monkeypatch.setattr("claimcohorts.llm.tokenizing.MAX_REMEMBERED_WORDS", 10)
+    monkeypatch.setattr("claimcohorts.llm.tokenizing.MAX_REMEMBERED_BYTES", 9000)
     for text in (prose(Random(seed % 3), 200) for seed in range(9)):
         assert counter.count_all([text.encode()]).tolist() == [len(library.encode(text, add_special_tokens=False))]
 
