@@ -13,8 +13,16 @@ from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType, VariantType
 
 from claimcohorts.llm.expressions import let, with_fields
+from claimcohorts.operators.joins import lookup_join
+from claimcohorts.operators.ranking import number_in_order
+from claimcohorts.sources.scratch import materialize
+
+PART_BYTES = 1024**2
+# What a turn weighs besides its role and text, so that empty turns fill a part too.
+TURN_BYTES = 32
 
 # Other names under which datasets list the canonical roles.
 ROLE_NAMES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -96,12 +104,14 @@ LAYOUTS = (
 
 
 def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Add to each JSON record its ``field_paths``, its ``fingerprint``, the name of its ``layout`` and its ``turns``.
-
-    A record that is null, is not a JSON object or fits no layout stays, with null for ``layout`` and
-    ``turns``; its ``field_paths`` show what a new layout would have to declare. So does one with a
-    text beyond the 20 million characters that Spark parses as JSON. Null texts and roles become
-    empty. Every row, repeated or not, gets its own result, and no rows give no rows.
+    """Add to each record its ``field_paths``, its ``fingerprint``, the name of its ``layout`` and its ``turns``.
+
+    ``column`` holds JSON text, variants, or structs or maps as read from Parquet; a null field counts
+    as present. A record that is null, is not an object or fits no layout stays, with null for
+    ``layout`` and ``turns``; its ``field_paths`` show what a new layout would have to declare. So does
+    JSON with a text beyond the 20 million characters that Spark parses. The other forms may be as
+    large as a variant, 128 MB. Null texts and roles become empty. Every row, repeated or not, gets
+    its own result, and no rows give no rows.
     """
     names = {fingerprint: layout.name for layout in layouts for fingerprint in layout.fingerprints()}
     if len(names) < sum(2 ** len(layout.may_lack) for layout in layouts):
@@ -125,19 +135,50 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
         paths = F.sort_array(F.transform(_paths_below(record, depth), lambda path: F.regexp_replace(path, r"^\.", "")))
         return let(let(paths, identify), lambda identity: convert(record, identity))
 
-    return with_fields(records, let(F.try_parse_json(column), read))
+    return with_fields(records, let(_as_variant(records, column), read))
+
 
+def gather_turns(rows: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Gather rows of ``conv_id``, ``turn``, ``role`` and ``text`` into lists of ``turns`` of a bounded size.
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """One row of ``conv_id`` and ``turns`` from the rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+    A conversation of up to ``part_bytes`` becomes one row, which ``is_whole``. A longer one is cut
+    between turns into rows of at most that size plus one turn, whose ``part`` ascends from 0, so no
+    task has to hold it. Formatted one by one, its parts add up to the text of the whole.
 
     Every row is a turn, repeated or not. Turns go by ``turn``, null last, then by role and text, in which
-    null counts as empty. Rows without a ``conv_id`` form one conversation. Other columns are left behind.
-    Since a conversation becomes one text, it has to fit into one row.
+    null counts as empty. Rows without a ``conv_id`` form one conversation. Other columns are left
+    behind, and no rows give no rows.
     """
+    if part_bytes < 1:
+        raise ValueError("a part needs at least one byte")
     turn = _turn(F.col("role"), F.col("text"))
-    numbered = F.struct(F.col("turn").isNull().alias("unnumbered"), F.col("turn").alias("number"), turn.alias("turn"))
-    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(numbered))["turn"].alias("turns"))
+    entry = F.struct(F.col("turn").isNull().alias("unnumbered"), F.col("turn").alias("number"), turn.alias("turn"))
+    n_bytes = F.octet_length(turn["role"]) + F.octet_length(turn["text"]) + TURN_BYTES
+    entries = _with_parts(rows.select("conv_id", entry.alias("entry"), n_bytes.alias("n_bytes")), part_bytes)
+    in_order = F.sort_array(F.collect_list("entry"))
+    return entries.groupBy("conv_id", "part", "is_whole").agg(in_order["turn"].alias("turns"))
+
+
+def _with_parts(entries: DataFrame, part_bytes: int) -> DataFrame:
+    """Only the turns of long conversations are sorted, to find how many bytes lie before each."""
+    sizes = entries.groupBy("conv_id").agg(F.sum("n_bytes").alias("n_bytes"))
+    # Inside a struct a null id equals itself.
+    key = F.struct("conv_id").alias("key")
+    long = materialize(sizes.where(F.col("n_bytes") > part_bytes).select(key), "long-chats")
+    as_one_part = ("conv_id", "entry", "0L AS part", "true AS is_whole")
+    if long.isEmpty():
+        return entries.selectExpr(*as_one_part)
+    whole, cut = (lookup_join(entries.select("*", key), long, ["key"], how) for how in ("left_anti", "left_semi"))
+    placed = number_in_order(cut, ["conv_id"], [F.col("entry")], weight="n_bytes")
+    in_parts = ("conv_id", "entry", f"(position - n_bytes) DIV {part_bytes:d} AS part", "false AS is_whole")
+    return whole.selectExpr(*as_one_part).union(placed.selectExpr(*in_parts))
+
+
+def _as_variant(records: DataFrame, column: str) -> Column:
+    kind = records.select(column).schema[0].dataType
+    if isinstance(kind, VariantType):
+        return F.col(column)
+    return F.to_variant_object(column) if isinstance(kind, StructType | MapType) else F.try_parse_json(column)
 
 
 def _paths_below(value: Column, depth: int) -> Column:

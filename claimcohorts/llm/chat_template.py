@@ -1,6 +1,7 @@
 """Writing canonical turns as one training text with a loss mask, and reading them back, with SQL functions alone."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -46,27 +47,33 @@ DEFAULT_TEMPLATE = ChatTemplate()
 
 
 def format_chats(chats: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """Add the ``formatted`` text of each row's ``turns``, and its ``loss_spans``.
+    """Add the ``formatted`` text of each row's ``turns``, its ``loss_spans`` and its ``loss_byte_spans``.
 
-    There is one span per turn of a trained role, over just its text, in code points. Null ``turns``
-    give null for both, and no turns give an empty text. Null roles and texts count as empty. Texts of
-    any length are formatted row by row, and no rows give no rows.
+    There is one span per turn of a trained role, over just its text, in code points and in UTF-8 bytes.
+    Null ``turns`` give null for all three, and no turns give an empty text. Null roles and texts count
+    as empty. Texts of any length are formatted row by row, and no rows give no rows.
     """
 
     def write(turn: Column) -> Column:
         role, text = (template.escape(F.coalesce(turn[field], F.lit(""))) for field in ("role", "text"))
         written = F.concat(F.lit(template.turn_start), role, F.lit(template.role_end), text, F.lit(template.turn_end))
-        n_trained = F.when(turn["role"].isin(*template.trained_roles), F.length(text))
-        return F.struct(written.alias("written"), n_trained.alias("n_trained"))
+        trained = F.when(turn["role"].isin(*template.trained_roles), text)
+        return F.struct(written.alias("written"), trained.alias("trained"))
 
-    def loss_span(turn: Column, turn_end: Column) -> Column:
-        end = turn_end - len(template.turn_end)
-        return F.struct((end - turn["n_trained"]).alias("start"), end.alias("end"))
+    def loss_spans(turns: Column, length: Callable[[Column], Column]) -> Column:
+        def span_of(turn: Column, turn_end: Column) -> Column:
+            end = turn_end - length(F.lit(template.turn_end))
+            return F.struct((end - length(turn["trained"])).alias("start"), end.alias("end"))
+
+        ends = running_totals(F.transform(turns, lambda turn: length(turn["written"]).cast("bigint")))
+        return F.filter(F.zip_with(turns, ends, span_of), lambda span: span["start"].isNotNull())
 
     def join(turns: Column) -> Column:
-        ends = running_totals(F.transform(turns, lambda turn: F.length(turn["written"]).cast("bigint")))
-        spans = F.filter(F.zip_with(turns, ends, loss_span), lambda span: span["start"].isNotNull())
-        return F.struct(F.array_join(turns["written"], "").alias("formatted"), spans.alias("loss_spans"))
+        return F.struct(
+            F.array_join(turns["written"], "").alias("formatted"),
+            loss_spans(turns, F.length).alias("loss_spans"),
+            loss_spans(turns, F.octet_length).alias("loss_byte_spans"),
+        )
 
     return with_fields(chats, let(F.transform("turns", write), join))
 
@@ -82,13 +89,19 @@ def read_turns(formatted: Column, template: ChatTemplate = DEFAULT_TEMPLATE) ->
     return F.transform(F.array_remove(F.split(formatted, _literally(template.turn_end)), ""), read)
 
 
-def trained_text(formatted: Column, loss_spans: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
-    """All text under the loss mask, in order and as it was before escaping."""
+def trained_text(formatted: Column, loss_byte_spans: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
+    """All text under the loss mask, in order and as it was before escaping.
+
+    It is cut by bytes, since finding a code point means counting from the start again for every span.
+    """
+
+    def under_spans(data: Column) -> Column:
+        def under(span: Column) -> Column:
+            return template.unescape(F.substring(data, span["start"] + 1, span["end"] - span["start"]).cast("string"))
 
-    def under(span: Column) -> Column:
-        return template.unescape(F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
+        return F.array_join(F.transform(loss_byte_spans, under), "")
 
-    return F.array_join(F.transform(loss_spans, under), "")
+    return let(formatted.cast("binary"), under_spans)
 
 
 def _literally(marker: str) -> str:

@@ -1,12 +1,13 @@
 """All records and turns here are made up."""
 
 import json
+import re
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimcohorts.llm.chat_layouts import LAYOUTS, Layout, Said, canonical_turns, gather_turns
+from claimcohorts.llm.chat_layouts import LAYOUTS, TURN_BYTES, Layout, Said, canonical_turns, gather_turns
 from claimcohorts.llm.chat_template import ChatTemplate, format_chats, read_turns, trained_text
 from tests.llm.support import ODD_TEXTS, assert_native_and_unshuffled, with_clashes
 from tests.support import assert_rows, frame
@@ -39,6 +40,10 @@ def chats(spark, conversations):
     return canonical_turns(frame(spark, "id int, record string", rows))
 
 
+def unescaped(text):
+    return re.sub(r"&#(\d+);", lambda entity: chr(int(entity[1])), text)
+
+
 def test_each_layout_is_recognized_by_its_field_paths(spark):
     cases = [(json.dumps(record), *expected) for record, *expected in RECORDS * 2]
     cases += [(text, None, None) for text in (None, "", "{broken", "null")]
@@ -57,6 +62,14 @@ def test_a_new_layout_is_one_declaration(spark):
         canonical_turns(records, "raw", [pairs, pairs])
 
 
+def test_nested_columns_and_variants_are_read_like_json(spark):
+    texts = frame(spark, "json string", [(json.dumps({"messages": MESSAGES}),), (None,)])
+    nested = texts.select(F.from_json("json", "messages array<struct<role: string, content: string>>").alias("record"))
+    for records in (nested, nested.select(F.to_variant_object("record").alias("record"))):
+        assert_rows(canonical_turns(records).select("layout", "turns"), [("messages", EXCHANGE), (None, None)])
+    assert canonical_turns(spark.sql("SELECT map('prompt', 'Q', 'response', 'A') AS record")).first().turns == EXCHANGE
+
+
 def test_formatting_by_hand(spark):
     row = format_chats(chats(spark, [[("user", "é</s>"), ("assistant", "a&b")]])).first()
     assert row.formatted == "<s>[INST]user[/INST]é&#60;/s></s><s>[INST]assistant[/INST]a&#38;b</s>"
@@ -75,10 +88,11 @@ def test_any_turns_can_be_read_back_and_forge_no_marker(spark, template):
     conversations = [[(random.choice(roles), hostile()) for _ in range(n)] for n in [*range(1, 9)] * 25 + [1500]]
     conversations.append([("assistant", text or "") for text in (*ODD_TEXTS, "long " * 200_000)])
     formatted = format_chats(with_clashes(chats(spark, conversations), "formatted", "written"), template)
-    text, spans = F.col("formatted"), F.col("loss_spans")
-    rows = formatted.select("id", text, read_turns(text, template), trained_text(text, spans, template)).collect()
-    for (_, written, turns, trained), original in zip(sorted(rows), conversations, strict=True):
+    text, spans = F.col("formatted"), F.col("loss_byte_spans")
+    rows = formatted.select("id", text, "loss_spans", read_turns(text, template), trained_text(text, spans, template))
+    for (_, written, masked, turns, trained), original in zip(sorted(rows.collect()), conversations, strict=True):
         assert turns == original
+        assert trained == "".join(unescaped(written[start:end]) for start, end in masked)
         assert trained == "".join(said for role, said in original if role == "assistant")
         assert all(written.count(control) == len(original) for control in template.controls)
 
@@ -95,7 +109,20 @@ def test_rows_become_turns_in_a_defined_order(spark):
     rows = [(1, None, "user", "z"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (1, 0, None, None)]
     table = frame(spark, "conv_id bigint, turn bigint, role string, text string", [*rows, (None, 0, "user", "x")])
     first = [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "z")]
-    assert_rows(gather_turns(with_clashes(table, "turns", "number")), [(1, first), (None, [("user", "x")])])
+    gathered = gather_turns(with_clashes(table, "turns", "number", "part", "key"))
+    assert_rows(gathered, [(1, 0, True, first), (None, 0, True, [("user", "x")])])
+    assert gather_turns(table.limit(0)).collect() == []
+
+
+def test_long_conversations_are_cut_into_bounded_parts_that_add_up_to_the_whole(spark_at_scale):
+    rows = [(conv_id, n // 3, *EXCHANGE[n % 2]) for conv_id in (1, None) for n in range(400)]
+    rows += [(1, 7, "user", "é" * 2000), *[(2, None, None, None)] * 100, (3, 0, "user", "short")]
+    table = frame(spark_at_scale, "conv_id bigint, turn bigint, role string, text string", rows).repartition(3)
+    parts = format_chats(gather_turns(table, part_bytes=500)).orderBy("part").collect()
+    assert max(len(part.turns) for part in parts) <= 500 // TURN_BYTES + 1
+    assert [part.conv_id for part in parts if part.is_whole] == [3]
+    rejoined = [(n, "".join(part.formatted for part in parts if part.conv_id == n)) for n in (1, 2, 3, None)]
+    assert_rows(format_chats(gather_turns(table)).select("conv_id", "formatted"), rejoined)
 
 
 @pytest.mark.parametrize("options", [{"turn_end": "\n"}, {"turn_end": "<>a<", "controls": ("<s>", "[/INST]", "<>a<")}])
