@@ -68,18 +68,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     histogram = dict(stored.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have a length from 1 to {capacity}")
-    placements = np.array(list(plan_packing(histogram, capacity)), np.int64).reshape(-1, len(Placement._fields))
-    plan = pieces.sparkSession.createDataFrame(pa.table(list(placements.T), names=Placement._fields))
-
     order = [F.col("doc_id"), F.col("start"), F.col(key)]
     ranked = number_in_order(stored.select("length", *order), ["length"], order)
-    nth = "(position - first_rank)"
-    # The plan's size depends on the capacity alone; see `plan_packing`.
-    placed = ranked.join(F.broadcast(plan), "length").where(f"{nth} BETWEEN 0 AND n_sequences * per_sequence - 1")
+    placed = _join_by_rank(ranked, list(plan_packing(histogram, capacity)))
     places = placed.select(
         key,
-        F.expr(f"first_sequence + {nth} DIV per_sequence").alias("sequence_id"),
-        F.expr(f"first_offset + {nth} % per_sequence * length").alias("offset"),
+        F.expr("first_sequence + nth DIV per_sequence").alias("sequence_id"),
+        F.expr("first_offset + nth % per_sequence * length").alias("offset"),
     )
     return stored.join(places, key).drop(key)
 
@@ -124,21 +119,17 @@ class Placement(NamedTuple):
 def plan_packing(histogram: Mapping[int, int], capacity: int) -> Iterator[Placement]:
     """Place lengths longest first, always into the shortest pattern, and open sequences when that has no room.
 
-    A length adds at most two patterns, and each placement lengthens one, so neither the time nor the
-    number of placements grows with the counts.
+    A length adds at most two patterns, and a pattern takes one placement for each of its distinct
+    lengths, of which fewer than the root of twice the capacity fit. Whatever the counts, there are
+    thus fewer than (2 * capacity) ** 1.5 placements: 742,000 for a capacity of 4,096.
     """
     patterns: list[Pattern] = []
     n_opened = 0
     for length, count in sorted(histogram.items(), reverse=True):
         n_placed = 0
-        while n_placed < count and patterns and patterns[0].used + length <= capacity:
-            used, first, n_sequences = heappop(patterns)
-            n_taken = min(n_sequences, count - n_placed)
-            yield Placement(length, n_placed + 1, first, n_taken, 1, used)
-            n_placed += n_taken
-            heappush(patterns, Pattern(used + length, first, n_taken))
-            if n_taken < n_sequences:
-                heappush(patterns, Pattern(used, first + n_taken, n_sequences - n_taken))
+        for first, (n_sequences, per_sequence, offset) in _fill_shortest(patterns, length, count, capacity).items():
+            yield Placement(length, n_placed + 1, first, n_sequences, per_sequence, offset)
+            n_placed += n_sequences * per_sequence
         # A new sequence stays the only one with room until it is full of this length.
         while n_placed < count:
             per_sequence = min(capacity // length, count - n_placed)
@@ -149,6 +140,44 @@ def plan_packing(histogram: Mapping[int, int], capacity: int) -> Iterator[Placem
             n_opened += n_sequences
 
 
+def _fill_shortest(patterns: list[Pattern], length: int, count: int, capacity: int) -> dict[int, tuple[int, int, int]]:
+    """Add up to ``count`` pieces to a heap of patterns, one per sequence at a time.
+
+    Returns, by its first sequence, each pattern that got any: its sequences, pieces for each, and first offset.
+    """
+    filled = {}
+    while count and patterns and patterns[0].used + length <= capacity:
+        used, first, n_sequences = heappop(patterns)
+        _, per_sequence, offset = filled.get(first, (0, 0, used))
+        n_taken = min(n_sequences, count)
+        count -= n_taken
+        heappush(patterns, Pattern(used + length, first, n_taken))
+        filled[first] = n_taken, per_sequence + 1, offset
+        if n_left := n_sequences - n_taken:
+            heappush(patterns, Pattern(used, first + n_taken, n_left))
+            if per_sequence:
+                filled[first + n_taken] = n_left, per_sequence, offset
+    return filled
+
+
+def _join_by_rank(ranked: DataFrame, placements: list[Placement]) -> DataFrame:
+    """Give each piece the placement that covers its ``position``, and as ``nth`` its place there, from 0.
+
+    A join on the length alone would try every placement of a common length on each of its pieces. So
+    its ranks are cut into as many bands as it has placements, and a piece meets about two of them.
+    """
+    columns = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
+    plan = ranked.sparkSession.createDataFrame(pa.table(list(columns), names=Placement._fields))
+    plan = plan.withColumn("last_rank", F.expr("first_rank + n_sequences * per_sequence - 1"))
+    # The sizes of both broadcasts depend on the capacity alone; see `plan_packing`.
+    widths = F.broadcast(plan.groupBy("length").agg(F.expr("ceil(max(last_rank) / count(*)) AS width")))
+    covered_bands = F.expr("explode(sequence(first_rank DIV width, last_rank DIV width))")
+    bands = F.broadcast(plan.join(widths, "length").withColumn("band", covered_bands).drop("width"))
+    banded = ranked.join(widths, "length").withColumn("band", F.expr("position DIV width"))
+    placed = banded.join(bands, ["length", "band"]).where("position BETWEEN first_rank AND last_rank")
+    return placed.withColumn("nth", F.expr("position - first_rank"))
+
+
 class TextEncoder:
     """Gives the tokenizer's ids for texts while asking it about each distinct word only once."""
 

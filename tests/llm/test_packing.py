@@ -80,6 +80,15 @@ def test_plan_does_not_grow_with_the_counts():
     assert len(list(plan_packing({100: 10**12, 3000: 10**11, 7: 10**13}, 4096))) < 1000
 
 
+def test_many_tiny_pieces_fill_gaps_of_all_sizes_with_one_placement_each(spark):
+    histogram = {**dict.fromkeys(range(129, 257), 2), 1: 9001}
+    assert len(list(plan_packing(histogram, 256))) <= 2 * len(histogram)
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate(Counter(histogram).elements())]
+    packed = pack_pieces(with_clashes(frame(spark, PIECES, rows), "band", "width", "nth"), capacity=256).collect()
+    assert_rows((row[:3] for row in packed), rows)
+    assert len(sequence_lengths([(row.sequence_id, row.offset, row.length) for row in packed], 256)) == 256
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_hold_exactly_the_ids_of_all_documents(spark_at_scale, name):
     random, path = Random(6), tokenizer_file(name)
