@@ -28,8 +28,12 @@ _OWN = "own_"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a severity model calls toxic. It is fitted on those of these documents that have a label."""
-    model = fit_severity_model(docs, read_table(spark, sf_dir, "labels"), "toxic", split_highest=N_TOXIC_GRADES)
+    """Drop what a severity model calls toxic.
+
+    It is fitted on the folder's labelled documents, so a text gets the same verdict in any batch of ``docs``.
+    """
+    labelled, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    model = fit_severity_model(labelled, labels, "toxic", split_highest=N_TOXIC_GRADES)
     return _restored(grade_toxicity(_set_aside(docs), model).where("NOT toxic"))
 
 

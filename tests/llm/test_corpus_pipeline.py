@@ -51,6 +51,11 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_columns(spark_at_scale,
         assert_rows(docs, [(*row, *["theirs"] * 8) for row in sized])
 
 
+def test_a_new_batch_without_labels_loses_its_toxic_documents(spark, folder):
+    harmless = (901, CLEAN[0][1])
+    assert_rows(corpus_pipeline.drop_toxic(spark, documents(spark, [(900, TOXIC[0][1]), harmless]), folder), [harmless])
+
+
 def test_stored_sequences_hold_the_tokens_of_what_is_left_and_a_restart_keeps_them(spark, folder, tmp_path):
     corpus_pipeline.main(["--source", folder, "--output", str(tmp_path)])
     sequences = corpus_pipeline.store_sequences(spark, folder, str(tmp_path))
