@@ -58,13 +58,14 @@ def toxicity_severity(spark: SparkSession, source_dir: str) -> DataFrame:
     return graded.select("doc_id", "toxicity_score", "grade_probabilities", "expected_severity", "toxic")
 
 
-def quality_resampling(spark: SparkSession, source_dir: str) -> DataFrame:
+def quality_resampling(spark: SparkSession, source_dir: str, max_examples: int = MAX_TARGET_DOCUMENTS) -> DataFrame:
     """Per document, its weight towards the documents labelled good, and whether it is drawn.
 
     As large a share of the corpus is drawn as the labels call good, or all of it if there are none.
+    The target model is fitted on up to ``max_examples`` good documents, the raw model on all documents.
     """
     docs, labels = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
-    target = labelled_sample(docs, labels.where("quality = 1"), "quality", MAX_TARGET_DOCUMENTS)
+    target = labelled_sample(docs, labels.where("quality = 1"), "quality", max_examples)
     good_share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
     return resampling.resample(docs, resampling.fit_log_ratios(docs, target), k=round(good_share * docs.count()))
 
