@@ -3,11 +3,12 @@
 Every value is drawn at random from a fixed seed. None is, or ever was, a real credential.
 """
 
+import json
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimcohorts.llm.secret_scan import DICTIONARY
 
@@ -24,6 +25,7 @@ SAMPLE_PATHS = ("docs/setup.md", "tests/test_io.py", "examples/client.js")
 PATHS = ("", "web/page", "src/main.py", ".env", "config/prod.yml", "deploy/run.sh", *SAMPLE_PATHS)
 PLACEHOLDERS = ("changeme", "xxxxxxxxxxxxxxxx", "********", "<password>", "[SECRET]", "00000000", "undefined")
 
+_COLUMNS = {"value": "string", "before": "string", "after": "string", "path": "string", "is_secret": "boolean"}
 _HEX, _MIXED = digits + "abcdef", ascii_letters + digits
 
 
@@ -41,8 +43,9 @@ def starter_findings(spark: SparkSession, n_per_kind: int = N_PER_KIND, seed: in
         (False, draw.random_token, NAMED, AFTER_EXAMPLES, SAMPLE_PATHS),
     ]
     rows = [(value(), *map(draw.choice, around), label) for label, value, *around in kinds for _ in range(n_per_kind)]
-    columns = [list(column) for column in zip(*rows, strict=True)]
-    return spark.createDataFrame(pa.table(columns, names=["value", "before", "after", "path", "is_secret"]))
+    fields = ", ".join(f"{name}: {kind}" for name, kind in _COLUMNS.items())
+    listed = json.dumps([dict(zip(_COLUMNS, row, strict=True)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(listed), f"array<struct<{fields}>>")))
 
 
 class _Values(Random):
