@@ -1,8 +1,9 @@
 """Each operator as one call on a folder of tables, with the settings for a production corpus.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic) for some of them, and ``benchmark`` (item_id, text), each as ``<table>.parquet``. Where a
-``.sql`` file of a query's name lies beside this module, it states the result for DuckDB.
+toxic) for some of them, and ``benchmark`` (item_id, text), each as ``<table>.parquet``. It may also
+hold reviewed secret ``findings`` (value, before, after, path, is_secret). Where a ``.sql`` file of a
+query's name lies beside this module, it states the result for DuckDB.
 """
 
 from pathlib import Path
@@ -22,6 +23,7 @@ from claimcohorts.llm.substring_dedup import remove_repeated_passages
 from claimcohorts.llm.token_counts import count_tokens
 from claimcohorts.llm.tokenizing import tokenizer_file
 from claimcohorts.llm.toxicity import fit_severity_model, grade_toxicity
+from claimcohorts.sources.filesystem import FileSystem
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
@@ -34,6 +36,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def labelled_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the secret filter learns from: the folder's ``findings``, or without that table the starter findings."""
+    has_own = FileSystem(spark, source_dir).exists(f"{source_dir}/findings.parquet")
+    return read_table(spark, source_dir, "findings") if has_own else starter_findings(spark)
+
+
 def stated_in_sql(query: str) -> str:
     return Path(__file__).with_name(f"{query}.sql").read_text(encoding="utf-8")
 
@@ -91,7 +99,7 @@ def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
 
 def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, its candidate secrets with the forest's verdicts, and its redacted text."""
-    forest = fit_secret_filter(starter_findings(spark))
+    forest = fit_secret_filter(labelled_findings(spark, source_dir))
     scanned = scan_for_secrets(read_table(spark, source_dir, "documents"), forest, path="source")
     return scanned.select("doc_id", "n_candidates", "n_secrets", "findings", "redacted")
 

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from claimcohorts.llm.decontamination import find_contamination
 from claimcohorts.llm.packing import assemble_sequences, pack_pieces, tokenize_into_pieces
-from claimcohorts.llm.queries import END_OF_DOCUMENT_ID, N_TOXIC_GRADES, TOKENIZER, read_table
+from claimcohorts.llm.queries import END_OF_DOCUMENT_ID, N_TOXIC_GRADES, TOKENIZER, labelled_findings, read_table
 from claimcohorts.llm.secret_scan import fit_secret_filter, scan_for_secrets
 from claimcohorts.llm.simhash import drop_near_duplicates
-from claimcohorts.llm.starter_findings import starter_findings
 from claimcohorts.llm.tokenizing import tokenizer_file
 from claimcohorts.llm.toxicity import fit_severity_model, grade_toxicity
 from claimcohorts.session import session_builder
@@ -50,7 +49,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked and ``n_chars`` set anew where the text changed."""
-    scanned = scan_for_secrets(_set_aside(docs), fit_secret_filter(starter_findings(spark)), path=f"{_OWN}source")
+    forest = fit_secret_filter(labelled_findings(spark, sf_dir))
+    scanned = scan_for_secrets(_set_aside(docs), forest, path=f"{_OWN}source")
     n_chars = F.when(F.col("n_secrets") > 0, F.length("redacted")).otherwise(F.col(f"{_OWN}n_chars"))
     return _restored(scanned.withColumns({f"{_OWN}text": F.col("redacted"), f"{_OWN}n_chars": n_chars}))
 
@@ -83,7 +83,8 @@ def store_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFr
     Started again on the same input files, it keeps the stages that are already finished.
     """
     files = FileSystem(spark, sf_dir)
-    tag = "; ".join(files.signature(f"{sf_dir}/{table}.parquet") for table in ("documents", "labels", "benchmark"))
+    inputs = (f"{sf_dir}/{table}.parquet" for table in ("documents", "labels", "benchmark", "findings"))
+    tag = "; ".join(map(files.signature, filter(files.exists, inputs)))
     rows = read_table(spark, sf_dir, "documents")
     for name, stage in [*STAGES, ("sequences", lambda _, pieces, __: assemble_sequences(pieces))]:
         stored = Table(spark, f"{output_dir}/{name}")
