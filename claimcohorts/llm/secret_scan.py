@@ -34,12 +34,21 @@ DICTIONARY = """
 
 _TOKEN_CHARACTER = "[A-Za-z0-9_+/-]"
 # A lead is the punctuation between a credential's name and its value. It is matched but not redacted.
-_LEAD = r"""[=:][ \t]{0,8}["']?"""
+_LEAD = r"""(?::=|=>|[=:])[ \t]{0,8}["']?"""
+# A comma or semicolon ends a bare value, but not one in quotes. A private key is left to its own pattern.
+_VALUE = r"""(?!-----BEGIN )(?:(?<=")[^\s"]{6,}+(?=")|(?<=')[^\s']{6,}+(?=')|[^\s"',;]{6,}+)"""
+_KEY_LABEL = "[A-Z ]{0,16}PRIVATE KEY(?: BLOCK)?-----"
+_LINE_BREAK = r"(?:\s|\\[rn])++"
+# An encrypted key starts with headers. A key whose last line is missing reaches as far as its encoded lines do.
+_PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}(?:{_LINE_BREAK}[A-Za-z-]{{1,16}}: [^\r\n\\]{{1,128}}+){{0,4}}+"
+    rf"(?:[A-Za-z0-9+/=\s\\]++-----END {_KEY_LABEL}|(?:{_LINE_BREAK}[A-Za-z0-9+/=]{{20,}}+)++)"
+)
 _CANDIDATE = "|".join(
     [
-        rf"""(?=[=:])(?<=(?i:{"|".join(CREDENTIAL_WORDS)})["']?[ \t]{{0,8}}){_LEAD}[^\s"',;]{{6,}}+""",
+        rf"""(?=[=:])(?<=(?i:{"|".join(CREDENTIAL_WORDS)})["']?[ \t]{{0,8}}){_LEAD}{_VALUE}""",
         r"(?=:)(?<=://[^\s:/@]{1,64}):[^\s:/@]{4,}+(?=@)",
-        r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{0,16}PRIVATE KEY-----",
+        _PRIVATE_KEY,
         rf"(?<!{_TOKEN_CHARACTER})(?={_TOKEN_CHARACTER}{{20}})"
         rf"(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|(?={'|'.join(KEY_PREFIXES)}|[A-Za-z_+/-]*+\d){_TOKEN_CHARACTER}++={{0,2}})",
     ]
