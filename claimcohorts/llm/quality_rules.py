@@ -52,6 +52,7 @@ RULES = (
 )
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_BLANKS = " \t\v\f\r"
 
 
 def apply_quality_rules(
@@ -109,11 +110,11 @@ def text_counts(text: Column, stop_words: Iterable[str]) -> Column:
 
 
 def _starts_with_bullet(line: Column) -> Column:
-    return F.left(F.ltrim(line), F.lit(1)).isin(*BULLETS)
+    return F.left(F.ltrim(line, F.lit(_BLANKS)), F.lit(1)).isin(*BULLETS)
 
 
 def _trails_off(line: Column) -> Column:
-    return F.rtrim(line).endswith("...") | F.rtrim(line).endswith("…")
+    return let(F.rtrim(line, F.lit(_BLANKS)), lambda trimmed: trimmed.endswith("...") | trimmed.endswith("…"))
 
 
 def _failed(rules: Sequence[Rule], counts: Column) -> Column:

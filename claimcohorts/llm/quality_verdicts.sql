@@ -28,8 +28,8 @@ WITH parts AS MATERIALIZED (
     SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
            len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(regexp_extract_all(body, '!')) AS n_exclamations,
            len(lines) AS n_lines, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-           len(list_filter(lines, lambda line: regexp_matches(line, '^ *[-*•‣◦]'))) AS n_bullet_lines,
-           len(list_filter(lines, lambda line: regexp_matches(line, '(\.\.\.|…) *$'))) AS n_ellipsis_lines,
+           len(list_filter(lines, lambda line: regexp_matches(line, '^[\x20\x09-\x0D]*[-*•‣◦]'))) AS n_bullet_lines,
+           len(list_filter(lines, lambda line: regexp_matches(line, '(\.\.\.|…)[\x20\x09-\x0D]*$'))) AS n_ellipsis_lines,
            len(list_filter(list_zip(words, words[2:]), lambda pair: pair[1] = pair[2])) AS n_doubled_words,
            coalesce(repeats.n, 0) AS n_repeat_words, coalesce(stops.n, 0) AS n_stop_words
     FROM parts LEFT JOIN repeats USING (row_no) LEFT JOIN stops USING (row_no)

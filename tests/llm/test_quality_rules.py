@@ -66,3 +66,8 @@ def test_query_matches_its_sql_and_is_one_native_pass(spark, tmp_path):
         result = queries.quality_verdicts(spark, folder)
         assert_as_stated(result, folder, queries.stated_in_sql("quality_verdicts"))
         assert_native_and_unshuffled(result)
+
+
+def test_bullets_and_ellipses_are_seen_behind_any_white_space(spark):
+    docs = documents(spark, [(1, "\t- one\r\n \t• two…\t\r\nthree...\r\nfour... - five\r\n")])
+    assert apply_quality_rules(docs).select("n_lines", "n_bullet_lines", "n_ellipsis_lines").collect() == [(4, 2, 2)]
