@@ -47,24 +47,36 @@ class Said:
 
 @dataclass(frozen=True)
 class Listed:
-    """One turn for each element of the array at ``path``, from its fields ``role`` and ``text``."""
+    """One turn for each element of the array at ``path``, from its fields ``role`` and ``text``.
+
+    With ``block_text``, a text may also be an array of blocks. Their fields of that name are joined
+    by line breaks, and blocks without one, such as images, are left out.
+    """
 
     path: str
     role: str
     text: str
     role_names: Mapping[str, str] | None = None
+    block_text: str | None = None
 
     @property
     def paths(self) -> tuple[str, ...]:
-        return f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"
+        in_blocks = [f"{self.text}[].{self.block_text}"] if self.block_text else []
+        return tuple(f"{self.path}[].{field}" for field in (self.role, self.text, *in_blocks))
 
     def turns(self, record: Column) -> Column:
         def turn(message: Column) -> Column:
             role = _text_at(message, self.role)
             canonical = F.coalesce(_look_up(self.role_names, role), role) if self.role_names else role
-            return _turn(canonical, _text_at(message, self.text))
+            return _turn(canonical, self._text_of(message))
+
+        return F.transform(_array_at(record, self.path), turn)
 
-        return F.transform(F.try_variant_get(record, f"$.{self.path}", "array<variant>"), turn)
+    def _text_of(self, message: Column) -> Column:
+        if not self.block_text:
+            return _text_at(message, self.text)
+        blocks = F.transform(_array_at(message, self.text), lambda block: _text_at(block, self.block_text))
+        return F.coalesce(F.array_join(blocks, "\n"), _text_at(message, self.text))
 
 
 @dataclass(frozen=True)
@@ -93,6 +105,11 @@ def _exchange(name: str, asked: tuple[str, ...], answered: str) -> Layout:
 
 LAYOUTS = (
     Layout("messages", (_SYSTEM, Listed("messages", "role", "content")), may_lack=("system",)),
+    Layout(
+        "message_blocks",
+        (_SYSTEM, Listed("messages", "role", "content", block_text="text")),
+        may_lack=("system", "messages[].content"),
+    ),
     Layout("speakers", (_SYSTEM, Listed("conversations", "from", "value", ROLE_NAMES)), may_lack=("system",)),
     Layout("nested_dialog", (Listed("dialog.turns", "author.role", "body.text", ROLE_NAMES),)),
     _exchange("instruction_output", ("instruction", "input"), "output"),
@@ -204,6 +221,10 @@ def _text_at(value: Column, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "string")
 
 
+def _array_at(value: Column, path: str) -> Column:
+    return F.try_variant_get(value, f"$.{path}", "array<variant>")
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 

@@ -129,3 +129,16 @@ def test_long_conversations_are_cut_into_bounded_parts_that_add_up_to_the_whole(
 def test_a_template_that_could_be_forged_is_refused(options):
     with pytest.raises(ValueError):
         ChatTemplate(**options)
+
+
+def test_texts_in_blocks_are_joined_also_beside_plain_ones(spark):
+    blocks = [{"type": "text", "text": "look"}, {"type": "image", "url": "a.png"}, {"type": "text", "text": "here"}]
+    asked, answered = {"role": "user", "content": blocks}, {"role": "assistant", "content": "a cat"}
+    lists = [[asked], [asked, answered], [asked, {"role": "assistant", "content": []}], [answered]]
+    records = frame(spark, "n bigint, record string", enumerate(json.dumps({"messages": chat}) for chat in lists))
+    assert canonical_turns(records).orderBy("n").select("layout", "turns").collect() == [
+        ("message_blocks", [("user", "look\nhere")]),
+        ("message_blocks", [("user", "look\nhere"), ("assistant", "a cat")]),
+        ("message_blocks", [("user", "look\nhere"), ("assistant", "")]),
+        ("messages", [("assistant", "a cat")]),
+    ]
