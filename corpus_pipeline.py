@@ -2,7 +2,9 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the folder of tables. All
 but the last return the columns of their input. Null and empty texts pass the filters, and one of them
-is left after deduplication; so is one of any repeated rows. No documents give no rows.
+is left after deduplication; so is one of any repeated rows. A null in any other column drops no row.
+Texts of any length are read whole. Extra columns pass the first four stages unchanged, whatever their
+names, and packing leaves them behind. No documents give no rows.
 """
 
 import argparse
@@ -37,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep of each group of near duplicates the smallest ``doc_id``, and of rows that tie in it the first text."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
