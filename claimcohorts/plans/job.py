@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimcohorts.config import DEFAULTS, REPORTING_PARAMETERS, StudyConfig
 from claimcohorts.session import Once, run_concurrently
 from claimcohorts.sources.buckets import Buckets
-from claimcohorts.sources.scratch import materialize, scratch_folder
+from claimcohorts.sources.scratch import current_scope, materialize_result, passing_scratch, working_folder
 from claimcohorts.sources.store import Table
 from claimcohorts.sources.tables import Sources, open_sources
 
@@ -24,6 +24,9 @@ class Job:
     later steps another input. Without ``output_dir`` the tables are lazy frames. With it, each is
     stored under ``<output_dir>/<job name>/`` and later steps read the stored copy. Tables already
     finished under the same ``run_id`` and parameters are kept, not rebuilt.
+
+    The working tables of a step are removed as soon as its own table is written. What the job has
+    to remember lasts as long as the scratch scope in which the job was created.
     """
 
     name: ClassVar[str]
@@ -40,6 +43,7 @@ class Job:
         self.output_dir = output_dir
         self.run_id = run_id
         self._built: Once[DataFrame] = Once()
+        self._scope = current_scope()
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> Self:
@@ -51,7 +55,7 @@ class Job:
         cls, spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
     ) -> Self:
         """Run the job over a folder of Parquet tables. Without ``output_dir`` it stores into scratch space."""
-        return cls(Sources.from_folder(spark, source_dir), config, output_dir or scratch_folder(spark, cls.name)).run()
+        return cls(Sources.from_folder(spark, source_dir), config, output_dir or working_folder(spark, cls.name)).run()
 
     def run(self) -> Self:
         """Check the sources, then build every table. Tables that do not read each other are built side by side."""
@@ -66,6 +70,15 @@ class Job:
         """How a stored table is bucketed, if at all."""
         return None
 
+    def tag(self, attribute: str) -> str | None:
+        """What a stored table must have been written under to be kept. With None it is always rebuilt."""
+        parameters = (f"{k}={value}" for k, value in self.config.as_text().items() if k not in self.unaffected_by)
+        return " ".join([f"run={self.run_id}", *parameters]) if self.run_id else None
+
+    def is_finished(self, attribute: str) -> bool:
+        """Whether a table is already stored under its `tag`."""
+        return bool((tag := self.tag(attribute)) and (stored := self._location(attribute)) and stored.is_tagged(tag))
+
     def stored(self, attribute: str) -> Table | None:
         """Build a table and return where it is stored, for steps that use its layout. None if it is not stored."""
         getattr(self, attribute)
@@ -78,12 +91,12 @@ class Job:
 
     def _keep(self, attribute: str, build: Callable[[], DataFrame], reused: bool) -> DataFrame:
         if (stored := self._location(attribute)) is None:
-            return materialize(build(), attribute) if reused else build()
-        parameters = (f"{k}={value}" for k, value in self.config.as_text().items() if k not in self.unaffected_by)
-        tag = " ".join([f"run={self.run_id}", *parameters])
-        if self.run_id and stored.is_tagged(tag):
+            with self._scope.resumed():
+                return materialize_result(build, attribute) if reused else build()
+        if self.is_finished(attribute):
             return stored.read()
-        return stored.write(build(), tag, self.layout(attribute))
+        with passing_scratch():
+            return stored.write(build(), self.tag(attribute), self.layout(attribute))
 
 
 @dataclass(frozen=True)

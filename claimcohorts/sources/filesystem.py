@@ -1,5 +1,6 @@
 """Small files and folder listings on any storage that Spark can reach."""
 
+from collections.abc import Collection
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -82,7 +83,8 @@ class TemporaryFolder(OwnFolder):
     """A uniquely named folder that this object creates. It is removed when the application ends, at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self._name}")
         if not self._fs.mkdirs(self._own_folder):
             raise OSError(f"could not create {self.path}")
         self._fs.deleteOnExit(self._own_folder)
@@ -90,3 +92,18 @@ class TemporaryFolder(OwnFolder):
     def remove(self) -> None:
         super().remove()
         self._fs.cancelDeleteOnExit(self._own_folder)
+
+    def keep_only(self, needed: Collection[str]) -> bool:
+        """Remove this folder or all its subfolders that lead to none of these paths. True if something stays."""
+        inside = {self.path + path.partition(self._name)[2] for path in needed if self._name in path}
+        if not inside:
+            self.remove()
+            return False
+        on_the_way = [self.path]
+        for folder in (folder for folder in on_the_way if folder not in inside):
+            for subfolder in (f"{folder}/{name}" for name in self.folders_in(folder)):
+                if any(f"{path}/".startswith(f"{subfolder}/") for path in inside):
+                    on_the_way.append(subfolder)
+                else:
+                    self._fs.delete(self._path(subfolder), True)
+        return True

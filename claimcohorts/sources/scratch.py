@@ -1,16 +1,80 @@
-"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+Working tables belong to the scope in which they are made, also by threads of `run_concurrently`, and
+end with it. `passing_scratch` opens a scope of which nothing stays. `tidy` opens one around a job and
+hands on only what the job's result reads. What no scope owns is removed when the application ends.
+"""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcohorts.session import is_single_process
 from claimcohorts.sources.filesystem import TemporaryFolder
 
-_passing_folders: ContextVar[list[TemporaryFolder]] = ContextVar("passing_folders")
+
+class Scope:
+    """The working folders of one piece of work."""
+
+    def __init__(self) -> None:
+        self.folders: list[TemporaryFolder] = []
+
+    @contextmanager
+    def resumed(self) -> Iterator[None]:
+        """Own what a block makes, as an object must that computes on demand and remembers the outcome."""
+        token = _current.set(self)
+        try:
+            yield
+        finally:
+            _current.reset(token)
+
+
+_current: ContextVar[Scope] = ContextVar("scratch_scope")
+
+
+def current_scope() -> Scope:
+    return _current.get(Scope())
+
+
+@contextmanager
+def passing_scratch() -> Iterator[Scope]:
+    """Remove at the end of a block all working tables that were made in it, also if it fails."""
+    scope = Scope()
+    try:
+        with scope.resumed():
+            yield scope
+    finally:
+        for folder in scope.folders:
+            folder.remove()
+
+
+def tidy[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Have a job remove, as it returns, every working table that its result does not read."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        caller = current_scope()
+        with passing_scratch() as scope:
+            result = job(*args, **kwargs)
+            made, scope.folders = scope.folders, []
+        if made and (needed := paths_read_by(result)) is not None:
+            made = [folder for folder in made if folder.keep_only(needed)]
+        caller.folders.extend(made)
+        return result
+
+    return run
+
+
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder on shared storage that belongs to the current scope."""
+    folder = _new_folder(spark, purpose)
+    current_scope().folders.append(folder)
+    return folder.path
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -24,22 +88,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     The copy is a Parquet table on shared storage. It survives the loss of executors and, unlike a
     checkpoint, gives later steps column pruning and the table's true size to plan their joins by.
     """
-    folder = _new_folder(rows.sparkSession, purpose)
-    _passing_folders.get([]).append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    path = f"{working_folder(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def passing_scratch() -> Iterator[None]:
-    """Remove at the end of a block all that this thread has materialized in it, as a long-running stream must."""
-    token = _passing_folders.set(folders := [])
-    try:
-        yield
-    finally:
-        _passing_folders.reset(token)
-        for folder in folders:
-            folder.remove()
+@tidy
+def materialize_result(job: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`materialize` what a job returns, and remove the working tables behind it."""
+    return materialize(job(), purpose)
 
 
 @contextmanager
@@ -49,6 +106,21 @@ def briefly_materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield materialize(rows, purpose)
 
 
+def paths_read_by(rows: DataFrame) -> set[str] | None:
+    """The folders and files that a frame scans, or None if it comes from an RDD, which might read anything."""
+    plan, paths = rows._jdf.queryExecution().analyzed(), set()
+    for leaf in (leaf for part in (plan, *_items(plan.subqueriesAll())) for leaf in _items(part.collectLeaves())):
+        if (kind := leaf.nodeName()).endswith("RDD"):
+            return None
+        if kind == "LogicalRelation" and (source := leaf.relation()).getClass().getSimpleName() == "HadoopFsRelation":
+            paths.update(source.location().rootPaths().mkString("\n").split("\n"))
+    return paths
+
+
+def _items(sequence: JavaObject) -> Iterator[JavaObject]:
+    return map(sequence.apply, range(sequence.size()))
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
