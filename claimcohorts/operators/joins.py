@@ -1,17 +1,20 @@
 """Joins that stay balanced when a few keys, such as a placeholder person id, hold many of the rows."""
 
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from claimcohorts.operators.sizes import broadcast_limit, estimated_bytes, fits_broadcast
 from claimcohorts.session import shuffle_partitions
-from claimcohorts.sources.scratch import materialize
+from claimcohorts.sources.scratch import materialize, tidy
 
 SALTS_PER_PARTITION = 4
 PROBE_BYTES = 1024**2
@@ -20,10 +23,16 @@ MIN_SIGHTINGS = 5
 
 # A sieve is a table of numbered 64-bit words. The session's broadcast limit bounds it, if that is higher.
 SIEVE_BYTES_PER_WORD = 16
-MIN_SIEVE_BYTES, MAX_SIEVE_BYTES = 16 * 1024, 64 * 1024**2
+MAX_SIEVE_BYTES = 64 * 1024**2
+# At the first of these loads under 1% of the unwanted rows pass a sieve, at the second about 30%.
+KEYS_PER_WORD, MAX_KEYS_PER_WORD = 4, 24
+# Each further sieve may cost a scan. Beyond this many, one shuffle is cheaper.
+MAX_SIEVES = 16
 
 COPIES_PER_CHUNK = 10_000
 
+log = logging.getLogger(__name__)
+
 
 class HeavyKey(NamedTuple):
     """The value of a key's first column, and over how many salts its rows are to be spread."""
@@ -68,7 +77,7 @@ def selective_join(
 ) -> DataFrame:
     """`lookup_join` for a source table of which most rows have no partner.
 
-    Heavy keys without a partner and most other such rows are dropped during the scan, at every size.
+    Heavy keys without a partner are dropped during the scan, and so is what `narrow_to_keys` can drop.
     """
     keys = list(keys)
     if how not in ("inner", "left_semi"):
@@ -76,10 +85,10 @@ def selective_join(
     if fits_broadcast(lookup) or fits_broadcast(facts):
         return lookup_join(facts, lookup, keys, how)
     key_hash, found = F.xxhash64(*keys), heavy() if heavy else find_heavy_keys(facts, keys)
-    partners = lookup.where(key_hash.isin(sorted(found))).select(key_hash).distinct()
-    partnered = {hashed: found[hashed] for (hashed,) in partners.collect()}
+    n_keys, partners = lookup.agg(F.count("*"), F.collect_set(F.when(key_hash.isin(sorted(found)), key_hash))).first()
+    partnered = {hashed: found[hashed] for hashed in partners}
     facts = facts.where(~key_hash.isin(sorted(found.keys() - partnered)))
-    return _salted_join(narrow_to_keys(facts, lookup.select(*keys)), lookup, keys, how, partnered)
+    return _salted_join(narrow_to_keys(facts, lookup.select(*keys), n_keys), lookup, keys, how, partnered)
 
 
 def find_heavy_keys(rows: DataFrame, *key_sets: Sequence[str]) -> dict[int, HeavyKey]:
@@ -105,21 +114,34 @@ def find_heavy_keys(rows: DataFrame, *key_sets: Sequence[str]) -> dict[int, Heav
     }
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+@tidy
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, n_keys: int | None = None) -> DataFrame:
     """Drop, while scanning and without a shuffle, most ``rows`` whose keys are not among ``wanted``.
 
-    Each wanted key sets two bits of one word in a sieve of bounded size, and a row passes if both of
+    Each wanted key sets three bits of one word in a sieve of bounded size, and a row passes if all of
     its own bits are set. No wanted row is lost, but others slip through, so an exact join has to follow.
+
+    More keys than one sieve holds are cut into ranges, which are sieved one after the other. A range
+    reaches the scan, so a table that is stored in the order of its keys is still read only once. With
+    too many keys even for `MAX_SIEVES` ranges, all rows pass; such a table belongs in buckets.
     """
     _require_same_types(rows, wanted, wanted.columns)
-    most = max(MAX_SIEVE_BYTES, broadcast_limit(rows.sparkSession))
-    n_words = min(max(estimated_bytes(wanted) // 2, MIN_SIEVE_BYTES), most) // SIEVE_BYTES_PER_WORD
-    hashed = f"xxhash64({', '.join(map(_quoted, wanted.columns))})"
-    word = f"pmod(shiftright({hashed}, 12), {n_words})"
-    bits = f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63))"
-    sieve = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _set"))
-    # As an inner join, the optimizer would move the sieve behind a later semi-join and its shuffle.
-    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_set) = 0"), "left_semi")
+    n_keys = wanted.count() if n_keys is None else n_keys
+    most_words = max(MAX_SIEVE_BYTES, broadcast_limit(rows.sparkSession)) // SIEVE_BYTES_PER_WORD
+    if (n_words := n_keys // KEYS_PER_WORD + 1) <= most_words:
+        return _sieved(rows, wanted, n_words)
+    if n_keys > MAX_SIEVES * most_words * MAX_KEYS_PER_WORD:
+        log.warning("%d keys are too many to sieve, so a whole table is shuffled; store it by person", n_keys)
+        return rows
+    wanted = materialize(wanted.dropna(), "keys")
+    ranges = _key_ranges(wanted, min(math.ceil(n_words / most_words), MAX_SIEVES))
+    passes = (_sieved(rows.where(within), wanted.where(within), most_words) for within in ranges)
+    return reduce(DataFrame.union, [materialize(kept, "sieved") for kept in passes])
+
+
+def key_bits(keys: Sequence[str]) -> str:
+    """SQL for the word in which only a key's three bits are set."""
+    return " | ".join(f"shiftleft(1L, int(shiftright({_hashed(keys)}, {shift}) & 63))" for shift in (0, 6, 12))
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
@@ -131,6 +153,33 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     return repeated.drop(copies, "_start", "_copy")
 
 
+def _sieved(rows: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
+    word, bits = f"pmod(shiftright({_hashed(wanted.columns)}, 18), {n_words})", key_bits(wanted.columns)
+    sieve = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _set"))
+    # As an inner join, the optimizer would move the sieve behind a later semi-join and its shuffle.
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (({bits}) & ~_set) = 0"), "left_semi")
+
+
+def _key_ranges(keys: DataFrame, n_ranges: int) -> list[Column]:
+    """Conditions that share out these keys about evenly. Only their part on the first column can reach a scan."""
+    key, first = F.struct(*map(_quoted, keys.columns)), F.col(_quoted(keys.columns[0]))
+    ranged = keys.select(key.alias("key")).repartitionByRange(n_ranges, "key")
+    starts = ranged.groupBy(F.spark_partition_id()).agg(F.min("key").alias("key")).orderBy("key").collect()
+
+    def literal(values: Sequence) -> Column:
+        return F.struct(*map(F.lit, values)).cast(keys.schema)
+
+    def between(low: Sequence | None, high: Sequence | None) -> Column:
+        from_low = (first >= low[0]) & (key >= literal(low)) if low else F.lit(True)
+        return from_low & (first <= high[0]) & (key < literal(high)) if high else from_low
+
+    return [between(*ends) for ends in pairwise([None, *(row.key for row in starts[1:]), None])]
+
+
+def _hashed(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(_quoted, keys))})"
+
+
 def _salted_join(
     facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, heavy: Mapping[int, HeavyKey]
 ) -> DataFrame:

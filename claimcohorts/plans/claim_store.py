@@ -1,6 +1,6 @@
-"""Copies of the claim tables laid out by person, as a base for per-person work."""
+"""Copies of the large tables laid out by person, as a base for per-person work."""
 
-from collections.abc import Mapping
+from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -10,25 +10,29 @@ from claimcohorts.config import DEFAULTS
 from claimcohorts.operators.sizes import estimated_bytes
 from claimcohorts.plans.job import Job, table
 from claimcohorts.sources.buckets import Buckets
-from claimcohorts.sources.store import Table
-from claimcohorts.sources.tables import Sources
+from claimcohorts.sources.person_tables import PERSON, InBuckets
+from claimcohorts.sources.scratch import working_folder
+from claimcohorts.sources.tables import PERSON_COPIES, Sources
 
+# For each table, a column by which several writers share the rows of a placeholder person.
+SPREAD_BY = {
+    "medical_adj": "clm_id",
+    "med_dx": "clm_id",
+    "agg_yrmon_plan": "yrmon",
+    "agg_yr_plan": "yr",
+    "dob": "dob_derv",
+}
 
-class ClaimsByPerson(Sources):
-    """Sources whose claims are stored by person, so that a cohort's claims are picked out without a shuffle."""
 
-    def __init__(self, sources: Sources, stored: Mapping[str, Table]):
-        copies = sources.replacing(**{name: copy.read() for name, copy in stored.items()})
-        super().__init__(sources.spark, copies.__getitem__, sources.id_types, sources.signature)
-        self._stored = stored
+def store_by_person(sources: Sources, folder: str | None = None, run_id: str | None = None) -> Sources:
+    """The same sources, laid out so that picking a cohort shuffles no one else's rows, however large the cohort.
 
-    def of_persons(self, table: str, persons: DataFrame) -> DataFrame:
-        """Each bucket meets only its own share of the persons. The rows of heavy ids all pass, spread over tasks."""
-        if (stored := self._stored.get(table)) is None:
-            return self[table]
-        ordinary, heavy = stored.read_apart(self.heavy_persons(table))
-        by_bucket = persons.select("pers_id").distinct().repartition(stored.buckets().count, "pers_id")
-        return ordinary.join(by_bucket.hint("shuffle_hash"), "pers_id", "left_semi").unionByName(heavy)
+    That takes one shuffle of each table, so it pays from the second use on. Copies that ``folder``
+    already holds are kept while their table is unchanged or, where that cannot be told, under the same
+    ``run_id``. Given the source folder itself, every later job on that folder finds them.
+    """
+    folder = folder or working_folder(sources.spark, "persons")
+    return PersonStoreJob(sources, output_dir=folder, run_id=run_id).run().stored_sources()
 
 
 def summarize_persons(lines: DataFrame, diagnoses: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ class ClaimStoreJob(Job):
     unaffected_by = frozenset(DEFAULTS.as_text())
 
     def layout(self, attribute: str) -> Buckets:
-        return Buckets.for_size("pers_id", estimated_bytes(self.sources["medical_adj"]), spread_by="clm_id")
+        return Buckets.for_size(PERSON, estimated_bytes(self.sources["medical_adj"]), SPREAD_BY[self.stores[attribute]])
 
     @table
     def lines(self) -> DataFrame:
@@ -65,12 +69,47 @@ class ClaimStoreJob(Job):
         return self.sources["med_dx"]
 
     def stored_sources(self) -> Sources:
-        """The job's sources with the claims read from the stored copies, for other jobs to run on."""
-        return ClaimsByPerson(self.sources, {name: self.stored(attribute) for attribute, name in self.stores.items()})
+        """The job's sources with its tables read from the stored copies, for other jobs to run on."""
+        stored = {name: self.stored(attribute) for attribute, name in self.stores.items()}
+        return replace(
+            self.sources.replacing(**self.tables()),
+            signature=self.sources.signature,
+            layout=lambda name: InBuckets.of(stored[name]) if name in stored else self.sources.layout(name),
+        )
 
     def run(self) -> Self:
-        for name, stored in super().run().tables().items():
-            n_source, n_stored = self.sources[name].count(), stored.count()
-            if n_stored != n_source:
+        written = [name for attribute, name in self.stores.items() if not self.is_finished(attribute)]
+        copies = super().run().tables()
+        for name in written:
+            if (n_stored := copies[name].count()) != (n_source := self.sources[name].count()):
                 raise RuntimeError(f"stored {n_stored} rows of {name} instead of {n_source}")
         return self
+
+
+class PersonStoreJob(ClaimStoreJob):
+    """Stores enrollment and dates of birth too. Each table has as many buckets as its size calls for."""
+
+    name = PERSON_COPIES
+    reads = tuple(SPREAD_BY)
+    stores = {**ClaimStoreJob.stores, "months": "agg_yrmon_plan", "years": "agg_yr_plan", "births": "dob"}
+
+    def layout(self, attribute: str) -> Buckets:
+        name = self.stores[attribute]
+        return Buckets.for_size(PERSON, estimated_bytes(self.sources[name]), SPREAD_BY[name])
+
+    def tag(self, attribute: str) -> str | None:
+        if self.sources.signature is None:
+            return super().tag(attribute)
+        return " ".join([self.sources.signature(self.stores[attribute]), *self.sources.id_types.values()])
+
+    @table
+    def months(self) -> DataFrame:
+        return self.sources["agg_yrmon_plan"]
+
+    @table
+    def years(self) -> DataFrame:
+        return self.sources["agg_yr_plan"]
+
+    @table
+    def births(self) -> DataFrame:
+        return self.sources["dob"]

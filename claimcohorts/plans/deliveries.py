@@ -4,8 +4,6 @@ The claim tables are read only to find the hits and to date their claims. All la
 those few per cent of the rows.
 """
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +19,10 @@ from claimcohorts.operators.codes import (
     select_entries,
 )
 from claimcohorts.operators.episodes import SpanMerge
-from claimcohorts.operators.joins import HeavyKeys, lookup_join, repeat_rows, selective_join
+from claimcohorts.operators.joins import lookup_join, repeat_rows
 from claimcohorts.plans.job import Job, reused_table, table
 from claimcohorts.plans.persons import known_dob, yearly_plans
+from claimcohorts.sources.person_tables import PersonTable
 from claimcohorts.sources.tables import CODED_CLAIMS
 
 CLAIM = ["pers_id", "clm_id"]
@@ -68,13 +67,13 @@ def find_code_hits(diagnoses: DataFrame, lines: DataFrame, codelists: DataFrame)
     return diagnosis_matches(diagnoses, codelists).dropDuplicates().union(procedure_matches(lines, codelists))
 
 
-def find_claim_spans(lines: DataFrame, hits: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
+def find_claim_spans(lines: PersonTable, hits: DataFrame) -> DataFrame:
     """The dates of each claim with a hit, from all its lines whatever their code.
 
     The lines are narrowed to these claims first, so no other claim is ever sorted or aggregated.
     """
-    narrow = lines.select(*CLAIM, *SPAN_COLUMNS, "claim_type")
-    wanted = selective_join(narrow, hits.select(*CLAIM).distinct(), CLAIM, "left_semi", heavy)
+    claims = hits.select(*CLAIM).distinct()
+    wanted = lines.pick(claims, CLAIM, "left_semi", lambda rows: rows.select(*CLAIM, *SPAN_COLUMNS, "claim_type"))
     measures = (*CLAIM_SPAN, "max(trim(claim_type)) AS claim_type", "count(*) AS n_lines")
     return wanted.groupBy(*CLAIM).agg(*map(F.expr, measures))
 
@@ -137,12 +136,16 @@ def summarize_episodes(labelled_hits: DataFrame) -> DataFrame:
     return labelled_hits.groupBy(*EPISODE).agg(*map(F.expr, measures))
 
 
+def in_analysis_years(summaries: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
+    return summaries.where(F.year("delivery_dt").between(*config.years))
+
+
 def attach_payer(summaries: DataFrame, enrollment: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The episodes of the analysis years under each plan held in the year of delivery.
 
     An episode counts once for every enrollment row. Repeats are kept as the count ``n_copies``.
     """
-    dated = summaries.withColumn("year", F.year("delivery_dt")).where(F.col("year").between(*config.years))
+    dated = in_analysis_years(summaries, config).withColumn("year", F.year("delivery_dt"))
     return dated.join(yearly_plans(enrollment, config.years), ["pers_id", "year"], "left").select(
         *summaries.columns,
         F.expr("year AS delivery_year"),
@@ -166,6 +169,7 @@ class DeliveryJob(Job):
         "code_hits": "delivery_code_hits",
         "claim_spans": "delivery_claim_spans",
         "spanned_hits": "delivery_spanned_hits",
+        "service_days": "delivery_service_days",
         "dated_hits": "delivery_dated_hits",
         "qualified_hits": "delivery_qualified_hits",
         "labelled_hits": "delivery_episode_labels",
@@ -179,8 +183,7 @@ class DeliveryJob(Job):
 
     @table
     def claim_spans(self) -> DataFrame:
-        lines = self.sources.of_persons("medical_adj", self.code_hits)
-        return find_claim_spans(lines, self.code_hits, self.sources.heavy_ids("medical_adj"))
+        return find_claim_spans(self.sources.large("medical_adj"), self.code_hits)
 
     @reused_table
     def spanned_hits(self) -> DataFrame:
@@ -188,7 +191,7 @@ class DeliveryJob(Job):
 
     @reused_table
     def service_days(self) -> DataFrame:
-        return find_service_days(self.spanned_hits, self.sources["dob"], self.config)
+        return find_service_days(self.spanned_hits, self.sources.of_persons("dob", self.spanned_hits), self.config)
 
     @table
     def dated_hits(self) -> DataFrame:
@@ -206,10 +209,11 @@ class DeliveryJob(Job):
     def summaries(self) -> DataFrame:
         return summarize_episodes(self.labelled_hits)
 
-    @cached_property
+    @table
     def counted_episodes(self) -> DataFrame:
         """`episodes` with repeated rows as a count. The reports take either form."""
-        return attach_payer(self.summaries, self.sources["agg_yr_plan"], self.config)
+        enrollment = self.sources.of_persons("agg_yr_plan", passing_age_rule(self.service_days))
+        return attach_payer(self.summaries, enrollment, self.config)
 
     @table
     def episodes(self) -> DataFrame:

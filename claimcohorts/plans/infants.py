@@ -10,10 +10,11 @@ from claimcohorts.functions.dates import days_outside, is_real_yrmon, month_star
 from claimcohorts.functions.numbers import within
 from claimcohorts.functions.payers import COMMERCIAL, NOT_ENROLLED, payer_of_plan
 from claimcohorts.operators.codes import CPT, ICD_10_CM, NEWBORN_LIST, match_claims, select_entries
-from claimcohorts.operators.joins import HeavyKeys, lookup_join, selective_join
+from claimcohorts.operators.joins import HeavyKeys, lookup_join
 from claimcohorts.operators.timelines import mark_month_runs, pick_nearest
-from claimcohorts.plans.job import Job, table
+from claimcohorts.plans.job import Job, reused_table, table
 from claimcohorts.plans.persons import known_dob
+from claimcohorts.sources.person_tables import PersonTable
 from claimcohorts.sources.tables import CLAIM_TABLES, CODED_CLAIMS
 
 SPINE_COLUMNS = ("pers_id", "dob", "birth_year")
@@ -25,14 +26,15 @@ def birth_spine(dob: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
     return infants.selectExpr("pers_id", "dob", "year(dob) AS birth_year")
 
 
-def covered_months(
-    enrollment: DataFrame, spine: DataFrame, config: StudyConfig = DEFAULTS, heavy: HeavyKeys | None = None
-) -> DataFrame:
+def covered_months(enrollment: PersonTable, spine: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The infants' enrollment rows that name a plan and a real month."""
     is_usable = F.isnotnull("prim_med_plan") & is_real_yrmon("yrmon")
-    months = enrollment.where(is_usable & (F.col("yrmon") >= config.earliest_enrollment_month))
-    narrow = months.selectExpr("pers_id", "prim_med_plan AS plan", "yrmon", "age")
-    return selective_join(narrow, spine, ["pers_id"], "left_semi", heavy)
+
+    def usable(rows: DataFrame) -> DataFrame:
+        months = rows.where(is_usable & (F.col("yrmon") >= config.earliest_enrollment_month))
+        return months.selectExpr("pers_id", "prim_med_plan AS plan", "yrmon", "age")
+
+    return enrollment.pick(spine.select("pers_id"), ["pers_id"], "left_semi", usable)
 
 
 def find_coverage_segments(months: DataFrame) -> DataFrame:
@@ -112,14 +114,16 @@ def time_newborn_claims(hits: DataFrame) -> DataFrame:
     )
 
 
-def early_lines(
-    lines: DataFrame, spine: DataFrame, config: StudyConfig = DEFAULTS, heavy: HeavyKeys | None = None
-) -> DataFrame:
+def early_lines(lines: PersonTable, spine: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The infants' lines of any code from birth to the horizon, each with its ``day`` of life."""
-    # Implied by the range below, but only in this form does it reach the scan.
-    recent = lines.where(F.col("dos_from") >= config.earliest_dob).select("pers_id", "clm_id", "dos_from")
-    of_infants = selective_join(recent, spine, ["pers_id"], heavy=heavy)
-    dated = of_infants.selectExpr(*recent.columns, "datediff(dos_from, dob) AS day")
+    columns = ("pers_id", "clm_id", "dos_from")
+
+    def recent(rows: DataFrame) -> DataFrame:
+        # Implied by the range below, but only in this form does it reach the scan.
+        return rows.where(F.col("dos_from") >= config.earliest_dob).select(*columns)
+
+    of_infants = lines.pick(spine.select("pers_id", "dob"), ["pers_id"], "inner", recent)
+    dated = of_infants.selectExpr(*columns, "datediff(dos_from, dob) AS day")
     return dated.where(F.col("day").between(0, config.horizon_days))
 
 
@@ -189,14 +193,13 @@ class InfantJob(Job):
         "records": "infant_records",
     }
 
-    @table
+    @reused_table
     def spine(self) -> DataFrame:
         return birth_spine(self.sources["dob"], self.config)
 
     @table
     def segments(self) -> DataFrame:
-        enrollment, heavy = self.sources["agg_yrmon_plan"], self.sources.heavy_ids("agg_yrmon_plan")
-        return find_coverage_segments(covered_months(enrollment, self.spine, self.config, heavy))
+        return find_coverage_segments(covered_months(self.sources.large("agg_yrmon_plan"), self.spine, self.config))
 
     @table
     def distances(self) -> DataFrame:
@@ -222,8 +225,7 @@ class InfantJob(Job):
 
     @table
     def any_claim_timing(self) -> DataFrame:
-        lines, heavy = self.sources.of_persons("medical_adj", self.spine), self.sources.heavy_ids("medical_adj")
-        return time_any_claims(early_lines(lines, self.spine, self.config, heavy), self.config)
+        return time_any_claims(early_lines(self.sources.large("medical_adj"), self.spine, self.config), self.config)
 
     @cached_property
     def coverage_records(self) -> DataFrame:

@@ -21,8 +21,7 @@ GROUP = ["cohort", "year", "ins"]
 
 def loaded_before(sources: Sources, day: date) -> Sources:
     """The sources with only the claim rows that were loaded before a day, or at an unknown time."""
-    was_loaded = F.isnull("load_dt") | (F.col("load_dt") < day)
-    return sources.replacing(**{table: sources[table].where(was_loaded) for table in CLAIM_TABLES})
+    return sources.where(F.isnull("load_dt") | (F.col("load_dt") < day), *CLAIM_TABLES)
 
 
 class RefreshedStudy:
@@ -46,7 +45,8 @@ class RefreshedStudy:
         """Rebuild from the claims loaded before ``load_limit``, or from all, and return the history.
 
         Refreshes are numbered from 1 without holes. The latest may be repeated, also after a stop,
-        and then keeps whatever it has finished with the same limit and parameters.
+        and then keeps whatever it has finished with the same limit and parameters. Sources that are
+        stored by person keep that layout under any limit.
         """
         latest = self.latest_refresh()
         if refresh_no not in (latest or 1, latest + 1):

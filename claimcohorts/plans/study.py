@@ -3,7 +3,6 @@
 import hashlib
 import json
 import logging
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
@@ -14,8 +13,9 @@ from pyspark.sql import functions as F
 
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.operators.ranking import number_as_they_come
+from claimcohorts.operators.statements import run_query, storable
 from claimcohorts.plans.benchmark import BenchmarkJob
-from claimcohorts.plans.claim_store import ClaimStoreJob
+from claimcohorts.plans.claim_store import store_by_person
 from claimcohorts.plans.deliveries import DeliveryJob
 from claimcohorts.plans.infants import InfantJob
 from claimcohorts.plans.job import Job, Run, table
@@ -119,6 +119,7 @@ def open_study(
     return run
 
 
+@passing_scratch()
 def run_study(
     spark: SparkSession,
     source: str | Sources,
@@ -130,13 +131,13 @@ def run_study(
 ) -> dict[str, DataFrame]:
     """Store what is still missing of the named jobs' tables, each job in its own folder, and return the results.
 
-    ``by_person`` first stores the claims in buckets by person, which all runs on the same data then share.
+    ``by_person`` first stores the large tables in buckets by person, which all runs on the same data then share.
     """
     if unknown := set(jobs) - set(JOB_NAMES):
         raise ValueError(f"unknown jobs {sorted(unknown)}; choose from {JOB_NAMES}")
     run = open_study(spark, source, output_dir, config, run_id)
     if by_person:
-        run = replace(run, sources=run.job(ClaimStoreJob).run().stored_sources())
+        run = replace(run, sources=store_by_person(run.sources, output_dir, run.run_id))
     stored: dict[str, DataFrame] = {}
     for phase in PHASES:
         for finished in run_concurrently(spark, [run.job(job).run for job in phase if job.name in jobs]):
@@ -157,16 +158,10 @@ def stored_tables(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
 
 
 def query_results(spark: SparkSession, output_dir: str, statement: str, parameters: Mapping[str, object]) -> DataFrame:
-    """Run a query over a stored study, with its tables under their names and values bound to ``:name``.
-
-    A table's name may stand in braces. A parameter can also choose a column, as in ``IDENTIFIER(:flag)``.
-    """
+    """`run_query` over a stored study, whose finished tables it can read by their names."""
     if not (tables := stored_tables(spark, output_dir)):
         raise FileNotFoundError(f"{output_dir} holds no finished table of a study")
-    plain = re.sub(rf"\{{({'|'.join(tables)})}}", r"\1", statement).rstrip("; \n")
-    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    escaped = plain.replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {named} ({escaped}\n)", dict(parameters), **tables)
+    return run_query(spark, statement, tables, parameters)
 
 
 def export_results(
@@ -174,11 +169,13 @@ def export_results(
 ) -> DataFrame:
     """Replace the table in ``export_dir`` with the whole result of `query_results`, and return it as stored.
 
-    Files keep no order, so a leading ``row_no`` counts the rows from 1 in the query's own.
+    Files keep no order, so a leading ``row_no`` counts the rows from 1 in the query's own. Nor can they
+    hold two columns of one name: the second ``pers_id`` becomes ``pers_id_2``, and a ``row_no`` of the
+    query's own ``row_no_2``.
     """
+    result = storable(query_results(spark, output_dir, statement, parameters), reserved=["row_no"])
     with passing_scratch():
-        rows = number_as_they_come(query_results(spark, output_dir, statement, parameters), "row_no")
-        return Table(spark, export_dir).write(rows)
+        return Table(spark, export_dir).write(number_as_they_come(result, "row_no"))
 
 
 def take_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:

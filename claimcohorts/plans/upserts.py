@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.operators.changes import compare_versions
-from claimcohorts.operators.joins import selective_join
 from claimcohorts.plans.deliveries import CLAIM, EPISODE, DeliveryJob
 from claimcohorts.plans.infants import SPINE_COLUMNS, InfantJob, birth_spine, covered_months
 from claimcohorts.sources.incremental import KeyedTable
-from claimcohorts.sources.scratch import materialize
+from claimcohorts.sources.scratch import materialize, passing_scratch, tidy
 from claimcohorts.sources.tables import CLAIM_TABLES, Sources
 
 ENROLLMENT_DIGEST = "enrollment_digest"
@@ -44,10 +43,12 @@ class EpisodeTable:
     def read(self) -> DataFrame:
         return self._episodes.read()
 
+    @passing_scratch()
     def build(self, sources: Sources) -> None:
         hits = self._hits.write(DeliveryJob(sources, self.config).spanned_hits)
         self._episodes.write(self._summaries(sources, hits))
 
+    @tidy
     def merge(self, sources: Sources, arrivals: Sources) -> DataFrame:
         """Date again the claims that got a new row, then rebuild all episodes of their persons.
 
@@ -58,8 +59,7 @@ class EpisodeTable:
         touched = materialize(_keys_in(arrivals, CLAIM), "claims")
 
         def of_touched_claims(table: str) -> DataFrame:
-            rows = sources.of_persons(table, touched)
-            return selective_join(rows, touched, CLAIM, "left_semi", sources.heavy_ids(table))
+            return sources.large(table).pick(touched, CLAIM, "left_semi")
 
         lines = materialize(of_touched_claims("medical_adj"), "lines")
         narrowed = sources.replacing(med_dx=of_touched_claims("med_dx"), medical_adj=lines)
@@ -90,9 +90,11 @@ class InfantTable:
     def read(self) -> DataFrame:
         return self._records.read().drop(ENROLLMENT_DIGEST)
 
+    @passing_scratch()
     def build(self, sources: Sources) -> None:
         self._records.write(self._records_of(sources, materialize(self._spine_with_digests(sources), "infants")))
 
+    @tidy
     def merge(self, sources: Sources, arrivals: Sources) -> DataFrame:
         """Rebuild the infants who are new, got a new claim row, or whose enrollment or date of birth has changed.
 
@@ -106,8 +108,8 @@ class InfantTable:
         return compare_versions(stored, self.read(), ["pers_id"])
 
     def _spine_with_digests(self, sources: Sources) -> DataFrame:
-        spine = birth_spine(sources["dob"], self.config)
-        months = covered_months(sources["agg_yrmon_plan"], spine, self.config, sources.heavy_ids("agg_yrmon_plan"))
+        spine = materialize(birth_spine(sources["dob"], self.config), "spine")
+        months = covered_months(sources.large("agg_yrmon_plan"), spine, self.config)
         digest = F.xxhash64(F.count("*"), F.sum(F.xxhash64(*months.columns).cast("decimal(38)")))
         return spine.join(months.groupBy("pers_id").agg(digest.alias(ENROLLMENT_DIGEST)), "pers_id", "left")
 

@@ -65,6 +65,7 @@ def schema_of(table: str, id_types: Mapping[str, str] | None = None) -> str:
 def conform(rows: DataFrame, table: str, id_types: Mapping[str, str] | None = None) -> DataFrame:
     """Check ``rows`` against a declared table and cast what differs, such as timestamps to dates.
 
+    Names may come in any case, and arrays as JSON text, as databases without arrays hold them.
     Columns that are not declared pass through. A reader that is merely given a schema would fill a
     missing column with nulls, and the study would run on and count nobody; here that is an error.
     """
@@ -72,12 +73,16 @@ def conform(rows: DataFrame, table: str, id_types: Mapping[str, str] | None = No
     found = {column.lower(): kind for column, kind in rows.dtypes}
     if missing := [column for column in declared if column not in found and column not in OPTIONAL_COLUMNS]:
         raise SourceError(f"{table} lacks required columns: {', '.join(missing)}")
-    casts = {name: _cast_or_fail(table, name, kind) for name, kind in declared.items() if found.get(name, kind) != kind}
-    return rows.withColumns(casts) if casts else rows
+    changes = {name: F.col(name) for name in declared if name in found and name not in rows.columns}
+    for name, kind in declared.items():
+        if found.get(name, kind) != kind:
+            changes[name] = _cast_or_fail(table, name, found[name], kind)
+    return rows.withColumns(changes) if changes else rows
 
 
-def _cast_or_fail(table: str, column: str, kind: str) -> Column:
+def _cast_or_fail(table: str, column: str, given: str, kind: str) -> Column:
     """A value that does not fit stops the job instead of becoming null, also with ANSI mode off."""
-    value = F.col(column).try_cast(kind)
+    is_json = given == "string" and kind.startswith("array")
+    value = F.from_json(column, kind) if is_json else F.col(column).try_cast(kind)
     complaint = F.raise_error(f"{table}.{column} holds a value that is not of type {kind}")
     return F.when(value.isNull() & F.isnotnull(column), complaint).otherwise(value)

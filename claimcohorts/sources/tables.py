@@ -3,49 +3,60 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimcohorts.operators.joins import HeavyKeys, find_heavy_keys
+from claimcohorts.operators.sizes import fits_broadcast
 from claimcohorts.session import Once, run_concurrently
 from claimcohorts.sources.filesystem import FileSystem
+from claimcohorts.sources.person_tables import PERSON, InBuckets, PersonTable
 from claimcohorts.sources.schemas import ID_COLUMNS, SCHEMAS, conform
+from claimcohorts.sources.store import Table
 
 CLAIM_TABLES = ("med_dx", "medical_adj")
 CODED_CLAIMS = (*CLAIM_TABLES, "codelists")
 STUDY_TABLES = (*CODED_CLAIMS, "dob", "agg_yr_plan", "agg_yrmon_plan", "vital_stats", "submitter_info")
+# The subfolder for copies of the tables in buckets by person.
+PERSON_COPIES = "tables_by_person"
 
 
+@dataclass(frozen=True, eq=False)
 class Sources:
     """Input tables by name, as in ``sources["med_dx"]``. Each is opened once, on first use.
 
-    ``id_types`` overrides the declared types of the id columns. ``signature``, if there is one, gives
-    for a table some text that changes whenever its content does.
+    ``id_types`` overrides the declared types of the id columns. The other functions take a table's name:
+    ``signature`` gives some text that changes whenever its content does, ``layout`` the same rows in
+    buckets by person if they exist that way, and ``preview`` its columns where ``read`` is costly.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        read: Callable[[str], DataFrame],
-        id_types: Mapping[str, str] | None = None,
-        signature: Callable[[str], str] | None = None,
-    ):
-        self.spark = spark
-        self.id_types = dict(id_types or {})
-        self.signature = signature
-        self._read = read
-        self._opened: Once[DataFrame] = Once()
-        self._probed: Once[dict] = Once()
+    spark: SparkSession
+    read: Callable[[str], DataFrame]
+    id_types: Mapping[str, str] = field(default_factory=dict)
+    signature: Callable[[str], str] | None = None
+    layout: Callable[[str], InBuckets | None] = lambda table: None
+    preview: Callable[[str], DataFrame] | None = None
+    _opened: Once[DataFrame] = field(default_factory=Once, init=False, repr=False)
+    _probed: Once[dict] = field(default_factory=Once, init=False, repr=False)
+    _laid_out: Once[InBuckets | None] = field(default_factory=Once, init=False, repr=False)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
-        """Tables stored as ``<folder>/<table>.parquet``, each a file or a dataset."""
-        return cls(
-            spark,
-            lambda table: spark.read.parquet(f"{folder}/{table}.parquet"),
-            signature=lambda table: FileSystem(spark, folder).signature(f"{folder}/{table}.parquet"),
-        )
+        """Tables stored as ``<folder>/<table>.parquet``, each a file or a dataset.
+
+        Copies by person that were stored into the same folder are used for as long as their table is unchanged.
+        """
+
+        def signature(table: str) -> str:
+            return FileSystem(spark, folder).signature(f"{folder}/{table}.parquet")
+
+        def layout(table: str) -> InBuckets | None:
+            copy = Table(spark, f"{folder}/{PERSON_COPIES}/{table}")
+            return InBuckets.of(copy) if copy.exists() and copy.is_tagged(signature(table)) else None
+
+        return cls(spark, lambda table: spark.read.parquet(f"{folder}/{table}.parquet"), {}, signature, layout)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Sources:
@@ -58,16 +69,34 @@ class Sources:
         return cls(spark, frames.__getitem__)
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._opened.get(table, lambda: conform(self._read(table), table, self.id_types))
+        return self._opened.get(table, lambda: conform(self.read(table), table, self.id_types))
 
     def require(self, *tables: str) -> Sources:
-        """Open and check these tables now, side by side, so that a faulty one stops a job at once."""
-        run_concurrently(self.spark, [partial(self.__getitem__, name) for name in tables if name not in self._opened])
+        """Check these tables now, side by side, so that a faulty one stops a job at once."""
+
+        def check(table: str) -> DataFrame:
+            return conform(self.preview(table), table, self.id_types) if self.preview else self[table]
+
+        run_concurrently(self.spark, [partial(check, name) for name in tables if name not in self._opened])
         return self
 
+    def large(self, table: str) -> PersonTable:
+        """A table from which a cohort's rows are to be picked, with all that is known about how it is laid out."""
+
+        def usable_layout() -> InBuckets | None:
+            layout = self.layout(table)
+            # An id that has to be cast no longer tells its bucket.
+            if layout is None or layout.by_size.select(PERSON).dtypes != self[table].select(PERSON).dtypes:
+                return None
+            return layout.shaped(lambda rows: conform(rows, table, self.id_types))
+
+        return PersonTable(self[table], self.heavy_ids(table), partial(self._laid_out.get, table, usable_layout))
+
     def of_persons(self, table: str, persons: DataFrame) -> DataFrame:
-        """A table with all rows of these persons. Those of others are left out where the layout makes that cheap."""
-        return self[table]
+        """A table with all rows of these persons. Those of others are left out, unless it is small anyway."""
+        if fits_broadcast(self[table]):
+            return self[table]
+        return self.large(table).pick(persons.select(PERSON).distinct(), [PERSON], "left_semi")
 
     def heavy_ids(self, *tables: str) -> HeavyKeys:
         """For joins on these tables, their heavy persons and claims. All joins share one probe of each table."""
@@ -84,16 +113,33 @@ class Sources:
 
     def replacing(self, **frames: DataFrame) -> Sources:
         """The same inputs with some tables exchanged."""
-        return Sources(self.spark, lambda table: frames[table] if table in frames else self[table], self.id_types)
+        return Sources(
+            self.spark,
+            lambda table: frames[table] if table in frames else self[table],
+            self.id_types,
+            layout=lambda table: None if table in frames else self.layout(table),
+        )
+
+    def where(self, condition: Column, *tables: str) -> Sources:
+        """The same inputs with only some rows of these tables, which keep their layout."""
+
+        def kept(table: str, rows: DataFrame) -> DataFrame:
+            return conform(rows, table, self.id_types).where(condition) if table in tables else rows
+
+        def layout(table: str) -> InBuckets | None:
+            whole = self.layout(table)
+            return whole and whole.shaped(partial(kept, table))
+
+        return Sources(self.spark, lambda table: kept(table, self[table]), self.id_types, layout=layout)
 
     def with_text_ids(self) -> Sources:
         """The same inputs with person and claim ids as text, for sites whose ids are not numbers."""
-        return Sources(self.spark, self._read, dict.fromkeys(ID_COLUMNS, "string"), self.signature)
+        return replace(self, id_types=dict.fromkeys(ID_COLUMNS, "string"))
 
     def with_ids_as_given(self) -> Sources:
         """The same inputs with person and claim ids of whatever type the claim lines give them."""
-        given = {column.lower(): kind for column, kind in self._read("medical_adj").dtypes}
-        return Sources(self.spark, self._read, {key: given[key] for key in ID_COLUMNS if key in given}, self.signature)
+        given = {column.lower(): kind for column, kind in (self.preview or self.read)("medical_adj").dtypes}
+        return replace(self, id_types={key: given[key] for key in ID_COLUMNS if key in given})
 
 
 def open_sources(spark: SparkSession, folder: str, *tables: str) -> Sources:

@@ -12,6 +12,7 @@ from claimcohorts.plans.infants import (
     first_line_of_claims,
     time_any_claims,
 )
+from claimcohorts.sources.person_tables import PersonTable
 from claimcohorts.sources.scratch import scratch_folder
 from claimcohorts.sources.store import Table
 from claimcohorts.streaming.live import LivePersonTable
@@ -33,7 +34,8 @@ class LiveAnyClaimTiming(_LiveInfantTable):
         return self.streams["medical_adj"].select("pers_id", "clm_id", "dos_from")
 
     def remember(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self.log().append(first_line_of_claims(early_lines(batch, self.spine, self.config)), batch_id)
+        lines = early_lines(PersonTable(batch), self.spine, self.config)
+        return self.log().append(first_line_of_claims(lines), batch_id)
 
     def rebuild(self, persons: DataFrame) -> DataFrame:
         return time_any_claims(self.log().rows_of(persons), self.config)
@@ -48,7 +50,7 @@ class LiveCoverageSegments(_LiveInfantTable):
         return self.streams["agg_yrmon_plan"]
 
     def remember(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self.log().append(covered_months(batch, self.spine, self.config), batch_id)
+        return self.log().append(covered_months(PersonTable(batch), self.spine, self.config), batch_id)
 
     def rebuild(self, persons: DataFrame) -> DataFrame:
         return find_coverage_segments(self.log().rows_of(persons))

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -81,6 +82,34 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(found) == len(wanted)
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, after the block, the physical plan of every action that was run in it."""
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList().toIndexedSeq()
+        return [listed.apply(number) for number in range(listed.size())]
+
+    last, plans = max((run.executionId() for run in executions()), default=-1), []
+    yield plans
+    plans.extend(run.physicalPlanDescription() for run in executions() if run.executionId() > last)
+
+
+def rows_shuffled(rows: DataFrame, column: str) -> int:
+    """Run a frame, and count the rows that its shuffles carry with a column of this name."""
+
+    def count(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return count(step.plan())
+        is_counted = step.nodeName() == "Exchange" and column in step.schema().fieldNames()
+        own, children = step.metrics().apply("shuffleRecordsWritten").value() if is_counted else 0, step.children()
+        return own + sum(count(children.apply(number)) for number in range(children.size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def order(row: tuple) -> list:
         return [(value is not None, round(value, 9) if isinstance(value, float) else value) for value in row]

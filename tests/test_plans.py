@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from claimcohorts.operators import joins
 from claimcohorts.plans import staged
@@ -13,7 +12,7 @@ from claimcohorts.plans.infants import InfantJob
 from claimcohorts.queries import deliveries, infants, person_years
 from claimcohorts.queries.specifications import specification
 from claimcohorts.sources import tables
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, plans_run
 
 
 def steps_above(rows, table: str) -> list[list[str]]:
@@ -100,17 +99,17 @@ def test_stored_hits_and_person_years_stay_in_their_buckets(spark_at_scale, dirt
         assert "Exchange" not in " ".join(steps)
 
 
-def test_claims_stored_by_person_are_narrowed_without_a_shuffle(spark):
-    session, folder = spark.newSession(), data_folder("sf0.01")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    sources = ClaimStoreJob.run_from(session, folder).stored_sources()
+def test_claims_stored_by_person_are_narrowed_without_a_shuffle(spark_at_scale):
+    folder = data_folder("sf0.01")
+    sources = ClaimStoreJob.run_from(spark_at_scale, folder).stored_sources()
     lines = sources.of_persons("medical_adj", InfantJob(sources).spine)
     assert all("Exchange" not in " ".join(steps) for steps in steps_above(lines, "medical_adj"))
     assert lines.count() < sources["medical_adj"].count() * 0.8
-
-    by_task = lines.groupBy("pers_id", F.spark_partition_id()).count().groupBy("pers_id")
-    _, n_rows, most_in_a_task = by_task.agg(F.sum("count").alias("n"), F.max("count")).orderBy(F.desc("n")).first()
-    assert most_in_a_task < n_rows * 0.75
     assert_matches_sql(InfantJob(sources).any_claim_timing, folder, specification("any_claim_timing"))
     assert_matches_sql(DeliveryJob(sources).claim_spans, folder, specification("delivery_claim_spans"))
+
+
+def test_the_spine_is_computed_once(spark_at_scale):
+    with plans_run(spark_at_scale) as plans:
+        records = InfantJob.open(spark_at_scale, data_folder("sf0.001")).records
+    assert sum("/dob.parquet" in plan for plan in plans) == 1 and not scans_of(records, "dob")

@@ -51,7 +51,7 @@ def study_folder(spark, dirty_folder, tmp_path_factory) -> str:
 
 
 def test_a_stored_study_answers_sql_with_parameters(spark, study_folder):
-    statement = "SELECT sum(IDENTIFIER(:flag)) FROM {infant_records} WHERE birth_year = :year"
+    statement = "SELECT sum(IDENTIFIER(:flag)) FROM infant_records WHERE birth_year = :year"
     counted = query_results(spark, study_folder, statement, {"flag": "nb_claim_60d", "year": 2021})
     records = stored_tables(spark, study_folder)["infant_records"]
     assert_rows(counted, [(records.where("nb_claim_60d = 1 AND birth_year = 2021").count(),)])
