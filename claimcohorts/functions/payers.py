@@ -14,6 +14,8 @@ TOTAL = "Total"
 # The order of payers in published tables, and those printed in the infant tables.
 PAYER_ORDER = (MEDICAID, COMMERCIAL, OTHER, NOT_ENROLLED, TOTAL)
 SHOWN_PAYERS = (MEDICAID, COMMERCIAL, TOTAL)
+# Which payer a month goes to when the person has several plans in it.
+MONTH_PAYER_PRIORITY = (COMMERCIAL, MEDICAID, OTHER)
 
 # Plan names in the enrollment tables, and the marks on insurers in the submitter table.
 MEDICAID_PLANS = ("Medicaid",)
@@ -33,6 +35,11 @@ def payer_of_plan(plan: str) -> Column:
     )
 
 
+def payer_of_month(plan: str) -> Column:
+    """The aggregate that gives one payer group to a person's plans in a month, or null if there are none."""
+    return F.coalesce(*(F.when(F.bool_or(payer_of_plan(plan) == payer), payer) for payer in MONTH_PAYER_PRIORITY))
+
+
 def payer_of_submitter(medicaid_mark: str, commercial_mark: str) -> Column:
     """The payer group of an insurer. One that carries both marks counts as Medicaid."""
     return (

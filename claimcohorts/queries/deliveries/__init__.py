@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.models import age_rule
-from claimcohorts.plans.deliveries import DeliveryJob, find_code_hits
+from claimcohorts.plans.deliveries import EPISODE, DeliveryJob, find_code_hits, in_analysis_years
 from claimcohorts.plans.simple import SimpleDeliveryJob
 from claimcohorts.plans.staged import StagedDeliveryJob
-from claimcohorts.reports import deliveries, episode_rules
+from claimcohorts.reports import continuity, deliveries, episode_rules
 from claimcohorts.session import run_concurrently
-from claimcohorts.sources.scratch import materialize
+from claimcohorts.sources.scratch import materialize, tidy
 from claimcohorts.sources.tables import CODED_CLAIMS, open_sources
 
 
@@ -33,31 +33,37 @@ def delivery_code_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_code_hits(sources["med_dx"], sources["medical_adj"], sources["codelists"])
 
 
+@tidy
 def delivery_claim_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each claim with a delivery code, dated from all its lines."""
     return _job(spark, source_dir, DEFAULTS).claim_spans
 
 
+@tidy
 def delivery_dated_hits(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Delivery hits with claim dates and age. ``age_status`` is null for those that the age rule removes."""
     return _job(spark, source_dir, config, "dob").dated_hits
 
 
+@tidy
 def delivery_qualified_hits(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The dated hits of persons of childbearing or unknown age."""
     return _job(spark, source_dir, config, "dob").qualified_hits
 
 
+@tidy
 def delivery_episode_labels(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Every qualified hit with the number of the episode that it falls in."""
     return _job(spark, source_dir, config, "dob").labelled_hits
 
 
+@tidy
 def delivery_episode_summary(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """One row per episode with its bounds, delivery date, baby count and evidence."""
     return _job(spark, source_dir, config, "dob").summaries
 
 
+@tidy
 def delivery_episodes(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -65,83 +71,99 @@ def delivery_episodes(
     return DeliveryJob.run_from(spark, source_dir, config, output_dir).episodes
 
 
+@tidy
 def delivery_counts(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Mothers, babies and episodes by year and payer, counting each person once a year."""
     return deliveries.person_year_counts(_episodes(spark, source_dir, config))
 
 
+@tidy
 def episode_counts(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Episodes and babies by year and payer, counting every episode."""
     return deliveries.episode_counts(_episodes(spark, source_dir, config))
 
 
+@tidy
 def delivery_attrition(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Persons left and lost at each step of the delivery job."""
     return deliveries.persons_by_step(DeliveryJob.open(spark, source_dir, config))
 
 
+@tidy
 def episode_date_source(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Per year, the episodes dated by a procedure and those dated only by a diagnosis."""
     return deliveries.date_sources(_episodes(spark, source_dir, config))
 
 
+@tidy
 def duration_distributions(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Histograms of length of stay, procedure span and episode length."""
     return deliveries.duration_histograms(_episodes(spark, source_dir, config))
 
 
+@tidy
 def duration_summary(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """For each duration, the share of episodes lasting no days, up to three days and a week or more."""
     return deliveries.duration_summary(duration_distributions(spark, source_dir, config))
 
 
+@tidy
 def procedure_position(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Whether the first delivery procedure falls before, within or after the hospital stay."""
     return deliveries.procedure_positions(_episodes(spark, source_dir, config))
 
 
+@tidy
 def episodes_per_person(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """How many persons and person-years have one, two or more episodes."""
     return deliveries.episodes_per_person(_episodes(spark, source_dir, config))
 
 
+@tidy
 def delivery_gaps(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """A histogram of the days between a person's consecutive deliveries."""
     return deliveries.gap_histogram(_episodes(spark, source_dir, config))
 
 
+@tidy
 def delivery_gap_bands(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The share of gaps between deliveries that are too short to be separate pregnancies, in bands."""
     return deliveries.gap_bands(_episodes(spark, source_dir, config), config)
 
 
+@tidy
 def delivery_gaps_by_source(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Whether short gaps between deliveries go away when only procedure-dated episodes count."""
     return deliveries.gaps_by_date_source(_episodes(spark, source_dir, config))
 
 
+@tidy
 def episode_gap_sensitivity(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """How the episode counts change with the gap allowed when merging claims."""
     return episode_rules.gap_sensitivity(delivery_qualified_hits(spark, source_dir, config), config)
 
 
+@tidy
 def delivery_washout(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Deliveries after joining the episodes that are too close to be separate pregnancies."""
     return episode_rules.washout_deliveries(delivery_episode_summary(spark, source_dir, config), config)
 
 
+@tidy
 def episode_exclusion_flags(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Each episode, marked if the multiple-birth or the stillbirth list would remove it."""
     job = _job(spark, source_dir, config, "dob")
     return episode_rules.exclusion_flags(job.labelled_hits, *(job.sources[name] for name in CODED_CLAIMS))
 
 
+@tidy
 def payer_at_delivery(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The yearly payer given to each delivery against the plan held in the month of delivery."""
     job = _job(spark, source_dir, config, "dob", "agg_yr_plan", "agg_yrmon_plan")
     return episode_rules.payer_in_delivery_month(job.counted_episodes, job.sources["agg_yrmon_plan"], config)
 
 
+@tidy
 def delivery_method_agreement(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Person by person, which mothers the simple, staged and episode methods find in each year."""
     job = DeliveryJob.open(spark, source_dir, config)
@@ -153,11 +175,21 @@ def delivery_method_agreement(spark: SparkSession, source_dir: str, config: Stud
     return episode_rules.method_agreement(simple.person_year_payers, simple.person_years, episodes, config)
 
 
+@tidy
 def age_rule_classifier(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """For each person with a delivery claim, the chance of passing the age rule judged from codes alone."""
     return age_rule.with_quality_logged(_age_rule_scores(spark, source_dir, config))
 
 
+@tidy
 def age_rule_evaluation(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """How well the age-rule scores rank unseen persons, and how many of unknown age they would keep."""
     return age_rule.evaluate(_age_rule_scores(spark, source_dir, config))
+
+
+@tidy
+def maternal_coverage_continuity(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
+    """Per delivery, how long the mother's coverage ran before and after it, and what followed her payer."""
+    job = _job(spark, source_dir, config, "dob", "agg_yrmon_plan")
+    episodes = in_analysis_years(job.summaries, config).select(*EPISODE, "delivery_dt")
+    return continuity.coverage_around(episodes, "delivery_dt", job.sources.large("agg_yrmon_plan"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcohorts.config import DEFAULTS, StudyConfig
-from claimcohorts.plans.infants import InfantJob
+from claimcohorts.plans.infants import InfantJob, birth_spine
 from claimcohorts.reports import cohort_quality, first_claim, infants, sensitivity
+from claimcohorts.sources.scratch import tidy
 from claimcohorts.sources.tables import CODED_CLAIMS, open_sources
 
 
@@ -22,39 +23,46 @@ def _any_claim_records(spark: SparkSession, source_dir: str, config: StudyConfig
 
 def infant_spine(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The denominator: every person with a single date of birth in the study period."""
-    return _job(spark, source_dir, config).spine
+    return birth_spine(open_sources(spark, source_dir)["dob"], config)
 
 
+@tidy
 def coverage_segments(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Infants' monthly enrollment as unbroken segments per plan."""
     return _job(spark, source_dir, config, "agg_yrmon_plan").segments
 
 
+@tidy
 def coverage_distances(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Every coverage segment with its payer and distance from the birth: the candidates behind each pick."""
     return _job(spark, source_dir, config, "agg_yrmon_plan").distances
 
 
+@tidy
 def infant_coverage_pick(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Each infant's coverage segment nearest the birth, which gives payer and days to enrollment."""
     return _job(spark, source_dir, config, "agg_yrmon_plan").picks
 
 
+@tidy
 def newborn_code_hits(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Infants' diagnoses and procedure lines with a newborn code, placed relative to the birth."""
     return _job(spark, source_dir, config, *CODED_CLAIMS).newborn_hits
 
 
+@tidy
 def newborn_claim_timing(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Days from birth to each infant's first newborn-code claim, overall and by kind of code."""
     return _job(spark, source_dir, config, *CODED_CLAIMS).newborn_timing
 
 
+@tidy
 def any_claim_timing(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Days from birth to each infant's first claim of any kind, and early claim counts."""
     return _job(spark, source_dir, config, "medical_adj").any_claim_timing
 
 
+@tidy
 def infant_records(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -62,56 +70,67 @@ def infant_records(
     return InfantJob.run_from(spark, source_dir, config, output_dir).records
 
 
+@tidy
 def pre_birth_claims(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """How many of the infants' newborn-code hits are dated before their birth."""
     return cohort_quality.hits_before_birth(newborn_code_hits(spark, source_dir, config))
 
 
+@tidy
 def infant_cohort_summary(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The share of each birth cohort enrolled in time, and the share of those with an early claim."""
     return infants.cohort_summary(InfantJob.open(spark, source_dir, config).records, config)
 
 
+@tidy
 def infant_waterfall(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Infants left after each requirement: ever enrolled, enrolled in time, and seen with a newborn code."""
     return infants.waterfall(InfantJob.open(spark, source_dir, config).newborn_records, config)
 
 
+@tidy
 def infant_claim_windows(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Enrolled infants with a newborn-code claim or any claim within each window, by year and payer."""
     return infants.claim_windows(InfantJob.open(spark, source_dir, config).records, config)
 
 
+@tidy
 def infant_counts_display(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The headline infant table ready to print."""
     return infants.counts_for_display(infant_claim_windows(spark, source_dir, config))
 
 
+@tidy
 def newborn_window_counts(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Infants with a newborn-code claim within each window, among those enrolled within a year."""
     return infants.newborn_window_counts(InfantJob.open(spark, source_dir, config).newborn_records)
 
 
+@tidy
 def pooled_any_claim(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The share of enrolled infants with any claim within 30, 60 and 90 days, over complete birth years."""
     return infants.pooled_any_claim(_any_claim_records(spark, source_dir, config), config)
 
 
+@tidy
 def claim_evidence_overlap(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Enrolled infants by whether they are found by a newborn code, by any claim, by both or by neither."""
     return infants.evidence_overlap(InfantJob.open(spark, source_dir, config).records, config)
 
 
+@tidy
 def approx_timing_quantiles(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Approximate percentiles of the days to enrollment and to first claims, by payer."""
     return infants.timing_quantiles(InfantJob.open(spark, source_dir, config).records, config)
 
 
+@tidy
 def time_to_first_claim(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The Kaplan-Meier curve of the time from birth to first claim, by payer and overall."""
     return first_claim.curve(_any_claim_records(spark, source_dir, config), config)
 
 
+@tidy
 def first_claim_step_series(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, measure: str = "cuminc"
 ) -> DataFrame:
@@ -119,41 +138,49 @@ def first_claim_step_series(
     return first_claim.figure_series(time_to_first_claim(spark, source_dir, config), measure)
 
 
+@tidy
 def first_claim_delayed_entry(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Time to first claim counting infants only from the start of coverage, with standard errors."""
     return first_claim.curve_from_coverage_start(_any_claim_records(spark, source_dir, config), config)
 
 
+@tidy
 def first_claim_hazard_model(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """How payer, late enrollment and birth year together affect how soon infants appear in claims."""
     return first_claim.hazard_ratios(_any_claim_records(spark, source_dir, config), config)
 
 
+@tidy
 def enrollment_threshold_sweep(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The percentage of each birth cohort enrolled within 1 to 12 months of birth."""
     return sensitivity.enrollment_sweep(_coverage_records(spark, source_dir, config))
 
 
+@tidy
 def enrollment_sensitivity(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """How enrollment by payer depends on the enrollment window, per birth year and pooled."""
     return sensitivity.enrollment_by_payer(_coverage_records(spark, source_dir, config), config)
 
 
+@tidy
 def enrollment_window_table(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Infants enrolled within 1, 3, 6 and 12 months side by side."""
     return sensitivity.enrollment_window_table(enrollment_sensitivity(spark, source_dir, config))
 
 
+@tidy
 def time_to_enrollment(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """A histogram by payer of the days from birth to the nearest coverage."""
     return sensitivity.days_to_enrollment(infant_coverage_pick(spark, source_dir, config), config)
 
 
+@tidy
 def claim_sensitivity(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The share of enrolled infants with a newborn-code claim, over all enrollment and claim windows."""
     return sensitivity.claim_grid(InfantJob.open(spark, source_dir, config).newborn_records, config)
 
 
+@tidy
 def claim_capture_curve(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The cumulative share of enrolled infants with a newborn-code claim, day by day."""
     return sensitivity.capture_curve(InfantJob.open(spark, source_dir, config).newborn_records, config)

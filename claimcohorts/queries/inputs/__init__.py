@@ -12,14 +12,17 @@ from claimcohorts.plans.persons import collapse_dob
 from claimcohorts.reports import source_quality
 from claimcohorts.sources.database import Database
 from claimcohorts.sources.schemas import SCHEMAS
+from claimcohorts.sources.scratch import tidy
 from claimcohorts.sources.tables import CODED_CLAIMS, STUDY_TABLES, open_sources
 
 
+@tidy
 def build_codelists(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the sheets of a code-list workbook into one clean, typed table, and store it."""
     return CodelistJob.run_from(spark, source_dir, output_dir=output_dir).codelists
 
 
+@tidy
 def publish_codelists_to_database(
     spark: SparkSession, source_dir: str, database: Database | None = None, table: str = "codelists"
 ) -> DataFrame:
@@ -29,6 +32,7 @@ def publish_codelists_to_database(
     return profile_codelists(database.read(spark, table, declared_as="codelists"))
 
 
+@tidy
 def load_birth_benchmark(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -36,6 +40,7 @@ def load_birth_benchmark(
     return BenchmarkJob.run_from(spark, source_dir, config, output_dir).births
 
 
+@tidy
 def store_claims_by_person(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store lines and diagnoses in buckets by person, and summarize each person from the stored copies."""
     job = ClaimStoreJob.run_from(spark, source_dir, output_dir=output_dir)

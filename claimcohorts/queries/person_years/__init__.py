@@ -8,7 +8,7 @@ from claimcohorts.plans.infants import InfantJob
 from claimcohorts.plans.simple import SimpleDeliveryJob, SimpleJob, SimpleNewbornJob, SubmitterNewbornJob
 from claimcohorts.plans.staged import StagedDeliveryJob, StagedJob, StagedNewbornJob
 from claimcohorts.reports import cohort_quality, comparisons
-from claimcohorts.sources.scratch import materialize
+from claimcohorts.sources.scratch import materialize, tidy
 from claimcohorts.sources.tables import CODED_CLAIMS, Sources, open_sources
 
 _HIT = ("pers_id", "year", "dos", "clm_id", "code", "code_type")
@@ -29,18 +29,21 @@ def _person_year_columns(test: str, offset: str) -> list[str]:
     ]
 
 
+@tidy
 def staged_delivery_hits(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Every delivery code hit, flagged for date of birth and age at service."""
     hits = StagedDeliveryJob(_claims_and_dob(spark, source_dir), config).hits
     return hits.selectExpr(*_HIT, "baby_count", *_HIT_DOB, "age_at_dos", "qualifies AS age_ok")
 
 
+@tidy
 def staged_newborn_hits(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Every newborn code hit, flagged for date of birth and nearness to the birth."""
     hits = StagedNewbornJob(_claims_and_dob(spark, source_dir), config).hits
     return hits.selectExpr(*_HIT, "payor_code", *_HIT_DOB, "days_from_dob", "qualifies AS in_dob_window")
 
 
+@tidy
 def staged_delivery_person_years(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Delivery evidence per person and year: all of it, and that at childbearing age."""
     person_years = StagedDeliveryJob(_claims_and_dob(spark, source_dir), config).person_years
@@ -48,12 +51,14 @@ def staged_delivery_person_years(spark: SparkSession, source_dir: str, config: S
     return person_years.selectExpr("year", "pers_id", *babies, *_person_year_columns("age_ok", "age_at_dos"))
 
 
+@tidy
 def staged_newborn_person_years(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Newborn evidence per person and year: all of it, and that near the birth."""
     person_years = StagedNewbornJob(_claims_and_dob(spark, source_dir), config).person_years
     return person_years.selectExpr("year", "pers_id", *_person_year_columns("in_window", "days_from_dob"))
 
 
+@tidy
 def delivery_stage_counts(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -61,6 +66,7 @@ def delivery_stage_counts(
     return StagedDeliveryJob.run_from(spark, source_dir, config, output_dir).counts
 
 
+@tidy
 def newborn_stage_counts(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -68,6 +74,7 @@ def newborn_stage_counts(
     return StagedNewbornJob.run_from(spark, source_dir, config, output_dir).counts
 
 
+@tidy
 def simple_delivery_counts(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -75,6 +82,7 @@ def simple_delivery_counts(
     return SimpleDeliveryJob.run_from(spark, source_dir, config, output_dir).counts
 
 
+@tidy
 def simple_newborn_counts(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -82,6 +90,7 @@ def simple_newborn_counts(
     return SimpleNewbornJob.run_from(spark, source_dir, config, output_dir).counts
 
 
+@tidy
 def submitter_newborn_counts(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -89,6 +98,7 @@ def submitter_newborn_counts(
     return SubmitterNewbornJob.run_from(spark, source_dir, config, output_dir).counts
 
 
+@tidy
 def headline_comparison(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Mothers, babies and newborns at the headline stage against published births, by year and payer."""
     sources = open_sources(spark, source_dir, *StagedJob.reads, "vital_stats")
@@ -97,6 +107,7 @@ def headline_comparison(spark: SparkSession, source_dir: str, config: StudyConfi
     return comparisons.compare_measures(comparisons.checked_headline_stage(stage_counts, config), births)
 
 
+@tidy
 def overall_comparison(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The headline measures over all payers side by side, one row per year."""
     sources = open_sources(spark, source_dir, *StagedJob.reads, "vital_stats")
@@ -105,6 +116,7 @@ def overall_comparison(spark: SparkSession, source_dir: str, config: StudyConfig
     return comparisons.side_by_side(comparisons.compare_measures(headline, births))
 
 
+@tidy
 def simple_overall_comparison(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The simple method's measures over all payers side by side, one row per year."""
     sources = open_sources(spark, source_dir, *SimpleJob.reads, "vital_stats")
@@ -112,16 +124,19 @@ def simple_overall_comparison(spark: SparkSession, source_dir: str, config: Stud
     return comparisons.side_by_side(comparisons.compare_measures(SimpleJob(sources, config).cohort_counts, births))
 
 
+@tidy
 def stage_effects(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """What each date-of-birth filter costs in persons, babies and claims."""
     return comparisons.stage_effects(StagedJob.open(spark, source_dir, config).stage_counts)
 
 
+@tidy
 def claim_counts_by_stage(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Claims, code hits and claims per person at each stage."""
     return comparisons.claims_by_stage(stage_effects(spark, source_dir, config))
 
 
+@tidy
 def stages_vs_benchmark(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Whether each stage moves the counts toward or away from published births."""
     sources = open_sources(spark, source_dir, *StagedJob.reads, "vital_stats")
@@ -129,26 +144,31 @@ def stages_vs_benchmark(spark: SparkSession, source_dir: str, config: StudyConfi
     return comparisons.stages_against_births(effects, births_by_payer(sources["vital_stats"], config))
 
 
+@tidy
 def enrollment_qc(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The share of persons without enrollment at each stage."""
     return comparisons.unenrolled_by_stage(StagedJob.open(spark, source_dir, config).stage_counts)
 
 
+@tidy
 def dob_qc(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The unfiltered populations by missing, multiple and single date of birth."""
     return comparisons.dob_status_shares(StagedJob.open(spark, source_dir, config).dob_split)
 
 
+@tidy
 def hit_profile(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Code hits and distinct persons by kind of code and date-of-birth flags."""
     return cohort_quality.hits_by_flags(StagedJob(_claims_and_dob(spark, source_dir), config).hits)
 
 
+@tidy
 def code_specificity(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """For each billed code of the two lists, the share of its hits at a plausible age."""
     return cohort_quality.qualifying_share_by_code(StagedJob(_claims_and_dob(spark, source_dir), config).hits)
 
 
+@tidy
 def frequency_profile(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Value frequencies that show whether the cohort rules behave as meant."""
     infants = InfantJob.open(spark, source_dir, config)

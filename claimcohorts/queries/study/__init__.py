@@ -1,6 +1,6 @@
 """Results that draw on several jobs: the main comparison, the published bundles and the whole study."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from uuid import uuid4
 
@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.models import linkage
 from claimcohorts.plans.benchmark import births_by_payer
+from claimcohorts.plans.claim_store import store_by_person
 from claimcohorts.plans.codelists import codelists_from_sheets
 from claimcohorts.plans.deliveries import DeliveryJob
 from claimcohorts.plans.editions import change_impact
+from claimcohorts.plans.extract import WINDOWS, ClaimsExtract, DayWindow
 from claimcohorts.plans.infants import InfantJob
 from claimcohorts.plans.job import Run
 from claimcohorts.plans.refresh import RefreshedStudy
@@ -24,7 +26,7 @@ from claimcohorts.session import run_concurrently
 from claimcohorts.sources.bundles import Bundle
 from claimcohorts.sources.catalog import Catalog
 from claimcohorts.sources.filesystem import FileSystem
-from claimcohorts.sources.scratch import materialize, scratch_folder
+from claimcohorts.sources.scratch import materialize, tidy, working_folder
 from claimcohorts.sources.tables import Sources, open_sources
 
 # The load dates up to which each refresh sees the claims. The last sees them all.
@@ -40,9 +42,10 @@ SLOWEST_TO_FIRST_CLAIM = """
 
 def _publish(report: str, spark: SparkSession, source_dir: str, config: StudyConfig, output_dir: str | None) -> Bundle:
     run = Run(Sources.from_folder(spark, source_dir), config)
-    return publish(report, run, output_dir or scratch_folder(spark, "reports"))
+    return publish(report, run, output_dir or working_folder(spark, "reports"))
 
 
+@tidy
 def vital_comparison(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """The main result: babies delivered and infants found in claims against published births."""
     sources = open_sources(spark, source_dir, *InfantJob.reads, "agg_yr_plan", "vital_stats")
@@ -57,6 +60,7 @@ def vital_comparison(spark: SparkSession, source_dir: str, config: StudyConfig =
     return comparisons.vital_comparison(delivery_counts, infant_windows, births, config)
 
 
+@tidy
 def windows_report(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -64,6 +68,7 @@ def windows_report(
     return _publish("windows", spark, source_dir, config, output_dir).cells()
 
 
+@tidy
 def sensitivity_report(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -71,6 +76,7 @@ def sensitivity_report(
     return _publish("sensitivity", spark, source_dir, config, output_dir).cells()
 
 
+@tidy
 def comparison_report(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -78,6 +84,7 @@ def comparison_report(
     return _publish("comparison", spark, source_dir, config, output_dir).cells()
 
 
+@tidy
 def diagnostics_report(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -85,6 +92,7 @@ def diagnostics_report(
     return _publish("diagnostics", spark, source_dir, config, output_dir).cells()
 
 
+@tidy
 def simple_comparison_report(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -93,29 +101,32 @@ def simple_comparison_report(
     return mothers.rows.union(newborns.rows)
 
 
+@tidy
 def study_run(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store what is still missing of the whole study, and return the size of each result table."""
-    return take_inventory(run_study(spark, source_dir, output_dir or scratch_folder(spark, "study"), config))
+    return take_inventory(run_study(spark, source_dir, output_dir or working_folder(spark, "study"), config))
 
 
+@tidy
 def warehouse_study(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Run the study on named tables, and list from the stored results the persons behind the headline counts.
 
     A passing schema of external tables over the folder is the warehouse; `run_in_warehouse` takes a real one.
     """
-    schema, location = f"claimcohorts_{uuid4().hex}", scratch_folder(spark, "schema")
+    schema, location = f"claimcohorts_{uuid4().hex}", working_folder(spark, "schema")
     spark.sql(f"CREATE SCHEMA {schema} LOCATION {{location}}", location=FileSystem(spark, location).absolute(location))
     try:
         for table, name in (names := names_in_schema(schema)).items():
             spark.catalog.createTable(name, FileSystem(spark, source_dir).absolute(f"{source_dir}/{table}.parquet"))
-        stored = run_in_warehouse(spark, Catalog(scratch_folder(spark, "results")), names, schema, config)
+        stored = run_in_warehouse(spark, Catalog(working_folder(spark, "results")), names, schema, config)
         return headline_members(stored["delivery_episodes"], stored["infant_records"], config)
     finally:
         spark.sql(f"DROP SCHEMA {schema} CASCADE")
 
 
+@tidy
 def study_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -123,38 +134,59 @@ def study_refresh(
     output_dir: str | None = None,
     load_limits: Sequence[date | None] = LOAD_LIMITS,
 ) -> DataFrame:
-    """Refresh the stored cohorts once per load limit, and return how each refresh revised the headline counts."""
-    sources = Sources.from_folder(spark, source_dir)
-    stored = RefreshedStudy(spark, output_dir or scratch_folder(spark, "refresh"), config)
+    """Refresh the stored cohorts once per load limit, and return how each refresh revised the headline counts.
+
+    All refreshes read one passing copy of the sources by person.
+    """
+    sources = store_by_person(Sources.from_folder(spark, source_dir))
+    stored = RefreshedStudy(spark, output_dir or working_folder(spark, "refresh"), config)
     for refresh_no, load_limit in enumerate(load_limits, start=1):
         if refresh_no >= stored.latest_refresh():
             stored.refresh(sources, refresh_no, load_limit)
     return stored.history.read()
 
 
+@tidy
 def export_user_query(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the infant records, and export by plain SQL the enrolled infants, slowest to a first claim first."""
-    output_dir = output_dir or scratch_folder(spark, "export")
+    output_dir = output_dir or working_folder(spark, "export")
     InfantJob.run_from(spark, source_dir, config, output_dir)
     limits = {name: getattr(config, name) for name in ("enrollment_days", "first_year", "last_year")}
     parameters = {"flag": f"nb_claim_{config.newborn_claim_days}d", **limits}
     return export_results(spark, output_dir, SLOWEST_TO_FIRST_CLAIM, parameters, f"{output_dir}/slowest_infants")
 
 
+@tidy
+def cohort_claims_extract(
+    spark: SparkSession,
+    source_dir: str,
+    config: StudyConfig = DEFAULTS,
+    output_dir: str | None = None,
+    windows: Mapping[str, DayWindow] = WINDOWS,
+) -> DataFrame:
+    """Store all claim lines and diagnoses around each delivery and birth, and return what each member got."""
+    extract = ClaimsExtract(spark, output_dir or working_folder(spark, "extract"))
+    extract.cut(Run(Sources.from_folder(spark, source_dir), config), windows)
+    return extract.summary()
+
+
+@tidy
 def codelist_change_impact(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Who would enter or leave each headline cohort if the draft workbook replaced the code lists in force."""
     sources = open_sources(spark, source_dir, *InfantJob.reads, "agg_yr_plan", "code_sheets")
     return change_impact(sources, materialize(codelists_from_sheets(sources["code_sheets"]), "draft"), config)
 
 
+@tidy
 def mother_infant_linkage(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Every infant and every delivered baby, linked where the data leave no doubt, with the rule or reason."""
     sources = open_sources(spark, source_dir, *InfantJob.reads, "agg_yr_plan")
     return linkage.link_cohorts(InfantJob(sources, config), DeliveryJob(sources, config))
 
 
+@tidy
 def birth_count_reconciliation(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULTS) -> DataFrame:
     """Per year, what the difference between infants found and babies delivered is made of."""
     return linkage.reconcile(mother_infant_linkage(spark, source_dir, config))

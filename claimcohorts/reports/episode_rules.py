@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.functions.dates import to_yrmon
-from claimcohorts.functions.payers import COMMERCIAL, MEDICAID, NOT_ENROLLED, OTHER, payer_of_plan
+from claimcohorts.functions.payers import NOT_ENROLLED, payer_of_month
 from claimcohorts.operators.codes import MULTIPLE_BIRTH_LIST, STILLBIRTH_LIST, match_claims, select_entries
 from claimcohorts.operators.joins import selective_join
 from claimcohorts.operators.summaries import share_of_group, stack_labelled
@@ -19,8 +19,6 @@ from claimcohorts.sources.scratch import materialize
 
 GAPS_TRIED = (0, 1, 3, 7, 14, 30)
 EXCLUSION_FLAGS = {"is_multiple": MULTIPLE_BIRTH_LIST, "is_stillbirth": STILLBIRTH_LIST}
-# Which payer a month goes to when the person has several plans in it.
-MONTH_PAYER_PRIORITY = (COMMERCIAL, MEDICAID, OTHER)
 PERSON_MONTH = ["pers_id", "yrmon"]
 
 
@@ -94,12 +92,10 @@ def payer_in_delivery_month(
     by_year = materialize(dated.agg(F.expr("max(ins) AS ins_year")), "episodes")
     in_period = F.col("yrmon").between(config.first_year * 100 + 1, config.last_year * 100 + 12)
     plans = monthly_enrollment.where(in_period & F.isnotnull("prim_med_plan")).select(*PERSON_MONTH, "prim_med_plan")
-    held = (F.when(F.bool_or(F.col("ins") == payer), payer) for payer in MONTH_PAYER_PRIORITY)
     by_month = (
         selective_join(plans, by_year.select(*PERSON_MONTH).distinct(), PERSON_MONTH, "left_semi")
-        .withColumn("ins", payer_of_plan("prim_med_plan"))
         .groupBy(*PERSON_MONTH)
-        .agg(F.coalesce(*held).alias("ins_month"))
+        .agg(payer_of_month("prim_med_plan").alias("ins_month"))
     )
     both = by_year.join(by_month, PERSON_MONTH, "left").fillna({"ins_month": NOT_ENROLLED})
     counts = both.groupBy("year", "ins_year", "ins_month").agg(F.expr("count(*) AS n_episodes"))
