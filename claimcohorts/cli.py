@@ -14,18 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimcohorts.config import StudyConfig
 from claimcohorts.operators.display import format_measures
+from claimcohorts.plans.claim_store import store_by_person
 from claimcohorts.plans.codelists import CodelistJob
+from claimcohorts.plans.extract import WINDOWS, ClaimsExtract, DayWindow
 from claimcohorts.plans.job import Run
 from claimcohorts.plans.refresh import RefreshedStudy
 from claimcohorts.plans.study import JOB_NAMES, export_results, open_study, query_results, run_study, take_inventory
 from claimcohorts.plans.upserts import EpisodeTable, InfantTable, arrivals_since
-from claimcohorts.plans.warehouse import Warehouse, names_in_schema, run_in_warehouse, warehouse_sources
+from claimcohorts.plans.warehouse import Warehouse, names_in_schema, run_in_warehouse
 from claimcohorts.queries.catalog import all_queries
 from claimcohorts.reports.published import REPORTS, publish
 from claimcohorts.session import session_builder
 from claimcohorts.sources.bundles import FORMAT_OPTIONS
 from claimcohorts.sources.catalog import Catalog
 from claimcohorts.sources.database import Database
+from claimcohorts.sources.scratch import passing_scratch
 from claimcohorts.sources.sheets import read_csv_sheets
 from claimcohorts.sources.store import Table, obsolete_folders_below
 from claimcohorts.sources.tables import STUDY_TABLES, Sources
@@ -37,6 +40,7 @@ MERGED_TABLES = {"episodes": EpisodeTable, "infants": InfantTable}
 LIVE_TABLES = {
     live.name: live for live in (LiveDeliveryHits, LiveDeliveryEpisodes, LiveAnyClaimTiming, LiveCoverageSegments)
 }
+PARAMETER_TYPES = {"": str, "int": int, "float": float, "date": date.fromisoformat, "json": json.loads}
 
 
 def study(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -47,23 +51,32 @@ def study(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the main study on a warehouse's tables, and store its three results there."""
-    results = run_in_warehouse(spark, *_warehouse(args), args.output_schema, args.config)
+    results = run_in_warehouse(spark, *_warehouse(args), args.output_schema, args.config, args.by_person)
     _print_sorted(results["vital_comparison"])
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the stored cohorts after a data refresh, and print how each refresh revised the counts."""
-    stored = RefreshedStudy(spark, args.output, args.config)
-    _print_sorted(stored.refresh(_sources(spark, args), args.number, args.loaded_before))
+    sources = store_by_person(_sources(spark, args)) if args.by_person else _sources(spark, args)
+    _print_sorted(RefreshedStudy(spark, args.output, args.config).refresh(sources, args.number, args.loaded_before))
+
+
+def layout(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the large tables by person inside their folder. All later jobs on that folder use the copies."""
+    store_by_person(Sources.from_folder(spark, args.source), args.source)
+
+
+def extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store every claim line and diagnosis around each delivery and birth, tied to its cohort member."""
+    windows = {cohort: DayWindow(*map(int, days.split(","))) for cohort, days in args.window}
+    stored = ClaimsExtract(spark, args.output)
+    stored.cut(_run(spark, args, all_columns=True), windows or WINDOWS)
+    print(stored.newest().path)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a report as a bundle of tables, manifest and notes."""
-    if args.study:
-        run = open_study(spark, _sources(spark, args), args.study, args.config, args.run_id)
-    else:
-        run = Run(_sources(spark, args), args.config)
-    print(publish(args.name, run, args.output, args.format).newest().path)
+    print(publish(args.name, _run(spark, args), args.output, args.format).newest().path)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,10 +90,11 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over a stored study's tables, and print or store the whole result in the query's own order."""
+    statement = args.statement or args.file.read_text(encoding="utf-8")
     if args.store:
-        export_results(spark, args.output, args.statement, dict(args.param), args.store)
+        export_results(spark, args.output, statement, args.parameters, args.store)
     else:
-        _print(query_results(spark, args.output, args.statement, dict(args.param)))
+        _print(query_results(spark, args.output, statement, args.parameters))
 
 
 def obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,7 +133,7 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
     def command(run, names=None, inputs=("folder", "warehouse"), output="required") -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run, set=[])
+        sub.set_defaults(run=run, set=[], param=[])
         if names:
             sub.add_argument("name", choices=sorted(names), metavar="name", help=", ".join(sorted(names)))
         if inputs:
@@ -140,22 +154,32 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     def pairs(sub: argparse.ArgumentParser, flag: str, meaning: str, **options) -> None:
         sub.add_argument(flag, type=_pair, action="append", default=[], metavar="NAME=VALUE", help=meaning, **options)
 
-    sub = command(study)
+    def by_person(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub.add_argument("--by-person", action="store_true", help="first store the large tables in buckets by person")
+        return sub
+
+    def on_study(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub.add_argument("--study", help="output folder of a study whose cohorts are used instead of building them")
+        sub.add_argument("--run-id", help="that study's id, if it was given one")
+        return sub
+
+    sub = by_person(command(study))
     sub.add_argument("--jobs", nargs="+", choices=JOB_NAMES, default=JOB_NAMES)
     sub.add_argument("--run-id", help="give a new id to rebuild tables that are already finished")
-    sub.add_argument("--by-person", action="store_true", help="first store the claims by person, for repeated runs")
-    command(warehouse, inputs=["warehouse"], output=None).add_argument("--output-schema", required=True)
-    sub = command(refresh)
+    by_person(command(warehouse, inputs=["warehouse"], output=None)).add_argument("--output-schema", required=True)
+    command(layout, inputs=["folder"], output=None)
+    pairs(on_study(command(extract)), "--window", "a cohort with its days before and after, as in delivery=270,400")
+    sub = by_person(command(refresh))
     sub.add_argument("number", type=int, help="1 for the first refresh; the latest may be repeated")
     sub.add_argument("--loaded-before", type=date.fromisoformat, help="leave out claims loaded from this day on")
-    sub = command(report, REPORTS)
+    sub = on_study(command(report, REPORTS))
     sub.add_argument("--format", choices=sorted(FORMAT_OPTIONS), default="parquet")
-    sub.add_argument("--study", help="output folder of a study whose tables are used instead of the claims")
-    sub.add_argument("--run-id", help="that study's id, if it was given one")
     command(query, all_queries(), inputs=["folder"], output="optional")
     sub = command(sql, inputs=[])
-    sub.add_argument("statement")
-    pairs(sub, "--param", "the value of a :name in the statement")
+    text = sub.add_mutually_exclusive_group(required=True)
+    text.add_argument("statement", nargs="?")
+    text.add_argument("--file", type=Path, help="read the statement from this file")
+    pairs(sub, "--param", "the text for a :name in the statement; NAME:int, :float, :date or :json gives another type")
     sub.add_argument("--store", metavar="FOLDER", help="store the result there, with a row_no, instead of printing it")
     command(obsolete, inputs=[])
     pairs(command(codelists, inputs=[]), "--sheet", "a sheet's name and its CSV file", required=True)
@@ -167,7 +191,7 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
     args = parser.parse_args(argv)
     try:
-        args.config = _config(dict(args.set))
+        args.config, args.parameters = _config(dict(args.set)), _parameters(dict(args.param))
     except ValueError as error:
         parser.error(str(error))
     return args
@@ -177,7 +201,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimcohorts").setLevel(logging.INFO)
-    args.run(session_builder().getOrCreate(), args)
+    with passing_scratch():
+        args.run(session_builder().getOrCreate(), args)
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -194,8 +219,24 @@ def _config(settings: dict[str, str]) -> StudyConfig:
     return StudyConfig(**{name: parsers[name](value) for name, value in settings.items()})
 
 
-def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
-    sources = Sources.from_folder(spark, args.source) if args.source else warehouse_sources(spark, *_warehouse(args))
+def _parameters(given: dict[str, str]) -> dict[str, object]:
+    typed = [(*name.partition(":")[::2], text) for name, text in given.items()]
+    if unknown := sorted({kind for _, kind, _ in typed} - set(PARAMETER_TYPES)):
+        raise ValueError(f"unknown types of parameters {unknown}")
+    return {name: PARAMETER_TYPES[kind](text) for name, kind, text in typed}
+
+
+def _run(spark: SparkSession, args: argparse.Namespace, all_columns: bool = False) -> Run:
+    sources = _sources(spark, args, all_columns)
+    return open_study(spark, sources, args.study, args.config, args.run_id) if args.study else Run(sources, args.config)
+
+
+def _sources(spark: SparkSession, args: argparse.Namespace, all_columns: bool = False) -> Sources:
+    if args.source:
+        sources = Sources.from_folder(spark, args.source)
+    else:
+        site, names = _warehouse(args)
+        sources = site.sources(spark, names, all_columns) if isinstance(site, Database) else site.sources(spark, names)
     return sources.with_text_ids() if args.text_ids else sources
 
 

@@ -1,20 +1,19 @@
 """The main study inside a warehouse: from its named tables to named tables."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.plans.benchmark import births_by_payer, compare_to_benchmark
+from claimcohorts.plans.claim_store import store_by_person
 from claimcohorts.plans.deliveries import DeliveryJob
 from claimcohorts.plans.infants import InfantJob
 from claimcohorts.reports.headline import headline_counts
 from claimcohorts.session import run_concurrently
 from claimcohorts.sources.catalog import Catalog
 from claimcohorts.sources.database import Database
-from claimcohorts.sources.scratch import materialize
-from claimcohorts.sources.tables import Sources
+from claimcohorts.sources.scratch import materialize_result, passing_scratch
 
 SOURCE_TABLES = (*InfantJob.reads, "agg_yr_plan", "vital_stats")
 RESULT_TABLES = ("delivery_episodes", "infant_records", "vital_comparison")
@@ -27,34 +26,33 @@ def names_in_schema(schema: str, tables: tuple[str, ...] = SOURCE_TABLES) -> dic
     return {table: f"{schema}.{table}" for table in tables}
 
 
-def warehouse_sources(spark: SparkSession, warehouse: Warehouse, names: Mapping[str, str]) -> Sources:
-    """The inputs of any job, given what the warehouse calls each table."""
-    return Sources(spark, lambda table: warehouse.table(spark, names[table]))
-
-
 def run_in_warehouse(
     spark: SparkSession,
     warehouse: Warehouse,
     names: Mapping[str, str],
     output_schema: str,
     config: StudyConfig = DEFAULTS,
+    by_person: bool = False,
 ) -> dict[str, DataFrame]:
-    """Replace the `RESULT_TABLES` in ``output_schema``, and return them as read from there.
+    """Replace the `RESULT_TABLES` in ``output_schema`` together, and return them as read from there.
 
     Person and claim ids keep the type that they have, be it a number or text. A missing table or
-    column stops the job before it writes, and all results are computed before the first is replaced.
+    column stops the job before it fetches or writes anything. A database is read once per table.
+    Catalog tables that are bucketed by person are used as they lie; ``by_person`` has the job lay out
+    copies of its own that way. No working table outlasts the job.
     """
     outputs = names_in_schema(output_schema, RESULT_TABLES)
     if clashes := {name.lower() for name in outputs.values()} & {name.lower() for name in names.values()}:
         raise ValueError(f"results would replace the source tables {sorted(clashes)}")
-    sources = warehouse_sources(spark, warehouse, names).with_ids_as_given().require(*SOURCE_TABLES)
-    builds = [
-        lambda: materialize(DeliveryJob(sources, config).episodes, "episodes"),
-        lambda: materialize(InfantJob(sources, config).records, "infants"),
-    ]
-    cohorts = run_concurrently(spark, builds)
-    births = births_by_payer(sources["vital_stats"], config)
-    comparison = compare_to_benchmark(headline_counts(*cohorts, config), births)
-    results = zip([*cohorts, materialize(comparison, "comparison")], outputs.values(), strict=True)
-    run_concurrently(spark, [partial(warehouse.replace_table, rows, name) for rows, name in results])
+    with passing_scratch():
+        given = warehouse.sources(spark, names).with_ids_as_given().require(*SOURCE_TABLES)
+        sources = store_by_person(given) if by_person else given
+        builds = [
+            lambda: materialize_result(lambda: DeliveryJob(sources, config).episodes, "episodes"),
+            lambda: materialize_result(lambda: InfantJob(sources, config).records, "infants"),
+        ]
+        cohorts = run_concurrently(spark, builds)
+        births = births_by_payer(sources["vital_stats"], config)
+        comparison = compare_to_benchmark(headline_counts(*cohorts, config), births)
+        warehouse.replace_tables(dict(zip(outputs.values(), [*cohorts, comparison], strict=True)))
     return {table: warehouse.table(spark, name) for table, name in outputs.items()}

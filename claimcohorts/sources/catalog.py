@@ -1,17 +1,27 @@
 """Reading from and publishing to named tables in Spark's catalog."""
 
+import json
+from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from claimcohorts.session import run_concurrently
+from claimcohorts.sources.person_tables import PERSON, InBuckets
+from claimcohorts.sources.publishing import NotOursError
 from claimcohorts.sources.store import Table
+from claimcohorts.sources.tables import Sources
 
 OWN_TABLE = "published by claimcohorts"
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """The session's catalog, with the same two methods as a `Database`. Tables are named ``schema.table``.
+    """The session's catalog, for use wherever a `Database` could be. Tables are named ``schema.table``.
 
     A published table is an external one that points at the newest version of a stored `Table`. These
     lie below ``folder``, by default the schema's own. So publishing deletes no files, and a job that
@@ -23,13 +33,74 @@ class Catalog:
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.table(name)
 
+    def sources(self, spark: SparkSession, names: Mapping[str, str]) -> Sources:
+        """The inputs of any job, given each table's name. Jobs use the layout of one that is bucketed by person."""
+        return Sources(
+            spark,
+            read=lambda table: spark.table(names[table]),
+            layout=lambda table: _person_buckets(spark, names[table]),
+        )
+
     def replace_table(self, rows: DataFrame, name: str) -> None:
-        """Make ``rows`` the content of a table, unless somebody else made a table of that name."""
+        self.replace_tables({name: rows})
+
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Give these tables new rows, unless somebody else made one of them.
+
+        All rows are stored first. Each name is then pointed at them in one step of the catalog, or in
+        two renamings if the columns change. If a step fails, the earlier ones are taken back.
+        """
+        if not tables:
+            return
+        spark = next(iter(tables.values())).sparkSession
+        for name in tables:
+            if spark.catalog.tableExists(name) and spark.catalog.getTable(name).description != OWN_TABLE:
+                raise NotOursError(f"{name} exists and was not published by this library")
+        stored = run_concurrently(spark, [partial(self._store, rows, name) for name, rows in tables.items()])
+        with ExitStack() as cleanup, ExitStack() as undo:
+            for name, (location, schema) in zip(tables, stored, strict=True):
+                _point(spark, name, location, schema, undo, cleanup)
+            undo.pop_all()
+
+    def _store(self, rows: DataFrame, name: str) -> tuple[str, StructType]:
         spark = rows.sparkSession
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).description != OWN_TABLE:
-            raise ValueError(f"{name} exists and was not published by this library")
-        folder = self.folder or spark.catalog.getDatabase(name.rpartition(".")[0]).locationUri
-        stored = Table(spark, f"{folder}/{name}")
+        stored = Table(spark, f"{self.folder or spark.catalog.getDatabase(name.rpartition('.')[0]).locationUri}/{name}")
         schema = stored.write(rows).schema
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-        spark.catalog.createTable(name, stored.files.absolute(stored.newest().path), "parquet", schema, OWN_TABLE)
+        return stored.files.absolute(stored.newest().path), schema
+
+
+def _point(spark: SparkSession, name: str, location: str, schema: StructType, undo: ExitStack, cleanup: ExitStack) -> None:
+    def relocate(folder: str) -> None:
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": folder})
+
+    def rename(old: str, new: str) -> None:
+        spark.sql("ALTER TABLE IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": old, "new": new})
+
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.table(name).schema == schema:
+        undo.callback(relocate, _described(spark, name)["location"])
+        relocate(location)
+        return
+    staged, retired = (f"{name}_{uuid4().hex}" for _ in range(2))
+    for passing in (staged, retired):
+        cleanup.callback(spark.sql, "DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": passing})
+    spark.catalog.createTable(staged, location, "parquet", schema, OWN_TABLE)
+    for old, new in [(name, retired), (staged, name)] if exists else [(staged, name)]:
+        rename(old, new)
+        undo.callback(rename, new, old)
+
+
+def _person_buckets(spark: SparkSession, name: str) -> InBuckets | None:
+    about = _described(spark, name)
+    is_plain = about.get("provider", "").lower() == "parquet" and not about.get("partition_columns")
+    if not is_plain or [column.lower() for column in about.get("bucket_columns", [])] != [PERSON]:
+        return None
+    by_bucket = spark.table(name)
+    return InBuckets(by_bucket, spark.read.schema(by_bucket.schema).parquet(about["location"]), about["num_buckets"])
+
+
+def _described(spark: SparkSession, name: str) -> dict:
+    """What Spark's own catalog records about a table. Other catalogs give no such account."""
+    if spark.catalog.getTable(name).catalog != "spark_catalog":
+        return {}
+    return json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])

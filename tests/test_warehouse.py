@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from claimcohorts import cli
 from claimcohorts.plans.study import stored_tables
-from claimcohorts.plans.warehouse import RESULT_TABLES, names_in_schema, run_in_warehouse, warehouse_sources
+from claimcohorts.plans.warehouse import RESULT_TABLES, names_in_schema, run_in_warehouse
 from claimcohorts.queries.specifications import specification
+from claimcohorts.sources import catalog
 from claimcohorts.sources.catalog import Catalog
 from claimcohorts.sources.database import Database
 from claimcohorts.sources.schemas import ID_COLUMNS, SourceError
@@ -75,9 +76,31 @@ def test_tables_of_others_are_never_replaced(spark, claims):
         run_in_warehouse(spark, Catalog(), {"dob": f"{claims}.Infant_Records"}, claims)
 
 
+@pytest.mark.parametrize("column", ["id", "renamed"])
+def test_catalog_tables_change_together_and_never_go_missing(spark, new_schema, monkeypatch, column):
+    schema = new_schema()
+    old, new = f"{schema}.old", f"{schema}.new"
+    Catalog().replace_table(spark.range(3), old)
+
+    def fail_on_the_second(session, name, *arguments, point=catalog._point):
+        if name == new:
+            assert spark.table(old).count() == 5
+            raise ConnectionError
+        point(session, name, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(catalog, "_point", fail_on_the_second)
+        Catalog().replace_tables({old: spark.range(5).toDF(column), new: spark.range(1)})
+    assert_rows(spark.table(old).select("id"), spark.range(3))
+
+    Catalog().replace_tables({old: spark.range(6).toDF(column), new: spark.range(1)})
+    assert_rows(spark.table(old).select(column), spark.range(6))
+    assert sorted(table.name for table in spark.catalog.listTables(schema)) == ["new", "old"]
+
+
 def test_a_database_table_is_read_whole_over_several_connections(spark, claims):
     database, enrollment = Database.in_process(spark), spark.table(f"{claims}.agg_yr_plan")
     database.replace_table(enrollment, "site.yearly")
-    read = warehouse_sources(spark, database, {"agg_yr_plan": "site.yearly"}).with_text_ids()["agg_yr_plan"]
+    read = database.sources(spark, {"agg_yr_plan": "site.yearly"}).with_text_ids()["agg_yr_plan"]
     assert_rows(read, enrollment)
     assert read.select(F.spark_partition_id()).distinct().count() > 1
