@@ -3,7 +3,8 @@
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
 toxic) for some of them, and ``benchmark`` (item_id, text), each as ``<table>.parquet``. It may also
 hold reviewed secret ``findings`` (value, before, after, path, is_secret). Where a ``.sql`` file of a
-query's name lies beside this module, it states the result for DuckDB.
+query's name lies beside this module, it states the result for DuckDB. A few queries take their rows
+as a frame instead.
 """
 
 from pathlib import Path
@@ -13,8 +14,11 @@ from pyspark.sql import functions as F
 
 from claimcohorts.llm import packing, resampling
 from claimcohorts.llm.decontamination import find_contamination
+from claimcohorts.llm.hard_negatives import index_vectors, mine_hard_negatives
 from claimcohorts.llm.labels import labelled_sample
+from claimcohorts.llm.lexical_search import search
 from claimcohorts.llm.quality_rules import apply_quality_rules
+from claimcohorts.llm.search_index import SearchIndex
 from claimcohorts.llm.secret_scan import fit_secret_filter, scan_for_secrets
 from claimcohorts.llm.simhash import find_near_duplicates
 from claimcohorts.llm.spans import covered
@@ -23,7 +27,9 @@ from claimcohorts.llm.substring_dedup import remove_repeated_passages
 from claimcohorts.llm.token_counts import count_tokens
 from claimcohorts.llm.tokenizing import tokenizer_file
 from claimcohorts.llm.toxicity import fit_severity_model, grade_toxicity
+from claimcohorts.llm.weighted_sampling import fingerprint_texts, likeness
 from claimcohorts.sources.filesystem import FileSystem
+from claimcohorts.sources.scratch import tidy, working_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
@@ -122,3 +128,34 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, its SimHash fingerprint in hexadecimal and the first document of its group."""
     groups = find_near_duplicates(read_table(spark, source_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def fingerprint_likeness(revisions: DataFrame) -> DataFrame:
+    """Per document, how like its ``text`` is to its ``edited_text`` and, for contrast, to an unrelated ``next_text``."""
+    names = {"text": "fingerprint", "edited_text": "edited_fingerprint", "next_text": "next_fingerprint"}
+    described = revisions.select(
+        "doc_id",
+        F.expr("bigint(coalesce(length(text), 0)) AS n_chars"),
+        F.expr("sha2(coalesce(edited_text, ''), 256) AS edited_sha256"),
+        *names,
+    )
+    own, edited, following = map(F.col, names.values())
+    return fingerprint_texts(described, names).select(
+        *described.columns[:3],
+        *(F.lower(F.hex(name)).alias(name) for name in ("fingerprint", "edited_fingerprint")),
+        likeness(own, edited).alias("near_edited"),
+        likeness(own, following).alias("near_next"),
+    )
+
+
+@tidy
+def ranked_documents(spark: SparkSession, source_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Per benchmark item, the 50 documents that match it best. The index is kept if it is given a folder."""
+    index = SearchIndex(spark, index_dir or working_folder(spark, "index"))
+    return search(index.build(read_table(spark, source_dir, "documents")), read_table(spark, source_dir, "benchmark"))
+
+
+@tidy
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """With every hundredth id as an anchor, its 5 best positives and for each of them 10 hard negatives."""
+    return mine_hard_negatives(index_vectors(embeddings), is_anchor=F.col("vec_id") % 100 == 0)
