@@ -29,6 +29,9 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return [status.getPath().getName() for status in entries if status.isDirectory()]
 
+    def size(self, path: str) -> int:
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def signature(self, path: str) -> str:
         """Text that changes when a file or a folder of files is rewritten or added to."""
         content = self._fs.getContentSummary(self._path(path))

@@ -2,7 +2,8 @@
 
 Rows lie in shards by a hash of their first key column. A change adds one part to each shard that it
 touches, and reading some keys opens only their shards. A shard that has gathered too many parts is
-written whole again, on its own.
+written whole again, on its own. When the shards have grown to twice their size, all rows are dealt into
+more of them, so that looking up a few keys costs the same however long the table gets.
 """
 
 from collections import Counter
@@ -17,6 +18,10 @@ from claimcohorts.operators.joins import lookup_join, selective_join
 from claimcohorts.sources.store import VersionedFolder
 
 MAX_PARTS = 16
+SHARD_BYTES = 128 * 1024**2
+# Files are sorted by key, so a scan that is given a few keys reads only the pages that can hold them.
+ROWS_PER_PAGE = 1000
+MAX_SCANNED_KEYS = 1000
 
 
 class Part(NamedTuple):
@@ -25,10 +30,11 @@ class Part(NamedTuple):
     folder: str
     shard: int
     is_change: bool
+    n_bytes: int = 0
 
 
 class ShardedTable(VersionedFolder):
-    """Each version's marker lists all parts in force. ``n_shards`` is fixed by the first write, by default per core."""
+    """Each version's marker lists all parts in force. ``n_shards`` is the number that the table starts with."""
 
     def __init__(
         self,
@@ -36,13 +42,18 @@ class ShardedTable(VersionedFolder):
         folder: str,
         key: Sequence[str],
         max_parts: int = MAX_PARTS,
-        n_shards: int | None = None,
+        n_shards: int = 1,
+        shard_bytes: int = SHARD_BYTES,
     ):
         super().__init__(spark, folder)
         self.key = list(key)
         self.max_parts = max_parts
-        stored = self.newest().details["n_shards"] if self.exists() else None
-        self.n_shards = stored or n_shards or spark.sparkContext.defaultParallelism
+        self.shard_bytes = shard_bytes
+        self._first_n_shards = n_shards
+
+    @property
+    def n_shards(self) -> int:
+        return newest.details["n_shards"] if (newest := self._find_newest()) else self._first_n_shards
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table with ``rows`` and return them as stored."""
@@ -53,8 +64,13 @@ class ShardedTable(VersionedFolder):
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The rows of these distinct values of the first key column, or of several. ``keys`` is read more than once."""
-        shards = {row[0] for row in keys.select(self._shard()).distinct().collect()}
+        first, shard = F.col(self.key[0]), self._shard(self.n_shards).alias("shard")
+        some = keys.select(first, shard).distinct().take(MAX_SCANNED_KEYS + 1)
+        are_few = len(some) <= MAX_SCANNED_KEYS
+        shards = {row.shard for row in (some if are_few else keys.select(shard).distinct().collect())}
         rows = self._rows_in([part for part in self.parts() if part.shard in shards])
+        if are_few and some:
+            rows = rows.where(_is_any_of(first, [row[0] for row in some]))
         return selective_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
 
     def parts(self) -> list[Part]:
@@ -68,30 +84,42 @@ class ShardedTable(VersionedFolder):
         # The limit differs from shard to shard, so that they do not all fall due with the same change.
         counts, spread = Counter(part.shard for part in parts), self.max_parts // 2 + 1
         due = {shard for shard, n_parts in counts.items() if n_parts > self.max_parts - shard % spread}
-        if due:
+        if (n_filled := sum(part.n_bytes for part in parts) // self.shard_bytes) >= 2 * self.n_shards:
+            parts = self._add_parts(self._rows_in(parts), schema, kept=[], is_change=False, n_shards=n_filled)
+        elif due:
             merged = self._rows_in([part for part in parts if part.shard in due])
             parts = self._add_parts(merged, schema, [part for part in parts if part.shard not in due], is_change=False)
         self._add_parts(rows, schema, parts, is_change=True, tag=tag)
 
     def _add_parts(
-        self, rows: DataFrame, schema: StructType, kept: Sequence[Part], is_change: bool, tag: str | None = None
+        self,
+        rows: DataFrame,
+        schema: StructType,
+        kept: Sequence[Part],
+        is_change: bool,
+        tag: str | None = None,
+        n_shards: int | None = None,
     ) -> list[Part]:
+        n_shards = n_shards or self.n_shards
+
         def write(path: str) -> dict:
             # As a rebalance, the shuffle splits the shard of a heavy key among several writers.
-            gathered = rows.withColumn("shard", self._shard()).hint("rebalance", F.col("shard"))
-            gathered.sortWithinPartitions("shard", *self.key).write.partitionBy("shard").parquet(path)
+            gathered = rows.withColumn("shard", self._shard(n_shards)).hint("rebalance", F.col("shard"))
+            writer = gathered.sortWithinPartitions("shard", *self.key).write.partitionBy("shard")
+            writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(path)
             version = path.removeprefix(f"{self.folder}/")
             shards = [name.removeprefix("shard=") for name in self.files.names_in(path) if name.startswith("shard=")]
-            return {"parts": [*kept, *(Part(f"{version}/shard={shard}", int(shard), is_change) for shard in shards)]}
+            size = self.files.size(path) // max(len(shards), 1)
+            return {"parts": [*kept, *(Part(f"{version}/shard={n}", int(n), is_change, size) for n in shards)]}
 
-        return self._add_version(write, schema=schema.jsonValue(), n_shards=self.n_shards, tag=tag).details["parts"]
+        return self._add_version(write, schema=schema.jsonValue(), n_shards=n_shards, tag=tag).details["parts"]
 
     def _scan(self, parts: Sequence[Part], more_columns: str = "") -> DataFrame:
         schema = StructType.fromJson(self.newest().details["schema"]).toNullable().toDDL() + more_columns
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part.folder}" for part in parts))
 
-    def _shard(self) -> Column:
-        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.n_shards))
+    def _shard(self, n_shards: int) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(n_shards))
 
 
 class BatchLog(ShardedTable):
@@ -122,3 +150,9 @@ class KeyedTable(ShardedTable):
         marked = self._scan(parts, marks)
         current = lookup_join(marked, last_change, self.key, "left").where("_after <=> _last AND _is_removal IS NULL")
         return current.select(*marked.columns).drop("_after", "_is_removal")
+
+
+def _is_any_of(key: Column, values: Sequence) -> Column:
+    """Of a list of more than ten values, Parquet would use only the least and the greatest to skip pages."""
+    half = len(values) // 2
+    return key.isin(*values) if len(values) <= 10 else _is_any_of(key, values[:half]) | _is_any_of(key, values[half:])

@@ -98,12 +98,20 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
 
 def rows_shuffled(rows: DataFrame, column: str) -> int:
     """Run a frame, and count the rows that its shuffles carry with a column of this name."""
+    return _measure(rows, "Exchange", column, "shuffleRecordsWritten")
 
+
+def rows_scanned(rows: DataFrame, column: str) -> int:
+    """Run a frame, and count the rows that it reads from files with a column of this name."""
+    return _measure(rows, "Scan parquet", column, "numOutputRows")
+
+
+def _measure(rows: DataFrame, kind: str, column: str, metric: str) -> int:
     def count(step) -> int:
         if step.nodeName().endswith("QueryStage"):
             return count(step.plan())
-        is_counted = step.nodeName() == "Exchange" and column in step.schema().fieldNames()
-        own, children = step.metrics().apply("shuffleRecordsWritten").value() if is_counted else 0, step.children()
+        is_counted = step.nodeName().startswith(kind) and column in step.schema().fieldNames()
+        own, children = step.metrics().apply(metric).value() if is_counted else 0, step.children()
         return own + sum(count(children.apply(number)) for number in range(children.size()))
 
     rows.collect()

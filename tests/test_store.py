@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from claimcohorts.operators.changes import compare_versions
 from claimcohorts.sources.buckets import Buckets
-from claimcohorts.sources.incremental import BatchLog, KeyedTable
+from claimcohorts.sources.incremental import ROWS_PER_PAGE, BatchLog, KeyedTable
 from claimcohorts.sources.scratch import briefly_materialized, materialize, scratch_folder
 from claimcohorts.sources.store import LAST_STARTED, Table
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_scanned
 
 PAIRS = "key int, value string"
 
@@ -92,6 +92,28 @@ def test_one_key_reads_and_compacts_only_its_own_shard(spark, tmp_path):
     assert log.read().count() == 2002 and log.rows_of(spark.range(0)).isEmpty()
 
 
+def test_shards_follow_the_bytes_and_a_hundred_keys_read_little_of_a_long_log(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), ["person"], shard_bytes=5 * 1024**2)
+    log.append(spark.range(2_000_000).selectExpr("id DIV 4 AS person", "id AS claim"), 0)
+    assert log.n_shards == 1
+    batch = log.append(spark.range(0, 500_000, 5000).selectExpr("id AS person", "-1L AS claim"), 1)
+    assert log.n_shards == 2 and max(part.n_bytes for part in log.parts()) < 2 * log.shard_bytes
+    found = log.rows_of(batch.select("person"))
+    # Of each shard, at most one page per key.
+    assert rows_scanned(found, "claim") <= log.n_shards * 100 * ROWS_PER_PAGE + 100
+    assert found.count() == 500 and log.read().count() == 2_000_100
+
+
+def test_a_keyed_table_keeps_its_rows_when_it_is_dealt_into_more_shards(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], shard_bytes=4096)
+    table.write(spark.range(10))
+    table.replace(spark.range(5, 5000), spark.range(7, 5000).toDF("id"))
+    table.replace(spark.range(2), spark.range(1).toDF("id"))
+    assert table.n_shards > 1
+    assert_rows(table.read(), spark.range(5000).where("id NOT IN (1, 5, 6)"))
+    assert table.rows_of(spark.range(8)).count() == 5 and table.rows_of(spark.range(2000)).count() == 1997
+
+
 def test_the_newest_version_is_found_without_a_listing(spark, tmp_path, monkeypatch):
     table = Table(spark, str(tmp_path))
     for n_rows in range(3):
