@@ -127,7 +127,8 @@ class ClaimsExtract(VersionedFolder):
         """Every member with the numbers of its lines, diagnoses and claims, and their first and last day."""
         tables = self.tables()
         owner = ("member_cohort AS cohort", "pers_id", "member_episode_id AS episode_id", "clm_id", "days_from_index")
-        rows = tables["medical_adj"].selectExpr(*owner, "true AS is_line").union(tables["med_dx"].selectExpr(*owner, "false"))
+        lines = tables["medical_adj"].selectExpr(*owner, "true AS is_line")
+        rows = lines.union(tables["med_dx"].selectExpr(*owner, "false"))
         counts = rows.groupBy(*MEMBER).agg(
             F.expr("count_if(is_line) AS n_lines"),
             F.expr("count_if(NOT is_line) AS n_dx"),

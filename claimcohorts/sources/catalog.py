@@ -69,7 +69,9 @@ class Catalog:
         return stored.files.absolute(stored.newest().path), schema
 
 
-def _point(spark: SparkSession, name: str, location: str, schema: StructType, undo: ExitStack, cleanup: ExitStack) -> None:
+def _point(
+    spark: SparkSession, name: str, location: str, schema: StructType, undo: ExitStack, cleanup: ExitStack
+) -> None:
     def relocate(folder: str) -> None:
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": folder})
 

@@ -53,7 +53,7 @@ def test_an_extract_is_replaced_whole_or_not_at_all(spark_at_scale, dirty_folder
 
 def test_coverage_around_a_delivery_worked_by_hand(spark):
     months = {
-        1: [(202011, "Medicaid"), (202012, "Medicaid"), (202101, "Medicaid"), (202102, "Federal"), (202105, "Medicaid")],
+        1: [(202102, "Federal"), *((month, "Medicaid") for month in (202011, 202012, 202101, 202105))],
         2: [(202012, "Medicaid"), (202012, "Com-Ers"), (202012, "Com-Ers"), (202101, None), (202103, "Commercial")],
         3: [(202104, ""), (202105, "Federal"), (202113, "Federal"), (202106, None)],
     }
