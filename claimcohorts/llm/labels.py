@@ -1,8 +1,10 @@
-"""Drawing the bounded sample of labelled documents that a model is fitted on."""
+"""Drawing the bounded sample of labelled rows that a model is fitted on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimcohorts.sources.scratch import materialize
+
 MAX_SAMPLE_SIZE = 1_000_000
 
 
@@ -12,9 +14,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     Null labels and ids do not count, and an id with several labels takes the highest. Only the picked
     ids are broadcast, so the documents are scanned but not shuffled.
     """
-    if not 0 < max_examples <= MAX_SAMPLE_SIZE:
-        raise ValueError(f"max_examples must be from 1 to {MAX_SAMPLE_SIZE}")
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-    present = known.join(docs.select("doc_id").distinct(), "doc_id")
-    picked = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    picked = lowest_hashes(known.join(docs.select("doc_id").distinct(), "doc_id"), max_examples, "doc_id")
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label")
+
+
+def lowest_hashes(rows: DataFrame, n: int, *key: str) -> DataFrame:
+    """The ``n`` rows whose distinct ``key`` has the lowest hash. Only about twice as many meet in one task."""
+    if not 0 < n <= MAX_SAMPLE_SIZE:
+        raise ValueError(f"the size of a sample must be from 1 to {MAX_SAMPLE_SIZE}")
+    stored, hashed = materialize(rows, "labelled"), F.xxhash64(*key)
+    share = (2 * n + 100) / max(stored.count(), 1)
+    return stored.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed, *key).limit(n)

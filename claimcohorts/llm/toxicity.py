@@ -2,12 +2,14 @@
 
 A text's terms are its lower-case words and their stems, and a term's value is the square root of its
 share of the text's words. Terms can only raise the severity, so no friendly word cancels an insult.
-The model is fitted on a bounded sample and then applied to every document in one scan.
+The model is fitted on a bounded sample and then applied to every document in one scan: to the whole
+text, and to overlapping passages that cover it, so that abuse cannot hide in a long text.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +17,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimcohorts.llm.arrays import offsets_of
 from claimcohorts.llm.labels import labelled_sample
 from claimcohorts.llm.ordinal import SparseRows, fit_ordinal
 from claimcohorts.llm.tasks import ship_package, text_slices, with_text_results
 from claimcohorts.llm.words import WITHOUT_PUNCTUATION, Words
-from claimcohorts.sources.scratch import briefly_materialized
+from claimcohorts.sources.scratch import materialize, passing_scratch
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 4096
 STEM_LETTERS = 5
 # Shares are counted per hundred words, and every text is taken to have a few words more than it has.
 SHARE_UNIT = 100
 EXTRA_WORDS = 20
 # A term is considered if toxic examples hold it this many standard deviations more often than chance.
 MIN_ASSOCIATION = 3.0
+PASSAGE_WORDS = 128
+# Among the many passages of a long text one may look bad by chance, so a passage has to be toxic this surely.
+PASSAGE_CONFIDENCE = 0.9
 
 
 @dataclass(frozen=True)
@@ -48,7 +53,6 @@ def fit_severity_model(
     *,
     split_highest: int = 1,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     penalty: float = 0.1,
 ) -> SeverityModel:
     """Fit to the whole-number ``grade`` of up to ``max_examples`` labelled documents. Grade 0 is harmless.
@@ -56,13 +60,14 @@ def fit_severity_model(
     Where labels only say toxic or not, ``split_highest`` cuts the highest grade into that many equal
     parts by the scores of a first fit. Such grades express how dense the abuse is, not a rater's view.
 
+    Every term of these examples that goes with toxicity beyond chance takes part, however many there are.
     Copies of a text count once, with their highest grade. Examples with a null grade or id are left
     out. With no examples, or only harmless ones, the model calls everything harmless.
     """
-    sample = labelled_sample(docs, labels, grade, max_examples)
-    distinct = sample.groupBy("text").agg(F.max("label").alias("label"))
-    with briefly_materialized(distinct, "examples") as examples:
-        terms = _telling_terms(examples, max_terms)
+    with passing_scratch():
+        sample = labelled_sample(docs, labels, grade, max_examples)
+        examples = materialize(sample.groupBy("text").agg(F.max("label").alias("label")), "examples")
+        terms = _telling_terms(examples)
         features, grades = _collect_examples(examples, terms, max_examples)
     seen, levels = np.unique(grades, return_inverse=True)
     weights, thresholds = fit_ordinal(features, levels, penalty)
@@ -76,35 +81,51 @@ def fit_severity_model(
     return SeverityModel(tuple(used), tuple(used.values()), tuple(thresholds.tolist()), tuple(seen.tolist()) or (0,))
 
 
-def grade_toxicity(docs: DataFrame, model: SeverityModel, max_severity: float = 0.5) -> DataFrame:
+def grade_toxicity(
+    docs: DataFrame, model: SeverityModel, max_severity: float = 0.5, passage_confidence: float = PASSAGE_CONFIDENCE
+) -> DataFrame:
     """Add each ``text``'s ``toxicity_score``, ``grade_probabilities``, ``expected_severity`` and ``toxic``.
 
-    ``toxic`` says that the expected severity is above ``max_severity``. Null and empty texts score 0,
-    the least possible. Texts are read whole, every row gets its own result, and no rows give no rows.
+    ``passage_score`` and ``passage_severity`` are those of its worst passage of `PASSAGE_WORDS`; one starts
+    every half that many words. ``toxic`` says that the expected severity is above ``max_severity``, for the
+    whole text, or for a passage whose chance of a grade above the lowest reaches ``passage_confidence``.
+
+    Null and empty texts score 0, the least possible. Texts are read whole, every row gets its own
+    result, and no rows give no rows.
     """
-    scored = with_text_results(docs, partial(_score_texts, model), "toxicity_score double")
-    beyond = [F.lit(1.0), *(1 / (1 + F.exp(edge - F.col("toxicity_score"))) for edge in model.thresholds), F.lit(0.0)]
-    chances: list[Column] = [beyond[level] - beyond[level + 1] for level in range(len(model.grades))]
-    expected = sum(grade * chance for grade, chance in zip(model.grades, chances, strict=True))
+
+    def chances(score: str) -> list[Column]:
+        beyond = [F.lit(1.0), *(1 / (1 + F.exp(edge - F.col(score))) for edge in model.thresholds), F.lit(0.0)]
+        return [beyond[level] - beyond[level + 1] for level in range(len(model.grades))]
+
+    of_text, of_passage = chances("toxicity_score"), chances("passage_score")
+    overall, worst = (sum(map(mul, model.grades, by_grade)) for by_grade in (of_text, of_passage))
+    scored = with_text_results(docs, partial(_score_texts, model), "toxicity_score double, passage_score double")
     return scored.withColumns(
-        {"grade_probabilities": F.array(*chances), "expected_severity": expected, "toxic": expected > max_severity}
+        {
+            "grade_probabilities": F.array(*of_text),
+            "expected_severity": overall,
+            "passage_severity": worst,
+            "toxic": (overall > max_severity) | ((worst > max_severity) & (1 - of_passage[0] >= passage_confidence)),
+        }
     )
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _telling_terms(examples: DataFrame) -> list[str]:
     ship_package(examples.sparkSession)
     rate = examples.agg(F.expr("avg(int(label > 0))")).first()[0] or 0.0
     counts = examples.mapInArrow(_count_examples_by_term, "term binary, n bigint, n_toxic bigint").groupBy("term")
     surplus, variance = F.sum("n_toxic") - rate * F.sum("n"), rate * (1 - rate) * F.sum("n")
     ranked = counts.agg(F.try_divide(surplus - 0.5, F.sqrt(variance)).alias("association"))
-    telling = ranked.where(F.col("association") >= MIN_ASSOCIATION).orderBy(F.desc("association"), "term")
-    return [row.term.decode() for row in telling.take(max_terms)]
+    telling = ranked.where(F.col("association") >= MIN_ASSOCIATION).select("term")
+    return sorted(term.decode() for term in telling.toArrow()["term"].to_pylist())
 
 
 def _count_examples_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
-            features, terms = _term_values(texts)
+            found = _Occurrences(texts)
+            features, terms = found.by_text(), found.terms
             of_toxic = features.columns[batch["label"][rows].to_numpy()[features.rows] > 0]
             counts = (np.bincount(columns, minlength=len(terms)) for columns in (features.columns, of_toxic))
             yield pa.record_batch([terms.cast(pa.binary()), *counts], ["term", "n", "n_toxic"])
@@ -119,26 +140,44 @@ def _collect_examples(examples: DataFrame, terms: list[str], max_examples: int)
 
 
 def _score_texts(model: SeverityModel, texts: list[bytes]) -> list:
-    features, _ = _term_values(texts, pa.array(model.terms, pa.large_string()))
-    return [features.dot(np.array(model.weights))]
+    found, weights = _Occurrences(texts, pa.array(model.terms, pa.large_string())), np.array(model.weights)
+    passages, first_passages = found.by_passage()
+    return [found.by_text().dot(weights), np.maximum.reduceat(passages.dot(weights), first_passages)]
 
 
 def _sparse_lists(terms: list[str], texts: list[bytes]) -> list:
-    features, _ = _term_values(texts, pa.array(terms, pa.large_string()))
+    features = _Occurrences(texts, pa.array(terms, pa.large_string())).by_text()
     bounds = features.rows.searchsorted(np.arange(len(texts) + 1))
     return [pa.ListArray.from_arrays(bounds, entries) for entries in (features.columns, features.values)]
 
 
-def _term_values(texts: list[bytes], terms: pa.Array | None = None) -> tuple[SparseRows, pa.Array]:
-    """One row per text and one column per term, for the given terms or else for all that occur."""
-    words = Words([text.decode(errors="replace").encode() for text in texts], WITHOUT_PUNCTUATION, lower=True)
-    distinct, codes = words.encode()
-    spelled = pc.utf8_lower(distinct.view(pa.large_string()))
-    stems = pc.utf8_replace_slice(spelled, STEM_LETTERS, len(words.data), "-")
-    stems = pc.if_else(pc.greater(pc.utf8_length(spelled), STEM_LETTERS), stems, None)
-    terms = pa.concat_arrays([spelled, stems]).drop_null().unique() if terms is None else terms
-    columns = np.stack([pc.index_in(form, terms).fill_null(-1).to_numpy()[codes] for form in (spelled, stems)])
-    entries, counts = np.unique_counts((words.owners << 32 | columns)[columns >= 0])
-    rows = entries >> 32
-    values = np.sqrt(SHARE_UNIT * counts / (words.counts[rows] + EXTRA_WORDS))
-    return SparseRows(rows, entries & 0xFFFFFFFF, values, (len(texts), len(terms))), terms
+class _Occurrences:
+    """Where the given ``terms`` stand in some texts, or else all that occur. Each term is a column of the features."""
+
+    def __init__(self, texts: list[bytes], terms: pa.Array | None = None):
+        words = Words([text.decode(errors="replace").encode() for text in texts], WITHOUT_PUNCTUATION, lower=True)
+        distinct, codes = words.encode()
+        spelled = pc.utf8_lower(distinct.view(pa.large_string()))
+        stems = pc.utf8_replace_slice(spelled, STEM_LETTERS, len(words.data), "-")
+        stems = pc.if_else(pc.greater(pc.utf8_length(spelled), STEM_LETTERS), stems, None)
+        self.terms = pa.concat_arrays([spelled, stems]).drop_null().unique() if terms is None else terms
+        columns = np.stack([pc.index_in(form, self.terms).fill_null(-1).to_numpy()[codes] for form in (spelled, stems)])
+        forms, places = np.nonzero(columns >= 0)
+        self._n_words, self._texts, self._columns = words.counts, words.owners[places], columns[forms, places]
+        self._positions = places - words.first[self._texts]
+
+    def by_text(self) -> SparseRows:
+        return self._features(self._texts, self._columns, self._n_words)
+
+    def by_passage(self) -> tuple[SparseRows, np.ndarray]:
+        """One row per passage, and each text's first row. Every word lies in two, which may jut out of the text."""
+        stride = PASSAGE_WORDS // 2
+        n_passages = self._n_words // stride + 2
+        firsts = offsets_of(n_passages)[:-1]
+        rows, sizes = firsts[self._texts] + self._positions // stride, self._n_words.clip(max=PASSAGE_WORDS)
+        return self._features(np.append(rows, rows + 1), np.tile(self._columns, 2), sizes.repeat(n_passages)), firsts
+
+    def _features(self, rows: np.ndarray, columns: np.ndarray, n_words: np.ndarray) -> SparseRows:
+        entries, counts = np.unique_counts(rows << 32 | columns)
+        values = np.sqrt(SHARE_UNIT * counts / (n_words[entries >> 32] + EXTRA_WORDS))
+        return SparseRows(entries >> 32, entries & 0xFFFFFFFF, values, (len(n_words), len(self.terms)))

@@ -1,3 +1,6 @@
+import math
+import re
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -83,6 +86,36 @@ def test_without_toxic_examples_nothing_is_toxic(spark, known):
     assert_rows(graded.select("expected_severity", "toxic"), [(0.0, False)] * 2)
 
 
+def test_scores_equal_those_worked_out_word_by_word(spark, model):
+    weights = dict(zip(model.terms, model.weights, strict=True))
+
+    def score(words, n_words):
+        counts = Counter([*words, *(f"{word[:5]}-" for word in words if len(word) > 5)])
+        return math.fsum(weights.get(term, 0) * math.sqrt(100 * n / (n_words + 20)) for term, n in counts.items())
+
+    def plain_grades(text):
+        words = [word.lower() for word in re.findall("[0-9A-Za-z\x80-\U0010ffff]+", text or "")]
+        passages = (words[max(start, 0) : start + 128] for start in range(-64, len(words), 64))
+        scores = score(words, len(words)), max(score(passage, min(len(words), 128)) for passage in passages)
+        return *scores, *(sum(1 / (1 + math.exp(edge - one)) for edge in model.thresholds) for one in scores)
+
+    texts = [text for text, _ in graded_texts(4, 60)]
+    rows = with_odd_rows([*texts, " ".join(texts), "ZOUNDERS, blorp blorp"])
+    graded = grade_toxicity(documents(spark, rows), model)
+    found = graded.select("doc_id", "toxicity_score", "passage_score", "expected_severity", "passage_severity")
+    assert_rows(found, [(doc_id, *plain_grades(text)) for doc_id, text in rows])
+
+
+def test_the_last_of_thousands_of_telling_terms_is_used(spark):
+    # Made-up insults, which come in groups of fifty.
+    groups = [" ".join(f"x{n}" for n in range(start, start + 50)) for start in range(0, 5000, 50)]
+    texts = [*(group + "!" * copy for group in groups for copy in range(4)), *(f"fine {n}" for n in range(3000))]
+    known = labels(spark, [(n, int(n < 400)) for n in range(len(texts))])
+    fitted = fit_severity_model(documents(spark, enumerate(texts)), known)
+    assert {f"x{n}" for n in range(5000)} <= set(fitted.terms)
+    assert all(row.toxic for row in grade_toxicity(documents(spark, enumerate(groups)), fitted).collect())
+
+
 def test_sample_is_bounded_and_takes_the_highest_label(spark):
     docs = documents(spark, [(i, str(i)) for i in range(50)])
     known = labels(spark, [(i, grade) for i in range(500) for grade in (0, 2, None)])
@@ -97,6 +130,13 @@ def test_held_out_accuracy_on_the_sample(spark):
     called_toxic = dict(graded.groupBy("label").agg(F.avg(F.col("toxic").cast("int"))).collect())
     assert model.grades == (0, 1, 2) and called_toxic[1] > 0.85 and called_toxic[0] < 0.01
 
+    rows = graded.collect()
+    assert not [row.doc_id for row in rows if row.toxic and row.expected_severity <= 0.5 and not row.label]
+    filler = " ".join(" ".join(sorted(row.text for row in rows if not row.label and not row.toxic)).split()[:20_000])
+    buried = documents(spark, [(0, filler), *((1, f"{row.text} {filler}") for row in rows if row.label and row.toxic)])
+    still_toxic = dict(grade_toxicity(buried, model).groupBy("doc_id").agg(F.expr("avg(int(toxic))")).collect())
+    assert still_toxic[0] == 0 and still_toxic[1] > 0.9
+
 
 def test_query_grades_every_document(spark):
     graded = queries.toxicity_severity(spark, data_folder("sf0.001")).collect()
