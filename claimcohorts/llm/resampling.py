@@ -21,24 +21,20 @@ from claimcohorts.operators.ranking import number_in_order
 from claimcohorts.sources.scratch import materialize
 
 N_BUCKETS = 2**14
-# The target model is smoothed with this many n-grams per bucket, distributed as in the raw corpus.
-PRIOR_PER_BUCKET = 10
-MIN_TARGET_NGRAMS_PER_BUCKET = 100
+# Both models, scaled to the size of the target, are smoothed with this many n-grams in every bucket.
+PRIOR_PER_BUCKET = 30
 
 
 def fit_log_ratios(docs: DataFrame, target: DataFrame, n_buckets: int = N_BUCKETS) -> np.ndarray:
-    """Per hash bucket, the logarithm of its probability in the ``target`` texts over that in all ``docs``.
+    """For each of ``n_buckets``, the logarithm of its probability in the ``target`` texts over that in all ``docs``.
 
-    For a small target, buckets are merged until they are well filled; otherwise chance alone would
-    count against every long document outside the target. Without any target or raw words all ratios
+    Smoothing draws the ratio of a thinly filled bucket towards 1; otherwise chance alone would count
+    against every long document outside a small target. Without any target or raw words all ratios
     are 1, and the resampling is uniform.
     """
     raw, wanted = count_ngrams(docs, n_buckets), count_ngrams(target, n_buckets)
-    while len(wanted) % 2 == 0 and wanted.mean() < MIN_TARGET_NGRAMS_PER_BUCKET:
-        raw, wanted = raw.reshape(2, -1).sum(axis=0), wanted.reshape(2, -1).sum(axis=0)
-    raw_model = (raw + 1) / (raw + 1).sum()
-    smoothed = wanted * raw.any() + PRIOR_PER_BUCKET * len(wanted) * raw_model
-    return np.log(smoothed / smoothed.sum() / raw_model)
+    expected = raw / raw.sum() * wanted.sum() if raw.any() else wanted
+    return np.log((wanted + PRIOR_PER_BUCKET) / (expected + PRIOR_PER_BUCKET))
 
 
 def count_ngrams(docs: DataFrame, n_buckets: int) -> np.ndarray:
@@ -65,9 +61,9 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) ->
     Returns for every row its ``doc_id``, ``log_weight``, ``gumbel_key``, its ``draw`` (the key's rank,
     from 1) and ``kept``. Other columns are left behind, so the ranking shuffles no text.
 
-    Null and empty texts have a log weight of 0, and long ones are read whole. The noise is a hash of
-    ``doc_id`` and ``seed``, so a retried task draws the same. Equal keys go by ``doc_id``, null first,
-    and repeated rows take consecutive draws. No rows give no rows.
+    Null, empty and blank texts have a null weight and key, and are drawn last. Long ones are read whole.
+    The noise is a hash of ``doc_id`` and ``seed``, so a retried task draws the same. Equal keys go by
+    ``doc_id``, null first, and repeated rows take consecutive draws. No rows give no rows.
     """
     weighed = with_text_results(docs.select("doc_id", "text"), partial(_log_weights, log_ratios), "log_weight double")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
@@ -84,12 +80,12 @@ def hashed_ngrams(texts: list[bytes], n_buckets: int) -> tuple[np.ndarray, np.nd
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64)[codes]
     owners = words.owners
     within_text = owners[1:] == owners[:-1]
-    # Hashing the difference gives all doubled words one bucket, so stuttering shows whatever the word.
-    bigrams = scramble(np.diff(hashes)[within_text])
+    bigrams = scramble((scramble(hashes[:-1]) + hashes[1:])[within_text])
     buckets = np.concatenate([hashes, bigrams]) % n_buckets
     return np.concatenate([owners, owners[1:][within_text]]), buckets.view(np.int64)
 
 
 def _log_weights(log_ratios: np.ndarray, texts: list[bytes]) -> list:
     owners, buckets = hashed_ngrams(texts, len(log_ratios))
-    return [np.bincount(owners, log_ratios[buckets], len(texts))]
+    weights = np.bincount(owners, log_ratios[buckets], len(texts))
+    return [pa.array(weights, mask=np.bincount(owners, minlength=len(texts)) == 0)]

@@ -1,3 +1,5 @@
+import re
+from collections import Counter
 from random import Random
 
 from claimcohorts.llm import queries
@@ -68,6 +70,23 @@ def test_query_matches_its_sql_and_is_one_native_pass(spark, tmp_path):
         assert_native_and_unshuffled(result)
 
 
+def plain_counts(text):
+    words, lines = re.findall(r"[^ \t-\r]+", text), [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
+    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+    uses = Counter(windows)
+    n_repeated = len({start + n for start, window in enumerate(windows) if uses[window] > 1 for n in range(8)})
+    counts = len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+    return *counts, n_repeated, len(words) < 20 or 100 * n_repeated > 30 * len(words)
+
+
+def test_query_equals_plain_python(spark, tmp_path):
+    sample = queries.read_table(spark, data_folder("sf0.001"), "documents").collect()
+    rows = with_odd_rows([*BROKEN.values(), *(row.text for row in sample)])
+    result = queries.quality_verdicts(spark, write_folder(tmp_path, documents=documents(spark, rows))).collect()
+    assert_rows([row[:7] for row in result], [(doc_id, *plain_counts(text or "")) for doc_id, text in rows])
+    assert all(row.kept == (not row.failed_rules) and not (row.kept and row.base_failed) for row in result)
+
+
 def test_bullets_and_ellipses_are_seen_behind_any_white_space(spark):
     docs = documents(spark, [(1, "\t- one\r\n \t• two…\t\r\nthree...\r\nfour... - five\r\n")])
     assert apply_quality_rules(docs).select("n_lines", "n_bullet_lines", "n_ellipsis_lines").collect() == [(4, 2, 2)]

@@ -1,25 +1,57 @@
+import math
 import re
+import struct
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from claimcohorts.llm import queries
 from claimcohorts.llm.resampling import count_ngrams, fit_log_ratios, hashed_ngrams, resample
-from tests.llm.support import documents, prose, with_clashes, with_odd_rows
+from tests.llm.support import documents, mixed, prose, with_clashes, with_odd_rows
 from tests.support import assert_rows, data_folder
 
+TOKEN = rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]+"
 ROWS = with_odd_rows([prose(Random(seed), n) + ", so?!" for seed, n in enumerate([5, 40, 40, 30_000])])
 
 
+def plain_buckets(text, n_buckets):
+    hashes = [xxhash.xxh64_intdigest(token) for token in re.findall(TOKEN, (text or "").encode())]
+    return [value % n_buckets for value in (*hashes, *(mixed((mixed(a) + b) % 2**64) for a, b in pairwise(hashes)))]
+
+
+def plain_weight(text, ratios):
+    buckets = plain_buckets(text, len(ratios))
+    return math.fsum(ratios[bucket] for bucket in buckets) if buckets else None
+
+
+@pytest.mark.parametrize("n_target", [1, 4])
+def test_ratios_and_keys_equal_plain_python_with_the_same_width_for_any_target(spark, n_target):
+    raw, target = (Counter(b for _, text in rows for b in plain_buckets(text, 512)) for rows in (ROWS, ROWS[:n_target]))
+    ratios = [math.log((target[b] + 30) / (raw[b] / raw.total() * target.total() + 30)) for b in range(512)]
+    fitted = fit_log_ratios(documents(spark, ROWS), documents(spark, ROWS[:n_target]), n_buckets=512)
+    assert fitted.tolist() == pytest.approx(ratios)
+
+    def key(doc_id, text):
+        noise = xxhash.xxh64_intdigest(struct.pack("<i", 9), 42)
+        noise = noise if doc_id is None else xxhash.xxh64_intdigest(struct.pack("<q", doc_id), noise)
+        weight = plain_weight(text, ratios)
+        return None if weight is None else weight - math.log(-math.log(((noise >> 12) + 0.5) / 2**52))
+
+    drawn = resample(documents(spark, ROWS), fitted, k=5, seed=9)
+    assert_rows(drawn.select("doc_id", "gumbel_key"), [(row[0], key(*row)) for row in ROWS])
+
+
 def test_equal_ngrams_and_only_they_share_a_wide_bucket():
     texts = [(text or "").encode() for _, text in ROWS]
     owners, buckets = hashed_ngrams(texts, 2**62)
     for i, text in enumerate(texts):
-        tokens = re.findall(rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]+", text)
-        bigrams = [(a, b) if a != b else "doubled" for a, b in zip(tokens, tokens[1:])]
+        tokens = re.findall(TOKEN, text)
+        bigrams = list(pairwise(tokens))
         assert sorted(Counter(buckets[owners == i]).values()) == sorted(Counter([*tokens, *bigrams]).values())
 
 
@@ -32,9 +64,9 @@ def test_the_top_k_keys_are_kept_however_the_rows_are_partitioned(spark):
     ratios = np.random.default_rng(0).normal(size=64)
     docs = with_clashes(documents(spark, ROWS), "log_weight", "position", "kept")
     drawn = sorted(resample(docs, ratios, k=7).collect(), key=lambda row: row.draw)
-    weights = [(doc_id, ratios[hashed_ngrams([(text or "").encode()], 64)[1]].sum()) for doc_id, text in ROWS]
-    assert_rows([row[:2] for row in drawn], weights)
-    assert [row.gumbel_key for row in drawn] == sorted((row.gumbel_key for row in drawn), reverse=True)
+    assert_rows([row[:2] for row in drawn], [(doc_id, plain_weight(text, ratios)) for doc_id, text in ROWS])
+    keys = [row.gumbel_key for row in drawn]
+    assert keys == [*sorted(keys[:-4], reverse=True), None, None, None, None]
     assert [(row.draw, row.kept) for row in drawn] == [(n + 1, n < 7) for n in range(len(ROWS))]
     assert_rows(resample(docs.repartition(3), ratios, k=7), drawn)
 

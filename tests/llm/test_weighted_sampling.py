@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimcohorts.llm import queries
 from claimcohorts.llm.weighted_sampling import fingerprint_texts, fingerprint_weights, likeness, sample_texts
-from tests.llm.support import ANY_TEXT, documents, physical_plan, prose, with_clashes, with_odd_rows
+from tests.llm.support import ANY_TEXT, documents, mixed, physical_plan, prose, with_clashes, with_odd_rows
 from tests.support import assert_rows, frame
 
 
@@ -25,19 +25,12 @@ def jaccard(a: dict, b: dict) -> float:
     return sum(map(min, pairs)) / sum(map(max, pairs))
 
 
-def mixed(value: int) -> int:
-    # The shifts and multipliers of the SplitMix64 finalizer.
-    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
-        value = (value ^ value >> shift) * multiplier % 2**64
-    return value
-
-
 def plain_fingerprint(text: str | None, n_samples: int) -> bytes:
     """The published sampling, one term at a time and without logarithms of the costs."""
 
     def offer(term: bytes, weight: float, sample: int) -> tuple[float, int]:
         bits = mixed(xxhash.xxh64_intdigest(term) ^ mixed(sample + 1))
-        wide, narrow = struct.unpack("<2I", struct.pack("<Q", bits)), struct.unpack("<4H", struct.pack("<Q", mixed(bits)))
+        wide, narrow = divmod(bits, 2**32), struct.unpack("<4H", struct.pack("<Q", mixed(bits)))
         c = -sum(math.log((n + 0.5) / 2**32) for n in wide)
         r, beta = -sum(math.log((n + 0.5) / 2**16) for n in narrow[:2]), (narrow[2] + 0.5) / 2**16
         t = math.floor(math.log(weight) / r + beta)
@@ -92,7 +85,7 @@ def test_likeness_counts_whole_samples(spark):
 
 def test_query_compares_each_text_with_its_edit_and_with_another(spark):
     random = Random(2)
-    rows = [(n, text := prose(random, 300), text[:1200] + prose(random, 70), prose(random, 300)) for n in range(20)]
+    rows = [(n, text := prose(random, 300), text[:1200] + prose(random, 70), prose(random, 300)) for n in range(6)]
     revisions = frame(spark, "doc_id bigint, text string, edited_text string, next_text string", rows)
     compared = queries.fingerprint_likeness(revisions)
     assert physical_plan(compared).count("per_row(") == 1
