@@ -1,29 +1,33 @@
 """Finding and removing benchmark passages in training documents, with one FM-index per shard.
 
 Each task cuts its documents into shards and indexes all words of a shard. The benchmark's phrases
-come to the index, so the documents are never shuffled and no popular passage can crowd a task.
+come to the index, so the documents are never shuffled and no popular passage can crowd a task. The
+benchmark reaches the executors as files of bounded size, which pass each index one after the other.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcohorts.llm.arrays import expand_ranges
-from claimcohorts.llm.expressions import unused_name
 from claimcohorts.llm.fm_index import FMIndex
-from claimcohorts.llm.spans import SPANS, bytes_outside, covered, merge_spans, span_lists, unite_ranges
+from claimcohorts.llm.spans import SPANS, bytes_outside, covered, span_lists, unite_ranges
 from claimcohorts.llm.tasks import with_text_results
 from claimcohorts.llm.words import WITHOUT_PUNCTUATION, Words
-from claimcohorts.sources.scratch import materialize
+from claimcohorts.sources.filesystem import FileSystem
+from claimcohorts.sources.scratch import scratch_folder
 
 SHARD_BYTES = 2 * 1024**2
-BLOCK_BYTES = 8 * 1024**2
+BLOCK_BYTES = 4 * 1024**2
 
 _END, _SEPARATOR, _FIRST_WORD = range(3)
 _MATCHES = f"n_words bigint, word_spans {SPANS}, byte_spans {SPANS}, item_ids array<string>"
@@ -40,7 +44,7 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``; an item of fewer words is searched as a whole. Words
     are runs of ASCII letters, digits and characters beyond ASCII, and A to Z count as lower case.
-    At most ``block_bytes`` of items are broadcast at once; each further block takes one more pass.
+    The documents are read and indexed once. No process holds more than ``block_bytes`` of items at a time.
 
     Adds ``n_words``, ``n_hit`` (words inside an occurrence), ``contaminated``, the sorted distinct
     ``item_ids`` as strings, and the merged occurrences as ``word_spans`` and as ``byte_spans``. A
@@ -52,17 +56,8 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-
-    def search(rows: DataFrame, items: Sequence[tuple[str | None, bytes]]) -> DataFrame:
-        phrases = docs.sparkSession.sparkContext.broadcast(Phrases(items, window))
-        return with_text_results(rows, partial(_search_shard, phrases), _MATCHES, shard_bytes)
-
-    blocks = _item_blocks(benchmark, block_bytes)
-    found = search(docs, next(blocks))
-    for block in blocks:
-        earlier, stored = unused_name(), materialize(found, "contamination")
-        so_far = stored.withColumn(earlier, F.struct("word_spans", "byte_spans", "item_ids"))
-        found = search(so_far, block).withColumns(_together_with(F.col(earlier))).drop(earlier)
+    blocks = [_ship_block(docs.sparkSession, items) for items in _item_blocks(benchmark, block_bytes)]
+    found = with_text_results(docs, partial(_search_shard, blocks, window), _MATCHES, shard_bytes)
     return found.withColumns({"n_hit": covered(F.col("word_spans")), "contaminated": F.size("word_spans") > 0})
 
 
@@ -71,16 +66,11 @@ def remove_contamination(found: DataFrame) -> DataFrame:
     return found.withColumn("text", bytes_outside(F.col("text"), F.col("byte_spans")).cast("string"))
 
 
-class Phrases:
-    """The windows of a block of items, as ranges of one array of indexes into the block's ``vocabulary``."""
+class _Sighted(NamedTuple):
+    """Phrases that occur in a shard: their first row, last row and length in one row each, and their items."""
 
-    def __init__(self, items: Sequence[tuple[str | None, bytes]], window: int):
-        words = Words([text for _, text in items], WITHOUT_PUNCTUATION, lower=True)
-        lengths = np.minimum(words.counts, window)
-        self.item_ids = [item_id for item_id, _ in items]
-        self.vocabulary, self.codes = words.encode()
-        self.items, self.starts = expand_ranges(words.first[:-1], words.counts - lengths + (lengths > 0))
-        self.lengths = lengths[self.items]
+    ranges: np.ndarray
+    item_ids: list[str | None]
 
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
@@ -95,13 +85,40 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[
     yield block
 
 
-def _together_with(earlier: Column) -> dict[str, Column]:
-    spans = {name: merge_spans(F.concat(earlier[name], name)) for name in ("word_spans", "byte_spans")}
-    return {**spans, "item_ids": F.sort_array(F.array_union(earlier["item_ids"], "item_ids"))}
-
-
-def _search_shard(block: Broadcast, texts: list[bytes]) -> list:
-    phrases: Phrases = block.value
+def _ship_block(spark: SparkSession, items: Sequence[tuple[str | None, bytes]]) -> str:
+    """Have every executor fetch these items as a file of coded words, and return the file's name."""
+    words = Words([text for _, text in items], WITHOUT_PUNCTUATION, lower=True)
+    vocabulary, codes = words.encode()
+    listed = pa.ListArray.from_arrays(words.first, pa.DictionaryArray.from_arrays(codes, vocabulary))
+    block = pa.record_batch({"item_id": pa.array([item_id for item_id, _ in items], pa.string()), "words": listed})
+    with pa.ipc.new_file(content := pa.BufferOutputStream(), block.schema) as writer:
+        writer.write(block)
+    folder, name = scratch_folder(spark, "benchmark"), f"items-{uuid4().hex}.arrow"
+    FileSystem(spark, folder).create(f"{folder}/{name}", content.getvalue().to_pybytes())
+    spark.sparkContext.addFile(f"{folder}/{name}")
+    return name
+
+
+def _search_block(index: FMIndex, vocabulary: pa.Array, block: pa.RecordBatch, window: int) -> _Sighted:
+    words, firsts = block["words"].values, block["words"].offsets.to_numpy()
+    as_symbols = pc.add(pc.index_in(words.dictionary, vocabulary), _FIRST_WORD).fill_null(-1).to_numpy()
+    symbols = as_symbols[words.indices.to_numpy()]
+    # No phrase occurs that has a word which the shard lacks, so only the stretches between such words are searched.
+    is_known, opens_item = symbols >= 0, np.zeros(len(symbols) + 1, bool)
+    opens_item[firsts] = True
+    opens = np.flatnonzero(is_known & (opens_item[:-1] | ~np.roll(is_known, 1)))
+    closes = np.flatnonzero(is_known & (opens_item[1:] | ~np.roll(is_known, -1))) + 1
+    holds_phrase = (closes - opens >= window) | (opens_item[opens] & opens_item[closes])
+    opens, sizes = opens[holds_phrase], (closes - opens)[holds_phrase]
+    stretches, starts = expand_ranges(opens, np.maximum(sizes - window, 0) + 1)
+    lengths = np.minimum(sizes, window)[stretches]
+
+    low, high = index.search(symbols, starts, lengths)
+    items = firsts.searchsorted(starts[low < high], "right") - 1
+    return _Sighted(np.column_stack([low, high, lengths])[low < high], block["item_id"].take(items).to_pylist())
+
+
+def _search_shard(blocks: Sequence[str], window: int, texts: list[bytes]) -> list:
     words = Words(texts, WITHOUT_PUNCTUATION, lower=True)
     vocabulary, codes = words.encode()
     # A separator follows each text, so neither an occurrence nor a merged span can reach into the next.
@@ -109,19 +126,17 @@ def _search_shard(block: Broadcast, texts: list[bytes]) -> list:
     symbols = np.append(np.insert(codes + _FIRST_WORD, words.first[1:], _SEPARATOR), np.int32(_END))
     index = FMIndex(symbols)
 
-    as_symbols = pc.add(pc.index_in(phrases.vocabulary, vocabulary), _FIRST_WORD).fill_null(-1).to_numpy()
-    low, high = index.search(as_symbols[phrases.codes], phrases.starts, phrases.lengths)
-    occurring = np.flatnonzero(low < high)
+    files = (pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))) for name in blocks)
+    sighted = [_search_block(index, vocabulary, file.get_batch(0), window) for file in files]
     # Items that share a phrase share its rows, which are located once.
-    ranges = np.column_stack([low[occurring], high[occurring], phrases.lengths[occurring]])
-    ranges, range_of_phrase = np.unique(ranges, axis=0, return_inverse=True)
+    ranges, range_of_phrase = np.unique(np.vstack([part.ranges for part in sighted]), axis=0, return_inverse=True)
     range_of_row, rows = expand_ranges(ranges[:, 0], ranges[:, 1] - ranges[:, 0])
     positions = index.locate(rows)
 
     starts, ends = unite_ranges(positions, positions + ranges[range_of_row, 2])
     owners = text_positions.searchsorted(starts, "right") - 1
     sightings = np.unique(np.column_stack([text_positions.searchsorted(positions, "right") - 1, range_of_row]), axis=0)
-    ids = [phrases.item_ids[item] for item in phrases.items[occurring]]
+    ids = [item_id for part in sighted for item_id in part.item_ids]
     return [
         words.counts,
         *_word_and_byte_spans(words, owners, starts - owners, ends - owners),
