@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from claimcohorts.llm.expressions import let, running_totals, unused_name, with_fields
 from claimcohorts.llm.forest import Forest, fit_forest
+from claimcohorts.llm.labels import lowest_hashes
+from claimcohorts.sources.scratch import passing_scratch
 
 MAX_FINDINGS = 100_000
 CONTEXT_CHARS = 32
 
-# Words that announce a credential, and words that announce something which merely looks like one.
-CREDENTIAL_WORDS = "password passwd pwd passphrase secret token key credential credentials auth bearer".split()
+# Words that announce a password or any credential, and words that announce something which merely looks like one.
+PASSWORD_WORDS = "password passwd passphrase passcode pass pwd".split()
+CREDENTIAL_WORDS = [*PASSWORD_WORDS, *"secret token credential bearer apikey accesskey secretkey key auth".split()]
 HARMLESS_WORDS = "commit sha md5 hash checksum digest etag uuid revision example sample dummy placeholder".split()
+# Words before "key" that make it no secret, and last parts of names that only describe a credential.
+PLAIN_KEY_WORDS = "sort primary foreign partition cache public lookup group join row map".split()
+DESCRIBING_WORDS = "type file path dir url name field label length size count policy prompt hint".split()
 # Parts of a path that suggest made-up values, and parts that suggest live ones.
 SAMPLE_PATH_WORDS = "test example sample fixture mock readme docs".split()
 LIVE_PATH_WORDS = "env config settings secret credential deploy prod".split()
@@ -32,22 +38,45 @@ DICTIONARY = """
     with write xxx your
 """.split()
 
+
+def _name_part(words: list[str]) -> str:
+    """A pattern for one of the words as the end of a part of a name. A short one has to be that whole part."""
+    hump = "(?<=[a-z])(?=[A-Z])"
+    long, short = ("|".join(word for word in words if (len(word) > 4) == is_long) for is_long in (True, False))
+    return rf"(?:(?i:{long})|(?:(?<!\pL)|{hump})(?i:{short}))[sS]?(?:(?!\pL)|{hump})"
+
+
+_CREDENTIAL = _name_part(CREDENTIAL_WORDS)
 _TOKEN_CHARACTER = "[A-Za-z0-9_+/-]"
-# A lead is the punctuation between a credential's name and its value. It is matched but not redacted.
-_LEAD = r"""(?::=|=>|[=:])[ \t]{0,8}["']?"""
-# A comma or semicolon ends a bare value, but not one in quotes. A private key is left to its own pattern.
-_VALUE = r"""(?!-----BEGIN )(?:(?<=")[^\s"]{6,}+(?=")|(?<=')[^\s']{6,}+(?=')|[^\s"',;]{6,}+)"""
-_KEY_LABEL = "[A-Z ]{0,16}PRIVATE KEY(?: BLOCK)?-----"
+# A reference, a template, a call or an attribute.
+_CODE = r"^(?:\$[{(]|\$[A-Z_]+$|\{|%\(|<.*>$|\[.*]$)|^[A-Za-z_][\w.]*+[(\[]|^[A-Za-z_]++(?:\.[A-Za-z_]++)++$"
+
+# A lead announces a value. It is matched along with it, but not redacted.
+_OPERATOR = r"""["']?[ \t]*+(?>:=|=>|=++|:)[ \t]*+"""
+_LINK = rf"(?>{_OPERATOR}|[ \t]++(?i:is|was):?[ \t]++)"
+_NAME = rf"(?=\w*?{_CREDENTIAL})\w++(?<!(?i:{'|'.join(DESCRIBING_WORDS)}))"
+# Looking for the link first spares nearly every word of a text the search for a name.
+_ASSIGNMENT = rf"""(?<!\w)(?=\w++{_OPERATOR}){_NAME}{_OPERATOR}["']?+"""
+_NAMING = rf"""(?<!\w)(?=\w++{_LINK}){_NAME}{_LINK}["']?+"""
+_SCHEME = r"(?i:basic|bearer|token)[ \t]++"
+_HEADER = rf"""(?<!\w)(?i:authorization){_OPERATOR}["']?{_SCHEME}"""
+_URL_USER = r"://[^\s:/@]*+:"
+_LEAD = f"{_NAMING}|{_HEADER}|{_URL_USER}"
+
+# A value in quotes runs to the closing one. A bare one ends at a blank, a comma or a semicolon, or with its sentence.
+_QUOTED = "|".join(rf"(?<={q})(?=(?:[^{q}\\]|\\.){{4}})(?:[^{q}\\\r\n]++|\\.)++(?={q})" for q in "\"'")
+_BARE = rf"""(?!\w++://|{_ASSIGNMENT})(?=[^\s"',;]{{4}})(?:[^\s"',;.]++|\.++(?=[^\s"',;]))++"""
+_KEY_LABEL = "[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
 _LINE_BREAK = r"(?:\s|\\[rn])++"
 # An encrypted key starts with headers. A key whose last line is missing reaches as far as its encoded lines do.
 _PRIVATE_KEY = (
-    rf"-----BEGIN {_KEY_LABEL}(?:{_LINE_BREAK}[A-Za-z-]{{1,16}}: [^\r\n\\]{{1,128}}+){{0,4}}+"
+    rf"-----BEGIN {_KEY_LABEL}(?:{_LINE_BREAK}[A-Za-z-]++: [^\r\n\\]++)*+"
     rf"(?:[A-Za-z0-9+/=\s\\]++-----END {_KEY_LABEL}|(?:{_LINE_BREAK}[A-Za-z0-9+/=]{{20,}}+)++)"
 )
 _CANDIDATE = "|".join(
     [
-        rf"""(?=[=:])(?<=(?i:{"|".join(CREDENTIAL_WORDS)})["']?[ \t]{{0,8}}){_LEAD}{_VALUE}""",
-        r"(?=:)(?<=://[^\s:/@]{1,64}):[^\s:/@]{4,}+(?=@)",
+        f"(?:{_NAMING}|{_HEADER})(?!-----BEGIN )(?:{_QUOTED}|{_BARE})",
+        rf"{_URL_USER}[^\s/@]++(?=@)",
         _PRIVATE_KEY,
         rf"(?<!{_TOKEN_CHARACTER})(?={_TOKEN_CHARACTER}{{20}})"
         rf"(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|(?={'|'.join(KEY_PREFIXES)}|[A-Za-z_+/-]*+\d){_TOKEN_CHARACTER}++={{0,2}})",
@@ -55,8 +84,9 @@ _CANDIDATE = "|".join(
 )
 
 
+@passing_scratch()
 def fit_secret_filter(
-    findings: DataFrame, max_findings: int = MAX_FINDINGS, n_trees: int = 25, max_depth: int = 8
+    findings: DataFrame, max_findings: int = MAX_FINDINGS, n_trees: int = 25, max_depth: int = 10
 ) -> Forest:
     """Fit the forest on up to ``max_findings`` distinct labelled findings, picked by their hash.
 
@@ -64,7 +94,7 @@ def fit_secret_filter(
     ``is_secret``. Findings without a value or label are left out, and none at all are refused.
     """
     labelled = findings.select("value", "before", "after", "path", "is_secret").dropna(subset=["value", "is_secret"])
-    sample = labelled.distinct().orderBy(F.xxhash64(*labelled.columns)).limit(max_findings)
+    sample = lowest_hashes(labelled.distinct(), max_findings, *labelled.columns)
     features = candidate_features(*(F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")))
     return fit_forest(sample.select(F.inline(F.array(features)), "is_secret"), "is_secret", n_trees, max_depth)
 
@@ -121,7 +151,11 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
         """Whether one of the words stands alone, or as a part of a name such as API_KEY or apiKey."""
         return text.rlike(rf"(?:(?<!\pL)|(?<=[a-z])(?=[A-Z]))(?i:{'|'.join(words)})s?(?!\p{{Ll}})")
 
-    before, after = F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS))
+    def announces(words: str) -> Column:
+        return before.rlike(rf"{words}\w*+(?i: is| was)?\W*$")
+
+    before = F.right(F.regexp_replace(before, r"[ \t]+", " "), F.lit(CONTEXT_CHARS))
+    after = F.left(after, F.lit(CONTEXT_CHARS))
     any_word = f"(?i){'|'.join(sorted(DICTIONARY, key=len, reverse=True))}"
     features = {
         "length": F.length(value),
@@ -132,10 +166,16 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
         "digits": share(matches("[0-9]")),
         "punctuation": share(matches("[^A-Za-z0-9]")),
         "dictionary_coverage": share(F.length(value) - F.length(F.regexp_replace(value, any_word, ""))),
-        "has_key_prefix": value.rlike(f"^(?:{'|'.join(KEY_PREFIXES)})"),
+        "capitals": share(matches("[A-Z]")),
+        "blanks": share(matches(" ")),
+        "is_code": value.rlike(_CODE),
+        "holds_credential": value.rlike(rf"(?<!\w)(?:{'|'.join(KEY_PREFIXES)})|{_ASSIGNMENT}\w|{_URL_USER}[^\s/@]++@"),
         "in_sample_path": mentions(path, SAMPLE_PATH_WORDS),
         "in_live_path": mentions(path, LIVE_PATH_WORDS),
-        "is_named_credential": before.rlike(rf"(?i:{'|'.join(CREDENTIAL_WORDS)})(?: is)?\W*$|://[^\s:/@]+:$"),
+        "is_named_credential": announces(_CREDENTIAL) | before.rlike(f"(?:{_SCHEME}|{_URL_USER})$"),
+        "is_named_password": announces(_name_part(PASSWORD_WORDS)) | before.rlike(f"{_URL_USER}$"),
+        "is_plain_key": before.rlike(rf"(?i)(?:{'|'.join(PLAIN_KEY_WORDS)})[ _-]?keys?(?: is| was)?\W*$"),
+        "is_spoken": before.rlike(r"(?i) (?:is|was) $"),
         "harmless_before": mentions(before, HARMLESS_WORDS),
         "harmless_after": mentions(after, HARMLESS_WORDS),
     }
@@ -147,7 +187,7 @@ def _parse(text: Column, matches: Column, path: Column) -> Column:
 
     def describe(gaps: Column, ends: Column) -> Column:
         def candidate(match: Column, i: Column) -> Column:
-            lead = F.regexp_extract(match, f"^{_LEAD}", 0)
+            lead = F.regexp_extract(match, f"^(?:{_LEAD})(?!=*$)", 0)
             value = F.substr(match, F.length(lead) + 1)
             around = F.array(value, F.concat(F.right(gaps[i], F.lit(CONTEXT_CHARS)), lead), gaps[i + 1])
             return F.struct(

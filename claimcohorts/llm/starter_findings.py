@@ -4,6 +4,7 @@ Every value is drawn at random from a fixed seed. None is, or ever was, a real c
 """
 
 import json
+from base64 import b64encode
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
@@ -12,18 +13,30 @@ from pyspark.sql import functions as F
 
 from claimcohorts.llm.secret_scan import DICTIONARY
 
-N_PER_KIND = 500
+N_PER_KIND = 400
 
 # What stands before and after a finding, and where its file lies.
-ASSIGNED = ("password=", "DB_PASSWORD: ", "passwd = '", 'token = "', '"apiKey": "', "export SECRET_KEY=")
-NAMED = (*ASSIGNED, "Authorization: Bearer ", "my password is ", "postgres://app:", "sample run with token=")
+PASSWORDS = ("password=", "DB_PASSWORD: ", "passwd = '", "SMTP_PASS=", "Pwd=", '"password2": "', "postgres://app:")
+QUOTED = ('password = "', "passphrase: '", '"db_pass": "')
+SPOKEN = ("my password is ", "the admin passphrase was ")
+KEYS = ('token = "', '"apiKey": "', "export SECRET_KEY=", "key: ", "sample run with token=", "SECRET_KEY_BASE=")
+HEADERS = ("Authorization: Basic ", '"authorization": "Basic ', "Authorization: Bearer ")
+ASSIGNED = (*PASSWORDS, *KEYS)
+NAMED = (*ASSIGNED, *SPOKEN, *HEADERS, "our API key is ")
+PROSE = (*SPOKEN, "the key is ", "her secret was ", "a token is ", "the pass is ")
+PLAIN_KEYS = ("sort key: ", "primary_key = ", "cacheKey: '", '"partition_key": "', "the foreign key is ")
 PLAIN = ("", "and then ", "as shown in ", "value: ", "return ", "(", "the result was ")
 HARMLESS = ("commit ", "sha256: ", "md5=", '"checksum": "', "ETag: ", "uuid = ", "at revision ", "digest ")
-AFTER = ("", '"', " and so on", "\n", ", which is", '",\n', " # do not share", " before the commit")
-AFTER_EXAMPLES = (" # example", " (a sample value)", '" // dummy')
+AFTER = ("", ".", " and so on", "\n", ", which is", ",\n", " # do not share", " before the commit")
+AFTER_EXAMPLES = (" # example", " (a sample value)", " // dummy")
 SAMPLE_PATHS = ("docs/setup.md", "tests/test_io.py", "examples/client.js")
 PATHS = ("", "web/page", "src/main.py", ".env", "config/prod.yml", "deploy/run.sh", *SAMPLE_PATHS)
 PLACEHOLDERS = ("changeme", "xxxxxxxxxxxxxxxx", "********", "<password>", "[SECRET]", "00000000", "undefined")
+# What people make passwords of, and what they say of passwords and keys in prose.
+FAVOURITES = "admin summer winter dragon horse monkey welcome tiger coffee london sunshine staple secret pass".split()
+KEYBOARD_ROWS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "1q2w3e4r5t", "1qaz2wsx3edc")
+REMARKS = "incorrect expired required stored that simple patience missing never hashed invalid well-known".split()
+MESSAGES = ("Enter your password", "must not be empty", "Forgot your password?", "The two entries do not match.")
 
 _COLUMNS = {"value": "string", "before": "string", "after": "string", "path": "string", "is_secret": "boolean"}
 _HEX, _MIXED = digits + "abcdef", ascii_letters + digits
@@ -36,13 +49,21 @@ def starter_findings(spark: SparkSession, n_per_kind: int = N_PER_KIND, seed: in
         (True, draw.provider_key, NAMED + PLAIN + PLAIN, AFTER, PATHS),
         (True, draw.random_token, NAMED, AFTER, PATHS),
         (True, draw.password, NAMED, AFTER, PATHS),
+        (True, draw.chosen_password, PASSWORDS + SPOKEN, AFTER, PATHS),
+        (True, draw.weak_password, PASSWORDS, AFTER, PATHS),
+        (True, draw.passphrase, QUOTED, AFTER, PATHS),
+        (True, draw.encoded_login, HEADERS, AFTER, PATHS),
+        (False, draw.remark, PROSE + KEYS, AFTER, PATHS),
+        (False, draw.message, QUOTED, AFTER, PATHS),
+        (False, draw.row_key, PLAIN_KEYS, AFTER, PATHS),
+        (False, draw.placeholder, PASSWORDS, AFTER, PATHS),
         (False, draw.random_token, HARMLESS, AFTER, PATHS),
         (False, draw.opaque_id, PLAIN + HARMLESS, AFTER, PATHS),
         (False, draw.identifier, NAMED + PLAIN, AFTER, PATHS),
         (False, draw.placeholder, NAMED, AFTER, PATHS),
         (False, draw.random_token, NAMED, AFTER_EXAMPLES, SAMPLE_PATHS),
     ]
-    rows = [(value(), *map(draw.choice, around), label) for label, value, *around in kinds for _ in range(n_per_kind)]
+    rows = [(value(), *draw.place(*around), label) for label, value, *around in kinds for _ in range(n_per_kind)]
     fields = ", ".join(f"{name}: {kind}" for name, kind in _COLUMNS.items())
     listed = json.dumps([dict(zip(_COLUMNS, row, strict=True)) for row in rows])
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(listed), f"array<struct<{fields}>>")))
@@ -52,6 +73,12 @@ class _Values(Random):
     def text(self, alphabet: str, *lengths: int) -> str:
         return "".join(self.choices(alphabet, k=self.choice(lengths)))
 
+    def place(self, *choices: tuple[str, ...]) -> tuple[str, str, str]:
+        """What stands before a value, what then has to close it and may follow, and a path."""
+        before, after, path = map(self.choice, choices)
+        closing = before[-1] if before.endswith(("'", '"')) else "@db.invalid" if "://" in before else ""
+        return before, closing + after, path
+
     def provider_key(self) -> str:
         shapes = [
             self.choice(["AKIA", "ASIA"]) + self.text(ascii_uppercase + digits, 16),
@@ -68,6 +95,37 @@ class _Values(Random):
     def password(self) -> str:
         return self.text(self.choice([_HEX, _MIXED, _MIXED + "!#%&"]), *range(8, 20))
 
+    def word(self) -> str:
+        syllables = (self.choice("bcdfghklmnprstvw") + self.choice("aeiou") for _ in range(self.randint(2, 4)))
+        return self.choice([self.choice(FAVOURITES), "".join(syllables)])
+
+    def chosen_password(self) -> str:
+        word = self.choice([str.capitalize, str.lower])(self.word() + self.choice(["", "", self.word()]))
+        spelled = word.translate(str.maketrans("aeos", "@30$")) if self.random() < 0.25 else word
+        number, mark = self.choice([str(self.randint(1960, 2030)), self.text(digits, 1, 2, 3)]), self.text("!@#_", 0, 1)
+        return spelled + self.choice([number + mark, mark + number])
+
+    def weak_password(self) -> str:
+        run = self.choice(KEYBOARD_ROWS)[: self.randint(5, 12)]
+        return self.choice([run, self.word() + self.word(), self.text(ascii_lowercase, 6, 8, 11)])
+
+    def passphrase(self) -> str:
+        words = [self.chosen_password(), self.text(digits, 1, 2), "my", *(self.word() for _ in range(3))]
+        return " ".join(self.sample(words, self.randint(3, 5)))
+
+    def encoded_login(self) -> str:
+        return b64encode(f"{self.word()}:{self.choice([self.word, self.chosen_password])()}".encode()).decode()
+
+    def remark(self) -> str:
+        return self.choice([self.choice(REMARKS), self.word()])
+
+    def message(self) -> str:
+        return self.choice([self.choice(MESSAGES), " ".join(self.sample(DICTIONARY, 3)).capitalize()])
+
+    def row_key(self) -> str:
+        day = f"{self.randint(1990, 2030)}-{self.randint(1, 12):02d}-{self.randint(1, 28):02d}"
+        return self.choice([day, f"{self.word()}_{self.text(digits, 2, 6)}", self.text(digits, 4, 9), self.opaque_id()])
+
     def opaque_id(self) -> str:
         uuid = "-".join(self.text(_HEX, length) for length in (8, 4, 4, 4, 12))
         numbered_word = self.text(ascii_lowercase, 6, 12, 20) + self.text(digits, 1, 4, 16)
@@ -80,4 +138,6 @@ class _Values(Random):
     def placeholder(self) -> str:
         name = "_".join(self.sample(DICTIONARY, 2))
         references = [f"your_{name}_here", f"${{{name.upper()}}}", f"{self.choice(DICTIONARY)}.{name}()"]
-        return self.choice([self.choice(PLACEHOLDERS), *references, self.text(ascii_lowercase, 6, 8, 11)])
+        code = self.choice([f"self.{name}", f"read_{self.word()}(", f"{{{{{self.word()}}}}}", f"${name.upper()}", name])
+        word = self.choice([str.lower, str.capitalize])(self.choice(DICTIONARY))
+        return self.choice([self.choice(PLACEHOLDERS), self.choice(references), code, word])
