@@ -22,9 +22,11 @@ from claimcohorts.llm.tokenizing import tokenizer_file
 from claimcohorts.llm.toxicity import fit_severity_model, grade_toxicity
 from claimcohorts.session import session_builder
 from claimcohorts.sources.filesystem import FileSystem
-from claimcohorts.sources.scratch import materialize, passing_scratch
+from claimcohorts.sources.scratch import materialize_result, passing_scratch
 from claimcohorts.sources.store import Table
 
+type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 _OWN = "own_"
 
 
@@ -50,11 +52,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and ``n_chars`` set anew where the text changed."""
+    """Keep every document, with its secrets masked. A ``source`` serves as a hint, and an ``n_chars`` is kept true."""
     forest = fit_secret_filter(labelled_findings(spark, sf_dir))
-    scanned = scan_for_secrets(_set_aside(docs), forest, path=f"{_OWN}source")
-    n_chars = F.when(F.col("n_secrets") > 0, F.length("redacted")).otherwise(F.col(f"{_OWN}n_chars"))
-    return _restored(scanned.withColumns({f"{_OWN}text": F.col("redacted"), f"{_OWN}n_chars": n_chars}))
+    scanned = scan_for_secrets(_set_aside(docs), forest, path=f"{_OWN}source" if "source" in docs.columns else None)
+    changes = {f"{_OWN}text": F.col("redacted")}
+    if "n_chars" in docs.columns:
+        changes[f"{_OWN}n_chars"] = F.expr(f"if(n_secrets > 0, length(redacted), {_OWN}n_chars)")
+    return _restored(scanned.withColumns(changes))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +66,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_pieces(tokenize_into_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT_ID))
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("toxicity", drop_toxic),
     ("near_duplicates", keep_one_per_group),
     ("decontamination", drop_contaminated),
@@ -72,11 +76,18 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to shared storage and read again."""
-    rows = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir), name)
-    return rows
+    """Apply all stages to ``documents``. Each result is written as Parquet to shared storage and read again.
+
+    Once a stage is stored, its input and its working tables are removed.
+    """
+
+    def through(stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return materialize_result(lambda: stage(spark, through(earlier), sf_dir), name)
+
+    return through(STAGES)
 
 
 def store_sequences(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
