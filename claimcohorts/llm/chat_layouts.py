@@ -2,13 +2,14 @@
 
 A record's nested field paths, such as ``messages[].role``, are hashed into a fingerprint, which
 selects the declared `Layout` that says where the turns are. Paths that no layout reads are left out
-of the hash, so ids and other metadata may come and go.
+of the hash, so ids and other metadata may come and go, and so are those that a layout says it ignores.
 """
 
 import hashlib
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,9 @@ from claimcohorts.sources.scratch import materialize
 PART_BYTES = 1024**2
 # What a turn weighs besides its role and text, so that empty turns fill a part too.
 TURN_BYTES = 32
+# The longest text within JSON that Spark's variant parser takes, and the size of the largest variant.
+MAX_PARSED_CHARS = 20_000_000
+MAX_VARIANT_BYTES = 128 * 1024**2
 
 # Other names under which datasets list the canonical roles.
 ROLE_NAMES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -49,6 +53,7 @@ class Said:
 class Listed:
     """One turn for each element of the array at ``path``, from its fields ``role`` and ``text``.
 
+    Roles that ``role_names`` lists are renamed; others stay as they are.
     With ``block_text``, a text may also be an array of blocks. Their fields of that name are joined
     by line breaks, and blocks without one, such as images, are left out.
     """
@@ -56,13 +61,13 @@ class Listed:
     path: str
     role: str
     text: str
-    role_names: Mapping[str, str] | None = None
+    role_names: Mapping[str, str] = field(default_factory=ROLE_NAMES.copy)
     block_text: str | None = None
 
     @property
     def paths(self) -> tuple[str, ...]:
         in_blocks = [f"{self.text}[].{self.block_text}"] if self.block_text else []
-        return tuple(f"{self.path}[].{field}" for field in (self.role, self.text, *in_blocks))
+        return tuple(f"{self.path}[].{name}" for name in (self.role, self.text, *in_blocks))
 
     def turns(self, record: Column) -> Column:
         def turn(message: Column) -> Column:
@@ -81,11 +86,15 @@ class Listed:
 
 @dataclass(frozen=True)
 class Layout:
-    """Records that have all paths of ``parts``, except perhaps some that they ``may_lack``."""
+    """Records that have all paths of ``parts``, except perhaps some that they ``may_lack``.
+
+    A path that another layout reads rules this one out, unless it is among those that it ``ignores``.
+    """
 
     name: str
     parts: tuple[Said | Listed, ...]
     may_lack: tuple[str, ...] = ()
+    ignores: frozenset[str] = frozenset()
 
     @property
     def paths(self) -> set[str]:
@@ -103,21 +112,29 @@ def _exchange(name: str, asked: tuple[str, ...], answered: str) -> Layout:
     return Layout(name, (_SYSTEM, Said("user", asked), Said("assistant", (answered,))), ("system", *asked[1:]))
 
 
-LAYOUTS = (
-    Layout("messages", (_SYSTEM, Listed("messages", "role", "content")), may_lack=("system",)),
-    Layout(
-        "message_blocks",
-        (_SYSTEM, Listed("messages", "role", "content", block_text="text")),
-        may_lack=("system", "messages[].content"),
-    ),
-    Layout("speakers", (_SYSTEM, Listed("conversations", "from", "value", ROLE_NAMES)), may_lack=("system",)),
-    Layout("nested_dialog", (Listed("dialog.turns", "author.role", "body.text", ROLE_NAMES),)),
+_EXCHANGES = (
     _exchange("instruction_output", ("instruction", "input"), "output"),
-    _exchange("instruction_response", ("instruction", "context"), "response"),
-    _exchange("prompt_completion", ("prompt",), "completion"),
-    _exchange("prompt_response", ("prompt",), "response"),
+    _exchange("instruction_response", ("instruction", "context", "input"), "response"),
+    _exchange("prompt_completion", ("prompt", "context", "input"), "completion"),
+    _exchange("prompt_response", ("prompt", "context", "input"), "response"),
     _exchange("question_answer", ("question", "context"), "answer"),
 )
+# Datasets that list all turns often repeat the first or last in a field of its own.
+_REPEATED = frozenset(path for layout in _EXCHANGES for path in layout.paths) - {"system"}
+
+
+def _listing(name: str, turns: Listed, *may_lack: str) -> Layout:
+    return Layout(name, (_SYSTEM, turns), ("system", *may_lack), ignores=_REPEATED)
+
+
+LAYOUTS = (
+    _listing("canonical", Listed("turns", "role", "text", role_names={})),
+    _listing("messages", Listed("messages", "role", "content")),
+    _listing("message_blocks", Listed("messages", "role", "content", block_text="text"), "messages[].content"),
+    _listing("speakers", Listed("conversations", "from", "value")),
+    _listing("nested_dialog", Listed("dialog.turns", "author.role", "body.text")),
+    *_EXCHANGES,
+)
 
 
 def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -125,21 +142,32 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequenc
 
     ``column`` holds JSON text, variants, or structs or maps as read from Parquet; a null field counts
     as present. A record that is null, is not an object or fits no layout stays, with null for
-    ``layout`` and ``turns``; its ``field_paths`` show what a new layout would have to declare. So does
-    JSON with a text beyond the 20 million characters that Spark parses. The other forms may be as
-    large as a variant, 128 MB. Null texts and roles become empty. Every row, repeated or not, gets
-    its own result, and no rows give no rows.
+    ``layout`` and ``turns``; its ``field_paths`` show what a new layout would have to declare. A record
+    may be as large as a variant, 128 MB; a larger one fails the job. Null texts and roles become empty.
+    Every row, repeated or not, gets its own result, and no rows give no rows.
     """
-    names = {fingerprint: layout.name for layout in layouts for fingerprint in layout.fingerprints()}
-    if len(names) < sum(2 ** len(layout.may_lack) for layout in layouts):
+    fingerprints = {fingerprint for layout in layouts for fingerprint in layout.fingerprints()}
+    if len(fingerprints) < sum(2 ** len(layout.may_lack) for layout in layouts):
         raise ValueError("two layouts accept the same field paths")
     declared = sorted(set().union(*(layout.paths for layout in layouts)))
     depth = max(len(re.findall(r"\.|\[]", path)) + 1 for path in declared)
 
+    def matched(paths: Column, ignored: frozenset[str]) -> Column:
+        heeded = F.lit([path for path in declared if path not in ignored])
+        digest = F.sha2(F.array_join(F.array_intersect(heeded, paths), "\n"), 256)
+        return let(digest, lambda known: F.struct(known.alias("fingerprint"), selected(known, ignored).alias("layout")))
+
+    def selected(digest: Column, ignored: frozenset[str]) -> Column:
+        eligible = [layout for layout in layouts if ignored <= layout.ignores]
+        return F.coalesce(*(F.when(digest.isin(*layout.fingerprints()), layout.name) for layout in eligible))
+
     def identify(paths: Column) -> Column:
-        digest = F.sha2(F.array_join(F.array_intersect(F.lit(declared), paths), "\n"), 256)
-        layout = _look_up(names, digest)
-        return F.struct(paths.alias("field_paths"), digest.alias("fingerprint"), layout.alias("layout"))
+        def or_else(found: Column, ignored: frozenset[str]) -> Column:
+            return let(found, lambda known: F.when(known["layout"].isNull(), matched(paths, ignored)).otherwise(known))
+
+        lenient = sorted({layout.ignores for layout in layouts if layout.ignores}, key=sorted)
+        found = reduce(or_else, lenient, matched(paths, frozenset()))
+        return let(found, lambda known: known.withField("field_paths", paths))
 
     def convert(record: Column, identity: Column) -> Column:
         chosen = [
@@ -195,7 +223,16 @@ def _as_variant(records: DataFrame, column: str) -> Column:
     kind = records.select(column).schema[0].dataType
     if isinstance(kind, VariantType):
         return F.col(column)
-    return F.to_variant_object(column) if isinstance(kind, StructType | MapType) else F.try_parse_json(column)
+    if isinstance(kind, StructType | MapType):
+        return F.to_variant_object(column)
+    # The parser for variants takes a very long text for a fault. The one for maps can be told not to.
+    size, fields = F.octet_length(column), F.from_json(column, "map<string, variant>", {"maxStringLen": 2**31 - 1})
+    refusal = F.raise_error(F.format_string("a record of %d bytes is too large; split it between turns", size))
+    return (
+        F.when(size > MAX_VARIANT_BYTES, refusal)
+        .when(size > MAX_PARSED_CHARS, F.to_variant_object(fields))
+        .otherwise(F.try_parse_json(column))
+    )
 
 
 def _paths_below(value: Column, depth: int) -> Column:
@@ -205,7 +242,7 @@ def _paths_below(value: Column, depth: int) -> Column:
         return here
     fields = F.transform(
         F.map_entries(value.try_cast("map<string, variant>")),
-        lambda field: F.struct(F.concat(F.lit("."), field["key"]).alias("step"), field["value"].alias("value")),
+        lambda entry: F.struct(F.concat(F.lit("."), entry["key"]).alias("step"), entry["value"].alias("value")),
     )
     elements = F.transform(
         value.try_cast("array<variant>"), lambda element: F.struct(F.lit("[]").alias("step"), element.alias("value"))

@@ -33,6 +33,7 @@ MAX_NORM = 2**31
 # How many of the most promising rows are scored first, per row wanted, to learn what score is needed.
 FIRST_LOOK = 16
 
+_MATCH = ["row_no", "anchor_id", "band", "vec_id", "score"]
 _ANY_SCORE = f"array(named_struct('low', -{MAX_NORM**2}L, 'high', {MAX_NORM**2}L))"
 
 
@@ -47,7 +48,7 @@ class VectorIndex:
 def index_vectors(
     embeddings: DataFrame, scale: int = 256, bits_per_dimension: int = BITS_PER_DIMENSION, seed: int = 0
 ) -> VectorIndex:
-    """Encode the ``embedding`` of each ``vec_id`` and ``label``, after turning each component into ``floor(scale * x)``.
+    """Encode the ``embedding`` of each ``vec_id`` and ``label``, with each component as ``floor(scale * x)``.
 
     A row with a null id, label or vector, or with a null or non-finite component, takes no part. Short
     vectors, empty ones included, are filled up with zeros. Every other row counts by itself, repeated or
@@ -95,8 +96,8 @@ def mine_hard_negatives(
     best = partial(_best_in_bands, index, n_shards, anchors.count() * ROWS_PER_ANCHOR // shard_rows + 1)
 
     nearest = best(anchors.withColumn("bands", F.expr(_ANY_SCORE)), same_label=True, k=n_positives)
-    named = nearest.selectExpr("row_no", "anchor_id", "rank AS band", "vec_id AS positive_id", "score AS positive_score")
-    positives = materialize(named, "positives")
+    names = {"rank": "band", "vec_id": "positive_id", "score": "positive_score"}
+    positives = materialize(nearest.drop("band").withColumnsRenamed(names), "positives")
 
     low, high = (F.col("positive_score").cast("decimal(20)") * percent / 100 for percent in percent_of_positive)
     band = F.struct(F.ceil(low).cast("bigint").alias("low"), F.floor(high).cast("bigint").alias("high"))
@@ -152,10 +153,8 @@ def _best_in_bands(
 
     shards = tiled(index.rows, "shard", n_shards, "block", n_blocks).groupBy("shard", "block")
     blocks = tiled(anchors, "block", n_blocks, "shard", n_shards).groupBy("shard", "block")
-    match = partial(_match_tile, index.rotation, same_label, k)
-    found = shards.cogroup(blocks).applyInArrow(
-        lambda shard, block: match(shard, block), "row_no bigint, anchor_id bigint, band bigint, vec_id bigint, score bigint"
-    )
+    match, schema = partial(_match_tile, index.rotation, same_label, k), ", ".join(f"{name} bigint" for name in _MATCH)
+    found = shards.cogroup(blocks).applyInArrow(lambda shard, block: match(shard, block), schema)
     return first_per_group(found, ["row_no", "band"], [F.desc("score"), F.asc("vec_id")], k)
 
 
@@ -163,7 +162,7 @@ def _match_tile(rotation: Rotation, same_label: bool, k: int, shard: pa.Table, b
     shard = shard.sort_by("vec_id")
     codes, ids, labels = Codes(shard, rotation), shard["vec_id"].to_numpy(), shard["label"].unique()
     row_labels, anchor_labels = (pc.index_in(side["label"], labels).fill_null(-1).to_numpy() for side in (shard, block))
-    vectors, anchors = (_as_matrix(side["vector"].combine_chunks(), rotation).astype(np.int64) for side in (shard, block))
+    vectors, anchors = (_as_matrix(side["vector"], rotation).astype(np.int64) for side in (shard, block))
 
     found = [np.zeros((5, 0), np.int64)]
     described = block.select(["row_no", "vec_id", "bands"]).to_pylist()
@@ -172,7 +171,7 @@ def _match_tile(rotation: Rotation, same_label: bool, k: int, shard: pa.Table, b
         bands = [(band["low"], band["high"]) for band in about["bands"]]
         for band, (best, scores) in enumerate(match_anchor(codes, vectors, rows, anchor, bands, k).best, start=1):
             found.append(np.stack(np.broadcast_arrays(about["row_no"], about["vec_id"], band, ids[best], scores)))
-    return pa.table(list(np.hstack(found)), ["row_no", "anchor_id", "band", "vec_id", "score"])
+    return pa.table(list(np.hstack(found)), _MATCH)
 
 
 def _encode_partition(rotation: Rotation, scale: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,9 +180,11 @@ def _encode_partition(rotation: Rotation, scale: int, batches: Iterator[pa.Recor
         vectors = np.floor(scale * _as_matrix(part["embedding"], rotation))
         if len(too_large := np.flatnonzero(np.linalg.norm(vectors.clip(-MAX_NORM, MAX_NORM), axis=1) >= MAX_NORM)):
             raise OverflowError(f"scores of vector {part['vec_id'][too_large[0]]} exceed 64 bits; lower the scale")
-        listed = pa.ListArray.from_arrays(np.arange(len(part) + 1) * rotation.n_dimensions, vectors.astype(np.int32).ravel())
-        yield pa.record_batch({"vec_id": part["vec_id"], "label": part["label"], "vector": listed, **encode(vectors, rotation)})
+        edges = np.arange(len(part) + 1) * rotation.n_dimensions
+        listed = pa.ListArray.from_arrays(edges, vectors.astype(np.int32).ravel())
+        columns = {"vec_id": part["vec_id"], "label": part["label"], "vector": listed}
+        yield pa.record_batch(columns | encode(vectors, rotation))
 
 
-def _as_matrix(lists: pa.Array, rotation: Rotation) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(-1, rotation.n_dimensions)
+def _as_matrix(lists: pa.Array | pa.ChunkedArray, rotation: Rotation) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(-1, rotation.n_dimensions)

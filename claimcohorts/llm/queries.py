@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcohorts.llm import packing, resampling
+from claimcohorts.llm.chat_audit import digest_chats
+from claimcohorts.llm.chat_layouts import canonical_turns
+from claimcohorts.llm.chat_template import format_chats
 from claimcohorts.llm.decontamination import find_contamination
 from claimcohorts.llm.hard_negatives import index_vectors, mine_hard_negatives
 from claimcohorts.llm.labels import labelled_sample
@@ -43,9 +46,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def labelled_findings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What the secret filter learns from: the folder's ``findings``, or without that table the starter findings."""
-    has_own = FileSystem(spark, source_dir).exists(f"{source_dir}/findings.parquet")
-    return read_table(spark, source_dir, "findings") if has_own else starter_findings(spark)
+    """What the secret filter learns from: the folder's ``findings``, or the starter findings if none is labelled."""
+    if FileSystem(spark, source_dir).exists(f"{source_dir}/findings.parquet"):
+        own = read_table(spark, source_dir, "findings").dropna(subset=["value", "is_secret"])
+        if not own.isEmpty():
+            return own
+    return starter_findings(spark)
 
 
 def stated_in_sql(query: str) -> str:
@@ -66,12 +72,14 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def toxicity_severity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per document, the expected severity from 0 (harmless) to 2 (severe), and whether it is toxic."""
+    """Per document, the expected severity from 0 (harmless) to 2 (severe), that of its worst passage, and a verdict."""
     docs, labels = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
     graded = grade_toxicity(docs, fit_severity_model(docs, labels, "toxic", split_highest=N_TOXIC_GRADES))
-    return graded.select("doc_id", "toxicity_score", "grade_probabilities", "expected_severity", "toxic")
+    measures = ("toxicity_score", "grade_probabilities", "expected_severity", "passage_severity")
+    return graded.select("doc_id", *measures, "toxic")
 
 
+@tidy
 def quality_resampling(spark: SparkSession, source_dir: str, max_examples: int = MAX_TARGET_DOCUMENTS) -> DataFrame:
     """Per document, its weight towards the documents labelled good, and whether it is drawn.
 
@@ -84,6 +92,11 @@ def quality_resampling(spark: SparkSession, source_dir: str, max_examples: int =
     return resampling.resample(docs, resampling.fit_log_ratios(docs, target), k=round(good_share * docs.count()))
 
 
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format each ``record`` from whichever layout it comes in, and digest per conversation what can be read back."""
+    return digest_chats(format_chats(canonical_turns(records)))
+
+
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, how much of it an earlier document already holds, and a digest of the rest."""
     return remove_repeated_passages(read_table(spark, source_dir, "documents").select("doc_id", "text")).select(
@@ -131,7 +144,7 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fingerprint_likeness(revisions: DataFrame) -> DataFrame:
-    """Per document, how like its ``text`` is to its ``edited_text`` and, for contrast, to an unrelated ``next_text``."""
+    """Per document, how like its ``text`` is to its ``edited_text`` and, for contrast, to its ``next_text``."""
     names = {"text": "fingerprint", "edited_text": "edited_fingerprint", "next_text": "next_fingerprint"}
     described = revisions.select(
         "doc_id",

@@ -134,8 +134,8 @@ def open_lists(rows: pa.Table, scoring: Scoring) -> tuple[pa.Array, pa.Table, li
     sizes = pc.list_value_length(rows["docs"]).to_numpy()
     weights = np.repeat(rows["weight"].to_numpy(), sizes)
     impacts, edges = scoring.impacts(weights, counts, docs, whole["counts"][0].values.to_numpy()), offsets_of(sizes)
-    spans = map(slice, edges[:-1], edges[1:])
-    return whole["doc_ids"][0].values, rows, [PostingList(docs[at], impacts[at], int(impacts[at].max())) for at in spans]
+    lists = [PostingList(docs[at], impacts[at], int(impacts[at].max())) for at in map(slice, edges[:-1], edges[1:])]
+    return whole["doc_ids"][0].values, rows, lists
 
 
 class _Slice(NamedTuple):
@@ -173,17 +173,18 @@ def _invert(shard: int, slices: list[_Slice]) -> pa.RecordBatch:
     """A shard's postings. Its documents are numbered in the order of their ids, which is how ties are broken."""
     doc_ids = pa.concat_arrays([part.doc_ids for part in slices])
     by_id = pc.array_sort_indices(doc_ids, null_placement="at_start").to_numpy()
-    vocabularies = [pa.array([WHOLE_SHARD], pa.large_binary()), *(part.vocabulary for part in slices)]
-    merged = pa.concat_arrays(vocabularies).dictionary_encode()
-    docs_before, terms_before = offsets_of([len(part.doc_ids) for part in slices]), offsets_of([*map(len, vocabularies)])
-
+    docs_before = offsets_of([len(part.doc_ids) for part in slices])
     docs = np.argsort(by_id)[np.concatenate([part.docs + docs_before[n] for n, part in enumerate(slices)])]
-    terms = merged.indices.to_numpy()[np.concatenate([part.terms + terms_before[n + 1] for n, part in enumerate(slices)])]
-    counts = np.concatenate([part.counts for part in slices])
-    order, lengths = np.argsort(terms.astype(np.int64) << 32 | docs), np.bincount(docs, counts).astype(np.int32)
 
-    sizes = np.append(len(doc_ids), np.bincount(terms)[1:])
-    docs, counts, edges = np.append(np.arange(len(doc_ids)), docs[order]), np.append(lengths, counts[order]), offsets_of(sizes)
+    vocabularies = [part.vocabulary for part in slices]
+    merged = pa.concat_arrays([pa.array([WHOLE_SHARD], pa.large_binary()), *vocabularies]).dictionary_encode()
+    terms_before = 1 + offsets_of([len(vocabulary) for vocabulary in vocabularies])
+    terms = merged.indices.to_numpy()[np.concatenate([part.terms + terms_before[n] for n, part in enumerate(slices)])]
+
+    counts, order = np.concatenate([part.counts for part in slices]), np.argsort(terms.astype(np.int64) << 32 | docs)
+    sizes, lengths = np.append(len(doc_ids), np.bincount(terms)[1:]), np.bincount(docs, counts).astype(np.int32)
+    docs, counts = np.append(np.arange(len(doc_ids)), docs[order]), np.append(lengths, counts[order])
+    edges = offsets_of(sizes)
     columns = {
         "shard": np.full(len(sizes), shard),
         "term": merged.dictionary.cast(pa.binary()),

@@ -66,8 +66,8 @@ def fingerprint_weights(rows: DataFrame, weights: str, n_samples: int = N_SAMPLE
     def per_row(entries: pa.Array) -> pa.Array:
         terms, values = entries.flatten().flatten()
         owners = np.repeat(np.arange(len(entries)), entries.value_lengths().fill_null(0))
-        members = np.arange(len(owners))
-        return _as_binary(draw_samples(_hashes(terms, seed), values.to_numpy(), members, owners, len(entries), n_samples))
+        hashes, members = _hashes(terms, seed), np.arange(len(owners))
+        return _as_binary(draw_samples(hashes, values.to_numpy(), members, owners, len(entries), n_samples))
 
     entries = F.map_entries(weights).cast("array<struct<term: string, weight: double>>")
     usable = F.filter(entries, lambda entry: (entry["weight"] > 0) & (entry["weight"] < float("inf")))

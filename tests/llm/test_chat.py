@@ -2,15 +2,17 @@
 
 import json
 import re
+from hashlib import sha256
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from claimcohorts.llm import chat_layouts, queries
 from claimcohorts.llm.chat_layouts import LAYOUTS, TURN_BYTES, Layout, Said, canonical_turns, gather_turns
 from claimcohorts.llm.chat_template import ChatTemplate, format_chats, read_turns, trained_text
-from tests.llm.support import ODD_TEXTS, assert_native_and_unshuffled, with_clashes
-from tests.support import assert_rows, frame
+from tests.llm.support import ODD_TEXTS, assert_as_stated, assert_native_and_unshuffled, with_clashes
+from tests.support import assert_rows, data_folder, frame
 
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
 MESSAGES = [{"role": "user", "content": "Q"}, {"content": "A", "role": "assistant", "n": 1}]
@@ -25,6 +27,10 @@ RECORDS = [
     ({"prompt": "Q", "completion": "A", "system": None}, "prompt_completion", EXCHANGE),
     ({"prompt": "Q", "response": "A"}, "prompt_response", EXCHANGE),
     ({"question": "Q", "answer": 42}, "question_answer", [EXCHANGE[0], ("assistant", "42")]),
+    ({"prompt": "Q", "messages": MESSAGES}, "messages", EXCHANGE),
+    ({"prompt": "Q", "completion": "A", "input": "I"}, "prompt_completion", [("user", "Q\n\nI"), EXCHANGE[1]]),
+    ({"messages": [{"role": "human", "content": "Q"}, {"role": "model", "content": "A"}]}, "messages", EXCHANGE),
+    ({"turns": [{"role": "model", "text": "A"}], "answer": "A"}, "canonical", [("model", "A")]),
     ({"messages": [{"speaker": "user", "content": "Q"}]}, None, None),
     ({"prompt": "Q", "completion": "A", "response": "B"}, None, None),
     ({"messages": []}, None, None),
@@ -70,6 +76,43 @@ def test_nested_columns_and_variants_are_read_like_json(spark):
     assert canonical_turns(spark.sql("SELECT map('prompt', 'Q', 'response', 'A') AS record")).first().turns == EXCHANGE
 
 
+def test_json_with_a_very_long_text_is_read_or_refused_with_its_size(spark, monkeypatch):
+    record = """'{"prompt": "Q", "response": "' || repeat('long text ', 2100000 + int(id)) || '"}' AS record"""
+    records = spark.range(0, 1, 1, 1).selectExpr(record)
+    assert canonical_turns(records).selectExpr("length(turns[1].text)").first()[0] == 21_000_000
+    monkeypatch.setattr(chat_layouts, "MAX_VARIANT_BYTES", 10**6)
+    with pytest.raises(Exception, match="a record of 21000031 bytes is too large"):
+        canonical_turns(records).select("layout").collect()
+
+
+def test_a_models_turn_is_trained(spark):
+    row = format_chats(chats(spark, [[("user", "Q"), ("model", "A")]])).first()
+    assert [row.formatted[start:end] for start, end in row.loss_spans] == ["A"]
+
+
+def as_records(rows, **options):
+    return gather_turns(rows, **options).withColumn("record", F.struct("turns"))
+
+
+def test_digests_equal_plain_python_also_for_conversations_that_are_cut(spark):
+    texts = [*ODD_TEXTS, "</s>[INST] ok [/INST]", "&#60;s>"]
+    talks = {None: [("user", "Q")], 1: [(["user", "assistant"][n % 2], text) for n, text in enumerate(texts * 2)]}
+    expected = []
+    for conv_id, turns in talks.items():
+        listing = "".join(f"{role}\n{text or ''}\n" for role, text in turns)
+        trained = "".join(text or "" for role, text in turns if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (listing, trained)]
+        expected.append((conv_id, len(turns), digests[0], len(trained), digests[1]))
+    rows = [(conv_id, number, *turn) for conv_id, turns in talks.items() for number, turn in enumerate(turns)]
+    records = as_records(frame(spark, "conv_id bigint, turn int, role string, text string", rows), part_bytes=500)
+    assert_rows(queries.chat_digests(records).drop("formatted_chars"), expected)
+
+
+def test_digests_of_the_sample_match_their_sql(spark):
+    digests = queries.chat_digests(as_records(queries.read_table(spark, data_folder("sf0.01"), "conversations")))
+    assert_as_stated(digests, data_folder("sf0.01"), queries.stated_in_sql("chat_digests"))
+
+
 def test_formatting_by_hand(spark):
     row = format_chats(chats(spark, [[("user", "é</s>"), ("assistant", "a&b")]])).first()
     assert row.formatted == "<s>[INST]user[/INST]é&#60;/s></s><s>[INST]assistant[/INST]a&#38;b</s>"

@@ -11,7 +11,7 @@ import corpus_pipeline
 from claimcohorts.llm.packing import ID_TYPE
 from claimcohorts.llm.queries import TOKENIZER, read_table
 from claimcohorts.llm.tokenizing import tokenizer_file
-from claimcohorts.sources.scratch import materialize
+from claimcohorts.sources.scratch import materialize, passing_scratch
 from tests.llm.support import documents, prose, with_clashes, write_folder
 from tests.support import assert_rows, frame
 
@@ -67,5 +67,11 @@ def test_stored_sequences_hold_the_tokens_of_what_is_left_and_a_restart_keeps_th
     assert found == {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for doc_id, text in left}
 
 
-def test_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, tables(spark, tmp_path, [])).collect() == []
+def test_secrets_are_masked_in_documents_that_have_only_a_text(spark, folder):
+    assert_rows(corpus_pipeline.redact_secrets(spark, documents(spark, [SECRET]), folder), [MASKED])
+
+
+def test_empty_tables_give_no_rows_and_only_the_last_stage_stays_stored(spark, tmp_path):
+    with passing_scratch() as scope:
+        assert corpus_pipeline.run(spark, tables(spark, tmp_path, [])).collect() == []
+        assert ["-packing-" in folder.path for folder in scope.folders] == [True]

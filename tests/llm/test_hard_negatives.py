@@ -1,4 +1,5 @@
 import math
+from operator import mul
 from random import Random
 
 import numpy as np
@@ -16,6 +17,7 @@ from tests.llm.support import assert_as_stated, physical_plan, with_clashes
 from tests.support import assert_rows, data_folder
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, label string"
+COMPONENTS = st.integers(-3, 3) | st.integers(-(10**8), 10**8)
 
 
 def plain_triples(rows: list[tuple], anchor_every: int, n_positives: int, n_negatives: int) -> list[tuple]:
@@ -26,7 +28,7 @@ def plain_triples(rows: list[tuple], anchor_every: int, n_positives: int, n_nega
     ]
     triples = []
     for anchor_id, anchor, own in (row for row in usable if row[0] % anchor_every == 0):
-        scored = [(sum(map(math.prod, zip(anchor, v, strict=False))), n, label) for n, v, label in usable if n != anchor_id]
+        scored = [(sum(map(mul, anchor, vector)), n, label) for n, vector, label in usable if n != anchor_id]
         scored.sort(key=lambda entry: (-entry[0], entry[1]))
         for best, positive_id, _ in [entry for entry in scored if entry[2] == own][:n_positives]:
             hard = [(n, score) for score, n, label in scored if label != own and 30 * best <= 100 * score <= 90 * best]
@@ -47,10 +49,7 @@ def test_a_rotation_keeps_inner_products_and_can_be_undone():
 
 
 @settings(deadline=None)
-@given(
-    arrays(np.int64, st.tuples(st.integers(1, 6), st.integers(1, 70)), elements=st.integers(-3, 3) | st.integers(-(10**8), 10**8)),
-    st.sampled_from([1, 4]),
-)
+@given(arrays(np.int64, st.tuples(st.integers(1, 6), st.integers(1, 70)), elements=COMPONENTS), st.sampled_from([1, 4]))
 def test_every_interval_holds_the_exact_score(vectors, bits_per_dimension):
     codes = codes_of(vectors, bits_per_dimension)
     for query in vectors:
@@ -65,7 +64,8 @@ def test_intervals_spare_most_rows_of_a_clustered_collection_and_lose_none():
     scores, rows = vectors @ vectors[0], np.arange(1, 5000)
     low, high = scores[1:].max() * 3 // 10, scores[1:].max() * 9 // 10
     ((best, _),), n_scored = match_anchor(codes_of(vectors, 4), vectors, rows, vectors[0], [(low, high)], k=10)
-    assert best.tolist() == sorted((row for row in rows if low <= scores[row] <= high), key=lambda row: -scores[row])[:10]
+    within = [row for row in rows if low <= scores[row] <= high]
+    assert best.tolist() == sorted(within, key=lambda row: -scores[row])[:10]
     assert n_scored < len(rows) / 10
 
 
