@@ -28,6 +28,7 @@ from claimcohorts.sources.scratch import scratch_folder
 
 SHARD_BYTES = 2 * 1024**2
 BLOCK_BYTES = 4 * 1024**2
+PAIR_SLOTS = 2**22
 
 _END, _SEPARATOR, _FIRST_WORD = range(3)
 _MATCHES = f"n_words bigint, word_spans {SPANS}, byte_spans {SPANS}, item_ids array<string>"
@@ -99,15 +100,17 @@ def _ship_block(spark: SparkSession, items: Sequence[tuple[str | None, bytes]])
     return name
 
 
-def _search_block(index: FMIndex, vocabulary: pa.Array, block: pa.RecordBatch, window: int) -> _Sighted:
+def _search_block(
+    index: FMIndex, vocabulary: pa.Array, has_pair: np.ndarray, block: pa.RecordBatch, window: int
+) -> _Sighted:
     words, firsts = block["words"].values, block["words"].offsets.to_numpy()
     as_symbols = pc.add(pc.index_in(words.dictionary, vocabulary), _FIRST_WORD).fill_null(-1).to_numpy()
     symbols = as_symbols[words.indices.to_numpy()]
-    # No phrase occurs that has a word which the shard lacks, so only the stretches between such words are searched.
+    # No phrase occurs that has a word or a pair of words which the shard lacks. Only what lies between is searched.
     is_known, opens_item = symbols >= 0, np.zeros(len(symbols) + 1, bool)
     opens_item[firsts] = True
-    opens = np.flatnonzero(is_known & (opens_item[:-1] | ~np.roll(is_known, 1)))
-    closes = np.flatnonzero(is_known & (opens_item[1:] | ~np.roll(is_known, -1))) + 1
+    goes_on = is_known & np.roll(is_known, 1) & has_pair[_pair_slots(symbols)] & ~opens_item[:-1]
+    opens, closes = np.flatnonzero(is_known & ~goes_on), np.flatnonzero(is_known & ~np.roll(goes_on, -1)) + 1
     holds_phrase = (closes - opens >= window) | (opens_item[opens] & opens_item[closes])
     opens, sizes = opens[holds_phrase], (closes - opens)[holds_phrase]
     stretches, starts = expand_ranges(opens, np.maximum(sizes - window, 0) + 1)
@@ -118,16 +121,23 @@ def _search_block(index: FMIndex, vocabulary: pa.Array, block: pa.RecordBatch, w
     return _Sighted(np.column_stack([low, high, lengths])[low < high], block["item_id"].take(items).to_pylist())
 
 
+def _pair_slots(symbols: np.ndarray) -> np.ndarray:
+    """A hash of each symbol together with the one before it."""
+    unsigned = symbols.astype(np.uint32)
+    return (np.roll(unsigned, 1) * np.uint32(1_000_003) + unsigned) % np.uint32(PAIR_SLOTS)
+
+
 def _search_shard(blocks: Sequence[str], window: int, texts: list[bytes]) -> list:
     words = Words(texts, WITHOUT_PUNCTUATION, lower=True)
     vocabulary, codes = words.encode()
     # A separator follows each text, so neither an occurrence nor a merged span can reach into the next.
     text_positions = words.first + np.arange(len(texts) + 1)
     symbols = np.append(np.insert(codes + _FIRST_WORD, words.first[1:], _SEPARATOR), np.int32(_END))
-    index = FMIndex(symbols)
+    index, has_pair = FMIndex(symbols), np.zeros(PAIR_SLOTS, bool)
+    has_pair[_pair_slots(symbols)] = True
 
     files = (pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))) for name in blocks)
-    sighted = [_search_block(index, vocabulary, file.get_batch(0), window) for file in files]
+    sighted = [_search_block(index, vocabulary, has_pair, file.get_batch(0), window) for file in files]
     # Items that share a phrase share its rows, which are located once.
     ranges, range_of_phrase = np.unique(np.vstack([part.ranges for part in sighted]), axis=0, return_inverse=True)
     range_of_row, rows = expand_ranges(ranges[:, 0], ranges[:, 1] - ranges[:, 0])
