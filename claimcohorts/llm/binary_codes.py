@@ -6,7 +6,7 @@ and the length of the residual ``r`` follow from the alignment and the two norms
 and rounded to a few bit planes, with an error ``e``. Popcounts then estimate ``<x, q>``, and by
 Cauchy-Schwarz they are off by at most ``|r| |q| + s |e|``.
 
-Padding spends more bits on each dimension. The residual is about 0.6 of the vector with one, 0.35 with four.
+Padding spends more bits on each dimension. The residual is about 0.6 of the vector with one, 0.25 with eight.
 """
 
 from dataclasses import dataclass

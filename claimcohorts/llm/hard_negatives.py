@@ -23,7 +23,7 @@ from claimcohorts.llm.tasks import ship_package
 from claimcohorts.operators.ranking import first_per_group
 from claimcohorts.sources.scratch import materialize, tidy
 
-BITS_PER_DIMENSION = 4
+BITS_PER_DIMENSION = 8
 # Vector components in a shard, and rows of a shard per anchor of a block.
 SHARD_COMPONENTS = 2 * 1024**2
 ROWS_PER_ANCHOR = 8
