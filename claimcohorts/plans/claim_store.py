@@ -29,8 +29,11 @@ def store_by_person(sources: Sources, folder: str | None = None, run_id: str | N
 
     That takes one shuffle of each table, so it pays from the second use on. Copies that ``folder``
     already holds are kept while their table is unchanged or, where that cannot be told, under the same
-    ``run_id``. Given the source folder itself, every later job on that folder finds them.
+    ``run_id``. Given the source folder itself, every later job on that folder finds them. Without a
+    folder the copies are working tables, and none are made of sources that already lie by person.
     """
+    if folder is None and all(map(sources.layout, SPREAD_BY)):
+        return sources
     folder = folder or working_folder(sources.spark, "persons")
     return PersonStoreJob(sources, output_dir=folder, run_id=run_id).run().stored_sources()
 

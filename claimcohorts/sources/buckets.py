@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -64,6 +65,13 @@ class Buckets:
         return rows.withColumn("_writer", writer).hint("rebalance", F.col("_writer")).drop("_writer")
 
 
+def describe_table(spark: SparkSession, name: str) -> dict:
+    """What Spark's own catalog records about a table, such as its buckets. Other catalogs give no such account."""
+    if spark.catalog.getTable(name).catalog != "spark_catalog":
+        return {}
+    return json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
+
+
 @contextmanager
 def _passing_catalog_entry(spark: SparkSession) -> Iterator[str]:
     """Spark buckets only catalog tables. Dropping an external one leaves its files alone."""

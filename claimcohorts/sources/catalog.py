@@ -1,6 +1,5 @@
 """Reading from and publishing to named tables in Spark's catalog."""
 
-import json
 from collections.abc import Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimcohorts.session import run_concurrently
-from claimcohorts.sources.person_tables import PERSON, InBuckets
+from claimcohorts.sources.buckets import describe_table
 from claimcohorts.sources.publishing import NotOursError
 from claimcohorts.sources.store import Table
 from claimcohorts.sources.tables import Sources
@@ -34,12 +33,8 @@ class Catalog:
         return spark.table(name)
 
     def sources(self, spark: SparkSession, names: Mapping[str, str]) -> Sources:
-        """The inputs of any job, given each table's name. Jobs use the layout of one that is bucketed by person."""
-        return Sources(
-            spark,
-            read=lambda table: spark.table(names[table]),
-            layout=lambda table: _person_buckets(spark, names[table]),
-        )
+        """The inputs of any job, given each table's name."""
+        return Sources.from_names(spark, names.__getitem__)
 
     def replace_table(self, rows: DataFrame, name: str) -> None:
         self.replace_tables({name: rows})
@@ -80,7 +75,7 @@ def _point(
 
     exists = spark.catalog.tableExists(name)
     if exists and spark.table(name).schema == schema:
-        undo.callback(relocate, _described(spark, name)["location"])
+        undo.callback(relocate, describe_table(spark, name)["location"])
         relocate(location)
         return
     staged, retired = (f"{name}_{uuid4().hex}" for _ in range(2))
@@ -90,19 +85,3 @@ def _point(
     for old, new in [(name, retired), (staged, name)] if exists else [(staged, name)]:
         rename(old, new)
         undo.callback(rename, new, old)
-
-
-def _person_buckets(spark: SparkSession, name: str) -> InBuckets | None:
-    about = _described(spark, name)
-    is_plain = about.get("provider", "").lower() == "parquet" and not about.get("partition_columns")
-    if not is_plain or [column.lower() for column in about.get("bucket_columns", [])] != [PERSON]:
-        return None
-    by_bucket = spark.table(name)
-    return InBuckets(by_bucket, spark.read.schema(by_bucket.schema).parquet(about["location"]), about["num_buckets"])
-
-
-def _described(spark: SparkSession, name: str) -> dict:
-    """What Spark's own catalog records about a table. Other catalogs give no such account."""
-    if spark.catalog.getTable(name).catalog != "spark_catalog":
-        return {}
-    return json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])

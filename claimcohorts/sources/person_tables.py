@@ -9,11 +9,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcohorts.operators.joins import HeavyKeys, key_bits, selective_join
 from claimcohorts.operators.sizes import estimated_bytes, fits_broadcast
+from claimcohorts.sources.buckets import describe_table
 from claimcohorts.sources.schemas import ID_COLUMNS
 from claimcohorts.sources.store import Table
 
@@ -35,6 +36,16 @@ class InBuckets(NamedTuple):
     def of(cls, stored: Table) -> Self:
         return cls(stored.read_bucketed(), stored.read(), stored.buckets().count)
 
+    @classmethod
+    def in_catalog(cls, spark: SparkSession, name: str) -> Self | None:
+        """A catalog table, if it is unpartitioned Parquet that is bucketed by person alone."""
+        about = describe_table(spark, name)
+        is_plain = about.get("provider", "").lower() == "parquet" and not about.get("partition_columns")
+        if not is_plain or [column.lower() for column in about.get("bucket_columns", [])] != [PERSON]:
+            return None
+        by_bucket = spark.table(name)
+        return cls(by_bucket, spark.read.schema(by_bucket.schema).parquet(about["location"]), about["num_buckets"])
+
     def shaped(self, shape: Shape) -> Self:
         return type(self)(shape(self.by_bucket), shape(self.by_size), self.count)
 

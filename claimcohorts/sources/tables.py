@@ -61,7 +61,16 @@ class Sources:
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Sources:
         """Tables of a database in Spark's catalog."""
-        return cls(spark, lambda table: spark.table(f"{database}.{table}"))
+        return cls.from_names(spark, lambda table: f"{database}.{table}")
+
+    @classmethod
+    def from_names(cls, spark: SparkSession, name_of: Callable[[str], str]) -> Sources:
+        """Tables anywhere in Spark's catalog. One that is bucketed by person is used as it lies."""
+        return cls(
+            spark,
+            read=lambda table: spark.table(name_of(table)),
+            layout=lambda table: InBuckets.in_catalog(spark, name_of(table)),
+        )
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Sources:

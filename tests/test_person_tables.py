@@ -121,7 +121,8 @@ def test_copies_in_the_source_folder_serve_until_their_table_changes(spark_at_sc
     assert not laid_out(Sources.from_folder(spark_at_scale, folder))
     cli.main(["layout", "--source", folder])
     assert laid_out(Sources.from_folder(spark_at_scale, folder)) == {"medical_adj", "agg_yrmon_plan"}
-    assert not laid_out(Sources.from_folder(spark_at_scale, folder).with_text_ids())
+    assert store_by_person(sources := Sources.from_folder(spark_at_scale, folder)) is sources
+    assert not laid_out(sources.with_text_ids())
     assert_matches_sql(DeliveryJob.open(spark_at_scale, folder).episodes, folder, specification("delivery_episodes"))
 
     months = f"{folder}/agg_yrmon_plan.parquet"

@@ -10,16 +10,18 @@ from claimcohorts.plans.infants import InfantJob
 from claimcohorts.queries import deliveries, study
 from claimcohorts.queries.specifications import specification
 from claimcohorts.session import run_concurrently
-from claimcohorts.sources.scratch import materialize, passing_scratch, scratch_folder, tidy
+from claimcohorts.sources import scratch
+from claimcohorts.sources.filesystem import TemporaryFolder
+from claimcohorts.sources.scratch import materialize, passing_scratch, tidy
 from tests.support import assert_matches_sql
 
 
 @pytest.fixture
-def new_tables(spark):
-    """A function that lists the Parquet tables which have appeared in scratch space during the test."""
-    shared = Path(scratch_folder(spark, "test").removeprefix("file:")).parent
-    before = set(shared.iterdir())
-    return lambda: {file.parent for folder in set(shared.iterdir()) - before for file in folder.rglob("*.parquet")}
+def new_tables(tmp_path_factory, monkeypatch):
+    """A function that lists the Parquet tables in scratch space, which the test shares with no other application."""
+    shared = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(scratch, "TemporaryFolder", lambda spark, _, name: TemporaryFolder(spark, str(shared), name))
+    return lambda: {file.parent for file in shared.rglob("*.parquet")}
 
 
 def tables_read_by(rows) -> set[Path]:
