@@ -20,6 +20,18 @@ def mark_month_runs(rows: DataFrame, keys: Sequence[str], month: str, *measures:
     return months.withColumn("run", F.col(month) - F.row_number().over(Window.partitionBy(*keys).orderBy(month)))
 
 
+def mark_joined_runs(runs: DataFrame, keys: Sequence[str], first: str, last: str, *measures: Column) -> DataFrame:
+    """`mark_month_runs` for rows that each cover the months from ``first`` to ``last``, and may overlap.
+
+    The result has one row per key and first month, with the latest last month and the ``measures``.
+    """
+    starts = runs.groupBy(*keys, first).agg(F.max(last).alias(last), *measures)
+    in_order = Window.partitionBy(*keys).orderBy(first)
+    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_gap = starts.withColumn("run", F.col(first) > reached + 1)
+    return after_gap.withColumn("run", F.count_if("run").over(in_order))
+
+
 def pick_nearest(candidates: DataFrame, key: str, distance: str, ties: Sequence[Column | str]) -> DataFrame:
     """Each key's nearest candidate, with ``n_candidates`` and ``n_tied`` at that distance.
 

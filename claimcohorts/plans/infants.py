@@ -11,13 +11,14 @@ from claimcohorts.functions.numbers import within
 from claimcohorts.functions.payers import COMMERCIAL, NOT_ENROLLED, payer_of_plan
 from claimcohorts.operators.codes import CPT, ICD_10_CM, NEWBORN_LIST, match_claims, select_entries
 from claimcohorts.operators.joins import HeavyKeys, lookup_join
-from claimcohorts.operators.timelines import mark_month_runs, pick_nearest
+from claimcohorts.operators.timelines import mark_joined_runs, mark_month_runs, pick_nearest
 from claimcohorts.plans.job import Job, reused_table, table
 from claimcohorts.plans.persons import known_dob
 from claimcohorts.sources.person_tables import PersonTable
 from claimcohorts.sources.tables import CLAIM_TABLES, CODED_CLAIMS
 
 SPINE_COLUMNS = ("pers_id", "dob", "birth_year")
+PERSON_PLAN = ("pers_id", "plan")
 
 
 def birth_spine(dob: DataFrame, config: StudyConfig = DEFAULTS) -> DataFrame:
@@ -42,12 +43,28 @@ def find_coverage_segments(months: DataFrame) -> DataFrame:
     per_month = ("count(*) AS n_rows", "min(age) AS age")
     per_run = ("min(month) AS first", "max(month) AS last", "sum(n_rows) AS n_months", "min(age) AS min_age_in_seg")
     indexed = months.withColumn("month", yrmon_index("yrmon"))
-    marked = mark_month_runs(indexed, ["pers_id", "plan"], "month", *map(F.expr, per_month))
-    runs = marked.groupBy("pers_id", "plan", "run").agg(*map(F.expr, per_run))
+    marked = mark_month_runs(indexed, PERSON_PLAN, "month", *map(F.expr, per_month))
+    return segments_of_runs(marked.groupBy(*PERSON_PLAN, "run").agg(*map(F.expr, per_run)))
+
+
+def months_as_runs(months: DataFrame) -> DataFrame:
+    """Each of the `covered_months` as a run of its own, from its ``first`` to its ``last`` month."""
+    month, one = yrmon_index("yrmon"), F.expr("1L AS n_months")
+    return months.select(*PERSON_PLAN, month.alias("first"), month.alias("last"), one, F.expr("age AS min_age_in_seg"))
+
+
+def join_coverage_runs(runs: DataFrame) -> DataFrame:
+    """Join a plan's runs where they overlap or touch. Joining some of them beforehand changes nothing."""
+    measures = [F.expr("sum(n_months) AS n_months"), F.expr("min(min_age_in_seg) AS min_age_in_seg")]
+    marked = mark_joined_runs(runs, PERSON_PLAN, "first", "last", *measures).groupBy(*PERSON_PLAN, "run")
+    return marked.agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"), *measures).drop("run")
+
+
+def segments_of_runs(runs: DataFrame) -> DataFrame:
+    """Runs of months that cannot be joined any further, with dates and numbered within their plan."""
     return runs.select(
-        "pers_id",
-        "plan",
-        F.count("*").over(Window.partitionBy("pers_id", "plan").orderBy("run")).alias("seg_id"),
+        *PERSON_PLAN,
+        F.count("*").over(Window.partitionBy(*PERSON_PLAN).orderBy("first")).alias("seg_id"),
         month_start("first").alias("seg_start"),
         F.last_day(month_start("last")).alias("seg_end"),
         "n_months",

@@ -7,7 +7,7 @@ more of them, so that looking up a few keys costs the same however long the tabl
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,15 +79,19 @@ class ShardedTable(VersionedFolder):
     def _rows_in(self, parts: Sequence[Part]) -> DataFrame:
         return self._scan(parts)
 
+    def _merged(self, parts: Sequence[Part]) -> DataFrame:
+        """What takes the place of these parts, which make up whole shards."""
+        return self._rows_in(parts)
+
     def _add_change(self, rows: DataFrame, schema: StructType, tag: str | None = None) -> None:
         parts = self.parts() if self.exists() else []
         # The limit differs from shard to shard, so that they do not all fall due with the same change.
         counts, spread = Counter(part.shard for part in parts), self.max_parts // 2 + 1
         due = {shard for shard, n_parts in counts.items() if n_parts > self.max_parts - shard % spread}
         if (n_filled := sum(part.n_bytes for part in parts) // self.shard_bytes) >= 2 * self.n_shards:
-            parts = self._add_parts(self._rows_in(parts), schema, kept=[], is_change=False, n_shards=n_filled)
+            parts = self._add_parts(self._merged(parts), schema, kept=[], is_change=False, n_shards=n_filled)
         elif due:
-            merged = self._rows_in([part for part in parts if part.shard in due])
+            merged = self._merged([part for part in parts if part.shard in due])
             parts = self._add_parts(merged, schema, [part for part in parts if part.shard not in due], is_change=False)
         self._add_parts(rows, schema, parts, is_change=True, tag=tag)
 
@@ -115,23 +119,42 @@ class ShardedTable(VersionedFolder):
         return self._add_version(write, schema=schema.jsonValue(), n_shards=n_shards, tag=tag).details["parts"]
 
     def _scan(self, parts: Sequence[Part], more_columns: str = "") -> DataFrame:
-        schema = StructType.fromJson(self.newest().details["schema"]).toNullable().toDDL() + more_columns
+        schema = self._schema().toNullable().toDDL() + more_columns
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{part.folder}" for part in parts))
 
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self.newest().details["schema"])
+
     def _shard(self, n_shards: int) -> Column:
         return F.pmod(F.xxhash64(self.key[0]), F.lit(n_shards))
 
 
 class BatchLog(ShardedTable):
-    """An append-only table of the batches of a stream."""
+    """A table to which the batches of a stream are added.
+
+    ``condense`` reduces rows to fewer of the same columns that mean the same, such as one per claim, and
+    never combines different values of the first key. Each batch passes through it, and so does each shard
+    that is written whole again. The log then grows with the facts, however often they are delivered.
+    Readers may find a fact in several parts, and condense once more.
+    """
+
+    def __init__(self, *place, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows, **sizes):
+        super().__init__(*place, **sizes)
+        self.condense = condense
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch and return it as stored. The latest batch may be replayed, and is then not added again."""
+        if self.exists() and (logged := self._schema().names) != rows.columns:
+            raise ValueError(f"{self.folder} logs {logged}, not {rows.columns}; start again in a new folder")
         if not self.is_tagged(str(batch_id)):
-            self._add_change(rows, rows.schema, tag=str(batch_id))
+            condensed = self.condense(rows)
+            self._add_change(condensed, condensed.schema, tag=str(batch_id))
         version = f"{self.newest().path}/"
         return self._scan([part for part in self.parts() if f"{self.folder}/{part.folder}".startswith(version)])
 
+    def _merged(self, parts: Sequence[Part]) -> DataFrame:
+        return self.condense(self._scan(parts))
+
 
 class KeyedTable(ShardedTable):
     """A table in which all rows of a key are replaced together. Keys must not be null."""

@@ -13,18 +13,22 @@ from claimcohorts.plans.deliveries import (
     SPAN_COLUMNS,
     attach_spans,
     diagnosis_matches,
-    find_code_hits,
     find_service_days,
     label_episodes,
     procedure_matches,
     summarize_episodes,
 )
+from claimcohorts.sources.incremental import BatchLog
 from claimcohorts.sources.scratch import materialize
 from claimcohorts.streaming.live import LivePersonTable, LiveTable
 
 
 class LiveDeliveryHits(LiveTable):
-    """Delivery code hits, appended as they arrive. Spark's state store keeps a diagnosis from being added twice."""
+    """Delivery code hits, appended as they arrive. Spark's state store keeps a diagnosis from being added twice.
+
+    A stream drops no repeats before its shuffle, so all copies of one diagnosis would meet in one task.
+    They are therefore first reduced to one per input partition, at the price of twice the state.
+    """
 
     name = "delivery_code_hits"
 
@@ -35,7 +39,10 @@ class LiveDeliveryHits(LiveTable):
         return self.spark.read.schema(self._hits().schema).parquet(f"{self.folder}/rows")
 
     def _hits(self) -> DataFrame:
-        return find_code_hits(self.streams["med_dx"], self.streams["medical_adj"], self.fixed["codelists"])
+        codelists = self.fixed["codelists"]
+        salted = diagnosis_matches(self.streams["med_dx"], codelists).withColumn("salt", F.spark_partition_id())
+        diagnoses = salted.dropDuplicates().drop("salt").dropDuplicates()
+        return diagnoses.union(procedure_matches(self.streams["medical_adj"], codelists))
 
 
 class LiveDeliveryEpisodes(LivePersonTable):
@@ -48,26 +55,39 @@ class LiveDeliveryEpisodes(LivePersonTable):
 
     name = "delivery_episode_summary"
 
+    @property
+    def hits(self) -> BatchLog:
+        return self.log("hits", _each_diagnosis_once)
+
+    @property
+    def spans(self) -> BatchLog:
+        return self.log("spans", _spans_of)
+
     def arrivals(self) -> DataFrame:
         lines, codelists = self.streams["medical_adj"], self.fixed["codelists"]
         hits = diagnosis_matches(self.streams["med_dx"], codelists).union(procedure_matches(lines, codelists))
         return hits.unionByName(lines.select(*CLAIM, *SPAN_COLUMNS), allowMissingColumns=True).dropna(subset=CLAIM)
 
     def remember(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        hits = self.log("hits").append(batch.where("code_type IS NOT NULL").select(*HIT_COLUMNS), batch_id)
-        spans = self.log("spans").append(_spans_of(batch.where("code_type IS NULL")), batch_id)
+        matches = materialize(batch.where("code_type IS NOT NULL").select(*HIT_COLUMNS), "matches")
+        hits = self.hits.append(matches, batch_id)
+        spans = self.spans.append(batch.where("code_type IS NULL").select(*CLAIM, *SPAN_COLUMNS), batch_id)
         touched = hits.select(*CLAIM).union(spans.select(*CLAIM)).distinct()
-        return materialize(self.log("hits").rows_of(touched).select("pers_id").distinct(), "persons")
+        return materialize(self.hits.rows_of(touched).select("pers_id").distinct(), "persons")
 
     def rebuild(self, persons: DataFrame) -> DataFrame:
-        logged, is_diagnosis = self.log("hits").rows_of(persons), F.col("code_type") == ICD_10_CM
-        hits = materialize(logged.where(is_diagnosis).distinct().union(logged.where(~is_diagnosis)), "hits")
-        spans = _spans_of(self.log("spans").rows_of(hits.select(*CLAIM).distinct()))
+        hits = materialize(_each_diagnosis_once(self.hits.rows_of(persons)), "hits")
+        spans = _spans_of(self.spans.rows_of(hits.select(*CLAIM).distinct()))
         spanned_hits = materialize(attach_spans(hits, spans), "hits")
         dob = selective_join(self.fixed["dob"], persons, ["pers_id"], "left_semi", self.fixed.heavy_ids("dob"))
         days = materialize(find_service_days(spanned_hits, dob, self.config), "days")
         return summarize_episodes(label_episodes(spanned_hits, days, self.config))
 
 
+def _each_diagnosis_once(hits: DataFrame) -> DataFrame:
+    is_diagnosis = F.col("code_type") == ICD_10_CM
+    return hits.where(is_diagnosis).distinct().union(hits.where(~is_diagnosis))
+
+
 def _spans_of(parts_of_claims: DataFrame) -> DataFrame:
     return parts_of_claims.groupBy(*CLAIM).agg(*map(F.expr, CLAIM_SPAN))

@@ -8,10 +8,13 @@ from claimcohorts.plans.infants import (
     birth_spine,
     covered_months,
     early_lines,
-    find_coverage_segments,
     first_line_of_claims,
+    join_coverage_runs,
+    months_as_runs,
+    segments_of_runs,
     time_any_claims,
 )
+from claimcohorts.sources.incremental import BatchLog
 from claimcohorts.sources.person_tables import PersonTable
 from claimcohorts.sources.scratch import scratch_folder
 from claimcohorts.sources.store import Table
@@ -30,27 +33,38 @@ class LiveAnyClaimTiming(_LiveInfantTable):
 
     name = "any_claim_timing"
 
+    @property
+    def claims(self) -> BatchLog:
+        return self.log("evidence", first_line_of_claims)
+
     def arrivals(self) -> DataFrame:
         return self.streams["medical_adj"].select("pers_id", "clm_id", "dos_from")
 
     def remember(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        lines = early_lines(PersonTable(batch), self.spine, self.config)
-        return self.log().append(first_line_of_claims(lines), batch_id)
+        return self.claims.append(early_lines(PersonTable(batch), self.spine, self.config), batch_id)
 
     def rebuild(self, persons: DataFrame) -> DataFrame:
-        return time_any_claims(self.log().rows_of(persons), self.config)
+        return time_any_claims(self.claims.rows_of(persons), self.config)
 
 
 class LiveCoverageSegments(_LiveInfantTable):
-    """Infants' coverage segments. A backdated month can extend a segment or join two into one."""
+    """Infants' coverage segments. A backdated month can extend a segment or join two into one.
+
+    The log holds runs of months, not the months. So even a batch that names every infant reads little
+    more than one row per segment and recent batch, however many years have been loaded.
+    """
 
     name = "coverage_segments"
 
+    @property
+    def runs(self) -> BatchLog:
+        return self.log("evidence", join_coverage_runs)
+
     def arrivals(self) -> DataFrame:
         return self.streams["agg_yrmon_plan"]
 
     def remember(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self.log().append(covered_months(PersonTable(batch), self.spine, self.config), batch_id)
+        return self.runs.append(months_as_runs(covered_months(PersonTable(batch), self.spine, self.config)), batch_id)
 
     def rebuild(self, persons: DataFrame) -> DataFrame:
-        return find_coverage_segments(self.log().rows_of(persons))
+        return segments_of_runs(join_coverage_runs(self.runs.rows_of(persons)))

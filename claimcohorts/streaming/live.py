@@ -1,7 +1,7 @@
 """What the live tables share: reading arrivals, starting queries and replacing affected persons."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import ClassVar
 
@@ -103,8 +103,8 @@ class LivePersonTable(LiveTable):
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/rows", ["pers_id"])
 
-    def log(self, name: str = "evidence") -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/{name}", ["pers_id"])
+    def log(self, name: str, condense: Callable[[DataFrame], DataFrame]) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/{name}", ["pers_id"], condense=condense)
 
     def writer(self) -> DataStreamWriter:
         return self.arrivals().writeStream.foreachBatch(self.take_batch)

@@ -77,6 +77,26 @@ def test_a_replayed_batch_is_logged_once(spark, tmp_path, max_parts):
     assert len(log.parts()) <= max_parts + 1
 
 
+@pytest.mark.parametrize("sizes", [{"max_parts": 1}, {"shard_bytes": 256}])
+def test_a_log_is_condensed_whenever_shards_are_written_again(spark, tmp_path, sizes):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    log = BatchLog(spark, str(tmp_path), ["id"], condense=summed, **sizes)
+    for batch_id in (0, 1, 2, 2, 3):
+        assert log.append(spark.range(300).selectExpr("id % 100 AS id", "1L AS n"), batch_id).count() == 100
+    assert log.read().count() == 200
+    assert_rows(summed(log.read()), [(key, 12) for key in range(100)])
+
+
+def test_a_log_refuses_other_columns_than_it_holds(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), ["id"])
+    log.append(spark.range(3), 0)
+    with pytest.raises(ValueError, match="start again in a new folder"):
+        log.append(spark.range(3).withColumn("n", F.lit(1)), 1)
+    assert_rows(log.read(), spark.range(3))
+
+
 def test_one_key_reads_and_compacts_only_its_own_shard(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), ["id"], max_parts=1, n_shards=20)
     log.append(spark.range(2000), 0)

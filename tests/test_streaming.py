@@ -1,11 +1,14 @@
+from random import Random
+
 import pytest
 
+from claimcohorts.plans.infants import find_coverage_segments, join_coverage_runs, months_as_runs, segments_of_runs
 from claimcohorts.queries.specifications import specification
 from claimcohorts.sources.tables import Sources
 from claimcohorts.streaming.deliveries import LiveDeliveryEpisodes, LiveDeliveryHits
 from claimcohorts.streaming.infants import LiveAnyClaimTiming, LiveCoverageSegments
 from claimcohorts.streaming.live import STATE_DEFAULTS, landing_streams
-from tests.support import assert_matches_sql, write_table, write_tables
+from tests.support import assert_matches_sql, assert_rows, day, frame, write_table, write_tables
 
 STREAMED = ("med_dx", "medical_adj", "agg_yrmon_plan")
 LIVE_TABLES = (LiveDeliveryHits, LiveDeliveryEpisodes, LiveAnyClaimTiming, LiveCoverageSegments)
@@ -36,3 +39,47 @@ def test_a_live_table_equals_the_batch_result_across_a_restart(spark, dirty_rows
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     keeps_state = (tmp_path / "out" / live_table.name / "checkpoint" / "state").exists()
     assert keeps_state == (live_table is LiveDeliveryHits)
+
+
+def test_runs_that_are_joined_load_by_load_give_the_segments_of_all_months(spark):
+    random, schema = Random(2), "pers_id bigint, plan string, yrmon bigint, age int"
+    calendar = [year * 100 + month for year in (2020, 2021) for month in range(1, 13)]
+    months = [
+        (person, random.choice("AB"), random.choice(calendar), random.choice([None, 0, 1]))
+        for person in range(60)
+        for _ in range(2 * person)
+    ]
+    first, second, third = (join_coverage_runs(months_as_runs(frame(spark, schema, months[n::3]))) for n in range(3))
+    joined = join_coverage_runs(join_coverage_runs(first.union(second)).union(third))
+    assert_rows(segments_of_runs(joined), find_coverage_segments(frame(spark, schema, months)))
+
+
+def test_years_of_unbroken_coverage_take_one_row_of_the_log(spark, tmp_path):
+    months = [
+        {"pers_id": person, "yrmon": year * 100 + month, "prim_med_plan": "Medicaid"}
+        for person in range(20)
+        for year in range(2020, 2025)
+        for month in range(1, 13)
+    ]
+    births = [{"pers_id": person, "dob_derv": day("2020-01-05")} for person in range(20)]
+    tables = Sources.from_folder(spark, write_tables(tmp_path / "tables", dob=births, agg_yrmon_plan=months))
+    live = LiveCoverageSegments(tables, tables, f"{tmp_path}/out")
+    live.take_batch(live.arrivals(), 0)
+    assert live.runs.read().count() == 20
+    assert_rows(live.read().select("pers_id", "n_months"), [(person, 60) for person in range(20)])
+
+
+def test_copies_of_one_diagnosis_are_thinned_out_before_they_meet(spark, tmp_path):
+    listed = [{"tab": "delivery", "code_type": "ICD-10-CM", "code": "Z370", "source_sheet": "codes"}]
+    copies, n_files = [{"pers_id": 1, "clm_id": 2, "dx": "Z370"}] * 1000, 4
+    for number in range(n_files):
+        write_table(tmp_path / "landing" / "med_dx" / f"{number}.parquet", "med_dx", copies)
+    write_table(tmp_path / "landing" / "medical_adj" / "0.parquet", "medical_adj", [])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", n_files)
+    fixed = Sources.from_folder(session, write_tables(tmp_path / "fixed", codelists=listed))
+    live = LiveDeliveryHits(landing_streams(session, f"{tmp_path}/landing"), fixed, f"{tmp_path}/out")
+    query = live.start(partitions=3)
+    query.awaitTermination()
+    dropped = [step.customMetrics["numDroppedDuplicateRows"] for step in query.recentProgress[0].stateOperators]
+    assert dropped == [n_files - 1, n_files * (len(copies) - 1)] and live.read().count() == 1
