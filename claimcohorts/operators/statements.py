@@ -6,9 +6,16 @@ from itertools import count
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-# Types that a query can return but a Parquet file cannot hold.
-UNSTORABLE_TYPES = ("void", "interval")
+from pyspark.sql.types import (
+    ArrayType,
+    CalendarIntervalType,
+    DataType,
+    MapType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 
 def run_query(
@@ -33,12 +40,27 @@ def run_query(
 
 
 def storable(rows: DataFrame, reserved: Iterable[str] = ()) -> DataFrame:
-    """Any query's result in a form that files can hold: under `distinct_names`, and with text for untyped nulls."""
+    """Any query's result in a form that files can hold: under `distinct_names`, and of `storable_type`."""
     numbered = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
-    values = (F.col(name).cast("string") if kind in UNSTORABLE_TYPES else name for name, kind in numbered.dtypes)
+    values = (F.col(field.name).cast(storable_type(field.dataType)) for field in numbered.schema)
     return numbered.select(*values).toDF(*distinct_names(rows.columns, reserved))
 
 
+def storable_type(kind: DataType) -> DataType:
+    """At any depth, fields get `distinct_names`, and untyped nulls, mixed intervals and empty structs become text."""
+    match kind:
+        case NullType() | CalendarIntervalType() | StructType(fields=[]):
+            return StringType()
+        case ArrayType():
+            return ArrayType(storable_type(kind.elementType))
+        case MapType():
+            return MapType(storable_type(kind.keyType), storable_type(kind.valueType))
+        case StructType():
+            named = zip(distinct_names(kind.names), kind.fields, strict=True)
+            return StructType([StructField(name, storable_type(field.dataType)) for name, field in named])
+    return kind
+
+
 def distinct_names(names: Sequence[str], reserved: Iterable[str] = ()) -> list[str]:
     """The names, with the first free suffix of ``_2``, ``_3`` and so on for each that is reserved or repeated.
 

@@ -37,6 +37,13 @@ def study_folder(spark, tmp_path_factory) -> str:
         ("WITH infant_records AS (FROM infant_records |> WHERE pers_id > 7) TABLE infant_records", None, INFANTS[1:]),
         ("FROM infant_records |> ORDER BY dob |> SELECT pers_id |> LIMIT :n", ["pers_id"], [(7,)]),
         ("VALUES (NULL, make_interval(0, 1, 0, 2))", ["col1", "col2"], [(None, "1 months 2 days")]),
+        ("SELECT array() AS a, map(1, NULL) AS b, struct() AS c", ["a", "b", "c"], [([], {1: None}, "{}")]),
+        ("SELECT array(struct(make_interval(0, 1), NULL)) AS a", ["a"], [([("1 months", None)],)]),
+        (
+            "SELECT struct(a.pers_id, b.pers_id) AS pair FROM infant_records a JOIN infant_records b ON a.dob < b.dob",
+            ["pair"],
+            [((7, 8),)],
+        ),
         ("SELECT pers_id AS `a.b`, 1 AS _id FROM infant_records WHERE false", ["a.b", "_id"], []),
     ],
 )
