@@ -12,6 +12,7 @@ STAGE_NUMBERS = (0, 1, 2, 3)
 # Parameters that only reports use. Changing them leaves the stored cohorts valid.
 REPORTING_PARAMETERS = frozenset(
     {"enrollment_months", "newborn_claim_days", "any_claim_days", "headline_stage", "min_delivery_gap_days"}
+    | {"shared_claim_days", "max_episodes_per_mother", "max_claims_per_mother", "max_dobs_per_mother"}
 )
 
 
@@ -46,6 +47,13 @@ class StudyConfig:
     days_after_dob: int = 7
     headline_stage: int = 3
 
+    # Linking infants to mothers. A shared claim number counts within so many days of the delivery. An id with more
+    # episodes, delivery claims or dates of birth than these in the study period is a placeholder, not one woman.
+    shared_claim_days: int = 7
+    max_episodes_per_mother: int = 12
+    max_claims_per_mother: int = 100
+    max_dobs_per_mother: int = 10
+
     def __post_init__(self) -> None:
         choices = {
             "enrollment_months": ENROLLMENT_MONTHS,
@@ -60,8 +68,11 @@ class StudyConfig:
             raise ValueError("last_complete_year must lie between first_year and last_year")
         if self.min_maternal_age > self.max_maternal_age:
             raise ValueError("min_maternal_age must not exceed max_maternal_age")
-        if self.episode_gap_days < 0:
-            raise ValueError("episode_gap_days must not be negative")
+        for name in ("episode_gap_days", "shared_claim_days"):
+            if getattr(self, name) < 0:
+                raise ValueError(f"{name} must not be negative")
+        if min(self.max_episodes_per_mother, self.max_claims_per_mother, self.max_dobs_per_mother) < 1:
+            raise ValueError("a mother must be allowed at least one episode, claim and date of birth")
         if self.horizon_days <= max(CLAIM_WINDOWS):
             raise ValueError("horizon_days must be longer than the longest claim window")
 

@@ -29,15 +29,9 @@ INFANT_ONLY = "infant only"
 DELIVERY_ONLY = "delivery only"
 
 SHARED_CLAIM = "shared claim number"
-SHARED_CLAIM_DAYS = 7
 NO_PARTNER = "no partner near that day"
 SHARED_ID = "id stands for many persons"
 
-# An id that goes beyond one of these in the study period is a placeholder, not one woman.
-MOST_EPISODES = 12
-MOST_DELIVERY_CLAIMS = 100
-MOST_DATES_OF_BIRTH = 10
-
 INFANT = ("infant_id", "dob", "infant_ins", "infant_doubt", "infant_uncounted")
 DELIVERY = ["mother_id", "episode_id"]
 
@@ -81,13 +75,14 @@ def describe_deliveries(episodes: DataFrame, dob: DataFrame, config: StudyConfig
         "min(struct(-baby_count, episode_id)) AS largest_of_day",
     )
     days = days_since_previous(deliveries, ["pers_id"], "delivery_dt", *map(F.expr, per_day))
-    many_dates = dob.where(F.array_size("dobs") > MOST_DATES_OF_BIRTH).select("pers_id", F.expr("true AS many_dates"))
+    has_many_dates = F.array_size("dobs") > config.max_dobs_per_mother
+    many_dates = dob.where(has_many_dates).select("pers_id", F.expr("true AS many_dates"))
     person, year = Window.partitionBy("pers_id"), Window.partitionBy("pers_id", F.year("delivery_dt"))
     days = days.join(many_dates.distinct(), "pers_id", "left").withColumns(
         {
             "largest_of_year": F.min("largest_of_day").over(year)["episode_id"],
-            "many_episodes": F.sum("episodes_of_day").over(person) > MOST_EPISODES,
-            "many_claims": F.sum("claims_of_day").over(person) > MOST_DELIVERY_CLAIMS,
+            "many_episodes": F.sum("episodes_of_day").over(person) > config.max_episodes_per_mother,
+            "many_claims": F.sum("claims_of_day").over(person) > config.max_claims_per_mother,
         }
     )
     is_fragment = (F.col("days_since") < config.min_delivery_gap_days) | F.expr("episode_id > first_of_day")
@@ -117,19 +112,21 @@ def find_claim_sharers(claims: DataFrame, labelled_hits: DataFrame) -> DataFrame
     return sharers.drop("clm_id").distinct()
 
 
-def link_by_claim_number(infants: DataFrame, deliveries: DataFrame, sharers: DataFrame) -> DataFrame:
-    """The nearest episode of each infant who shares claim numbers with just one mother within a week of the birth."""
+def link_by_claim_number(infants: DataFrame, deliveries: DataFrame, sharers: DataFrame, days: int) -> DataFrame:
+    """The nearest episode of each infant who shares claim numbers with just one mother within ``days`` of birth."""
     mothers = deliveries.where(~F.col("delivery_doubt").eqNullSafe(SHARED_ID))
     dated = lookup_join(lookup_join(sharers, infants, ["infant_id"]), mothers, DELIVERY, costly=True)
     distance = F.expr("abs(datediff(dob, delivery_dt))")
     nearest = F.min(F.struct(distance, *DELIVERY)).alias("nearest")
-    near = dated.where(distance <= SHARED_CLAIM_DAYS).groupBy("infant_id")
+    near = dated.where(distance <= days).groupBy("infant_id")
     sole = near.agg(nearest, F.expr("min(mother_id) = max(mother_id) AS is_sole")).where("is_sole")
     link = (f"'{SHARED_CLAIM}' AS link_rule", "1L AS n_candidates")
     return sole.selectExpr("infant_id", "nearest.mother_id", "nearest.episode_id", *link)
 
 
-def link_births(infants: DataFrame, deliveries: DataFrame, sharers: DataFrame) -> DataFrame:
+def link_births(
+    infants: DataFrame, deliveries: DataFrame, sharers: DataFrame, config: StudyConfig = DEFAULTS
+) -> DataFrame:
     """Every infant and every delivered baby once, with a ``status`` and the ``reason`` for it.
 
     A 'linked' row holds both. An 'ambiguous' infant has no ``mother_id``, because several mothers
@@ -137,7 +134,7 @@ def link_births(infants: DataFrame, deliveries: DataFrame, sharers: DataFrame) -
     'infant only' and 'delivery only' found nobody. ``infant_uncounted`` and ``baby_uncounted`` say why
     a side is not in the headline counts. The inputs are read several times, so pass stored tables.
     """
-    by_claim = materialize(link_by_claim_number(infants, deliveries, sharers), "links")
+    by_claim = materialize(link_by_claim_number(infants, deliveries, sharers, config.shared_claim_days), "links")
     taken = by_claim.groupBy(*DELIVERY).agg(F.expr("int(count(*)) AS n_taken"))
     places = ("greatest(baby_count - coalesce(n_taken, 0), 0) AS n_open", "string(NULL) AS candidate_by")
     deliveries = materialize(deliveries.join(taken, DELIVERY, "left").selectExpr("*", *places), "deliveries")
@@ -174,7 +171,7 @@ def link_cohorts(infants: InfantJob, deliveries: DeliveryJob) -> DataFrame:
         lambda: materialize(describe_deliveries(deliveries.counted_episodes, sources["dob"], config), "deliveries"),
         lambda: materialize(find_claim_sharers(claims, deliveries.labelled_hits), "sharers"),
     ]
-    return link_births(*run_concurrently(sources.spark, inputs))
+    return link_births(*run_concurrently(sources.spark, inputs), config)
 
 
 def reconcile(births: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from claimcohorts.config import StudyConfig
 from claimcohorts.models import linkage
 from claimcohorts.queries import study
 from claimcohorts.queries.specifications import with_dependencies
@@ -24,7 +25,7 @@ COMMONEST_ID = "SELECT mode(pers_id) FROM medical_adj"
 
 
 @pytest.fixture(scope="module")
-def planted(spark, tmp_path_factory):
+def families(tmp_path_factory) -> str:
     # Made-up families: person, day of 2021 counted from New Year's Eve, plan and claim number.
     mothers = [(1, 61, "Medicaid", 11), (2, 61, "Medicaid", 12), (3, 69, "Commercial", 13), (4, 75, "Medicaid", 14)]
     mothers += [(5, 85, "Medicaid", 15), (6, 100, "Medicaid", 16), (7, 100, "Medicaid", 17), (8, 0, "Medicaid", 18)]
@@ -40,7 +41,7 @@ def planted(spark, tmp_path_factory):
         code = "BIRTH" if person < 100 else "CHECK"
         return {"pers_id": person, "clm_id": claim, "proc_cd": code, "dos_from": on(day), "dos_thru": on(day)}
 
-    folder = write_tables(
+    return write_tables(
         tmp_path_factory.mktemp("families"),
         codelists=CODELISTS,
         medical_adj=[line(person, day, claim) for person, day, _, claim in mothers + babies],
@@ -48,7 +49,11 @@ def planted(spark, tmp_path_factory):
         agg_yr_plan=[{"pers_id": p, "yr": on(day).year, "prim_med_plan": plan} for p, day, plan, _ in mothers],
         agg_yrmon_plan=[row for person, day, plan, _ in babies for row in months(person, plan, 202100 + on(day).month)],
     )
-    return materialize(study.mother_infant_linkage(spark, folder), "births")
+
+
+@pytest.fixture(scope="module")
+def planted(spark, families):
+    return materialize(study.mother_infant_linkage(spark, families), "births")
 
 
 def test_planted_families_are_found_by_the_expected_rule(planted):
@@ -69,6 +74,12 @@ def test_planted_families_are_found_by_the_expected_rule(planted):
     assert_rows(planted.select("infant_id", "mother_id", "status", "reason", "n_candidates"), expected)
 
 
+def test_the_thresholds_of_the_linkage_are_parameters(spark, families):
+    births = study.mother_infant_linkage(spark, families, StudyConfig(shared_claim_days=1, max_episodes_per_mother=13))
+    found = births.where("infant_id IN (101, 109)").select("infant_id", "mother_id", "status")
+    assert_rows(found, [(101, None, "infant only"), (109, 9, "linked")])
+
+
 def test_the_planted_gap_is_explained_with_a_birth_across_new_year(planted):
     expected = [
         (2020, "linked", "born and delivered in different years", 0, 1, -1),
