@@ -3,13 +3,17 @@
 The queries' terms are joined to the postings, so only their lists leave the scan. Each task then gets
 one shard's lists for one block of queries, both of bounded size, and finds each query's best documents
 by MaxScore with pair bounds. Only these are merged. The result is exact.
+
+A few pilot shards are searched first. A query's k-th score there is a floor for all other shards, which
+skip from their first list on and mostly return nothing. So the candidates that are merged grow with the
+square root of the number of shards, not with that number, unless many copies tie at the floor.
 """
 
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcohorts.llm.maxscore import best_documents
@@ -37,16 +41,34 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 50, terms_per_block:
     asked = materialize(listed.select("item_id", F.explode("terms").alias("term")).distinct(), "query-terms")
     n_blocks = asked.count() // terms_per_block + 1
 
+    def ranked(found: DataFrame) -> DataFrame:
+        return first_per_group(found, ["item_id"], [F.desc("score"), F.asc("doc_id")], k)
+
+    in_pilots = find_candidates(index, index.is_pilot(), asked.withColumn("floor", F.lit(1)), n_blocks, k)
+    early = materialize(ranked(in_pilots), "pilot-results")
+    floors = broadcast_if_small(early.where(F.col("rank") == k).selectExpr("item_id AS filled", "score"))
+    floored = asked.join(floors, F.expr("item_id <=> filled"), "left").withColumn("floor", F.expr("nvl(score, 1)"))
+    found = early.drop("rank").union(find_candidates(index, ~index.is_pilot(), floored, n_blocks, k))
+    return ranked(found).select("item_id", "rank", "doc_id", "score")
+
+
+def find_candidates(index: SearchIndex, shards: Column, asked: DataFrame, n_blocks: int, k: int) -> DataFrame:
+    """From each of these ``shards``, the ``k`` best documents per ``item_id`` that reach its ``floor``.
+
+    ``asked`` has one row per item and ``term``.
+    """
     by_term = asked.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)).alias("block"), "term")
-    weighted = by_term.agg(F.collect_list(F.struct("item_id")).alias("items")).join(index.table("terms"), "term")
+    items = F.collect_list(F.struct("item_id", "floor")).alias("items")
+    weighted = by_term.agg(items).join(index.table("terms"), "term")
     whole_shards = index.spark.range(n_blocks).select(F.col("id").alias("block"), F.lit(WHOLE_SHARD).alias("term"))
     useful = weighted.where("weight > 0").drop("n_docs")
     wanted = materialize(useful.unionByName(whole_shards, allowMissingColumns=True), "wanted-terms")
 
-    lists = index.table("postings").drop("n_docs", "n_uses").join(broadcast_if_small(wanted), "term")
-    pairs = index.table("pairs").join(broadcast_if_small(wanted.select("term", F.col("block").alias("of"))), "term")
+    lists = index.table("postings").where(shards).drop("n_docs", "n_uses").join(broadcast_if_small(wanted), "term")
+    pairs = index.table("pairs").where(shards)
+    pairs = pairs.join(broadcast_if_small(wanted.select("term", F.col("block").alias("of"))), "term")
     scoring = index.scoring()
-    found = (
+    return (
         lists.groupBy("shard", "block")
         .cogroup(pairs.groupBy("shard", "of"))
         .applyInArrow(
@@ -54,8 +76,6 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 50, terms_per_block:
             f"item_id {asked.dtypes[0][1]}, doc_id bigint, score bigint",
         )
     )
-    ranked = first_per_group(found, ["item_id"], [F.desc("score"), F.asc("doc_id")], k)
-    return ranked.select("item_id", "rank", "doc_id", "score")
 
 
 def _terms_of(texts: list[bytes]) -> list[pa.Array]:
@@ -70,11 +90,12 @@ def _search_shard(scoring: Scoring, k: int, postings: pa.Table, pairs: pa.Table)
     for term, pair_no, maxima in zip(pairs["term"].to_pylist(), pairs["pair_no"], pairs["joint_maxima"], strict=True):
         by_term[term] = by_term[term]._replace(pair_no=pair_no.as_py(), joint_maxima=maxima.values.to_numpy())
 
-    lists_of_item = defaultdict(list)
+    lists_of_item, floors = defaultdict(list), {}
     for term, items in zip(by_term.values(), rows["items"].to_pylist(), strict=True):
         for item in items:
             lists_of_item[item["item_id"]].append(term)
-    found = [best_documents(terms, len(doc_ids), k) for terms in lists_of_item.values()]
+            floors[item["item_id"]] = item["floor"]
+    found = [best_documents(terms, len(doc_ids), k, floors[item_id]) for item_id, terms in lists_of_item.items()]
 
     item_ids, none = pa.array(list(lists_of_item), rows["items"].type.value_type[0].type), np.zeros(0, np.int64)
     columns = {

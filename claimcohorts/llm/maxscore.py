@@ -34,10 +34,10 @@ class Found(NamedTuple):
     n_probed: int
 
 
-def best_documents(lists: Iterable[PostingList], n_docs: int, k: int) -> Found:
-    """The ``k`` documents with the highest sums of impacts above 0. Of equal ones the lower numbers win."""
+def best_documents(lists: Iterable[PostingList], n_docs: int, k: int, floor: int = 1) -> Found:
+    """The ``k`` highest sums of impacts that reach a positive ``floor``. Of equal ones the lower numbers win."""
     unread = sorted(lists, key=lambda term: term.maximum)
-    bounds, scores, threshold = combined_bounds(unread), np.zeros(n_docs, np.int64), 1
+    bounds, scores, threshold = combined_bounds(unread), np.zeros(n_docs, np.int64), floor
     n_read = n_probed = 0
     while bounds[len(unread)] >= threshold:
         term = unread.pop()
@@ -49,7 +49,7 @@ def best_documents(lists: Iterable[PostingList], n_docs: int, k: int) -> Found:
     while True:
         has_chance = scores + bounds[len(unread)] >= threshold
         docs, scores = docs[has_chance], scores[has_chance]
-        if not unread:
+        if not unread or not len(docs):
             best = np.argsort(-scores, kind="stable")[:k]
             return Found(docs[best], scores[best], n_read, n_probed)
         term = unread.pop()

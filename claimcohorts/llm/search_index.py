@@ -8,6 +8,9 @@ the list of a word that every document holds is no longer than a shard. The inde
 - ``terms``: each term's documents in the whole corpus, and its ``weight``.
 - ``pairs``: per shard and frequent term, its ``pair_no`` and, for each term of a lower one, the largest
   sum of both impacts in the intersection of their lists.
+
+Shards are numbered so that the lowest come from all over the corpus. A sample of them is thus a range of
+numbers, for which a scan opens only their own row groups.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcohorts.llm.arrays import offsets_of
@@ -35,6 +38,9 @@ N_PAIRED_TERMS, MAX_PAIRED_TERMS = 512, 2048
 # Lists of rarer terms are too short to be worth skipping.
 MIN_PAIRED_SHARE = 0.001
 
+# A shard's id is its task's number, mirrored, and its own number within the task. It is exact as a double.
+SHARD_NUMBER_BITS = 22
+
 WHOLE_SHARD = b""
 SCHEMAS = {
     "postings": "shard bigint, term binary, n_docs bigint, n_uses bigint, docs array<int>, counts array<int>, "
@@ -94,8 +100,10 @@ class SearchIndex(VersionedFolder):
 
             texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
             postings = store("postings", texts.mapInArrow(partial(_index_partition, shard_bytes), SCHEMAS["postings"]))
-            sizes = postings.where(F.col("term") == WHOLE_SHARD).agg(F.sum("n_docs"), F.sum("n_uses")).first()
+            shards = postings.where(F.col("term") == WHOLE_SHARD)
+            n_shards, *sizes = shards.agg(F.count("*"), F.sum("n_docs"), F.sum("n_uses")).first()
             scoring = Scoring(k1_percent, b_percent, *(size or 0 for size in sizes))
+            (last_pilot,) = shards.agg(F.percentile_approx("shard", max(n_shards, 1) ** -0.5)).first()
 
             counted = postings.groupBy("term").agg(F.sum("n_docs").alias("n_docs"))
             weight = F.floor(1000 * F.log(F.lit(2.0 * scoring.n_docs + 2) / (2 * F.col("n_docs") + 1)))
@@ -106,7 +114,7 @@ class SearchIndex(VersionedFolder):
             paired = frequent.orderBy(F.desc("n_docs"), "term").limit(n_paired_terms + 1).drop("n_docs")
             by_shard = postings.join(F.broadcast(paired), "term").groupBy("shard")
             store("pairs", by_shard.applyInArrow(lambda lists: _intersect_pairs(scoring, lists), SCHEMAS["pairs"]))
-            return {"scoring": asdict(scoring)}
+            return {"scoring": asdict(scoring), "last_pilot": last_pilot}
 
         self._add_version(write)
         return self
@@ -117,6 +125,10 @@ class SearchIndex(VersionedFolder):
     def scoring(self) -> Scoring:
         return Scoring(**self.newest().details["scoring"])
 
+    def is_pilot(self) -> Column:
+        """Whether a ``shard`` is in the sample, which holds about the square root of their number."""
+        return F.col("shard") <= (self.newest().details.get("last_pilot") or 0)
+
 
 def find_terms(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct terms, and for each term of each text, in the texts' order: the text, the term and its count."""
@@ -149,8 +161,9 @@ class _Slice(NamedTuple):
 
 
 def _index_partition(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    mirrored = int(f"{TaskContext.get().partitionId():031b}"[::-1], 2)
     for number, slices in enumerate(_fill_shards(batches, shard_bytes)):
-        yield _invert(TaskContext.get().partitionId() << 32 | number, slices)
+        yield _invert(mirrored << SHARD_NUMBER_BITS | number, slices)
 
 
 def _fill_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[list[_Slice]]:

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from claimcohorts.llm import queries
+from claimcohorts.llm import lexical_search, queries
 from claimcohorts.llm.lexical_search import search
 from claimcohorts.llm.maxscore import BOUND_UNIT, PostingList, best_documents, combined_bounds
 from claimcohorts.llm.search_index import Scoring, SearchIndex
@@ -58,12 +58,13 @@ def as_lists(impacts: np.ndarray, n_paired: int) -> list[PostingList]:
     arrays(np.int64, st.tuples(st.integers(1, 7), st.integers(1, 30)), elements=st.sampled_from([0, 0, 1, 2, 3, 9])),
     st.integers(0, 7),
     st.integers(1, 6),
+    st.sampled_from([1, 1, BOUND_UNIT, 5 * BOUND_UNIT, 99 * BOUND_UNIT]),
 )
-def test_skipping_never_changes_the_best_documents(units, n_paired, k):
+def test_skipping_never_changes_the_best_documents(units, n_paired, k, floor):
     impacts = units * (BOUND_UNIT // 2)
     lists, totals = as_lists(impacts, n_paired), impacts.sum(axis=0)
-    expected = [doc for doc in sorted(range(len(totals)), key=lambda doc: -totals[doc])[:k] if totals[doc]]
-    found = best_documents(lists, len(totals), k)
+    expected = [doc for doc in sorted(range(len(totals)), key=lambda doc: -totals[doc])[:k] if totals[doc] >= floor]
+    found = best_documents(lists, len(totals), k, floor)
     assert found.docs.tolist() == expected and found.scores.tolist() == totals[expected].tolist()
     assert np.all(combined_bounds(lists)[1:] >= impacts[impacts.any(axis=1)].cumsum(axis=0).max(axis=1))
 
@@ -107,6 +108,24 @@ def test_ranking_equals_brute_force_on_odd_rows(spark_at_scale, tmp_path, shard_
     assert_rows(found, plain_ranking(docs, items, 7))
 
 
+def test_pilot_shards_spare_the_others_most_of_their_candidates(spark, tmp_path, monkeypatch):
+    random, n_found = Random(6), []
+    docs = [(n, prose(random, random.randint(20, 60))) for n in range(1600)]
+    items = [(n, prose(random, 12)) for n in range(10)]
+
+    def counted(*arguments, find=lexical_search.find_candidates):
+        n_found.append((candidates := find(*arguments)).count())
+        return candidates
+
+    monkeypatch.setattr(lexical_search, "find_candidates", counted)
+    index = SearchIndex(spark, str(tmp_path)).build(documents(spark, docs).repartitionByRange(16, "doc_id"))
+    pilots = index.table("postings").where(index.is_pilot()).where("size(doc_ids) > 0").collect()
+    assert sorted(max(pilot.doc_ids) // 400 for pilot in pilots) == [0, 1, 2, 3]
+    assert_rows(search(index, frame(spark, "item_id bigint, text string", items), k=10), plain_ranking(docs, items, 10))
+    # Without floors, the twelve other shards would give three times as many as the four pilots.
+    assert n_found[1] < 1.2 * n_found[0]
+
+
 def test_empty_tables_and_terms_without_weight_find_nothing(spark, tmp_path):
     index, items = SearchIndex(spark, str(tmp_path)), frame(spark, "item_id bigint, text string", [(1, "same")])
     assert search(index.build(documents(spark, [])), items).collect() == []
