@@ -10,7 +10,7 @@ Padding spends more bits on each dimension. The residual is about 0.6 of the vec
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -87,23 +87,43 @@ class Codes:
         levels = np.rint((rotated - base) / step).astype(np.uint8)
         rounded = base + step * levels
 
-        words, levels_at_ones = self._words[:, rows], np.zeros(len(rows), np.int32)
-        for plane in range(N_QUERY_PLANES):
-            bits = np.packbits(levels >> plane & 1).view(np.uint64)
-            levels_at_ones += np.bitwise_count(words & bits[:, None]).sum(axis=0, dtype=np.int32) << plane
-        at_ones = base * self._n_ones[rows] + step * levels_at_ones
+        at_ones = base * self._n_ones[rows] + step * self._levels_at_ones(levels, rows)
         with_code = (2 * at_ones - rounded.sum()) / np.sqrt(self._rotation.n_bits)
 
         scales = self._scales[rows]
         radii = self._residuals[rows] * np.linalg.norm(query) + scales * np.linalg.norm(rotated - rounded)
         return scales * with_code, radii
 
+    def _levels_at_ones(self, levels: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Picking out most of the codes would take longer than counting them all."""
+        if 2 * len(rows) > self._words.shape[1]:
+            return _weighted_popcount(self._words, levels)[rows]
+        return _weighted_popcount(self._words.take(rows, axis=1), levels)
+
+
+def _weighted_popcount(words: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """For each column of ``words``, the sum of the ``levels`` at its set bits. One row at a time stays in the cache."""
+    total = np.zeros(words.shape[1], np.min_scalar_type(len(levels) << N_QUERY_PLANES))
+    shared, n_shared = np.empty_like(total, np.uint64), np.empty_like(total, np.uint8)
+    for plane in reversed(range(N_QUERY_PLANES)):
+        total <<= 1
+        for word, mask in zip(words, np.packbits(levels >> plane & 1).view(np.uint64), strict=True):
+            total += np.bitwise_count(np.bitwise_and(word, mask, out=shared), out=n_shared)
+    return total
+
 
 def _hadamard(rows: np.ndarray) -> np.ndarray:
-    """The orthonormal transform, which is its own inverse."""
-    for _ in range(rows.shape[1].bit_length() - 1):
-        rows = np.hstack([rows[:, ::2] + rows[:, 1::2], rows[:, ::2] - rows[:, 1::2]])
-    return rows / np.sqrt(rows.shape[1])
+    """The orthonormal transform, which is its own inverse. It is the Kronecker product of two small ones."""
+    height = 1 << rows.shape[1].bit_length() // 2
+    width = rows.shape[1] // height
+    across = rows.reshape(-1, width) @ _hadamard_matrix(width)
+    return (_hadamard_matrix(height) @ across.reshape(-1, height, width)).reshape(rows.shape)
+
+
+@cache
+def _hadamard_matrix(size: int) -> np.ndarray:
+    numbers = np.arange(size)
+    return np.where(np.bitwise_count(numbers & numbers[:, None]) % 2, -1.0, 1.0) / np.sqrt(size)
 
 
 def _ratio(above: np.ndarray, below: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ BITS_PER_DIMENSION = 8
 # Vector components in a shard, and rows of a shard per anchor of a block.
 SHARD_COMPONENTS = 2 * 1024**2
 ROWS_PER_ANCHOR = 8
-BITS_PER_ENCODING = 1024**2
+BITS_PER_ENCODING = 64 * 1024
 # Below this length of two vectors, their score fits 64 bits with one to spare.
 MAX_NORM = 2**31
 # How many of the most promising rows are scored first, per row wanted, to learn what score is needed.
@@ -126,8 +126,8 @@ def match_anchor(
 
     def best_of(places: np.ndarray, low: int, high: int) -> np.ndarray:
         new = places[~is_scored[places]]
-        scores[new], is_scored[new] = vectors[rows[new]] @ anchor, True
-        within = places[(scores[places] >= low) & (scores[places] <= high)]
+        scores[new], is_scored[new] = np.einsum("ij,j", vectors.take(rows[new], axis=0), anchor), True
+        within = places[((known := scores[places]) >= low) & (known <= high)]
         return within[np.lexsort((within, -scores[within]))[:k]]
 
     best = []
@@ -162,7 +162,10 @@ def _match_tile(rotation: Rotation, same_label: bool, k: int, shard: pa.Table, b
     shard = shard.sort_by("vec_id")
     codes, ids, labels = Codes(shard, rotation), shard["vec_id"].to_numpy(), shard["label"].unique()
     row_labels, anchor_labels = (pc.index_in(side["label"], labels).fill_null(-1).to_numpy() for side in (shard, block))
-    vectors, anchors = (_as_matrix(side["vector"], rotation).astype(np.int64) for side in (shard, block))
+    vectors, anchors = (_as_matrix(side["vector"], rotation) for side in (shard, block))
+    # No partial sum of a score exceeds the product of the two norms, so 32 bits are mostly enough.
+    if shard["norm"].to_numpy().max(initial=0) * np.linalg.norm(anchors, axis=1).max(initial=0) >= 2**30:
+        vectors, anchors = vectors.astype(np.int64), anchors.astype(np.int64)
 
     found = [np.zeros((5, 0), np.int64)]
     described = block.select(["row_no", "vec_id", "bands"]).to_pylist()

@@ -89,6 +89,19 @@ def test_without_anchors_or_partners_there_are_no_triples(spark, rows):
     assert queries.training_triples(spark.createDataFrame(rows, EMBEDDINGS)).collect() == []
 
 
+@pytest.mark.parametrize("length", [127.0, 181.0, 182.0, 8e6])
+def test_scores_are_exact_on_both_sides_of_32_bits(spark, length):
+    rows = [(0, [length], "a"), (1, [length], "a"), (2, [0.8 * length], "b"), (3, [-length], "b")]
+    assert_rows(queries.training_triples(spark.createDataFrame(rows, EMBEDDINGS)), plain_triples(rows, 100, 5, 10))
+
+
+def test_intervals_hold_for_codes_whose_counts_exceed_16_bits():
+    vectors = np.random.default_rng(2).integers(-200, 200, size=(20, 1024))
+    for rows in (np.arange(20), np.arange(3)):
+        estimates, radii = codes_of(vectors, 8).estimate(vectors[0], rows)
+        assert np.all(np.abs(vectors[rows] @ vectors[0] - estimates) <= radii)
+
+
 def test_scores_that_would_overflow_are_refused(spark):
     with pytest.raises(Exception, match="vector 7 exceed 64 bits"):
         index_vectors(spark.createDataFrame([(7, [1e30], "a")], EMBEDDINGS))
