@@ -6,7 +6,7 @@ hands on only what the job's result reads. What no scope owns is removed when th
 """
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
@@ -99,6 +99,19 @@ def materialize_result(job: Callable[[], DataFrame], purpose: str) -> DataFrame:
     return materialize(job(), purpose)
 
 
+@tidy
+def fold_stored[S](
+    advance: Callable[[DataFrame, S], DataFrame], steps: Iterable[S], rows: DataFrame, purpose: str
+) -> DataFrame:
+    """``advance`` some rows step by step. Each outcome is stored, and all that came before it is then removed."""
+    folders = current_scope().folders
+    for step in steps:
+        rows = materialize(advance(rows, step), purpose)
+        while len(folders) > 1:
+            folders.pop(0).remove()
+    return rows
+
+
 @contextmanager
 def briefly_materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, which is a `passing_scratch`."""

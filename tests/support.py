@@ -96,6 +96,10 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
     plans.extend(run.physicalPlanDescription() for run in executions() if run.executionId() > last)
 
 
+def tables_read_by(rows: DataFrame) -> set[Path]:
+    return {Path(file.removeprefix("file://")).parent for file in rows.inputFiles()}
+
+
 def rows_shuffled(rows: DataFrame, column: str) -> int:
     """Run a frame, and count the rows that its shuffles carry with a column of this name."""
     return _measure(rows, "Exchange", column, "shuffleRecordsWritten")

@@ -10,22 +10,8 @@ from claimcohorts.plans.infants import InfantJob
 from claimcohorts.queries import deliveries, study
 from claimcohorts.queries.specifications import specification
 from claimcohorts.session import run_concurrently
-from claimcohorts.sources import scratch
-from claimcohorts.sources.filesystem import TemporaryFolder
-from claimcohorts.sources.scratch import materialize, passing_scratch, tidy
-from tests.support import assert_matches_sql
-
-
-@pytest.fixture
-def new_tables(tmp_path_factory, monkeypatch):
-    """A function that lists the Parquet tables in scratch space, which the test shares with no other application."""
-    shared = tmp_path_factory.mktemp("shared")
-    monkeypatch.setattr(scratch, "TemporaryFolder", lambda spark, _, name: TemporaryFolder(spark, str(shared), name))
-    return lambda: {file.parent for file in shared.rglob("*.parquet")}
-
-
-def tables_read_by(rows) -> set[Path]:
-    return {Path(file.removeprefix("file://")).parent for file in rows.inputFiles()}
+from claimcohorts.sources.scratch import fold_stored, materialize, passing_scratch, tidy
+from tests.support import assert_matches_sql, tables_read_by
 
 
 def test_a_tidy_job_keeps_what_its_result_reads_until_the_callers_scope_ends(spark, new_tables):
@@ -41,6 +27,17 @@ def test_a_tidy_job_keeps_what_its_result_reads_until_the_callers_scope_ends(spa
     assert not new_tables()
 
 
+def test_a_fold_holds_only_its_latest_outcome(spark, new_tables):
+    held = []
+
+    def add(rows, step):
+        held.append(len(new_tables()))
+        return materialize(rows, "aside").select((F.col("id") + step).alias("id"))
+
+    result = fold_stored(add, [1, 10, 100], spark.range(1), "sums")
+    assert held == [0, 1, 1] and result.first().id == 111 and new_tables() == tables_read_by(result)
+
+
 def test_a_job_that_fails_leaves_nothing(spark, new_tables):
     with pytest.raises(ZeroDivisionError):
         tidy(lambda: materialize(spark.range(3), "step").limit(1 // 0))()
