@@ -4,10 +4,14 @@ Rows are dealt into shards and anchors into blocks, both by a hash and of bounde
 or vector crowds a task. Every block meets every shard. There, one-bit codes give each row an interval
 that holds its score, and only rows whose interval could still place them are scored, in whole numbers.
 The result equals that of scoring all rows. Nothing is broadcast or passes through Spark's driver.
+
+Shards take their turn in waves. The k-th scores so far are floors for the next wave, whose intervals then
+rule out more rows and whose shards return few. A wave shuffles about one copy of the index at most, and
+its outcome is stored, so neither the disk in use nor the work that can be lost grows with the number of blocks.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -21,7 +25,8 @@ from pyspark.sql import functions as F
 from claimcohorts.llm.binary_codes import CODE_COLUMNS, Codes, Rotation, encode
 from claimcohorts.llm.tasks import ship_package
 from claimcohorts.operators.ranking import first_per_group
-from claimcohorts.sources.scratch import materialize, tidy
+from claimcohorts.session import session_setting
+from claimcohorts.sources.scratch import fold_stored, materialize, tidy
 
 BITS_PER_DIMENSION = 8
 # Vector components in a shard, and rows of a shard per anchor of a block.
@@ -32,7 +37,10 @@ BITS_PER_ENCODING = 64 * 1024
 MAX_NORM = 2**31
 # How many of the most promising rows are scored first, per row wanted, to learn what score is needed.
 FIRST_LOOK = 16
+# A wave has up to this many times the shards of all earlier ones, and returns about as many times k rows per band.
+WAVE_GROWTH = 3
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MATCH = ["row_no", "anchor_id", "band", "vec_id", "score"]
 _ANY_SCORE = f"array(named_struct('low', -{MAX_NORM**2}L, 'high', {MAX_NORM**2}L))"
 
@@ -97,7 +105,7 @@ def mine_hard_negatives(
 
     nearest = best(anchors.withColumn("bands", F.expr(_ANY_SCORE)), same_label=True, k=n_positives)
     names = {"rank": "band", "vec_id": "positive_id", "score": "positive_score"}
-    positives = materialize(nearest.drop("band").withColumnsRenamed(names), "positives")
+    positives = nearest.drop("band").withColumnsRenamed(names)
 
     low, high = (F.col("positive_score").cast("decimal(20)") * percent / 100 for percent in percent_of_positive)
     band = F.struct(F.ceil(low).cast("bigint").alias("low"), F.floor(high).cast("bigint").alias("high"))
@@ -142,20 +150,56 @@ def match_anchor(
     return Matches(best, int(is_scored.sum()))
 
 
+def plan_waves(n_shards: int, n_blocks: int, n_cores: int) -> Iterator[range]:
+    """The shards of each wave. The first gives every core a tile, and later ones grow to one tile per shard in all."""
+    smallest, start = math.ceil(n_cores / n_blocks), 0
+    while start < n_shards:
+        size = max(smallest, min(WAVE_GROWTH * start, n_shards // n_blocks))
+        yield range(start, min(start + size, n_shards))
+        start += size
+
+
+def find_candidates(
+    shards: DataFrame, wave: range, anchors: DataFrame, n_blocks: int, match: Callable[[pa.Table, pa.Table], pa.Table]
+) -> DataFrame:
+    """What ``match`` finds in each tile, which is one ``shard`` of the wave and one block of the anchors."""
+
+    def each(numbers: range) -> Column:
+        return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+
+    rows = shards.where(F.col("shard").between(wave[0], wave[-1])).withColumn("block", each(range(n_blocks)))
+    blocks = anchors.withColumn("block", _dealt(n_blocks)).withColumn("shard", each(wave))
+    tiles = rows.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
+    return tiles.applyInArrow(lambda shard, block: match(shard, block), ", ".join(f"{name} bigint" for name in _MATCH))
+
+
 def _best_in_bands(
     index: VectorIndex, n_shards: int, n_blocks: int, anchors: DataFrame, same_label: bool, k: int
 ) -> DataFrame:
     """For each anchor and each of its ``bands``, numbered from 1, the first ``k`` rows of the whole index."""
+    spark, shards = anchors.sparkSession, index.rows.withColumn("shard", _dealt(n_shards))
+    match, order = partial(_match_tile, index.rotation, same_label, k), [F.desc("score"), F.asc("vec_id")]
+
+    def add_wave(best: DataFrame, wave: range) -> DataFrame:
+        found = find_candidates(shards, wave, _with_floors(anchors, best.where(F.col("rank") == k)), n_blocks, match)
+        return first_per_group(found.union(best.select(_MATCH)), ["row_no", "band"], order, k)
+
+    nothing = spark.range(1).selectExpr(*(f"id AS {name}" for name in (*_MATCH, "rank"))).limit(0)
+    waves = plan_waves(n_shards, n_blocks, spark.sparkContext.defaultParallelism)
+    with session_setting(spark, _FREE_SHUFFLES, "true"):
+        return fold_stored(add_wave, waves, nothing, "best")
+
+
+def _with_floors(anchors: DataFrame, last_placed: DataFrame) -> DataFrame:
+    """Start each band that is full at its last score. A row that ties with that may still win by its id."""
+    scores = F.map_from_entries(F.collect_list(F.struct("band", "score")))
+    raised = "transform(bands, (ends, n) -> named_struct('low', greatest(ends.low, floors[n + 1]), 'high', ends.high))"
+    floored = anchors.join(last_placed.groupBy("row_no").agg(scores.alias("floors")), "row_no", "left")
+    return floored.withColumn("bands", F.expr(raised)).drop("floors")
 
-    def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("row_no"), F.lit(n_own)).cast("int"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
 
-    shards = tiled(index.rows, "shard", n_shards, "block", n_blocks).groupBy("shard", "block")
-    blocks = tiled(anchors, "block", n_blocks, "shard", n_shards).groupBy("shard", "block")
-    match, schema = partial(_match_tile, index.rotation, same_label, k), ", ".join(f"{name} bigint" for name in _MATCH)
-    found = shards.cogroup(blocks).applyInArrow(lambda shard, block: match(shard, block), schema)
-    return first_per_group(found, ["row_no", "band"], [F.desc("score"), F.asc("vec_id")], k)
+def _dealt(n_parts: int) -> Column:
+    return F.pmod(F.xxhash64("row_no"), F.lit(n_parts)).cast("int")
 
 
 def _match_tile(rotation: Rotation, same_label: bool, k: int, shard: pa.Table, block: pa.Table) -> pa.Table:

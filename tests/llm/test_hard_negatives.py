@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from claimcohorts.llm import queries
+from claimcohorts.llm import hard_negatives, queries
 from claimcohorts.llm.binary_codes import Codes, Rotation, encode
-from claimcohorts.llm.hard_negatives import index_vectors, match_anchor, mine_hard_negatives
+from claimcohorts.llm.hard_negatives import index_vectors, match_anchor, mine_hard_negatives, plan_waves
 from tests.llm.support import assert_as_stated, physical_plan, with_clashes
 from tests.support import assert_rows, data_folder
 
@@ -84,6 +84,31 @@ def test_triples_equal_brute_force_on_odd_rows(spark_at_scale, shard_components)
     assert not [step for step in ("Cartesian", "Broadcast") if step in physical_plan(mined)]
 
 
+@given(st.integers(1, 3000), st.integers(1, 300), st.integers(1, 500))
+def test_waves_take_each_shard_once_and_shuffle_about_one_copy_of_the_index(n_shards, n_blocks, n_cores):
+    waves = list(plan_waves(n_shards, n_blocks, n_cores))
+    assert [shard for wave in waves for shard in wave] == list(range(n_shards))
+    assert max(map(len, waves)) * n_blocks <= max(n_shards, n_cores + n_blocks)
+
+
+def test_floors_spare_later_waves_most_of_their_candidates_and_lose_no_tie(spark, monkeypatch):
+    random, per_shard = Random(8), []
+    # So few distinct components make many equal scores.
+    rows = [(n, [random.randint(-3, 3) / 256 for _ in range(12)], random.choice("abc")) for n in range(12_800)]
+
+    def counted(shards, wave, *others, find=hard_negatives.find_candidates):
+        per_shard.append((candidates := find(shards, wave, *others)).count() / len(wave))
+        return candidates
+
+    monkeypatch.setattr(hard_negatives, "find_candidates", counted)
+    monkeypatch.setattr(hard_negatives, "plan_waves", lambda n_shards, n_blocks, _: plan_waves(n_shards, n_blocks, 8))
+    index = index_vectors(spark.createDataFrame(rows, EMBEDDINGS))
+    mined = mine_hard_negatives(index, F.col("vec_id") % 500 == 0, 3, 4, shard_components=12 * 400)
+    assert_rows(mined, plain_triples(rows, 500, 3, 4))
+    for first, *later in np.array_split(per_shard, 2):
+        assert max(later) < first / 3
+
+
 @pytest.mark.parametrize("rows", [[], [(0, None, "a")], [(1, [1.0], "a"), (2, [0.5], "b")], [(0, [1.0], "a")] * 2])
 def test_without_anchors_or_partners_there_are_no_triples(spark, rows):
     assert queries.training_triples(spark.createDataFrame(rows, EMBEDDINGS)).collect() == []
