@@ -24,7 +24,7 @@ from claimcohorts.llm.components import connected_components, unite
 from claimcohorts.llm.tasks import ship_package, with_text_results
 from claimcohorts.llm.words import BETWEEN_SPACES, Words
 from claimcohorts.operators.joins import lookup_join
-from claimcohorts.sources.scratch import materialize
+from claimcohorts.sources.scratch import materialize, tidy
 
 SEED = 42
 MAX_CELL = 2048
@@ -32,6 +32,7 @@ MAX_CELL = 2048
 PIVOTS = np.array([sum((row & bit).bit_count() % 2 << bit for bit in range(64)) for row in range(16)], np.uint64)
 
 
+@tidy
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, max_cell: int = MAX_CELL
 ) -> DataFrame:
@@ -48,6 +49,7 @@ def find_near_duplicates(
     return _group(docs, shingle_words, max_distance, max_cell).select("doc_id", "fingerprint", "component_id")
 
 
+@tidy
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep, with all its columns, one row of each group of `find_near_duplicates`: that with the smallest ``doc_id``.
 
