@@ -245,8 +245,7 @@ def _warehouse(args: argparse.Namespace) -> tuple[Warehouse, dict[str, str]]:
     names = names_in_schema(args.schema, STUDY_TABLES) | dict(args.table)
     if not args.database:
         return Catalog(), names
-    options = json.loads(args.database.read_text())
-    return Database(options.pop("url"), options), names
+    return Database.from_settings(json.loads(args.database.read_text())), names
 
 
 def _print_sorted(rows: DataFrame) -> None:
