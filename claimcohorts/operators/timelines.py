@@ -9,14 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimcohorts.operators.joins import SALTS_PER_PARTITION
+from claimcohorts.session import shuffle_partitions
 
-def mark_month_runs(rows: DataFrame, keys: Sequence[str], month: str, *measures: Column) -> DataFrame:
+
+def mark_month_runs(
+    rows: DataFrame, keys: Sequence[str], month: str, *measures: Column, spread: bool = False
+) -> DataFrame:
     """One row per key and month with its ``measures``. ``month`` is a number that rises by 1 each month.
 
     Months of one unbroken run share a ``run``, and a key's later runs have larger ones. The result is
-    partitioned by the first key, so further work on that key needs no shuffle.
+    partitioned by the first key, so further work on that key needs no shuffle. Where one of its values
+    may come with very many of the others, ``spread`` partitions by all keys instead.
     """
-    months = rows.groupBy(*keys, month).agg(*measures).repartition(keys[0])
+    months = rows.groupBy(*keys, month).agg(*measures).repartition(*(keys if spread else keys[:1]))
     return months.withColumn("run", F.col(month) - F.row_number().over(Window.partitionBy(*keys).orderBy(month)))
 
 
@@ -32,20 +38,31 @@ def mark_joined_runs(runs: DataFrame, keys: Sequence[str], first: str, last: str
     return after_gap.withColumn("run", F.count_if("run").over(in_order))
 
 
-def pick_nearest(candidates: DataFrame, key: str, distance: str, ties: Sequence[Column | str]) -> DataFrame:
+def pick_nearest(
+    candidates: DataFrame, key: str, distance: str, ties: Sequence[Column | str], spread_by: str | None = None
+) -> DataFrame:
     """Each key's nearest candidate, with ``n_candidates`` and ``n_tied`` at that distance.
 
-    For candidates that are already few per key, such as runs of months.
+    A key's candidates meet in one task, so they should be few, such as runs of months. If a column can make
+    them many, name it as ``spread_by``: they are then dealt into shares, and only each share's pick goes on.
     """
-    by_key = Window.partitionBy(key)
-    ranked = candidates.withColumns(
-        {
-            "_rank": F.row_number().over(by_key.orderBy(distance, *ties)),
-            "n_tied": F.count("*").over(by_key.orderBy(distance)),
-            "n_candidates": F.count("*").over(by_key),
-        }
-    )
-    return ranked.where("_rank = 1").drop("_rank")
+
+    def pick(rows: DataFrame, *group: Column | str) -> DataFrame:
+        together = Window.partitionBy(*group)
+        ranked = rows.withColumns(
+            {
+                "_rank": F.row_number().over(together.orderBy(distance, *ties)),
+                "n_tied": F.sum("n_tied").over(together.orderBy(distance)),
+                "n_candidates": F.sum("n_candidates").over(together),
+            }
+        )
+        return ranked.where("_rank = 1").drop("_rank")
+
+    counted = candidates.selectExpr("*", "1L AS n_tied", "1L AS n_candidates")
+    if spread_by:
+        n_shares = SALTS_PER_PARTITION * shuffle_partitions(candidates.sparkSession)
+        counted = pick(counted, key, F.pmod(F.xxhash64(spread_by), F.lit(n_shares)))
+    return pick(counted, key)
 
 
 def days_since_previous(rows: DataFrame, keys: Sequence[str], day: str, *measures: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from claimcohorts.functions.numbers import within
 from claimcohorts.functions.payers import COMMERCIAL, NOT_ENROLLED, payer_of_plan
 from claimcohorts.operators.codes import CPT, ICD_10_CM, NEWBORN_LIST, match_claims, select_entries
 from claimcohorts.operators.joins import HeavyKeys, lookup_join
+from claimcohorts.operators.sizes import fits_broadcast
 from claimcohorts.operators.timelines import mark_joined_runs, mark_month_runs, pick_nearest
 from claimcohorts.plans.job import Job, reused_table, table
 from claimcohorts.plans.persons import known_dob
@@ -38,12 +39,15 @@ def covered_months(enrollment: PersonTable, spine: DataFrame, config: StudyConfi
     return enrollment.pick(spine.select("pers_id"), ["pers_id"], "left_semi", usable)
 
 
-def find_coverage_segments(months: DataFrame) -> DataFrame:
-    """One row per unbroken run of months under one plan. A repeated month counts but breaks nothing."""
+def find_coverage_segments(months: DataFrame, spread: bool = False) -> DataFrame:
+    """One row per unbroken run of months under one plan. A repeated month counts but breaks nothing.
+
+    With ``spread``, the plans of one person go to different tasks.
+    """
     per_month = ("count(*) AS n_rows", "min(age) AS age")
     per_run = ("min(month) AS first", "max(month) AS last", "sum(n_rows) AS n_months", "min(age) AS min_age_in_seg")
     indexed = months.withColumn("month", yrmon_index("yrmon"))
-    marked = mark_month_runs(indexed, PERSON_PLAN, "month", *map(F.expr, per_month))
+    marked = mark_month_runs(indexed, PERSON_PLAN, "month", *map(F.expr, per_month), spread=spread)
     return segments_of_runs(marked.groupBy(*PERSON_PLAN, "run").agg(*map(F.expr, per_run)))
 
 
@@ -72,9 +76,10 @@ def segments_of_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def measure_from_birth(segments: DataFrame, spine: DataFrame) -> DataFrame:
+def measure_from_birth(segments: DataFrame, spine: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """Each segment with its payer and distance from the birth. Coverage that ended earlier counts too."""
-    return spine.join(segments, "pers_id").withColumns(
+    joined = lookup_join(segments, spine, ["pers_id"], heavy=heavy) if heavy else spine.join(segments, "pers_id")
+    return joined.select(*dict.fromkeys(spine.columns + segments.columns)).withColumns(
         {
             "ins": payer_of_plan("plan"),
             "days_from_dob": days_outside("dob", "seg_start", "seg_end"),
@@ -83,10 +88,10 @@ def measure_from_birth(segments: DataFrame, spine: DataFrame) -> DataFrame:
     )
 
 
-def pick_coverage(distances: DataFrame) -> DataFrame:
+def pick_coverage(distances: DataFrame, spread: bool = False) -> DataFrame:
     """Each infant's segment nearest the birth. Ties go to commercial plans, then earlier and longer runs."""
     ties = [F.col("ins") != COMMERCIAL, "seg_start", F.desc("n_months"), "plan"]
-    return pick_nearest(distances, "pers_id", "days_from_dob", ties).selectExpr(
+    return pick_nearest(distances, "pers_id", "days_from_dob", ties, "plan" if spread else None).selectExpr(
         *SPINE_COLUMNS,
         "plan",
         "ins",
@@ -214,17 +219,24 @@ class InfantJob(Job):
     def spine(self) -> DataFrame:
         return birth_spine(self.sources["dob"], self.config)
 
+    @cached_property
+    def heavy_members(self) -> HeavyKeys | None:
+        """The heavy persons of enrollment, if any. Plan names are free text, so no calendar bounds their segments."""
+        heavy = self.sources.heavy_ids("agg_yrmon_plan")
+        return heavy if not fits_broadcast(self.sources["agg_yrmon_plan"]) and heavy() else None
+
     @table
     def segments(self) -> DataFrame:
-        return find_coverage_segments(covered_months(self.sources.large("agg_yrmon_plan"), self.spine, self.config))
+        months = covered_months(self.sources.large("agg_yrmon_plan"), self.spine, self.config)
+        return find_coverage_segments(months, spread=bool(self.heavy_members))
 
     @table
     def distances(self) -> DataFrame:
-        return measure_from_birth(self.segments, self.spine)
+        return measure_from_birth(self.segments, self.spine, self.heavy_members)
 
     @table
     def picks(self) -> DataFrame:
-        return pick_coverage(self.distances)
+        return pick_coverage(self.distances, spread=bool(self.heavy_members))
 
     @cached_property
     def newborn_matches(self) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimcohorts.operators import joins
 from claimcohorts.plans import staged
@@ -12,7 +13,7 @@ from claimcohorts.plans.infants import InfantJob
 from claimcohorts.queries import deliveries, infants, person_years
 from claimcohorts.queries.specifications import specification
 from claimcohorts.sources import tables
-from tests.support import assert_matches_sql, data_folder, plans_run
+from tests.support import assert_matches_sql, data_folder, day, plans_run, write_tables
 
 
 def steps_above(rows, table: str) -> list[list[str]]:
@@ -113,3 +114,25 @@ def test_the_spine_is_computed_once(spark_at_scale):
     with plans_run(spark_at_scale) as plans:
         records = InfantJob.open(spark_at_scale, data_folder("sf0.001")).records
     assert sum("/dob.parquet" in plan for plan in plans) == 1 and not scans_of(records, "dob")
+
+
+def test_an_infant_with_a_third_of_the_months_under_many_plan_names_crowds_no_task(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    entries = [(0, 202001 + n % 7, f"plan {n % 400}") for n in range(1500)]
+    entries += [(1 + n % 300, 202001 + n // 300, "Medicaid") for n in range(3000)]
+    folder = write_tables(
+        tmp_path,
+        dob=[{"pers_id": person, "dob_derv": day("2020-03-15")} for person in range(301)],
+        agg_yrmon_plan=[{"pers_id": person, "yrmon": month, "prim_med_plan": plan} for person, month, plan in entries],
+    )
+    job = InfantJob.open(session, folder)
+    for rows, name in ((job.segments, "coverage_segments"), (job.distances, "coverage_distances")):
+        assert_matches_sql(rows, folder, specification(name))
+        shares = [n for _, n in rows.groupBy(F.spark_partition_id()).agg(F.expr("count_if(pers_id = 0)")).collect()]
+        assert max(shares) < sum(shares) / 3
+    assert_matches_sql(job.picks, folder, specification("infant_coverage_pick"))
+    (steps,) = steps_above(job.picks, "agg_yrmon_plan")
+    *_, by_share, by_person = (number for number, step in enumerate(steps) if step.startswith("Exchange"))
+    assert re.search(r"Filter \(_rank#\d+ = 1\)", " ".join(steps[by_share:by_person]))
