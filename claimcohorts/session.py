@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 12
+# With this setting, the shuffle files of an action are removed as it ends, not whenever garbage is next collected.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     # A job generates more classes than the default cache of 100 holds, and would compile them again.

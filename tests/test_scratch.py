@@ -1,5 +1,6 @@
 """Working tables end with the job that needed them."""
 
+import time
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from claimcohorts.plans.deliveries import DeliveryJob
 from claimcohorts.plans.infants import InfantJob
 from claimcohorts.queries import deliveries, study
 from claimcohorts.queries.specifications import specification
-from claimcohorts.session import run_concurrently
+from claimcohorts.session import FREE_SHUFFLES, run_concurrently, session_setting
 from claimcohorts.sources.scratch import fold_stored, materialize, passing_scratch, tidy
 from tests.support import assert_matches_sql, tables_read_by
 
@@ -38,6 +39,22 @@ def test_a_fold_holds_only_its_latest_outcome(spark, new_tables):
     assert held == [0, 1, 1] and result.first().id == 111 and new_tables() == tables_read_by(result)
 
 
+def test_the_shuffle_files_behind_a_working_table_can_be_freed_at_once(spark):
+    folders = [Path(folder) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()]
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    with session_setting(spark, FREE_SHUFFLES, "true"):
+        materialize(spark.range(1000).repartition(4, "id"), "step")
+    # Spark removes them in the background.
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+
+
 def test_a_job_that_fails_leaves_nothing(spark, new_tables):
     with pytest.raises(ZeroDivisionError):
         tidy(lambda: materialize(spark.range(3), "step").limit(1 // 0))()
