@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from claimcohorts.llm.binary_codes import CODE_COLUMNS, Codes, Rotation, encode
 from claimcohorts.llm.tasks import ship_package
 from claimcohorts.operators.ranking import first_per_group
-from claimcohorts.session import session_setting
+from claimcohorts.session import FREE_SHUFFLES, session_setting
 from claimcohorts.sources.scratch import fold_stored, materialize, tidy
 
 BITS_PER_DIMENSION = 8
@@ -40,7 +40,6 @@ FIRST_LOOK = 16
 # A wave has up to this many times the shards of all earlier ones, and returns about as many times k rows per band.
 WAVE_GROWTH = 3
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MATCH = ["row_no", "anchor_id", "band", "vec_id", "score"]
 _ANY_SCORE = f"array(named_struct('low', -{MAX_NORM**2}L, 'high', {MAX_NORM**2}L))"
 
@@ -186,7 +185,7 @@ def _best_in_bands(
 
     nothing = spark.range(1).selectExpr(*(f"id AS {name}" for name in (*_MATCH, "rank"))).limit(0)
     waves = plan_waves(n_shards, n_blocks, spark.sparkContext.defaultParallelism)
-    with session_setting(spark, _FREE_SHUFFLES, "true"):
+    with session_setting(spark, FREE_SHUFFLES, "true"):
         return fold_stored(add_wave, waves, nothing, "best")
 
 

@@ -34,7 +34,7 @@ from claimcohorts.llm.spans import SPANS, bytes_outside, merge_spans
 from claimcohorts.llm.suffix_runs import SUFFIXES_PER_STEP, Runs, Shape
 from claimcohorts.llm.tasks import ship_package, text_slices
 from claimcohorts.operators.joins import lookup_join
-from claimcohorts.session import session_setting, shuffle_partitions
+from claimcohorts.session import FREE_SHUFFLES, session_setting, shuffle_partitions
 from claimcohorts.sources.scratch import materialize, tidy
 
 CELL_BYTES = 4 * 1024**2
@@ -43,7 +43,6 @@ FAN_OUT = 512
 MIN_COMMON_SHARE = 1e-7
 SIGHTINGS_OF_A_COMMON_ANCHOR = 100
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TEXT = ["doc_id", "variant"]
 _SPAN_COLUMNS = [*_TEXT, "start", "end"]
 # A block holds either runs, as facts and data, or spans that are already known to be repeats.
@@ -178,7 +177,7 @@ def _find_removals(texts: DataFrame, exchange: Exchange) -> DataFrame:
         by_text = _repeated_windows(texts, exchange, wave).groupBy(*_TEXT)
         packed = by_text.agg(F.expr("collect_list(shiftleft(start, 32) | end) AS spans"))
         spans = F.expr("transform(spans, span -> struct(shiftright(span, 32) AS start, span & 4294967295 AS end))")
-        with session_setting(texts.sparkSession, _FREE_SHUFFLES, "true"):
+        with session_setting(texts.sparkSession, FREE_SHUFFLES, "true"):
             return materialize(packed.select(*_TEXT, merge_spans(spans).alias("removed_spans")), "removals")
 
     by_text = reduce(DataFrame.union, map(of_wave, range(exchange.n_digits))).groupBy(*_TEXT)
