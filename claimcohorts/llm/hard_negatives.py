@@ -19,13 +19,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimcohorts.llm.binary_codes import CODE_COLUMNS, Codes, Rotation, encode
 from claimcohorts.llm.tasks import ship_package
 from claimcohorts.operators.ranking import first_per_group
-from claimcohorts.session import FREE_SHUFFLES, session_setting
+from claimcohorts.session import FREE_SHUFFLES, session_setting, shuffle_partitions
 from claimcohorts.sources.scratch import fold_stored, materialize, tidy
 
 BITS_PER_DIMENSION = 8
@@ -161,14 +161,19 @@ def plan_waves(n_shards: int, n_blocks: int, n_cores: int) -> Iterator[range]:
 def find_candidates(
     shards: DataFrame, wave: range, anchors: DataFrame, n_blocks: int, match: Callable[[pa.Table, pa.Table], pa.Table]
 ) -> DataFrame:
-    """What ``match`` finds in each tile, which is one ``shard`` of the wave and one block of the anchors."""
+    """What ``match`` finds in each tile, which is one ``shard`` of the wave and one block of the anchors.
 
-    def each(numbers: range) -> Column:
-        return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+    Tiles are few, small and costly. So they are dealt to tasks in turn, neither by a hash nor by their bytes.
+    """
+    n_tasks = min(len(wave) * n_blocks, shuffle_partitions(anchors.sparkSession))
+
+    def tiled(rows: DataFrame, copied_to: str, numbers: range) -> GroupedData:
+        copies = rows.withColumn(copied_to, F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))))
+        numbered = copies.withColumn("tile", (F.col("shard") - wave[0]) * n_blocks + F.col("block"))
+        return numbered.repartitionById(n_tasks, "tile").groupBy("tile")
 
-    rows = shards.where(F.col("shard").between(wave[0], wave[-1])).withColumn("block", each(range(n_blocks)))
-    blocks = anchors.withColumn("block", _dealt(n_blocks)).withColumn("shard", each(wave))
-    tiles = rows.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
+    rows = tiled(shards.where(F.col("shard").between(wave[0], wave[-1])), "block", range(n_blocks))
+    tiles = rows.cogroup(tiled(anchors.withColumn("block", _dealt(n_blocks)), "shard", wave))
     return tiles.applyInArrow(lambda shard, block: match(shard, block), ", ".join(f"{name} bigint" for name in _MATCH))
 
 

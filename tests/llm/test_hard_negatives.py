@@ -91,6 +91,18 @@ def test_waves_take_each_shard_once_and_shuffle_about_one_copy_of_the_index(n_sh
     assert max(map(len, waves)) * n_blocks <= max(n_shards, n_cores + n_blocks)
 
 
+def test_every_task_gets_as_many_tiles_after_one_shuffle(spark):
+    def report(shard: pa.Table, block: pa.Table) -> pa.Table:
+        facts = {"row_no": shard["shard"][0].as_py(), "anchor_id": block["block"][0].as_py(), "band": len(shard)}
+        return pa.Table.from_pylist([facts | {"vec_id": 0, "score": 0}])
+
+    shards, anchors = spark.range(100).selectExpr("int(id % 10) AS shard"), spark.range(100).toDF("row_no")
+    tiles = hard_negatives.find_candidates(shards, range(3, 7), anchors, 4, report)
+    assert physical_plan(tiles).count("Exchange") == 2
+    assert_rows(tiles, [(shard, block, 10, 0, 0) for shard in range(3, 7) for block in range(4)])
+    assert_rows(tiles.groupBy(F.spark_partition_id()).count(), [(task, 2) for task in range(8)])
+
+
 def test_floors_spare_later_waves_most_of_their_candidates_and_lose_no_tie(spark, monkeypatch):
     random, per_shard = Random(8), []
     # So few distinct components make many equal scores.
