@@ -6,6 +6,7 @@ from claimcohorts.operators.ranking import number_as_they_come, number_in_order
 from claimcohorts.operators.sizes import broadcast_if_small
 from claimcohorts.queries import deliveries, infants
 from claimcohorts.queries.specifications import specification
+from claimcohorts.sources.scratch import materialize
 from tests.support import assert_matches_sql, assert_rows, data_folder, frame
 
 N_FACTS = 30_000
@@ -91,6 +92,15 @@ def test_only_small_lists_are_marked_for_broadcast(spark):
     assert broadcast_if_small(few_but_wide) is few_but_wide
 
 
+@pytest.mark.parametrize("join", [joins.lookup_join, joins.selective_join])
+def test_many_rows_are_not_broadcast_however_small_their_files(spark, join):
+    stored = materialize(spark.range(400_000), "test")
+    repeated = stored.withColumn("gap", F.explode(F.lit([0, 1, 3])))
+    joined = join(repeated, materialize(repeated, "test"), ["id", "gap"])
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 1_200_000
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="same types"):
         joins.lookup_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
