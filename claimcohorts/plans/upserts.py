@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.operators.changes import compare_versions
-from claimcohorts.plans.deliveries import CLAIM, EPISODE, DeliveryJob
+from claimcohorts.operators.joins import lookup_join
+from claimcohorts.operators.sizes import safe_to_broadcast
+from claimcohorts.plans.deliveries import CLAIM, EPISODE, DeliveryJob, find_code_hits
 from claimcohorts.plans.infants import SPINE_COLUMNS, InfantJob, birth_spine, covered_months
 from claimcohorts.sources.incremental import KeyedTable
 from claimcohorts.sources.scratch import materialize, passing_scratch, tidy
@@ -57,19 +59,22 @@ class EpisodeTable:
         """
         before = self.read()
         touched = materialize(_keys_in(arrivals, CLAIM), "claims")
-
-        def of_touched_claims(table: str) -> DataFrame:
-            return sources.large(table).pick(touched, CLAIM, "left_semi")
-
-        lines = materialize(of_touched_claims("medical_adj"), "lines")
-        narrowed = sources.replacing(med_dx=of_touched_claims("med_dx"), medical_adj=lines)
-        redated = DeliveryJob(narrowed, self.config).spanned_hits
+        redated = self._spanned_hits_of(sources, touched)
         self._hits.replace(redated.select(*CLAIM).distinct(), redated)
 
         persons = redated.select("pers_id").distinct()
         self._episodes.replace(persons, self._summaries(sources, materialize(self._hits.rows_of(persons), "hits")))
         return compare_versions(before, self.read(), EPISODE)
 
+    def _spanned_hits_of(self, sources: Sources, claims: DataFrame) -> DataFrame:
+        """The dated hits of these distinct claims. Codes are matched first, since most claims have none."""
+        hits = find_code_hits(sources["med_dx"], sources["medical_adj"], sources["codelists"])
+        # The optimizer moves a semi-join ahead of the code match, which pays only if it needs no shuffle.
+        how = "left_semi" if safe_to_broadcast(claims) else "inner"
+        job = DeliveryJob(sources, self.config)
+        job.code_hits = materialize(lookup_join(hits, claims, CLAIM, how, sources.heavy_ids(*CLAIM_TABLES)), "hits")
+        return job.spanned_hits
+
     def _summaries(self, sources: Sources, spanned_hits: DataFrame) -> DataFrame:
         job = DeliveryJob(sources, self.config)
         job.spanned_hits = spanned_hits

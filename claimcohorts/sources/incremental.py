@@ -22,6 +22,8 @@ SHARD_BYTES = 128 * 1024**2
 # Files are sorted by key, so a scan that is given a few keys reads only the pages that can hold them.
 ROWS_PER_PAGE = 1000
 MAX_SCANNED_KEYS = 1000
+# New rows are dealt into this many shares per core, however few the shards. Spark joins small shares again.
+SHARES_PER_CORE = 4
 
 
 class Part(NamedTuple):
@@ -57,7 +59,7 @@ class ShardedTable(VersionedFolder):
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table with ``rows`` and return them as stored."""
-        return self._scan(self._add_parts(rows, rows.schema, kept=[], is_change=False))
+        return self._scan(self._add_parts(rows, rows.schema, kept=[], is_change=False, spread=True))
 
     def read(self) -> DataFrame:
         return self._rows_in(self.parts())
@@ -93,7 +95,7 @@ class ShardedTable(VersionedFolder):
         elif due:
             merged = self._merged([part for part in parts if part.shard in due])
             parts = self._add_parts(merged, schema, [part for part in parts if part.shard not in due], is_change=False)
-        self._add_parts(rows, schema, parts, is_change=True, tag=tag)
+        self._add_parts(rows, schema, parts, is_change=True, tag=tag, spread=True)
 
     def _add_parts(
         self,
@@ -103,14 +105,23 @@ class ShardedTable(VersionedFolder):
         is_change: bool,
         tag: str | None = None,
         n_shards: int | None = None,
+        spread: bool = False,
     ) -> list[Part]:
+        """With ``spread`` all cores write, and later read. Without it a shard gets few files, which suits lookups."""
         n_shards = n_shards or self.n_shards
+        n_shares = SHARES_PER_CORE * self.spark.sparkContext.defaultParallelism if spread else 1
+        share = F.pmod(F.hash(*self.key), F.lit(max(n_shares // n_shards, 1)))
 
         def write(path: str) -> dict:
-            # As a rebalance, the shuffle splits the shard of a heavy key among several writers.
-            gathered = rows.withColumn("shard", self._shard(n_shards)).hint("rebalance", F.col("shard"))
-            writer = gathered.sortWithinPartitions("shard", *self.key).write.partitionBy("shard")
-            writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(path)
+            dealt = rows.withColumns({"shard": self._shard(n_shards), "_share": share})
+            # As a rebalance, the shuffle splits the share of a heavy key among several writers.
+            gathered = dealt.hint("rebalance", F.col("shard"), F.col("_share")).drop("_share")
+            if n_shards == 1:
+                # Spark sorts fast by the first column only, so that one should not be a constant.
+                writer, target = gathered.drop("shard").sortWithinPartitions(*self.key).write, f"{path}/shard=0"
+            else:
+                writer, target = gathered.sortWithinPartitions("shard", *self.key).write.partitionBy("shard"), path
+            writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(target)
             version = path.removeprefix(f"{self.folder}/")
             shards = [name.removeprefix("shard=") for name in self.files.names_in(path) if name.startswith("shard=")]
             size = self.files.size(path) // max(len(shards), 1)

@@ -134,6 +134,17 @@ def test_a_keyed_table_keeps_its_rows_when_it_is_dealt_into_more_shards(spark, t
     assert table.rows_of(spark.range(8)).count() == 5 and table.rows_of(spark.range(2000)).count() == 1997
 
 
+def test_the_rows_of_a_single_shard_are_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = KeyedTable(session, str(tmp_path), ["id"])
+    table.write(session.range(2000))
+    table.replace(session.range(1000, 3000), session.range(1000, 3000).toDF("id"))
+    assert table.n_shards == 1
+    assert all(len(list((tmp_path / part.folder).glob("*.parquet"))) > 1 for part in table.parts())
+    assert_rows(table.read(), session.range(3000))
+
+
 def test_the_newest_version_is_found_without_a_listing(spark, tmp_path, monkeypatch):
     table = Table(spark, str(tmp_path))
     for n_rows in range(3):

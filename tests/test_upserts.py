@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -6,7 +7,7 @@ from claimcohorts.plans.upserts import EpisodeTable, InfantTable, arrivals_since
 from claimcohorts.queries.specifications import specification
 from claimcohorts.sources.filesystem import FileSystem
 from claimcohorts.sources.tables import Sources
-from tests.support import assert_matches_sql, assert_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, plans_run, write_tables
 
 SINCE = date(2023, 1, 1)
 
@@ -46,6 +47,16 @@ def test_a_merge_equals_a_rebuild_also_if_stopped_or_repeated(
         assert_matches_sql(stored.read(), dirty_folder, specification(name))
 
 
+def test_a_merge_matches_codes_before_it_shuffles_claims(spark_at_scale, earlier_folder, dirty_folder, tmp_path):
+    stored, now = EpisodeTable(spark_at_scale, str(tmp_path)), Sources.from_folder(spark_at_scale, dirty_folder)
+    stored.build(Sources.from_folder(spark_at_scale, earlier_folder))
+    with plans_run(spark_at_scale) as plans:
+        stored.merge(now, arrivals_since(now, SINCE))
+    shuffled = re.findall(r"\) Exchange\nInput.*", "\n".join(plans))
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\b(proc_cd|dx)#", columns)]
+    assert_matches_sql(stored.read(), dirty_folder, specification("delivery_episode_summary"))
+
+
 def test_new_rows_of_birth_dates_add_move_and_remove_infants(spark_at_scale, dirty_rows, dirty_folder, tmp_path):
     not_yet_flagged = [row | {"mult_dob": None} for row in dirty_rows["dob"][::2]]
     fewer_births = write_tables(tmp_path / "in", **(dirty_rows | {"dob": not_yet_flagged}))
