@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimcohorts.operators.joins import lookup_join, selective_join
+from claimcohorts.operators.sizes import estimated_bytes
 from claimcohorts.sources.store import VersionedFolder
 
 MAX_PARTS = 16
@@ -65,15 +66,22 @@ class ShardedTable(VersionedFolder):
         return self._rows_in(self.parts())
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The rows of these distinct values of the first key column, or of several. ``keys`` is read more than once."""
+        """The rows of these values of the first key column, or of several.
+
+        ``keys`` should name no value more than a few times, and is read more than once.
+        """
         first, shard = F.col(self.key[0]), self._shard(self.n_shards).alias("shard")
         some = keys.select(first, shard).distinct().take(MAX_SCANNED_KEYS + 1)
         are_few = len(some) <= MAX_SCANNED_KEYS
-        shards = {row.shard for row in (some if are_few else keys.select(shard).distinct().collect())}
+        shards = {row.shard for row in some}
+        if not are_few and len(shards) < self.n_shards:
+            shards = {row.shard for row in keys.select(shard).distinct().collect()}
         rows = self._rows_in([part for part in self.parts() if part.shard in shards])
         if are_few and some:
             rows = rows.where(_is_any_of(first, [row[0] for row in some]))
-        return selective_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+        # Building a sieve shuffles the keys, which pays only if there is less of them than of the rows.
+        join = selective_join if estimated_bytes(keys) < estimated_bytes(rows) else lookup_join
+        return join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
 
     def parts(self) -> list[Part]:
         return [Part(*part) for part in self.newest().details["parts"]]

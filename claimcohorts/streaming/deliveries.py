@@ -72,7 +72,8 @@ class LiveDeliveryEpisodes(LivePersonTable):
         matches = materialize(batch.where("code_type IS NOT NULL").select(*HIT_COLUMNS), "matches")
         hits = self.hits.append(matches, batch_id)
         spans = self.spans.append(batch.where("code_type IS NULL").select(*CLAIM, *SPAN_COLUMNS), batch_id)
-        touched = hits.select(*CLAIM).union(spans.select(*CLAIM)).distinct()
+        # The spans are by far the larger part, and already hold each claim once.
+        touched = hits.select(*CLAIM).distinct().union(spans.select(*CLAIM))
         return materialize(self.hits.rows_of(touched).select("pers_id").distinct(), "persons")
 
     def rebuild(self, persons: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from claimcohorts.sources.buckets import Buckets
 from claimcohorts.sources.incremental import ROWS_PER_PAGE, BatchLog, KeyedTable
 from claimcohorts.sources.scratch import briefly_materialized, materialize, scratch_folder
 from claimcohorts.sources.store import LAST_STARTED, Table
-from tests.support import assert_rows, frame, rows_scanned
+from tests.support import assert_rows, frame, plans_run, rows_scanned
 
 PAIRS = "key int, value string"
 
@@ -145,6 +145,15 @@ def test_the_rows_of_a_single_shard_are_written_by_several_tasks(spark, tmp_path
     assert_rows(table.read(), session.range(3000))
 
 
+def test_more_keys_than_rows_are_looked_up_without_a_sieve(spark_at_scale, tmp_path):
+    log = BatchLog(spark_at_scale, str(tmp_path), ["id"], n_shards=2)
+    log.append(spark_at_scale.range(500), 0)
+    keys = spark_at_scale.range(0, 50_000, 2)
+    with plans_run(spark_at_scale) as plans:
+        assert_rows(log.rows_of(keys.union(keys)), [(key,) for key in range(0, 500, 2)])
+    assert plans and not [plan for plan in plans if "bit_or" in plan]
+
+
 def test_the_newest_version_is_found_without_a_listing(spark, tmp_path, monkeypatch):
     table = Table(spark, str(tmp_path))
     for n_rows in range(3):
