@@ -16,6 +16,7 @@ from claimcohorts.operators.ranking import number_as_they_come
 from claimcohorts.operators.statements import run_query, storable
 from claimcohorts.plans.benchmark import BenchmarkJob
 from claimcohorts.plans.claim_store import store_by_person
+from claimcohorts.plans.cohorts import CohortJob, SharedHits
 from claimcohorts.plans.deliveries import DeliveryJob
 from claimcohorts.plans.infants import InfantJob
 from claimcohorts.plans.job import Job, Run, table
@@ -138,9 +139,17 @@ def run_study(
     run = open_study(spark, source, output_dir, config, run_id)
     if by_person:
         run = replace(run, sources=store_by_person(run.sources, output_dir, run.run_id))
+    shared = SharedHits(run.sources, config)
+
+    def prepared(kind: type[Job]) -> Job:
+        job = run.job(kind)
+        if isinstance(job, CohortJob):
+            job.shared = shared
+        return job
+
     stored: dict[str, DataFrame] = {}
     for phase in PHASES:
-        for finished in run_concurrently(spark, [run.job(job).run for job in phase if job.name in jobs]):
+        for finished in run_concurrently(spark, [prepared(job).run for job in phase if job.name in jobs]):
             stored |= finished.tables()
     return {name: stored[name] for name in RESULT_TABLES if name in stored}
 

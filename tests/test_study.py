@@ -18,7 +18,7 @@ from claimcohorts.reports.published import publish
 from claimcohorts.sources.schemas import SourceError
 from claimcohorts.sources.store import MARKER, Table
 from claimcohorts.sources.tables import Sources
-from tests.support import assert_matches_sql, assert_rows, write_table, write_tables
+from tests.support import assert_matches_sql, assert_rows, plans_run, write_table, write_tables
 
 
 def finished_versions(folder: Path) -> set[str]:
@@ -85,6 +85,14 @@ def test_changed_parameters_or_inputs_start_the_study_afresh(spark, tmp_path):
     assert_rows(totals(StudyConfig(first_year=2020)), [(3,)])
 
 
+def test_the_person_year_methods_share_one_pass_over_the_claims(spark, dirty_folder, tmp_path):
+    with plans_run(spark) as plans:
+        results = run_study(spark, dirty_folder, str(tmp_path), jobs=["simple_deliveries", "staged_newborns"])
+    assert sum("med_dx.parquet" in plan for plan in plans) == 1
+    for name in ("simple_delivery_counts", "newborn_stage_counts"):
+        assert_matches_sql(results[name], dirty_folder, specification(name))
+
+
 def test_a_missing_column_stops_the_study_before_it_writes(spark, tmp_path):
     source = write_tables(tmp_path / "in")
     path = f"{source}/submitter_info.parquet"
