@@ -97,8 +97,8 @@ class PersonStoreJob(ClaimStoreJob):
     stores = {**ClaimStoreJob.stores, "months": "agg_yrmon_plan", "years": "agg_yr_plan", "births": "dob"}
 
     def layout(self, attribute: str) -> Buckets:
-        name = self.stores[attribute]
-        return Buckets.for_size(PERSON, estimated_bytes(self.sources[name]), SPREAD_BY[name])
+        name, n_cores = self.stores[attribute], self.sources.spark.sparkContext.defaultParallelism
+        return Buckets.for_size(PERSON, estimated_bytes(self.sources[name]), SPREAD_BY[name], n_cores)
 
     def tag(self, attribute: str) -> str | None:
         if self.sources.signature is None:

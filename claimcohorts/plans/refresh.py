@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.plans.deliveries import DeliveryJob
 from claimcohorts.plans.infants import InfantJob
+from claimcohorts.plans.job import reused_table
 from claimcohorts.reports.headline import headline_counts
 from claimcohorts.session import run_concurrently
 from claimcohorts.sources.scratch import passing_scratch
@@ -24,6 +25,14 @@ def loaded_before(sources: Sources, day: date) -> Sources:
     return sources.where(F.isnull("load_dt") | (F.col("load_dt") < day), *CLAIM_TABLES)
 
 
+class SharedCoverage(InfantJob):
+    """The infants and their coverage. No claim affects them, so refreshes of the same sources can share them."""
+
+    @reused_table
+    def kept_picks(self) -> DataFrame:
+        return self.picks
+
+
 class RefreshedStudy:
     """Stored ``episodes`` and ``infants``, and the ``history`` of their counts.
 
@@ -41,12 +50,14 @@ class RefreshedStudy:
         """The number of the last refresh that was completed, or 0."""
         return int(self.history.newest().details["tag"].split()[0]) if self.history.exists() else 0
 
-    def refresh(self, sources: Sources, refresh_no: int, load_limit: date | None = None) -> DataFrame:
+    def refresh(
+        self, sources: Sources, refresh_no: int, load_limit: date | None = None, coverage: SharedCoverage | None = None
+    ) -> DataFrame:
         """Rebuild from the claims loaded before ``load_limit``, or from all, and return the history.
 
         Refreshes are numbered from 1 without holes. The latest may be repeated, also after a stop,
         and then keeps whatever it has finished with the same limit and parameters. Sources that are
-        stored by person keep that layout under any limit.
+        stored by person keep that layout under any limit. ``coverage`` must be of the same sources and parameters.
         """
         latest = self.latest_refresh()
         if refresh_no not in (latest or 1, latest + 1):
@@ -60,9 +71,15 @@ class RefreshedStudy:
                 with passing_scratch():
                     table.write(build(), tag)
 
+        def infant_records() -> DataFrame:
+            job = InfantJob(seen, self.config)
+            if coverage:
+                job.spine, job.picks = coverage.spine, coverage.kept_picks
+            return job.records
+
         cohorts = {
             self.episodes: lambda: DeliveryJob(seen, self.config).episodes,
-            self.infants: lambda: InfantJob(seen, self.config).records,
+            self.infants: infant_records,
         }
         run_concurrently(sources.spark, [partial(replace, table, build) for table, build in cohorts.items()])
         replace(self.history, partial(self._history_up_to, refresh_no))

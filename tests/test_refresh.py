@@ -1,17 +1,20 @@
 from collections import Counter
 from datetime import date
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from claimcohorts.plans import infants
 from claimcohorts.plans.editions import change_impact
-from claimcohorts.plans.refresh import RefreshedStudy
+from claimcohorts.plans.refresh import RefreshedStudy, loaded_before
 from claimcohorts.queries import inputs, study
 from claimcohorts.queries.specifications import specification
+from claimcohorts.sources.buckets import Buckets
 from claimcohorts.sources.schemas import SCHEMAS
 from claimcohorts.sources.store import MARKER
 from claimcohorts.sources.tables import CLAIM_TABLES, Sources
-from tests.support import assert_matches_sql, assert_rows, data_folder, run_sql, write_tables
+from tests.support import assert_matches_sql, assert_rows, data_folder, plans_run, run_sql, write_tables
 
 
 def test_refreshes_record_their_revisions_and_keep_one_copy(spark, dirty_rows, dirty_folder, tmp_path):
@@ -36,6 +39,27 @@ def test_refreshes_record_their_revisions_and_keep_one_copy(spark, dirty_rows, d
         stored.refresh(Sources.from_folder(spark, dirty_folder), 2)
 
 
+def test_refreshes_of_the_same_sources_work_out_coverage_once(spark, dirty_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(infants, "pick_coverage", pick := Mock(wraps=infants.pick_coverage))
+    study.study_refresh(spark, dirty_folder, output_dir=str(tmp_path), load_limits=(date(2021, 1, 1), None))
+    assert pick.call_count == 1
+    records = RefreshedStudy(spark, str(tmp_path)).infants.read()
+    assert_matches_sql(records, dirty_folder, specification("infant_records"))
+
+
+def test_a_load_limit_needs_no_second_probe_for_heavy_ids(spark, dirty_folder):
+    sources = Sources.from_folder(spark, dirty_folder)
+    heavy = sources.heavy_persons("medical_adj")
+    with plans_run(spark) as plans:
+        assert loaded_before(sources, date(2024, 1, 1)).heavy_persons("medical_adj") == heavy
+    assert not plans
+
+
+def test_buckets_occupy_every_core_unless_the_table_is_small():
+    counts = [Buckets.for_size("pers_id", n_mb * 1024**2, n_cores=12).count for n_mb in (4, 400, 40_000)]
+    assert counts == [4, 16, 128]
+
+
 def test_the_impact_of_a_draft_equals_two_separate_studies(spark, tmp_path):
     folder = data_folder("sf0.01")
     tables = {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in SCHEMAS}
