Search the claims for codes once in study_refresh

Symptom: Each refresh scanned all diagnoses and all lines twice to match codes, once for deliveries and once for newborns.
Evidence: the profiler's event log on the large input, one run each, shows 126.0M rows read, 42.2M of them in these twelve scans.
Fix: Rows with a listed code are set aside once, without a shuffle; each refresh applies its load limit to them and matches as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1997 -> 2270 s, shuffle 6.36 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 11.13 -> 7.76 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8090 -> 6908 s, shuffle 35.21 -> 35.24 GB, spill 0.00 -> 0.00 GB, read 62.21 -> 42.61 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 2844 -> 2518 s, shuffle 9.73 -> 9.73 GB, spill 0.00 -> 0.00 GB, read 13.42 -> 10.28 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -11,6 +11,7 @@ from claimcohorts.config import DEFAULTS, StudyConfig
 from claimcohorts.plans.deliveries import DeliveryJob
 from claimcohorts.plans.infants import InfantJob
 from claimcohorts.plans.job import reused_table
+from claimcohorts.plans.listed_claims import ListedClaims
 from claimcohorts.reports.headline import headline_counts
 from claimcohorts.session import run_concurrently
 from claimcohorts.sources.scratch import passing_scratch
@@ -51,13 +52,19 @@ class RefreshedStudy:
         return int(self.history.newest().details["tag"].split()[0]) if self.history.exists() else 0
 
     def refresh(
-        self, sources: Sources, refresh_no: int, load_limit: date | None = None, coverage: SharedCoverage | None = None
+        self,
+        sources: Sources,
+        refresh_no: int,
+        load_limit: date | None = None,
+        coverage: SharedCoverage | None = None,
+        listed: ListedClaims | None = None,
     ) -> DataFrame:
         """Rebuild from the claims loaded before ``load_limit``, or from all, and return the history.
 
         Refreshes are numbered from 1 without holes. The latest may be repeated, also after a stop,
         and then keeps whatever it has finished with the same limit and parameters. Sources that are
-        stored by person keep that layout under any limit. ``coverage`` must be of the same sources and parameters.
+        stored by person keep that layout under any limit. ``coverage`` and ``listed`` are what several
+        refreshes can share, and must be of the same sources and parameters.
         """
         latest = self.latest_refresh()
         if refresh_no not in (latest or 1, latest + 1):
@@ -71,16 +78,26 @@ class RefreshedStudy:
                 with passing_scratch():
                     table.write(build(), tag)
 
+        def listed_and_seen() -> Sources:
+            return loaded_before(listed.as_sources, load_limit) if load_limit else listed.as_sources
+
+        def delivery_episodes() -> DataFrame:
+            job = DeliveryJob(seen, self.config)
+            if listed:
+                job.code_hits = DeliveryJob(listed_and_seen(), self.config).code_hits
+            return job.episodes
+
         def infant_records() -> DataFrame:
             job = InfantJob(seen, self.config)
             if coverage:
                 job.spine, job.picks = coverage.spine, coverage.kept_picks
+            if listed:
+                on_listed = InfantJob(listed_and_seen(), self.config)
+                on_listed.spine = job.spine
+                job.newborn_matches = on_listed.newborn_matches
             return job.records
 
-        cohorts = {
-            self.episodes: lambda: DeliveryJob(seen, self.config).episodes,
-            self.infants: infant_records,
-        }
+        cohorts = {self.episodes: delivery_episodes, self.infants: infant_records}
         run_concurrently(sources.spark, [partial(replace, table, build) for table, build in cohorts.items()])
         replace(self.history, partial(self._history_up_to, refresh_no))
         for table in (*cohorts, self.history):

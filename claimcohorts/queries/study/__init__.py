@@ -16,6 +16,7 @@ from claimcohorts.plans.editions import change_impact
 from claimcohorts.plans.extract import WINDOWS, ClaimsExtract, DayWindow
 from claimcohorts.plans.infants import InfantJob
 from claimcohorts.plans.job import Run
+from claimcohorts.plans.listed_claims import ListedClaims
 from claimcohorts.plans.refresh import RefreshedStudy, SharedCoverage
 from claimcohorts.plans.study import export_results, run_study, take_inventory
 from claimcohorts.plans.warehouse import names_in_schema, run_in_warehouse
@@ -136,14 +137,15 @@ def study_refresh(
 ) -> DataFrame:
     """Refresh the stored cohorts once per load limit, and return how each refresh revised the headline counts.
 
-    All refreshes read one passing copy of the sources by person, and share the infants' coverage.
+    All refreshes read one passing copy of the sources by person, and share the infants' coverage and one
+    search of the claims for listed codes.
     """
     sources = store_by_person(Sources.from_folder(spark, source_dir))
     stored = RefreshedStudy(spark, output_dir or working_folder(spark, "refresh"), config)
-    coverage = SharedCoverage(sources, config)
+    coverage, listed = SharedCoverage(sources, config), ListedClaims(sources, config)
     for refresh_no, load_limit in enumerate(load_limits, start=1):
         if refresh_no >= stored.latest_refresh():
-            stored.refresh(sources, refresh_no, load_limit, coverage)
+            stored.refresh(sources, refresh_no, load_limit, coverage, listed)
     return stored.history.read()
 
 

@@ -13,7 +13,7 @@ from claimcohorts.queries.specifications import specification
 from claimcohorts.sources.buckets import Buckets
 from claimcohorts.sources.schemas import SCHEMAS
 from claimcohorts.sources.store import MARKER
-from claimcohorts.sources.tables import CLAIM_TABLES, Sources
+from claimcohorts.sources.tables import CLAIM_TABLES, PERSON_COPIES, Sources
 from tests.support import assert_matches_sql, assert_rows, data_folder, plans_run, run_sql, write_tables
 
 
@@ -47,6 +47,12 @@ def test_refreshes_of_the_same_sources_work_out_coverage_once(spark, dirty_folde
     assert_matches_sql(records, dirty_folder, specification("infant_records"))
 
 
+def test_refreshes_of_the_same_sources_search_the_claims_for_codes_once(spark, dirty_folder, tmp_path):
+    with plans_run(spark) as plans:
+        study.study_refresh(spark, dirty_folder, output_dir=str(tmp_path), load_limits=(date(2021, 1, 1), None))
+    assert sum(f"{PERSON_COPIES}/med_dx" in plan and "codelists.parquet" in plan for plan in plans) == 1
+
+
 def test_a_load_limit_needs_no_second_probe_for_heavy_ids(spark, dirty_folder):
     sources = Sources.from_folder(spark, dirty_folder)
     heavy = sources.heavy_persons("medical_adj")
