@@ -18,19 +18,32 @@ from claimcohorts.plans.benchmark import BenchmarkJob
 from claimcohorts.plans.claim_store import store_by_person
 from claimcohorts.plans.cohorts import CohortJob, SharedHits
 from claimcohorts.plans.deliveries import DeliveryJob
-from claimcohorts.plans.infants import InfantJob
-from claimcohorts.plans.job import Job, Run, table
+from claimcohorts.plans.infants import InfantJob, find_newborn_matches
+from claimcohorts.plans.job import Job, Run, reused_table, table
+from claimcohorts.plans.listed_claims import ListedClaims
 from claimcohorts.plans.simple import SimpleDeliveryJob, SimpleNewbornJob, SubmitterNewbornJob
 from claimcohorts.plans.staged import StagedDeliveryJob, StagedNewbornJob, count_stages, staged_person_years
 from claimcohorts.reports import comparisons, deliveries, infants
 from claimcohorts.session import run_concurrently
 from claimcohorts.sources.scratch import passing_scratch
 from claimcohorts.sources.store import Table
-from claimcohorts.sources.tables import STUDY_TABLES, Sources
+from claimcohorts.sources.tables import CLAIM_TABLES, CODED_CLAIMS, STUDY_TABLES, Sources
 
 log = logging.getLogger(__name__)
 
 
+class StudyInfantJob(InfantJob):
+    """The infant job, taking its newborn codes from the ``listed`` claims that the other methods search too."""
+
+    listed: Sources
+
+    @reused_table
+    def newborn_matches(self) -> DataFrame:
+        """A working table, since the stored hits read it once for diagnoses and once for procedures."""
+        claims = (self.listed[name] for name in CODED_CLAIMS)
+        return find_newborn_matches(*claims, self.spine, self.sources.heavy_ids(*CLAIM_TABLES))
+
+
 class ComparisonJob(Job):
     """The main results, from the tables that the other jobs have stored in the same run."""
 
@@ -65,7 +78,7 @@ PHASES: tuple[tuple[type[Job], ...], ...] = (
     (
         BenchmarkJob,
         DeliveryJob,
-        InfantJob,
+        StudyInfantJob,
         StagedDeliveryJob,
         StagedNewbornJob,
         SimpleDeliveryJob,
@@ -139,12 +152,15 @@ def run_study(
     run = open_study(spark, source, output_dir, config, run_id)
     if by_person:
         run = replace(run, sources=store_by_person(run.sources, output_dir, run.run_id))
-    shared = SharedHits(run.sources, config)
+    listed = ListedClaims(run.sources, config).as_sources
+    shared = SharedHits(listed, config)
 
     def prepared(kind: type[Job]) -> Job:
         job = run.job(kind)
         if isinstance(job, CohortJob):
             job.shared = shared
+        elif isinstance(job, StudyInfantJob):
+            job.listed = listed
         return job
 
     stored: dict[str, DataFrame] = {}

@@ -93,6 +93,14 @@ def test_the_person_year_methods_share_one_pass_over_the_claims(spark, dirty_fol
         assert_matches_sql(results[name], dirty_folder, specification(name))
 
 
+def test_infants_share_the_search_for_codes_with_the_person_year_methods(spark, dirty_folder, tmp_path):
+    with plans_run(spark) as plans:
+        results = run_study(spark, dirty_folder, str(tmp_path), jobs=["infants", "simple_newborns"])
+    assert sum("med_dx.parquet" in plan for plan in plans) == 1
+    for name in ("newborn_code_hits", "infant_records", "simple_newborn_counts"):
+        assert_matches_sql(results[name], dirty_folder, specification(name))
+
+
 def test_a_missing_column_stops_the_study_before_it_writes(spark, tmp_path):
     source = write_tables(tmp_path / "in")
     path = f"{source}/submitter_info.parquet"
