@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimcohorts.operators.joins import lookup_join, selective_join
+from claimcohorts.operators.joins import HeavyKeys, lookup_join, selective_join
 from claimcohorts.operators.sizes import estimated_bytes
 from claimcohorts.sources.store import VersionedFolder
 
@@ -65,10 +65,11 @@ class ShardedTable(VersionedFolder):
     def read(self) -> DataFrame:
         return self._rows_in(self.parts())
 
-    def rows_of(self, keys: DataFrame) -> DataFrame:
+    def rows_of(self, keys: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
         """The rows of these values of the first key column, or of several.
 
-        ``keys`` should name no value more than a few times, and is read more than once.
+        ``keys`` should name no value more than a few times, and is read more than once. A caller who knows
+        the ``heavy`` keys spares the scan that looks for them.
         """
         first, shard = F.col(self.key[0]), self._shard(self.n_shards).alias("shard")
         some = keys.select(first, shard).distinct().take(MAX_SCANNED_KEYS + 1)
@@ -81,7 +82,7 @@ class ShardedTable(VersionedFolder):
             rows = rows.where(_is_any_of(first, [row[0] for row in some]))
         # Building a sieve shuffles the keys, which pays only if there is less of them than of the rows.
         join = selective_join if estimated_bytes(keys) < estimated_bytes(rows) else lookup_join
-        return join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
+        return join(rows, keys, keys.columns, "left_semi", heavy).select(*rows.columns)
 
     def parts(self) -> list[Part]:
         return [Part(*part) for part in self.newest().details["parts"]]

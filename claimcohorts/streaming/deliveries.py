@@ -20,7 +20,7 @@ from claimcohorts.plans.deliveries import (
 )
 from claimcohorts.sources.incremental import BatchLog
 from claimcohorts.sources.scratch import materialize
-from claimcohorts.streaming.live import LivePersonTable, LiveTable
+from claimcohorts.streaming.live import LivePersonTable, LiveTable, persons_in
 
 
 class LiveDeliveryHits(LiveTable):
@@ -72,13 +72,14 @@ class LiveDeliveryEpisodes(LivePersonTable):
         matches = materialize(batch.where("code_type IS NOT NULL").select(*HIT_COLUMNS), "matches")
         hits = self.hits.append(matches, batch_id)
         spans = self.spans.append(batch.where("code_type IS NULL").select(*CLAIM, *SPAN_COLUMNS), batch_id)
-        # The spans are by far the larger part, and already hold each claim once.
-        touched = hits.select(*CLAIM).distinct().union(spans.select(*CLAIM))
-        return materialize(self.hits.rows_of(touched).select("pers_id").distinct(), "persons")
+        # A new hit names its person outright. Only new spans, which hold each claim once, have to be looked up.
+        touched = hits.union(self.hits.rows_of(spans.select(*CLAIM)))
+        return materialize(persons_in(touched), "persons")
 
     def rebuild(self, persons: DataFrame) -> DataFrame:
         hits = materialize(_each_diagnosis_once(self.hits.rows_of(persons)), "hits")
-        spans = _spans_of(self.spans.rows_of(hits.select(*CLAIM).distinct()))
+        # Each part of the log holds a claim once, so no claim can be heavy.
+        spans = _spans_of(self.spans.rows_of(hits.select(*CLAIM).distinct(), heavy=lambda: {}))
         spanned_hits = materialize(attach_spans(hits, spans), "hits")
         dob = selective_join(self.fixed["dob"], persons, ["pers_id"], "left_semi", self.fixed.heavy_ids("dob"))
         days = materialize(find_service_days(spanned_hits, dob, self.config), "days")

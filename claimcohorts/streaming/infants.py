@@ -18,7 +18,7 @@ from claimcohorts.sources.incremental import BatchLog
 from claimcohorts.sources.person_tables import PersonTable
 from claimcohorts.sources.scratch import scratch_folder
 from claimcohorts.sources.store import Table
-from claimcohorts.streaming.live import LivePersonTable
+from claimcohorts.streaming.live import LivePersonTable, persons_in
 
 
 class _LiveInfantTable(LivePersonTable):
@@ -41,7 +41,7 @@ class LiveAnyClaimTiming(_LiveInfantTable):
         return self.streams["medical_adj"].select("pers_id", "clm_id", "dos_from")
 
     def remember(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self.claims.append(early_lines(PersonTable(batch), self.spine, self.config), batch_id)
+        return persons_in(self.claims.append(early_lines(PersonTable(batch), self.spine, self.config), batch_id))
 
     def rebuild(self, persons: DataFrame) -> DataFrame:
         return time_any_claims(self.claims.rows_of(persons), self.config)
@@ -64,7 +64,8 @@ class LiveCoverageSegments(_LiveInfantTable):
         return self.streams["agg_yrmon_plan"]
 
     def remember(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self.runs.append(months_as_runs(covered_months(PersonTable(batch), self.spine, self.config)), batch_id)
+        runs = months_as_runs(covered_months(PersonTable(batch), self.spine, self.config))
+        return persons_in(self.runs.append(runs, batch_id))
 
     def rebuild(self, persons: DataFrame) -> DataFrame:
         return segments_of_runs(join_coverage_runs(self.runs.rows_of(persons)))

@@ -1,3 +1,4 @@
+import re
 from random import Random
 
 import pytest
@@ -8,7 +9,7 @@ from claimcohorts.sources.tables import Sources
 from claimcohorts.streaming.deliveries import LiveDeliveryEpisodes, LiveDeliveryHits
 from claimcohorts.streaming.infants import LiveAnyClaimTiming, LiveCoverageSegments
 from claimcohorts.streaming.live import STATE_DEFAULTS, landing_streams
-from tests.support import assert_matches_sql, assert_rows, day, frame, write_table, write_tables
+from tests.support import assert_matches_sql, assert_rows, day, frame, plans_run, write_table, write_tables
 
 STREAMED = ("med_dx", "medical_adj", "agg_yrmon_plan")
 LIVE_TABLES = (LiveDeliveryHits, LiveDeliveryEpisodes, LiveAnyClaimTiming, LiveCoverageSegments)
@@ -41,6 +42,26 @@ def test_a_live_table_equals_the_batch_result_across_a_restart(spark, dirty_rows
     assert keeps_state == (live_table is LiveDeliveryHits)
 
 
+@pytest.mark.parametrize("order", [("med_dx", None, "medical_adj"), ("medical_adj", "med_dx", "med_dx")])
+def test_episodes_survive_batches_that_are_empty_repeated_or_of_one_table(spark, dirty_folder, tmp_path, order):
+    fixed = Sources.from_folder(spark, dirty_folder)
+    for batch_id, arriving in enumerate(order):
+        load = fixed.replacing(**{name: fixed[name].where("false") for name in STREAMED if name != arriving})
+        live = LiveDeliveryEpisodes(load, fixed, str(tmp_path))
+        live.take_batch(live.arrivals(), batch_id)
+    assert_matches_sql(live.read(), dirty_folder, specification(live.name))
+
+
+def test_a_wide_batch_does_not_probe_the_log_of_spans_for_heavy_claims(spark_at_scale, dirty_folder, tmp_path):
+    tables = Sources.from_folder(spark_at_scale, dirty_folder)
+    live = LiveDeliveryEpisodes(tables, tables, str(tmp_path))
+    with plans_run(spark_at_scale) as plans:
+        live.take_batch(live.arrivals(), 0)
+    on_spans = [plan for plan in plans if re.search(r"Location: .*/spans/", plan)]
+    assert on_spans and not any("Sample" in plan for plan in on_spans)
+    assert_matches_sql(live.read(), dirty_folder, specification(live.name))
+
+
 def test_runs_that_are_joined_load_by_load_give_the_segments_of_all_months(spark):
     random, schema = Random(2), "pers_id bigint, plan string, yrmon bigint, age int"
     calendar = [year * 100 + month for year in (2020, 2021) for month in range(1, 13)]
